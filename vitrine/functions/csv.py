@@ -1,51 +1,55 @@
-"""Rows and cells of CSV text that is held in a column.
+"""Rows and cells of RFC 4180 CSV text that is held in a column.
 
-All repetitions in the patterns are possessive. They never backtrack, so they take linear time and
-constant stack on cells of any length.
+A cell is quoted if it starts with a double quote; a quote anywhere else is ordinary text. These
+functions keep every character of a cell, which ``from_csv`` does not do for cut-off rows. All
+repetitions in the patterns are possessive, so they take linear time and constant stack.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The inside of a quoted cell, by the way in which it spells a quote.
+DOUBLED_QUOTES = r'(?:[^"]++|"")*+'
+BACKSLASHED_QUOTES = r'(?:[^"\\]++|\\["\\]?+)*+'
+
 _OPENING_QUOTE = r'(?<![^,\r\n])"'
+_CELL = rf'(?:"{DOUBLED_QUOTES}"?+)?+[^,]*+'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that spreadsheet programs put at the start of a file."""
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def csv_rows(text: Column, quoted: str = DOUBLED_QUOTES) -> Column:
+    """The non-empty rows. Line breaks inside quotes stay; an unclosed quote runs to the end."""
+    row = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{quoted}"?+|")++'
+    return F.regexp_extract_all(text, F.lit(row), 0)
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """Comma-separated text in which a cell that starts with a double quote is quoted."""
+def csv_cells(row: Column) -> Column:
+    """The cells of a row, without their quoting."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_CELL})"), 1)
+    return F.when(row.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(row, ","))
 
-    escape: str
-    quoted_text: str
 
-    def rows(self, text: Column) -> Column:
-        """The non-empty rows. Line breaks in quotes stay; an unclosed quote runs to the end."""
-        row = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{self.quoted_text}"?+|")++'
-        return F.regexp_extract_all(without_byte_order_mark(text), F.lit(row), 0)
+def first_cell(row: Column) -> Column:
+    """The first of ``csv_cells``, found without looking at the others; null if it is empty."""
+    raw = F.regexp_extract(row, _CELL, 0)
+    return F.when(~row.startswith(","), F.nullif(_unquote(raw), F.lit("")))
 
-    def cells(self, row: Column, schema: str) -> Column:
-        """A row as a struct, bound by position. Empty and missing cells are null; extras go."""
-        return F.from_csv(row, schema, {"escape": self.escape, "mode": "PERMISSIVE"})
 
-    def cell_count(self, row: Column) -> Column:
-        """How many cells a row has, empty ones included."""
-        all_but_separators = rf'[^",]++|{_OPENING_QUOTE}{self.quoted_text}"?+|"'
-        return F.length(F.regexp_replace(row, all_but_separators, "")) + 1
+def cell_count(row: Column) -> Column:
+    """How many cells a row has, empty ones included."""
+    all_but_separators = rf'[^",]++|{_OPENING_QUOTE}{DOUBLED_QUOTES}"?+|"'
+    return F.length(F.regexp_replace(row, all_but_separators, "")) + 1
 
-    def ends_inside_quotes(self, text: Column) -> Column:
-        """Whether the text stops in the middle of a quoted cell."""
-        complete = rf'\A(?:[^"]++|{_OPENING_QUOTE}{self.quoted_text}"|(?<=[^,\r\n])")*+\z'
-        return ~text.rlike(complete)
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text stops in the middle of a quoted cell."""
+    return ~text.rlike(rf'\A(?:[^"]++|{_OPENING_QUOTE}{DOUBLED_QUOTES}"|(?<=[^,\r\n])")*+\z')
 
-# RFC 4180, as spreadsheet programs write it: a quote inside a quoted cell is doubled.
-STANDARD = Dialect(escape='"', quoted_text=r'(?:[^"]++|"")*+')
 
-# Spark's default. It takes a doubled quote for the end of quoting, so the next comma ends the cell.
-BACKSLASH = Dialect(escape="\\", quoted_text=r'(?:[^"\\]++|\\["\\]?+)*+')
+def _unquote(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"(")?', "$1")).otherwise(cell)

@@ -68,11 +68,16 @@ class TrainingSet:
     def prepare(cls, examples: DataFrame, classes: Sequence[str], settings: Settings) -> Self:
         """Learn features from examples with a ``text`` and a ``class_name``. Other columns stay."""
         examples = materialize(examples)
+        size = examples.count()
+        if not size:
+            # With nothing to learn from, the first class is the answer to everything.
+            blank = examples.sparkSession.createDataFrame([("", classes[0])], [TEXT, CLASS_NAME])
+            examples = examples.unionByName(blank, allowMissingColumns=True)
         words = fit_word_vectors(examples, settings.width, settings.seed)
         # Word vectors are tiny numbers, from which sigmoid layers would learn very slowly.
         scaler = StandardScaler(inputCol=EMBEDDING, outputCol="features", withMean=True)
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, 1 + examples.count() // _EXAMPLES_PER_TASK)
+        tasks = min(cores, 1 + size // _EXAMPLES_PER_TASK)
         digest = F.xxhash64(*examples.columns)
         examples = examples.repartition(tasks, digest).sortWithinPartitions(digest)
         featurizer = PipelineModel([*words.stages, scaler.fit(words.transform(examples))])

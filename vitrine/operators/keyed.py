@@ -10,19 +10,13 @@ def _packed(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})")
 
 
-def highest_per_key(
-    rows: DataFrame, keys: Sequence[str], rank: Column, **totals: Column
-) -> DataFrame:
-    """The row of each key whose ``rank`` is highest, with optional aggregates over all its rows.
+def highest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """The row of each key whose ``rank`` is highest.
 
     This is an aggregation, so each task sends on one row per key however many it read.
     """
-    others = [name for name in rows.columns if name not in keys and name not in totals]
-    winners = rows.groupBy(*keys).agg(
-        F.max_by(_packed(others), rank).alias("_winner"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return winners.select(*keys, "_winner.*", *totals)
+    row = _packed([name for name in rows.columns if name not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(row, rank).alias("_row")).select(*keys, "_row.*")
 
 
 def upsert(current: DataFrame, changes: DataFrame, key: str, added: str = "inserted") -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bits that each level strips from the order. What is left at the top is at most 25 bits wide.
-ANY_LONG = (14, 25)
-ANY_INT = (14,)
+LEVELS = (14, 25)
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ def accumulate(
     folds: Mapping[str, Fold],
     order_by: str,
     within: Sequence[str] = (),
-    levels: Sequence[int] = ANY_LONG,
+    levels: Sequence[int] = LEVELS,
     inclusive: bool = True,
 ) -> DataFrame:
     """Replace each column of ``folds`` by its running aggregate in ``order_by`` order.
@@ -71,7 +70,7 @@ def fill_forward(
     column: str,
     order_by: str,
     within: Sequence[str] = (),
-    levels: Sequence[int] = ANY_LONG,
+    levels: Sequence[int] = LEVELS,
 ) -> DataFrame:
     """Replace each null in ``column`` by the nearest earlier value of its ``within`` group.
 

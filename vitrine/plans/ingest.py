@@ -6,35 +6,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitrine.operators.running import ANY_INT, fill_forward
+from vitrine.functions.csv import first_cell
+from vitrine.operators.running import fill_forward
 from vitrine.plans.records import collect_values, finish_records, write_descending
-from vitrine.schema import CATALOGUE_SCHEMA, KEY
+from vitrine.schema import CATALOGUE_SCHEMA, KEY, VALUE_COLUMNS
 from vitrine.sinks.exports import export_csv
+from vitrine.sources.csv_files import bind_cells
 from vitrine.sources.untyped_csv import parse_untyped_files
 from vitrine.storage import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def fill_file_keys(rows: DataFrame) -> DataFrame:
-    """Give each continuation row the key above it, without letting a key leave its file."""
-    return fill_forward(rows, KEY, order_by="row_no", within=["file_id"], levels=ANY_INT)
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """Parse numbered CSV rows, giving each continuation row the key above it in the same file.
+
+    The rows go through the fill as plain text and are cut into cells only after it. That keeps
+    its shuffle narrow, and shares out the parsing of a huge file.
+    """
+    keyed = rows.withColumn(KEY, first_cell(F.col("row")))
+    filled = fill_forward(keyed, KEY, order_by="row_no", within=["file_id"])
+    return bind_cells(filled, VALUE_COLUMNS, skip=1)
 
 
 def merge_files(rows: DataFrame) -> DataFrame:
-    """Merge the parsed rows of CSV files into a temporary table with one record per exact key.
+    """Merge numbered CSV rows into a temporary table with one record per exact key.
 
     Logs the schema and the number of raw rows, which are counted on the way.
     """
-    raw = Observation()
-    keyed = fill_file_keys(rows).observe(raw, F.count("*").alias("rows"))
+    seen = Observation()
+    keyed = keyed_rows(rows).observe(seen, F.count("*").alias("rows"))
     records = materialize(finish_records(collect_values(keyed)))
-    logger.info("Read %d raw rows as\n%s", raw.get["rows"], CATALOGUE_SCHEMA.treeString())
+    # Spark discards what it observed if the result turns out to be empty.
+    row_count = rows.count() if records.isEmpty() else seen.get["rows"]
+    logger.info("Read %d raw rows as\n%s", row_count, CATALOGUE_SCHEMA.treeString())
     return records
 
 
 def ingest(rows: DataFrame, folder: str) -> DataFrame:
-    """Merge the parsed rows of CSV files and write the records in descending key order."""
+    """Merge numbered CSV rows and write the records in descending key order."""
     return write_descending(merge_files(rows), folder)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.cells import SENTINEL, is_blank
-from vitrine.functions.csv import STANDARD, without_byte_order_mark
+from vitrine.functions.csv import cell_count, csv_rows, ends_inside_quotes, without_byte_order_mark
 from vitrine.functions.keys import is_valid_key
 from vitrine.operators.partitioning import salted_join
 from vitrine.plans.records import fill_sheet_keys
@@ -20,10 +20,10 @@ def audit_files(files: DataFrame) -> DataFrame:
 
     Repeats are found by SHA-256, so no body is shuffled.
     """
-    body, width = F.col("body"), len(CATALOGUE_COLUMNS)
+    text, width = without_byte_order_mark(F.col("body")), len(CATALOGUE_COLUMNS)
     data_rows = F.slice("rows", 2, F.size("rows"))
-    measured = files.withColumn("rows", STANDARD.rows(body)).withColumn(
-        "widths", F.transform(data_rows, STANDARD.cell_count)
+    measured = files.withColumn("rows", csv_rows(text)).withColumn(
+        "widths", F.transform(data_rows, cell_count)
     )
     findings = materialize(
         measured.select(
@@ -32,8 +32,8 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.size("widths").cast("long").alias("data_rows"),
             F.size(F.filter("widths", lambda n: n < width)).cast("long").alias("short_rows"),
             F.size(F.filter("widths", lambda n: n > width)).cast("long").alias("long_rows"),
-            STANDARD.ends_inside_quotes(without_byte_order_mark(body)).alias("cut_off"),
-            F.sha2(body, 256).alias("digest"),
+            ends_inside_quotes(text).alias("cut_off"),
+            F.sha2("body", 256).alias("digest"),
         )
     )
     originals = findings.groupBy("digest").agg(F.min("file_id").alias("original"))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.functions.csv import BACKSLASH
 from vitrine.plans.full_run import run_catalogue
 from vitrine.plans.ingest import copy_with_blanks, ingest
 from vitrine.plans.quality import audit_files
 from vitrine.queries import AS_OF
 from vitrine.queries.shared_sql import MERGED_CELLS, for_each
 from vitrine.schema import CATALOGUE_COLUMNS, ENTRY_ID
-from vitrine.sources.catalogue import read_catalogue
+from vitrine.sources.catalogue import parse_rows, parse_with_backslash_escape, read_catalogue
 from vitrine.sources.dictionary import read_dictionary
 from vitrine.sources.tables import read_spread, table_path
 from vitrine.storage import scratch_folder
@@ -52,7 +51,7 @@ def catalogue_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of the delivered CSV files, numbered and bound to the 50 columns."""
-    return read_catalogue(spark, table_path(data_dir, "catalogue_files"))
+    return parse_rows(read_catalogue(spark, table_path(data_dir, "catalogue_files")))
 
 
 PARSED_ROWS_SQL = f"""
@@ -63,12 +62,13 @@ FROM {_rows_of("catalogue_files")} WHERE row_no > 0
 
 def parse_backslash_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as older releases read them, with the column shifts that this causes."""
-    return read_catalogue(spark, table_path(data_dir, "catalogue_files"), BACKSLASH)
+    return parse_with_backslash_escape(read_spread(spark, data_dir, "catalogue_files"))
 
 
 def ingest_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean record per accession number from the delivered CSV files."""
-    return ingest(parse_catalogue_csv(spark, data_dir), scratch_folder(spark, "records"))
+    rows = read_catalogue(spark, table_path(data_dir, "catalogue_files"))
+    return ingest(rows, scratch_folder(spark, "records"))
 
 
 INGESTED_RECORDS_SQL = f"""
@@ -154,8 +154,7 @@ typed AS (
                 ELSE 'string' END AS inferred_type
     FROM header LEFT JOIN filled USING (position) GROUP BY position, column_name
 )
-SELECT position, column_name, inferred_type,
-       total AS row_count,
+SELECT position, coalesce(column_name, '') AS column_name, inferred_type, total AS row_count,
        CASE WHEN inferred_type = 'string' THEN total - present ELSE 0 END AS filled_cells,
        CASE WHEN inferred_type = 'string' THEN 0 ELSE total - present END AS null_cells
 FROM (SELECT *, (SELECT count(*) FROM parsed WHERE row_no > 0) AS total FROM typed)

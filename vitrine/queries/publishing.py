@@ -8,11 +8,12 @@ from vitrine.plans import archive, publishing
 from vitrine.plans.ingest import merge_files
 from vitrine.plans.records import valid_records
 from vitrine.queries import AS_OF
-from vitrine.queries.ingest import INGESTED_RECORDS_SQL, parse_catalogue_csv
+from vitrine.queries.ingest import INGESTED_RECORDS_SQL
 from vitrine.queries.shared_sql import IS_VALID, VALID_RECORDS, cells_of, document_id, for_each
 from vitrine.schema import CATALOGUE_COLUMNS, KEY
 from vitrine.sinks.tables import VersionedTable
-from vitrine.sources.tables import read_spread, read_table
+from vitrine.sources.catalogue import read_catalogue
+from vitrine.sources.tables import read_spread, read_table, table_path
 from vitrine.storage import scratch_folder
 
 _PARAGRAPHS = for_each("'  {published}: ' || {name}", CATALOGUE_COLUMNS)
@@ -72,7 +73,8 @@ def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered CSV files straight into searchable documents."""
-    documents = _export_and_open(merge_files(parse_catalogue_csv(spark, data_dir)))
+    rows = read_catalogue(spark, table_path(data_dir, "catalogue_files"))
+    documents = _export_and_open(merge_files(rows))
     return documents.select("file_name", "id", "title", "content", "metadata_fields")
 
 

@@ -32,6 +32,8 @@ def export_csv(
 
     # Spark reads "" as null unless some other text, here one that never occurs, stands for null.
     reader = rows.sparkSession.read.schema(rows.schema).option("nullValue", uuid.uuid4().hex)
+    # Left at its default, this option makes the parser drop NUL characters.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     return reader.options(header=header, multiLine=True, **_CSV_FORMAT).csv(folder)
 
 

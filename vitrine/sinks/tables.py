@@ -70,9 +70,12 @@ class IncrementalTable:
     fan_in: int = 16
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch's rows, already combined among themselves. A repeated batch is skipped."""
-        if not self._folders(batch_id, batch_id):
-            self._write_span(batch_id, batch_id, rows)
+        """Store a batch's rows, which are already combined among themselves.
+
+        A repeated batch is written again, because Spark saves a stream's state only if its batch
+        is computed. Readers take just one folder for each batch.
+        """
+        self._write_span(batch_id, batch_id, rows)
 
         span = 1
         while (batch_id + 1) % (span * self.fan_in) == 0:

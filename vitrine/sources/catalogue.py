@@ -1,45 +1,39 @@
-"""Catalogue exports: multi-line CSV files whose cells bind to the 50 columns by position."""
-
-from collections.abc import Sequence
+"""Catalogue exports: CSV files whose cells bind to the 50 columns by position, not by header."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.csv import STANDARD, Dialect
+from vitrine.functions.csv import BACKSLASHED_QUOTES
 from vitrine.operators.partitioning import spread
-from vitrine.schema import CATALOGUE_DDL
+from vitrine.schema import CATALOGUE_COLUMNS, CATALOGUE_DDL
+from vitrine.sources.csv_files import bind_cells, read_rows, split_bodies
 from vitrine.sources.tables import SCHEMAS, is_table
 
 
-def split_files(
-    files: DataFrame, dialect: Dialect = STANDARD, keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """Cut each ``body`` into its data rows: the ``keep`` columns, ``row_no`` from 1, and ``row``."""
-    rows = F.posexplode(dialect.rows(F.col("body"))).alias("row_no", "row")
-    data_rows = files.select(*keep, rows).where(F.col("row_no") > 0)
-    return data_rows.withColumn("row_no", F.col("row_no").cast("long"))
+def data_rows(rows: DataFrame) -> DataFrame:
+    """Numbered CSV rows without the headers."""
+    return rows.where(F.col("row_no") > 0)
+
 
+def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
+    """The data rows, still as text, of a CSV file, folder or glob, or of a Parquet table of files."""
+    if not is_table(location):
+        return data_rows(read_rows(spark, location))
+    files = spark.read.schema(SCHEMAS["catalogue_files"]).parquet(location)
+    return data_rows(split_bodies(spread(files.select("file_id", "body"), by="file_id")))
 
-def bind_cells(rows: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
-    """Replace the text in ``row`` by the 50 catalogue columns. Header names play no part."""
-    others = [name for name in rows.columns if name != "row"]
-    parsed = rows.withColumn("row", dialect.cells(F.col("row"), CATALOGUE_DDL))
-    return parsed.select(*others, "row.*")
 
+def parse_rows(rows: DataFrame) -> DataFrame:
+    """Data rows in the 50 catalogue columns, as they stand."""
+    return bind_cells(rows, CATALOGUE_COLUMNS)
 
-def parse_files(
-    files: DataFrame, dialect: Dialect = STANDARD, keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """The numbered data rows of whole CSV files, in the 50 catalogue columns."""
-    return bind_cells(split_files(files, dialect, keep), dialect)
 
+def parse_with_backslash_escape(files: DataFrame) -> DataFrame:
+    """Parse whole files the way older releases did, to reproduce their exports.
 
-def read_catalogue(spark: SparkSession, location: str, dialect: Dialect = STANDARD) -> DataFrame:
-    """The parsed rows of CSV files, given as a file, folder or glob, or as a Parquet table of them."""
-    if is_table(location):
-        files = spark.read.schema(SCHEMAS["catalogue_files"]).parquet(location)
-        return parse_files(spread(files, by="file_id"), dialect)
-    files = spark.read.text(location, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("body")
-    )
-    return parse_files(files, dialect)
+    They used Spark's default escape, a backslash. A doubled quote then ends the quoting, so the
+    next comma or line break ends the cell and the later cells shift.
+    """
+    rows = data_rows(split_bodies(files, BACKSLASHED_QUOTES))
+    parsed = rows.withColumn("cells", F.from_csv("row", CATALOGUE_DDL, {"escape": "\\"}))
+    return parsed.select("file_id", "row_no", "cells.*")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.cells import is_blank
-from vitrine.functions.csv import STANDARD
 from vitrine.schema import CLASS, CONSERVATION_INTERVAL, ENTRY_ID, REGULAR_INTERVAL, TERM
+from vitrine.sources.csv_files import bind_cells
 from vitrine.sources.tables import SCHEMAS, is_table
 
 _CELLS = (TERM, CLASS, REGULAR_INTERVAL, CONSERVATION_INTERVAL)
@@ -19,15 +19,12 @@ def parse_dictionary(lines: DataFrame) -> DataFrame:
     is flagged in ``bad_integer``.
     """
     header_line = lines.select(F.min("line_no")).scalar()
-    cells = STANDARD.cells(F.col("line"), ", ".join(f"{name} string" for name in _CELLS))
-    entries = (
-        lines.where((F.col("line_no") > header_line) & ~is_blank(F.col("line")))
-        .select(F.col("line_no").alias(ENTRY_ID), cells.alias("cells"))
-        .select(ENTRY_ID, "cells.*")
+    rows = lines.where((F.col("line_no") > header_line) & ~is_blank(F.col("line"))).select(
+        F.col("line_no").alias(ENTRY_ID), F.col("line").alias("row")
     )
     text = F.col(CONSERVATION_INTERVAL)
     days = F.when(text.rlike(_INTEGER), text.try_cast("int"))
-    return entries.withColumns(
+    return bind_cells(rows, _CELLS).withColumns(
         {CONSERVATION_INTERVAL: days, "bad_integer": text.isNotNull() & days.isNull()}
     )
 

@@ -43,7 +43,10 @@ def parse_time_stamp(stamp: Column) -> Column:
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON file per document, in the shape of the stored documents table."""
+    """A folder with one JSON file per document, in the shape of the stored documents table.
+
+    Spark does not list files of zero bytes, so those are missing.
+    """
     # Spark reports the name as it stands in a URI, where '+' is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(folder, wholetext=True).select(

@@ -1,11 +1,10 @@
 """Single-line CSV files whose columns and types have to be found out from their content."""
 
-import csv
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.csv import STANDARD, without_byte_order_mark
+from vitrine.functions.csv import csv_cells, without_byte_order_mark
+from vitrine.sources.csv_files import bind_cells
 
 # The candidate types, narrowest first, and what a cell of each looks like.
 _TYPE_SHAPES = {
@@ -24,15 +23,14 @@ def parse_untyped_files(files: DataFrame) -> DataFrame:
     of every file takes part in choosing the types, since a single one can widen a column.
     """
     lines = F.regexp_extract_all(without_byte_order_mark(F.col("body")), F.lit(r"[^\r\n]+"), 0)
-    names = _column_names(files.select("file_id", F.get(lines, 0).alias("header")))
-    rows = files.select(F.posexplode(lines).alias("index", "line")).where(F.col("index") > 0)
-    if not names:
-        return rows.select()
+    header = files.select("file_id", csv_cells(F.get(lines, 0)).alias("names"))
+    first = header.orderBy(F.col("names").isNull(), "file_id").first()
+    names = (first and first.names) or []
 
-    schema = ", ".join(f"_{position} string" for position in range(len(names)))
-    text = rows.select(STANDARD.cells(F.col("line"), schema).alias("cells")).select("cells.*")
+    rows = files.select(F.posexplode(lines).alias("index", "row")).where(F.col("index") > 0)
+    text = bind_cells(rows.select("row"), [f"_{position}" for position in range(len(names))])
     typed = [text[name].cast(kind) for name, kind in zip(text.columns, infer_types(text))]
-    return text.select(typed).toDF(*names)
+    return text.select(*typed).toDF(*names)
 
 
 def infer_types(text: DataFrame) -> list[str]:
@@ -50,8 +48,3 @@ def infer_types(text: DataFrame) -> list[str]:
 def _fits(kind: str) -> Column:
     cell = F.col("cell")
     return cell.rlike(rf"\A{_TYPE_SHAPES[kind]}\z") & cell.try_cast(kind).isNotNull()
-
-
-def _column_names(headers: DataFrame) -> list[str]:
-    first = headers.where(F.col("header").isNotNull()).orderBy("file_id").first()
-    return next(csv.reader([first.header])) if first else []

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.keyed import highest_per_key
-from vitrine.plans.ingest import fill_file_keys
+from vitrine.plans.ingest import keyed_rows
 from vitrine.plans.records import collect_values, fill_sheet_keys, finish_records, valid_records
 from vitrine.schema import CATALOGUE_DDL, KEY, VALUE_COLUMNS
 from vitrine.sinks.tables import IncrementalTable
-from vitrine.sources.catalogue import parse_files
+from vitrine.sources.catalogue import data_rows
+from vitrine.sources.csv_files import split_bodies
 from vitrine.streaming.job import StreamJob
 
 
@@ -40,8 +41,8 @@ class FileIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = ["file_id", "exported_at"]
-        rows = valid_records(fill_file_keys(parse_files(batch, keep=origin)))
-        records = finish_records(collect_values(rows, by=[KEY, *origin]))
+        rows = keyed_rows(data_rows(split_bodies(batch.select(*origin, "body"))))
+        records = finish_records(collect_values(valid_records(rows), by=[KEY, *origin]))
         self.records.add(batch_id, _newest_export(records))
 
     def result(self) -> DataFrame:
