@@ -6,10 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, by_key, record, table
-from vitrine.ml.classifier import Settings, TextClassifier
+from vitrine.ml.classifier import Settings, TextClassifier, fit_network
 from vitrine.ml.word_vectors import embed, fit_word_vectors
 from vitrine.plans import classification
 from vitrine.plans.labelling import objects, tokenize
@@ -68,6 +69,29 @@ def test_classifier_is_accurate_on_held_out_objects(classifier, labelled):
     assert correct / pairs > 0.75
 
 
+def test_class_scores_tell_missed_classes_from_overused_ones(spark):
+    pairs = [("Clay", "Clay")] * 3 + [("Clay", "Wood"), ("Glass", "Clay"), ("Glass", "Clay")]
+    scores = classification.class_scores(spark.createDataFrame(pairs, [CLASS, "predicted_class"]))
+    assert bag(scores) == bag(
+        [
+            ("Clay", 4, 5, 3, 0.6, 0.75, 2 / 3),
+            ("Glass", 2, 0, 0, None, 0.0, 0.0),
+            ("Wood", 0, 1, 0, 0.0, None, 0.0),
+        ]
+    )
+
+
+def test_training_goes_on_past_a_plateau_that_has_explained_little(spark):
+    def noisy(index):
+        return Vectors.dense(index % 2, index % 3), float(index % 2 if index % 7 else index % 3)
+
+    rows = spark.createDataFrame(list(map(noisy, range(420))), ["features", "label"])
+    network = fit_network(rows.coalesce(1), 3, Settings(width=2, max_iterations=60))
+
+    assert network.isSet(network.initialWeights) and network.getMaxIter() < 60
+    assert network.summary().accuracy > 0.85
+
+
 def test_classifier_has_the_documented_shape_and_class_order(classifier, labelled):
     index = classification.index_classes(labelled).orderBy("label_index").collect()
     assert classifier.classes == [row[CLASS] for row in index]

@@ -1,13 +1,16 @@
 import csv
 import json
+import os
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import by_key, run_sql
+from tests.helpers import bag, by_key, run_sql
 from vitrine.cli import main, named_queries
+from vitrine.ml.classifier import TextClassifier
 from vitrine.queries import ingest
 from vitrine.queries.shared_sql import IS_VALID, document_id
+from vitrine.schema import KEY
 
 CATALOGUE = '''Number,Image,Type,Title
 ,,pots,before any key
@@ -34,9 +37,11 @@ def read_csv(folder):
 def test_command_line_run_on_loose_files_replaces_its_outputs(spark, tmp_path, folder):
     catalogue, dictionary = tmp_path / "catalogue.csv", tmp_path / "types.csv"
     dictionary.write_text(DICTIONARY)
+    options = ["--as-of=2024-07-01", "--csv-files=1", f"--model={folder}/model"]
     for text in (CATALOGUE + "2020-9,,pots,Withdrawn later\n", CATALOGUE):
         catalogue.write_text(text)
-        main(["run", str(catalogue), str(dictionary), folder, "--as-of=2024-07-01", "--csv-files=1"])
+        main(["run", str(catalogue), str(dictionary), folder, *options])
+    assert TextClassifier.load(f"{folder}/model").classes == ["Clay"]
 
     header, rows = read_csv(f"{folder}/catalogue")
     assert header == ["id", "accession_no_csv", "object_work_type", "title_text"]
@@ -58,6 +63,9 @@ def test_command_line_run_on_loose_files_replaces_its_outputs(spark, tmp_path, f
     names = [json.loads(line)["file_name"] for part in parts for line in part.open()]
     assert sorted(names) == ["2016-1.json", "2016-2__(no image).json", "2016-3.json"]
 
+    main(["unpack", f"{folder}/documents", f"{folder}/files"])
+    assert sorted(os.listdir(f"{folder}/files")) == sorted(names)
+
 
 def test_run_summary_agrees_with_the_records_and_the_dictionary(spark, medium_dir):
     summary = by_key(ingest.catalogue_run_end_to_end(spark, medium_dir))
@@ -75,6 +83,38 @@ def test_run_summary_agrees_with_the_records_and_the_dictionary(spark, medium_di
         assert row.schedule_rows == sum(name in (row.predicted_class or "") for name in classes)
 
 
+class TestWatching:
+    @pytest.fixture
+    def watch(self, spark, tmp_path, folder):
+        """Land a file that was last modified at a given second, and let the job catch up."""
+        inbox = tmp_path / "inbox"
+        inbox.mkdir()
+
+        def land(subject, name, text, modified):
+            (inbox / name).write_text(text)
+            os.utime(inbox / name, (modified, modified))
+            main(["watch", subject, str(inbox), str(tmp_path / "job"), "--output", folder])
+            return spark.read.parquet(folder)
+
+        return land
+
+    def test_a_much_older_export_adds_its_records_but_replaces_none(self, watch):
+        watch("catalogue", "new.csv", "key,image\n2016-1,new\n,er\n", 1_700_000_000)
+        records = watch("catalogue", "old.csv", "key,image\n2016-1,old\n2016-2,old\n", 1_000_000)
+        assert bag(records.select(KEY, "image")) == bag([("2016-1", "er new"), ("2016-2", "old")])
+
+    def test_the_index_follows_the_newest_document(self, watch):
+        watch("documents", "a.json", '{\n"id": "1", "title": "first"\n}', 1_000)
+        index = watch("documents", "a (2).json", '{"id": "1", "title": "second"}', 2_000)
+        found = index.select("file_name", "title", "versions")
+        assert bag(found) == bag([("a (2).json", "second", 2)])
+
+    def test_words_add_up_within_a_window(self, watch):
+        watch("words", "1.txt", "a b\nb\n", 1_000)
+        top = watch("words", "2.txt", "a a\n", 1_004)
+        assert bag(top.select("position", "word", "occurrences")) == bag([(1, "a", 3), (2, "b", 2)])
+
+
 def test_command_line_lists_and_runs_queries(spark, small_dir, folder, capsys):
     main(["list"])
     assert "top_object_types" in capsys.readouterr().out

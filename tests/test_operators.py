@@ -1,6 +1,7 @@
 """The distributed operators against brute force, with limits low enough to reach every path."""
 
 import random
+from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ from vitrine.operators.ordering import number_rows
 from vitrine.operators.partitioning import salted_join
 from vitrine.operators.running import LEVELS, fill_forward
 from vitrine.operators.substring import best_match, find_terms, substring_join
+from vitrine.operators.value_sets import distinct_values, unite_values
 
 
 @pytest.fixture
@@ -68,6 +70,28 @@ def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, configure,
     assert len({row.task for row in placed if row.key == 0}) > 4
 
 
+@pytest.mark.parametrize("max_fan_in", [1000, 0])
+def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_fan_in):
+    def cells():
+        values = [draw.choice([None, "", "a", str(draw.randrange(30))]) for _ in range(4)]
+        return draw.choice([values] * 8 + [values[:1], [], None])
+
+    rows = [(draw.choice([None, "lot", "lot", str(n % 50)]), cells()) for n in range(900)]
+    expected = defaultdict(lambda: [set(), set(), set(), 0])
+    for key, values in rows:
+        expected[key][3] += 1
+        for found, value in zip(expected[key][:3], values or []):
+            found.update({value} - {None})
+
+    table = spark.createDataFrame(rows, "key string, cells array<string>")
+    merged = distinct_values(table, ["key"], "cells", 3, max_fan_in, max_group_rows=100)
+    assert ("posexplode" in plan_of(merged)) == (max_fan_in == 0)
+    for result, copies in ((merged, 1), (unite_values(merged.union(merged), ["key"]), 2)):
+        assert bag((key, *map(sorted, sets), n) for key, sets, n in result.collect()) == bag(
+            (key, *map(sorted, sets), n * copies) for key, (*sets, n) in expected.items()
+        )
+
+
 def test_highest_per_key_takes_the_whole_row(spark):
     rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), (None, 1, "x")], ["k", "at", "v"])
     winners = highest_per_key(rows, ["k"], F.col("at"))

@@ -86,6 +86,22 @@ def test_a_rerun_reports_collisions_and_leaves_no_stale_documents(spark, tmp_pat
     assert "lose their file name" in caplog.text
 
 
+def test_documents_unpack_into_a_file_each(spark, tmp_path, folder, caplog):
+    fit, unfit = ["2016-1 to 5", "2016-2\r\n(\xe9)", "2016-3.gz"], ["2016-4/5", "2016-" + "6" * 300]
+    records = table(spark, "catalogue_records", list(map(record, fit + unfit)))
+    publishing.export_documents(records, Provenance(folder, AS_OF), str(tmp_path / "report"))
+
+    files = tmp_path / "single files"
+    left_out = publishing.unpack_documents(spark, folder, str(files))
+    assert {path.name: json.loads(path.read_bytes())["id"] for path in files.iterdir()} == {
+        f"{document_id(key)}.json": key for key in fit
+    }
+    assert bag(left_out) == bag((f"{key}.json",) for key in unfit)
+    assert "no file can have" in caplog.text
+    with pytest.raises(FileExistsError):
+        publishing.unpack_documents(spark, folder, str(files))
+
+
 def test_documents_are_exported_once_per_file_name(spark, awkward_dir, winners, check_document):
     exported = by_key(queries.export_json_documents(spark, awkward_dir), "file_name")
 

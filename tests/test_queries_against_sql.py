@@ -22,6 +22,7 @@ STATEMENTS = {
     ingest.blank_fill_csv_copy: ingest.BLANK_FILL_REPORT_SQL,
     records.fill_keys_per_sheet: records.SHEET_KEYS_SQL,
     records.fill_keys_whole_table: records.DELIVERY_KEYS_SQL,
+    records.keys_leaking_across_sheets: records.LEAKING_KEYS_SQL,
     records.merge_catalogue_rows: records.MERGED_RECORDS_SQL,
     records.merge_under_trimmed_keys: records.LENIENTLY_MERGED_RECORDS_SQL,
     records.record_value_sets: records.VALUE_SETS_SQL,
@@ -44,9 +45,11 @@ STATEMENTS = {
     dictionary.class_token_counts: dictionary.CLASS_TOKENS_SQL,
     dictionary.audit_type_dictionary: dictionary.ENTRY_ISSUES_SQL,
     dictionary.unmatched_object_texts: dictionary.UNMATCHED_TEXTS_SQL,
+    dictionary.suggest_dictionary_terms: dictionary.SUGGESTED_TERMS_SQL,
     dictionary.dictionary_term_usage: dictionary.TERM_USAGE_SQL,
     dictionary.dictionary_revision_impact: dictionary.REVISION_IMPACT_SQL,
     schedules.schedule_one_per_object: schedules.SINGLE_SCHEDULE_SQL,
+    schedules.rescheduled_objects: schedules.SCHEDULE_CHANGES_SQL,
     schedules.cleaning_workload_calendar: schedules.WORKLOAD_SQL,
     profiles.profile_catalogue_columns: profiles.COLUMN_PROFILE_SQL,
     profiles.field_completeness_by_year: profiles.COMPLETENESS_SQL,

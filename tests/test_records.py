@@ -9,7 +9,7 @@ from tests.helpers import bag, by_key, plan_of, record, table
 from vitrine.plans import records
 from vitrine.plans.ingest import copy_with_blanks, ingest
 from vitrine.plans.quality import quarantine_rows
-from vitrine.plans.spills import find_spills, repair_spills
+from vitrine.plans.spills import find_spills, misread_records, repair_spills
 from vitrine.queries.records import fill_keys_per_sheet, linked_record_groups
 from vitrine.schema import CATALOGUE_COLUMNS, KEY, VALUE_COLUMNS
 from vitrine.sinks.tables import VersionedTable
@@ -110,6 +110,25 @@ def test_linked_groups_equal_a_search_through_shared_numbers(spark, request, tab
     )
 
 
+def test_misread_records_are_altered_lost_or_invented(spark):
+    # Made-up files on which a backslash escape goes wrong in each of the three ways.
+    bodies = [
+        'h\n2001-1,"Says ""A, B""",pots\n2001-2,sound,jugs\n',
+        'h\n2002-1,"see ""A""\n2002-7 too",pots\n',
+        'h\n2003-1,"C:\\",pots\n2003-2,swallowed,jugs\n',
+    ]
+    files = table(spark, "catalogue_files", [(n, "", None, body) for n, body in enumerate(bodies)])
+    assert bag(misread_records(files)) == bag(
+        [
+            ("2001-1", "altered", ["image", "object_work_type", "title_text"]),
+            ("2002-1", "altered", ["image", "object_work_type"]),
+            ('2002-7 too"', "invented", None),
+            ("2003-1", "altered", ["image", "object_work_type"]),
+            ("2003-2", "lost", None),
+        ]
+    )
+
+
 class TestSpillRepair:
     COLUMNS = ["physical_appearance", *(f"subject_terms_{number}" for number in range(1, 5))]
 

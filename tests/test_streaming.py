@@ -13,8 +13,8 @@ from vitrine.sinks.tables import IncrementalTable
 from vitrine.sources.tables import SCHEMAS, read_collection, read_table
 from vitrine.streaming.catalogue import FileIngest, RowMerge
 from vitrine.streaming.documents import DocumentIndexer
-from vitrine.streaming.job import read_stream
 from vitrine.streaming.requests import ClassRecommender, DictionaryTagger, parse_requests
+from vitrine.streaming.sources import read_stream
 from vitrine.streaming.words import ArrivalWordCounts, SendingTimeWordCounts, TopWords, WordTotals
 
 

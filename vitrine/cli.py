@@ -1,4 +1,4 @@
-"""The command line: the whole catalogue run, or any single query."""
+"""The command line: the whole catalogue run, the streaming jobs, or any single query."""
 
 import argparse
 import importlib
@@ -12,8 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import queries
 from vitrine.plans.full_run import run_catalogue
+from vitrine.plans.publishing import unpack_documents
 from vitrine.session import get_session
 from vitrine.sinks.exports import export_parquet
+from vitrine.streaming.catalogue import FileIngest
+from vitrine.streaming.documents import DocumentIndexer
+from vitrine.streaming.sources import watch_catalogue_files, watch_document_files, watch_lines
+from vitrine.streaming.words import TopWords
+
+# What ``watch`` can follow: the source that reads a landing folder, and the job that it feeds.
+_WATCHERS = {
+    "catalogue": (watch_catalogue_files, FileIngest),
+    "documents": (watch_document_files, DocumentIndexer),
+    "words": (lambda spark, inbox: watch_lines(spark, inbox, feed=inbox), TopWords),
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -38,13 +50,30 @@ def _run(options: argparse.Namespace) -> None:
         options.catalogue,
         options.dictionary,
         options.output,
-        options.as_of,
-        options.csv_files,
+        now=options.as_of,
+        csv_files=options.csv_files,
+        model_folder=options.model,
     )
 
 
+def _unpack(options: argparse.Namespace) -> None:
+    unpack_documents(get_session(options.master), options.documents, options.folder)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    spark = get_session(options.master)
+    source, job_type = _WATCHERS[options.subject]
+    job = job_type(spark, options.folder)
+    job.start(source(spark, options.inbox), options.every).awaitTermination()
+    _deliver(job.result(), options)
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](get_session(options.master), options.data_dir)
+    query = named_queries()[options.name]
+    _deliver(query(get_session(options.master), options.data_dir), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         export_parquet(result, options.output)
     else:
@@ -61,19 +90,34 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    result.add_argument("--rows", type=int, default=20, help="rows to show")
+
     run = commands.add_parser("run", help="from raw CSV to documents, catalogue and schedule")
     run.add_argument("catalogue", help="CSV file, folder or glob, or a .parquet table of files")
     run.add_argument("dictionary", help="CSV file, or a .parquet table of its lines")
     run.add_argument("output", help="folder for the outputs; earlier ones in it are replaced")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run; default: now")
     run.add_argument("--csv-files", type=int, help="number of files per CSV export")
+    run.add_argument("--model", help="save the fitted classifier in this folder")
     run.set_defaults(action=_run)
 
-    query = commands.add_parser("query", help="run one query over a folder of Parquet tables")
+    unpack = commands.add_parser("unpack", help="write each document to a file of its own")
+    unpack.add_argument("documents", help="the documents folder of a run")
+    unpack.add_argument("folder", help="a new or empty folder")
+    unpack.set_defaults(action=_unpack)
+
+    watch = commands.add_parser("watch", parents=[result], help="follow a landing folder")
+    watch.add_argument("subject", choices=_WATCHERS, help="what the files that land there hold")
+    watch.add_argument("inbox", help="the landing folder")
+    watch.add_argument("folder", help="where the job keeps its tables and its progress")
+    watch.add_argument("--every", help="keep running, e.g. '5 seconds'; default: catch up and stop")
+    watch.set_defaults(action=_watch)
+
+    query = commands.add_parser("query", parents=[result], help="run a query over Parquet tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing it")
-    query.add_argument("--rows", type=int, default=20, help="rows to show")
+    query.add_argument("data_dir", help="the folder that holds the tables")
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(action=_list)

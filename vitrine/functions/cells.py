@@ -1,18 +1,38 @@
-"""Cleaning of catalogue cells.
+"""Packing and cleaning of catalogue cells.
 
 A catalogue knows two kinds of emptiness. A merged cell is ``''`` if nothing was entered, and null
 if the cataloguer wrote the sentinel ``NA`` to say that the field does not apply.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.schema import VALUE_COLUMNS
+
 SENTINEL = "NA"
+CELLS = "cells"
 
 # What a faulty re-encoding leaves of text in other scripts. A single '?' is real punctuation.
 _LOST_CHARACTERS = r"\?{2,}"
 
 
+def pack_cells(rows: DataFrame) -> DataFrame:
+    """Replace the 49 columns after the key by one array, ``cells``.
+
+    Shuffles, sorts and windows copy an array in one piece, which is several times faster than
+    column by column, and a rule for cells is compiled once instead of 49 times.
+    """
+    others = [name for name in rows.columns if name not in VALUE_COLUMNS]
+    return rows.selectExpr(*others, f"array({', '.join(VALUE_COLUMNS)}) AS {CELLS}")
+
+
+def unpack_cells(rows: DataFrame) -> DataFrame:
+    """Put the 49 columns in the place of ``cells``."""
+    unpacked = [f"get({CELLS}, {index}) AS {name}" for index, name in enumerate(VALUE_COLUMNS)]
+    place = rows.columns.index(CELLS)
+    return rows.selectExpr(*rows.columns[:place], *unpacked, *rows.columns[place + 1 :])
+
+
 def has_lost_characters(cell: Column) -> Column:
     """Whether a cell holds a run of question marks."""
     return cell.contains("??")
@@ -23,14 +43,26 @@ def is_blank(cell: Column) -> Column:
     return F.trim(cell) == ""
 
 
+def _without_lost_characters(cell: Column) -> Column:
+    # Few cells have any, and looking for them costs far less than the pattern does.
+    cleaned = F.regexp_replace(cell, _LOST_CHARACTERS, "")
+    return F.when(has_lost_characters(cell), cleaned).otherwise(cell)
+
+
 def clean_cell(cell: Column) -> Column:
     """Trim spaces, then delete runs of question marks. ``'x ??'`` becomes ``'x '``."""
-    return F.regexp_replace(F.trim(cell), _LOST_CHARACTERS, "")
+    return _without_lost_characters(F.trim(cell))
 
 
 def clean_cell_fully(cell: Column) -> Column:
     """Delete runs of question marks, then trim spaces; null if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(cell, _LOST_CHARACTERS, "")), F.lit(""))
+    return F.nullif(F.trim(_without_lost_characters(cell)), F.lit(""))
+
+
+def meaningful_value(cell: Column) -> Column:
+    """``clean_cell``, but null where that leaves nothing or the sentinel."""
+    cleaned = clean_cell(cell)
+    return F.when((cell != SENTINEL) & ~cleaned.isin("", SENTINEL), cleaned)
 
 
 def sentinel_to_null(cell: Column) -> Column:
@@ -41,3 +73,8 @@ def sentinel_to_null(cell: Column) -> Column:
 def join_values(values: Column) -> Column:
     """One cell from an array of distinct values. Sorting makes it independent of row order."""
     return F.trim(F.concat_ws(" ", F.sort_array(values)))
+
+
+def merged_cells(value_sets: Column) -> Column:
+    """A cell for each array of distinct values. One that is just the sentinel becomes null."""
+    return F.transform(F.transform(value_sets, join_values), sentinel_to_null)

@@ -1,16 +1,17 @@
 """The search document of a catalogue record, as expressions over the record's 50 columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.json import constant
 from vitrine.schema import CATALOGUE_COLUMNS, KEY, TITLE, published_name
 
 
-def _unicode_escapes(characters: Iterable[str]) -> dict[str, str]:
+def _by_number(characters: Iterable[str]) -> dict[str, str]:
     return {character: f"\\u{ord(character):04x}" for character in characters}
 
 
@@ -24,13 +25,13 @@ _CONTENT_SPELLINGS = {
     "\n": "\\n",
     "\r": "\\r",
     "\f": "\\f",
-    **_unicode_escapes(chr(code) for code in range(0x20) if chr(code) not in "\t\b\n\r\f"),
-    **_unicode_escapes("<>&='\u2028\u2029"),
+    **_by_number(chr(code) for code in range(0x20) if chr(code) not in "\t\b\n\r\f"),
+    **_by_number("<>&='\u2028\u2029"),
     ",": "\n",
     "{": "",
     "}": "",
 }
-_EVERYDAY_CHARACTERS = "\"\n\r&',"
+_SPECIAL_CHARACTER = f"[{''.join(_by_number(_CONTENT_SPELLINGS).values())}]"
 
 
 @dataclass(frozen=True)
@@ -42,26 +43,20 @@ class Provenance:
     source: str = "catalogue"
 
 
-def _respell(text: Column, spellings: Mapping[str, str]) -> Column:
-    for character, spelling in spellings.items():
-        text = F.replace(text, F.lit(character), F.lit(spelling))
-    return text
-
-
 def flat_content() -> Column:
     """The record as searchable text: an indented ``name: value`` paragraph per non-null column.
 
     Commas turn into line breaks. So the paragraphs are joined with commas, and the whole text is
-    respelled at once instead of cell by cell. Most records need only the everyday replacements.
+    respelled at once, for just those special characters that one look at the values has found.
     """
     paragraphs = ", ".join(f"'  {published_name(name)}: ' || {name}" for name in CATALOGUE_COLUMNS)
     text = F.expr(f"',' || concat_ws(',,', {paragraphs}) || ','")
-    everyday = {old: new for old, new in _CONTENT_SPELLINGS.items() if old in _EVERYDAY_CHARACTERS}
-    unusual = _unicode_escapes(old for old in _CONTENT_SPELLINGS if old not in everyday)
-    is_unusual = text.rlike(f"[{''.join(unusual.values())}]")
-    return F.when(is_unusual, _respell(text, _CONTENT_SPELLINGS)).otherwise(
-        _respell(text, everyday)
-    )
+    values = F.expr(f"concat_ws('', ',', {', '.join(CATALOGUE_COLUMNS)})")
+
+    found = F.regexp_extract_all(values, F.lit(_SPECIAL_CHARACTER), 0)
+    in_order = F.array_intersect(constant(list(_CONTENT_SPELLINGS), "array<string>"), found)
+    spellings = constant(_CONTENT_SPELLINGS, "map<string, string>")
+    return F.aggregate(in_order, text, lambda done, old: F.replace(done, old, spellings[old]))
 
 
 def metadata() -> Column:

@@ -1,4 +1,6 @@
-"""Strict parsing of JSON text that is held in a column."""
+"""Strict parsing of JSON text that is held in a column, and constants given as JSON."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "_end_of_text"
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as a single literal, where ``lit`` would take an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` if the text is exactly one complete JSON object, else null.
 

@@ -32,6 +32,11 @@ def without_stop_words(token_list: Column) -> Column:
     return token_list
 
 
+def distinct_tokens(text: Column) -> Column:
+    """Each token of a text once, without the stop words."""
+    return F.array_distinct(without_stop_words(tokens(text)))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -23,10 +23,10 @@ PROBABILITIES = "probabilities"
 
 _EXAMPLES_PER_TASK = 10_000
 
-# Every iteration is a pass over the examples, so training ends once the last twenty of them have
-# lowered the loss by less than a hundredth.
+# Every iteration is a pass over the examples, so training pauses once the loss levels off. If it
+# has fallen to this share of its first value by then, the network has learned what there is.
 _PLATEAU_TOLERANCE = 0.01
-_PLATEAU_ITERATIONS = 20
+_LEARNED_LOSS_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,11 @@ def fit_network(
         seed=settings.seed,
     )
     network = perceptron.fit(rows, {perceptron.tol: _PLATEAU_TOLERANCE})
-    # An earlier stop is no plateau, only a small gradient before learning has set in.
-    stalled = network.summary().totalIterations < min(_PLATEAU_ITERATIONS, settings.max_iterations)
-    return perceptron.fit(rows) if stalled else network
+    summary = network.summary()
+    losses, remaining = summary.objectiveHistory, settings.max_iterations - summary.totalIterations
+    if remaining <= 0 or losses[-1] <= _LEARNED_LOSS_SHARE * losses[0]:
+        return network
+    return perceptron.setInitialWeights(network.weights).setMaxIter(remaining).fit(rows)
 
 
 @dataclass(frozen=True)
@@ -126,9 +128,10 @@ class TextClassifier:
         return self.model.stages[-1].getLabels() if self.model.stages else []
 
     def classify(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``predicted_class`` and ``probabilities``, without a shuffle. ``text`` may not be null.
+        """Add ``predicted_class`` and ``probabilities``, without a shuffle.
 
-        Unknown words count as zero vectors. An empty classifier adds nulls.
+        ``text`` may not be null. Unknown words count as zero vectors. An empty classifier adds
+        nulls.
         """
         if not self.classes:
             unknown = F.lit(None)

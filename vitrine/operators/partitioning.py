@@ -11,13 +11,33 @@ ROWS_PER_SALT = 250_000
 _MAX_HOT_KEYS = 10_000
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores, ahead of costly row work.
 
     A large input already has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The keys with too many rows for one task, as a broadcast table of bounded size.
+
+    A key stands there as its ``_digest``, with the number of ``_salts`` that its rows would fill.
+    """
+    return F.broadcast(
+        rows.groupBy(F.xxhash64(*on).alias("_digest"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_digest")
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
+def with_salts(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add each row's ``_salts`` from ``hot_keys``, without a shuffle; 1 for an ordinary key."""
+    marked = rows.withColumn("_digest", F.xxhash64(*on)).join(hot, "_digest", "left")
+    return marked.select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
 
 def salted_join(
@@ -34,19 +54,10 @@ def salted_join(
     key are dealt out over as many salts as they need, and only that key's facts are repeated.
     The salt is a hash of the row, so a retried task deals the same way.
     """
-    digest = F.xxhash64(*on)
-    hot_keys = F.broadcast(
-        rows.groupBy(digest.alias("_digest"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_digest")
-        .limit(_MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    hot, salts = hot_keys(rows, on, rows_per_salt), F.col("_salts")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return with_salts(side, on, hot).select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,7 +8,6 @@ blocks depend on nothing but the data, so a retried task finds the same ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,53 +15,43 @@ from pyspark.sql import functions as F
 # Bits that each level strips from the order. What is left at the top is at most 25 bits wide.
 LEVELS = (14, 25)
 
-
-@dataclass(frozen=True)
-class Fold:
-    """An associative aggregate, and the same operation on two partial results that may be null."""
-
-    aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-MAX = Fold(F.max, F.greatest)
-SUM = Fold(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+# An aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
+Aggregate = Callable[[str], Column]
 
 
 def accumulate(
     rows: DataFrame,
-    folds: Mapping[str, Fold],
+    aggregates: Mapping[str, Aggregate],
     order_by: str,
     within: Sequence[str] = (),
     levels: Sequence[int] = LEVELS,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Replace each column of ``folds`` by its running aggregate in ``order_by`` order.
+    """Replace each column of ``aggregates`` by its running aggregate in ``order_by`` order.
 
-    ``order_by`` must be distinct inside each ``within`` group, and none of these columns may be
-    null. Without ``inclusive``, a row gets the aggregate of the rows before it.
+    ``order_by`` must be distinct inside each ``within`` group and never null. Without
+    ``inclusive``, a row gets the aggregate of the rows before it, which is null for the first.
+    The rows themselves are shuffled and sorted once.
     """
     frame = Window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+
+    def running(table: DataFrame, *partition: str) -> DataFrame:
+        window = frame.partitionBy(*partition)
+        return table.withColumns({c: total(c).over(window) for c, total in aggregates.items()})
+
     if not levels:
-        window = frame.partitionBy(*within)
-        return rows.withColumns({c: fold.aggregate(c).over(window) for c, fold in folds.items()})
+        return running(rows, *within)
 
     block = f"_block_{len(levels)}"
-    block_key = [*within, block]
-    carried = {name: f"_before_{name}" for name in folds}
     blocked = rows.withColumn(block, F.shiftright(order_by, levels[0]))
-    summaries = blocked.groupBy(*block_key).agg(
-        *(fold.aggregate(name).alias(name) for name, fold in folds.items())
+    summaries = blocked.groupBy(*within, block).agg(
+        *(total(name).alias(name) for name, total in aggregates.items())
     )
-    starts = accumulate(summaries, folds, block, within, levels[1:], inclusive=False)
+    starts = accumulate(summaries, aggregates, block, within, levels[1:], inclusive=False)
 
-    window = frame.partitionBy(*block_key)
-    totals = {
-        name: fold.combine(F.col(carried[name]), fold.aggregate(name).over(window))
-        for name, fold in folds.items()
-    }
-    started = blocked.join(starts.withColumnsRenamed(carried), block_key)
-    return started.withColumns(totals).drop(block, *carried.values())
+    # A block's start travels with it as an extra row. That row has no order, so it sorts first.
+    started = blocked.unionByName(starts, allowMissingColumns=True)
+    return running(started, *within, block).where(F.col(order_by).isNotNull()).drop(block)
 
 
 def fill_forward(
@@ -81,7 +70,7 @@ def fill_forward(
     marked = rows.withColumns(
         {"_giver": F.when(F.col(column).isNotNull(), giver), "position": F.lit(1)}
     )
-    filled = accumulate(marked, {"_giver": MAX, "position": SUM}, order_by, within, levels)
+    filled = accumulate(marked, {"_giver": F.max, "position": F.sum}, order_by, within, levels)
     return filled.withColumns(
         {column: F.col("_giver.value"), "filled_from": F.col("_giver.at")}
     ).drop("_giver")

@@ -73,55 +73,63 @@ def find_terms(
     A hit tells the lengths of the terms that begin so; the text is cut to those lengths, and the
     pieces are joined with the terms on equality. A head yields one piece per length however many
     terms share it, so the work grows with the texts and not with texts times terms.
+
+    Up to ``max_heads`` heads are broadcast. With more, the positions are shuffled as hashes, and
+    only their hits return to the texts.
     """
     terms = entries.where(F.col(term).isNotNull()).withColumn("_piece", F.encode(term, _ENCODING))
-    heads, widths = _head_index(terms, max_heads)
-
-    encoded, start, width, length = (F.col(c) for c in ("_text", "_start", "_width", "_length"))
-    last_start = F.when(width == 0, 0).otherwise(_code_points(encoded) - width)
-    positions = (
-        texts.select(key, F.encode(text, _ENCODING).alias("_text"))
-        .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
-        .where(width <= _code_points(encoded))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumn("_head", F.xxhash64(_slice(encoded, start, width)))
-    )
+    heads = _heads(terms)
+    head_count, widths = heads.agg(F.count("*"), F.collect_set("_width")).first()
+    heads = heads.drop("_width")
+
+    encoded = texts.select(key, F.encode(text, _ENCODING).alias("_text"))
+    positions = _positions(encoded, sorted(widths))
+    if head_count <= max_heads:
+        hits = positions.join(F.broadcast(heads), "_head")
+    else:
+        found = positions.select(key, "_start", "_head").join(heads.hint("merge"), "_head")
+        spans = F.collect_list(F.struct("_start", "_length")).alias("_spans")
+        per_text = found.groupBy(key).agg(spans).join(encoded, key)
+        hits = per_text.select(key, "_text", F.inline("_spans"))
+
+    start, length = F.col("_start"), F.col("_length")
     pieces = (
-        positions.join(heads, "_head")
-        .where(start + length <= _code_points(encoded))
-        .groupBy(key, _slice(encoded, start, length).alias("_piece"))
+        hits.where(start + length <= _code_points("_text"))
+        .groupBy(key, _slice("_text", start, length).alias("_piece"))
         .agg((F.min(start) + 1).alias("first_position"))
     )
     return pieces.join(terms, "_piece").select(key, *entries.columns, "first_position")
 
 
-def _code_points(encoded: Column) -> Column:
+def _code_points(encoded: str) -> Column:
     return (F.length(encoded) / _CODE_POINT_BYTES).cast("int")
 
 
-def _slice(encoded: Column, start: Column, length: Column) -> Column:
+def _slice(encoded: str, start: Column, length: Column) -> Column:
     return F.substr(encoded, start * _CODE_POINT_BYTES + 1, length * _CODE_POINT_BYTES)
 
 
-def _head_index(terms: DataFrame, max_heads: int) -> tuple[DataFrame, list[int]]:
-    """The distinct pairs of head hash and term length, and the head widths that are in use.
-
-    A term's head is as wide as its length allows. Narrower heads are fewer but let more pieces
-    through, so the widest that give an index small enough to broadcast are taken.
-    """
-    length = _code_points(F.col("_piece"))
-    for widest in _HEAD_WIDTHS:
-        fitting = [F.when(length >= width, width) for width in _HEAD_WIDTHS if width <= widest]
-        width = F.coalesce(*fitting, F.lit(0))
-        heads = terms.select(
-            F.xxhash64(_slice(F.col("_piece"), F.lit(0), width)).alias("_head"),
-            width.alias("_width"),
-            length.alias("_length"),
-        ).distinct()
-        size, widths = heads.agg(F.count("*"), F.collect_set("_width")).first()
-        if size <= max_heads:
-            return F.broadcast(heads.drop("_width")), sorted(widths)
-    return heads.drop("_width"), sorted(widths)
+def _heads(terms: DataFrame) -> DataFrame:
+    """The distinct pairs of head hash and term length. A head is as wide as its term allows."""
+    length = _code_points("_piece")
+    width = F.coalesce(*(F.when(length >= width, width) for width in _HEAD_WIDTHS), F.lit(0))
+    return terms.select(
+        F.xxhash64(_slice("_piece", F.lit(0), width)).alias("_head"),
+        width.alias("_width"),
+        length.alias("_length"),
+    ).distinct()
+
+
+def _positions(encoded: DataFrame, widths: list[int]) -> DataFrame:
+    """A row per ``_start`` in a text and width, with the hash of the characters there."""
+    width, length = F.col("_width"), _code_points("_text")
+    last_start = F.when(width == 0, 0).otherwise(length - width)
+    return (
+        encoded.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
+        .where(width <= length)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last_start)))
+        .withColumn("_head", F.xxhash64(_slice("_text", F.col("_start"), width)))
+    )
 
 
 def _as_literal(entries: DataFrame, max_entries: int) -> Column | None:

@@ -17,7 +17,7 @@ from vitrine.plans.labelling import objects, tokenize, with_best_label, with_lab
 from vitrine.plans.records import valid_records
 from vitrine.plans.schedules import export_schedule, schedule_by_class
 from vitrine.schema import CLASS, ENTRY_ID, KEY, TITLE, TYPE_TEXT
-from vitrine.storage import materialize
+from vitrine.storage import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -89,9 +89,39 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     return cells.withColumn("accuracy", F.sum(correct).over(per_side) / F.sum("pairs").over(per_side))
 
 
-def classify_objects(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Train, give every object a ``predicted_class``, and log the accuracy on held-out labels."""
+def class_scores(scored: DataFrame) -> DataFrame:
+    """Per class: its labels, predictions and agreements, as ``precision``, ``recall`` and ``f1``.
+
+    Accuracy hides a rare class that is never recognised, and whose objects then get the cleaning
+    regime of another.
+    """
+    is_right = F.col(CLASS) == F.col(PREDICTED)
+    roles = scored.select(is_right.alias("is_right"), F.posexplode(F.array(CLASS, PREDICTED)))
+    is_label = F.col("pos") == 0
+    counts = roles.groupBy(F.col("col").alias(CLASS)).agg(
+        F.count_if(is_label).alias("labels"),
+        F.count_if(~is_label).alias("predictions"),
+        F.count_if(is_label & F.col("is_right")).alias("correct"),
+    )
+    return counts.withColumns(
+        {
+            "precision": F.try_divide("correct", "predictions"),
+            "recall": F.try_divide("correct", "labels"),
+            "f1": 2 * F.col("correct") / (F.col("labels") + F.col("predictions")),
+        }
+    )
+
+
+def classify_objects(
+    records: DataFrame, dictionary: DataFrame, model_folder: str | None = None
+) -> DataFrame:
+    """Train, give every object a ``predicted_class``, and log the accuracy on held-out labels.
+
+    With ``model_folder``, the classifier is also saved there.
+    """
     classifier = train(labelled_objects(records, dictionary))
+    if model_folder:
+        classifier.save(model_folder)
     classified = materialize(predict(classifier, objects(records)).drop(PROBABILITIES))
 
     held_out = with_labels(classified.where(side() == "test"), dictionary)
@@ -184,7 +214,8 @@ def tune(
             chosen = settings == best
             shape = (settings.width, list(settings.hidden_layers), settings.max_iterations)
             report.append((*shape, score, chosen, held_out if chosen else None))
-    return labelled.sparkSession.createDataFrame(
+    return small_table(
+        labelled.sparkSession,
         report,
         "vector_width int, hidden_layers array<int>, max_iterations int,"
         " validation_accuracy double, chosen boolean, test_accuracy double",

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.intervals import interval_days
-from vitrine.functions.text import ascii_lower, contains_as_word
+from vitrine.functions.text import ascii_lower, contains_as_word, distinct_tokens
 from vitrine.operators.substring import substring_join
-from vitrine.plans.labelling import labelling_entries, type_texts, with_best_label
+from vitrine.plans.labelling import class_tokens, labelling_entries, type_texts, with_best_label
 from vitrine.schema import (
     CLASS,
     CONSERVATION_INTERVAL,
@@ -55,12 +55,15 @@ def _overlapping_other_class(entries: DataFrame, column: str) -> DataFrame:
     return substring_join(entries, column, parts, "part").where(has_other).select(ENTRY_ID).distinct()
 
 
-def unmatched_texts(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The type texts without a label. ``case_only`` marks those that only letter case keeps from one."""
+def _unlabelled_texts(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     texts = type_texts(records)
-    unmatched = with_best_label(texts, dictionary).where(F.col(CLASS).isNull())
-    lowered = unmatched.select(
-        F.struct(*texts.columns).alias("original"), ascii_lower(F.col(TYPE_TEXT)).alias(TYPE_TEXT)
+    return with_best_label(texts, dictionary).where(F.col(CLASS).isNull()).select(texts.columns)
+
+
+def unmatched_texts(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The type texts without a label; ``case_only`` if they would have one but for letter case."""
+    lowered = _unlabelled_texts(records, dictionary).select(
+        F.struct("*").alias("original"), ascii_lower(F.col(TYPE_TEXT)).alias(TYPE_TEXT)
     )
     retried = with_best_label(lowered, dictionary.withColumn(TERM, ascii_lower(F.col(TERM))))
     return retried.select("original.*", F.col(CLASS).isNotNull().alias("case_only"))
@@ -95,3 +98,23 @@ def revision_impact(records: DataFrame, current: DataFrame, revised: DataFrame)
         .groupBy("old_class", F.col(CLASS).alias("new_class"))
         .agg(F.sum("objects").alias("objects"), F.count("*").alias("texts"))
     )
+
+
+def suggest_terms(
+    records: DataFrame, dictionary: DataFrame, min_share: float = 0.8, min_objects: int = 5
+) -> DataFrame:
+    """Words that could close gaps: they occur in unlabelled objects, and elsewhere mark a class.
+
+    A word marks a class if at least ``min_objects``, and ``min_share``, of the labelled objects
+    that hold it have that class.
+    """
+    marks = class_tokens(records, dictionary).where(
+        (F.col("share") >= min_share) & (F.col("objects") >= min_objects)
+    )
+    gaps = (
+        _unlabelled_texts(records, dictionary)
+        .select(F.explode(distinct_tokens(F.col(TYPE_TEXT))).alias("token"), "objects")
+        .groupBy("token")
+        .agg(F.sum("objects").alias("unlabelled_objects"))
+    )
+    return marks.withColumnRenamed("objects", "labelled_objects").join(gaps, "token")

@@ -52,16 +52,17 @@ def run_catalogue(
     output_folder: str,
     now: datetime | None = None,
     csv_files: int | None = None,
+    model_folder: str | None = None,
 ) -> RunOutputs:
     """Merge the catalogue, classify its objects and write all outputs, replacing earlier ones.
 
     They go to the subfolders ``documents``, ``name_collisions``, ``catalogue`` and ``schedule``.
-    The CSV is parsed and merged once; every later step reads the columns it needs from that result.
+    The CSV is parsed and merged once; each later step reads the columns that it needs from there.
     """
     now = now or datetime.now()
     records = merge_files(read_catalogue(spark, catalogue_location))
     dictionary = materialize(read_dictionary(spark, dictionary_location))
-    classified = classify_objects(records, dictionary)
+    classified = classify_objects(records, dictionary, model_folder)
     schedule = schedule_by_class(classified, PREDICTED, dictionary, now.date())
 
     provenance = Provenance(f"{output_folder}/documents", now)

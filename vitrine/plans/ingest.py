@@ -1,42 +1,49 @@
 """From delivered CSV files to tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitrine.functions.csv import first_cell
+from vitrine.functions.cells import CELLS
+from vitrine.functions.csv import csv_cells, first_cell
 from vitrine.operators.running import fill_forward
 from vitrine.plans.records import collect_values, finish_records, write_descending
 from vitrine.schema import CATALOGUE_SCHEMA, KEY, VALUE_COLUMNS
 from vitrine.sinks.exports import export_csv
-from vitrine.sources.csv_files import bind_cells
 from vitrine.sources.untyped_csv import parse_untyped_files
-from vitrine.storage import materialize
+from vitrine.storage import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
 
+def fill_file_keys(rows: DataFrame) -> DataFrame:
+    """Give each continuation row the key above it, without letting a key leave its file."""
+    return fill_forward(rows, KEY, order_by="row_no", within=["file_id"])
+
+
 def keyed_rows(rows: DataFrame) -> DataFrame:
-    """Parse numbered CSV rows, giving each continuation row the key above it in the same file.
+    """Parse numbered CSV rows into a filled key and packed cells.
 
     The rows go through the fill as plain text and are cut into cells only after it. That keeps
-    its shuffle narrow, and shares out the parsing of a huge file.
+    its shuffle small, and shares out the parsing of a huge file.
     """
-    keyed = rows.withColumn(KEY, first_cell(F.col("row")))
-    filled = fill_forward(keyed, KEY, order_by="row_no", within=["file_id"])
-    return bind_cells(filled, VALUE_COLUMNS, skip=1)
+    filled = fill_file_keys(rows.withColumn(KEY, first_cell(F.col("row"))))
+    cells = F.slice(csv_cells(F.col("row")), 2, len(VALUE_COLUMNS))
+    return filled.withColumn(CELLS, F.transform(cells, lambda cell: F.when(cell != "", cell)))
 
 
-def merge_files(rows: DataFrame) -> DataFrame:
-    """Merge numbered CSV rows into a temporary table with one record per exact key.
+def merge_files(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Merge numbered CSV rows into one record per exact key, and ``store`` the records.
 
     Logs the schema and the number of raw rows, which are counted on the way.
     """
     seen = Observation()
     keyed = keyed_rows(rows).observe(seen, F.count("*").alias("rows"))
-    records = materialize(finish_records(collect_values(keyed)))
+    records = store(finish_records(collect_values(keyed)))
     # Spark discards what it observed if the result turns out to be empty.
     row_count = rows.count() if records.isEmpty() else seen.get["rows"]
     logger.info("Read %d raw rows as\n%s", row_count, CATALOGUE_SCHEMA.treeString())
@@ -45,7 +52,7 @@ def merge_files(rows: DataFrame) -> DataFrame:
 
 def ingest(rows: DataFrame, folder: str) -> DataFrame:
     """Merge numbered CSV rows and write the records in descending key order."""
-    return write_descending(merge_files(rows), folder)
+    return merge_files(rows, lambda records: write_descending(records, folder))
 
 
 def copy_with_blanks(files: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +68,8 @@ def copy_with_blanks(files: DataFrame, folder: str) -> DataFrame:
     counts = {}
     if columns:
         seen = Observation()
-        observed = table.observe(seen, F.count("*").alias("rows"), *(F.count(c).alias(c) for c in table.columns))
+        non_null = [F.count(name).alias(name) for name in table.columns]
+        observed = table.observe(seen, F.count("*").alias("rows"), *non_null)
         export_csv(observed.na.fill(""), folder, header=False)
         counts = seen.get
 
@@ -70,7 +78,8 @@ def copy_with_blanks(files: DataFrame, folder: str) -> DataFrame:
         nulls = counts["rows"] - counts[f"_{index}"]
         filled = nulls if kind == "string" else 0
         report.append((index + 1, name, kind, counts["rows"], filled, nulls - filled))
-    return files.sparkSession.createDataFrame(
+    return small_table(
+        files.sparkSession,
         report,
         "position int, column_name string, inferred_type string,"
         " row_count long, filled_cells long, null_cells long",

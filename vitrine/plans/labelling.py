@@ -7,7 +7,7 @@ class and its term, which must not be empty, occurs in that text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import tokens, without_stop_words
+from vitrine.functions.text import distinct_tokens, tokens, without_stop_words
 from vitrine.operators.substring import best_match, find_terms, substring_join
 from vitrine.plans.records import valid_records
 from vitrine.schema import CLASS, ENTRY_ID, KEY, TERM, TYPE_TEXT
@@ -94,9 +94,8 @@ def class_tokens(records: DataFrame, dictionary: DataFrame) -> DataFrame:
         .agg(F.collect_set(CLASS).alias("classes"))
     )
     # Every text is also counted once under the null class, which gives each token's total.
-    kept_tokens = F.array_distinct(without_stop_words(tokens(F.col(TYPE_TEXT))))
     counts = (
-        texts.withColumn("token", F.explode(kept_tokens))
+        texts.withColumn("token", F.explode(distinct_tokens(F.col(TYPE_TEXT))))
         .withColumn(CLASS, F.explode(F.array_append("classes", F.lit(None).cast("string"))))
         .groupBy(CLASS, "token")
         .agg(F.sum("objects").alias("objects"))

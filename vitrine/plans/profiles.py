@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.cells import SENTINEL, has_lost_characters, is_blank
+from vitrine.functions.json import constant
 from vitrine.functions.keys import accession_year
 from vitrine.functions.text import words
 from vitrine.functions.vectors import component, is_well_formed
@@ -21,42 +22,59 @@ _HYPERLOGLOG_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
 
-def _per_column(table: DataFrame, *by: str, **measures: Column) -> DataFrame:
-    """Aggregate ``cell`` for each catalogue column, named by ``column_name`` and ``position``."""
-    cells = table.selectExpr(*by, f"posexplode(array({', '.join(CATALOGUE_COLUMNS)})) (index, cell)")
-    measured = cells.groupBy(*by, "index").agg(*(m.alias(name) for name, m in measures.items()))
-    name = F.lit(list(CATALOGUE_COLUMNS))[F.col("index")]
-    position = F.col("index") + 1
-    return measured.select(*by, name.alias("column_name"), position.alias("position"), *measures)
+def _cells() -> Column:
+    """A row per ``cell``, with the ``index`` of its column from 0."""
+    return F.expr(f"posexplode(array({', '.join(CATALOGUE_COLUMNS)})) (index, cell)")
 
 
-def _with_null_row(rows: DataFrame) -> DataFrame:
-    """Add a row of nulls, so that even an empty delivery reports on all its columns."""
-    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+def _per_column(table: DataFrame, **measures: Column) -> DataFrame:
+    """Aggregate the cells of each column. Most are null, and those are left out early."""
+    return (
+        table.select(_cells())
+        .where(F.col("cell").isNotNull())
+        .groupBy("index")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+
+
+def _column_name() -> Column:
+    return constant(CATALOGUE_COLUMNS, "array<string>")[F.col("index")].alias("column_name")
+
+
+def _for_every_column(measured: DataFrame) -> DataFrame:
+    """Add a row of nulls for each column that has no cell at all."""
+    every = measured.sparkSession.range(0, len(CATALOGUE_COLUMNS), 1, 1)
+    return every.select(F.col("id").cast("int").alias("index")).join(measured, "index", "left")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column of a raw delivery: how many cells are filled, blank, 'NA' or damaged."""
     cell = F.col("cell")
-    return _per_column(
-        _with_null_row(rows),
-        row_count=F.count("*") - 1,
-        non_null=F.count(cell),
-        blank=F.count_if(is_blank(cell)),
-        sentinel=F.count_if(cell == SENTINEL),
-        with_marks=F.count_if(has_lost_characters(cell)),
-        with_line_break=F.count_if(cell.contains("\n") | cell.contains("\r")),
-        max_length=F.max(F.length(cell)),
+    counts = {
+        "non_null": F.count("*"),
+        "blank": F.count_if(is_blank(cell)),
+        "sentinel": F.count_if(cell == SENTINEL),
+        "with_marks": F.count_if(has_lost_characters(cell)),
+        "with_line_break": F.count_if(cell.contains("\n") | cell.contains("\r")),
+    }
+    measured = _per_column(rows, **counts, max_length=F.max(F.length(cell)))
+    return _for_every_column(measured).select(
+        _column_name(),
+        (F.col("index") + 1).alias("position"),
+        rows.select(F.count("*")).scalar().alias("row_count"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        "max_length",
     )
 
 
 def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column of a raw delivery: a HyperLogLog estimate of its distinct values."""
     # The sketch would ignore empty text, so it is given hashes.
-    value = F.when(F.col("cell").isNotNull(), F.xxhash64("cell"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _HYPERLOGLOG_BITS))
-    counted = _per_column(_with_null_row(rows), non_null=F.count("cell"), distinct_estimate=estimate)
-    return counted.drop("position")
+    sketch = F.hll_sketch_agg(F.xxhash64("cell"), _HYPERLOGLOG_BITS)
+    counts = {"non_null": F.count("*"), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+    return _for_every_column(_per_column(rows, **counts)).select(
+        _column_name(), *(F.zeroifnull(name).alias(name) for name in counts)
+    )
 
 
 def estimate_length_percentiles(
@@ -72,22 +90,28 @@ def estimate_length_percentiles(
     )
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "lengths"))
     return sketched.select("*", by_percentile.alias("percentile", "length_estimate")).select(
-        "column_name", "percentile", "cells", "length_estimate"
+        _column_name(), "percentile", "cells", "length_estimate"
     )
 
 
 def completeness_by_year(records: DataFrame) -> DataFrame:
     """Per accession year and column: records with text, with nothing entered, or with 'NA'."""
     cell = F.col("cell")
-    counted = _per_column(
-        valid_records(records).withColumn("accession_year", accession_year(F.col(KEY))),
-        "accession_year",
-        not_applicable=F.count_if(cell.isNull()),
-        not_entered=F.count_if(cell == ""),
-        with_text=F.count_if(cell != ""),
-        mixed_sentinel=F.count_if(F.concat(F.lit(" "), cell, F.lit(" ")).contains(f" {SENTINEL} ")),
+    dated = valid_records(records).withColumn("accession_year", accession_year(F.col(KEY)))
+    cells = dated.select("accession_year", _cells())
+    has_sentinel = F.concat(F.lit(" "), cell, F.lit(" ")).contains(f" {SENTINEL} ")
+    counts = {
+        "not_applicable": F.count_if(cell.isNull()),
+        "not_entered": F.count_if(cell == ""),
+        "with_text": F.count_if(cell != ""),
+        "mixed_sentinel": F.count_if(cell.contains(SENTINEL) & has_sentinel),
+    }
+    return (
+        cells.where(F.col("index") > 0)
+        .groupBy("accession_year", "index")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .select("accession_year", _column_name(), *counts)
     )
-    return counted.where(F.col("position") > 1).drop("position")
 
 
 def count_words(texts: DataFrame) -> DataFrame:

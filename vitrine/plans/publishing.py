@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.documents import Provenance, document, document_json
@@ -12,15 +12,18 @@ from vitrine.operators.partitioning import salted_join
 from vitrine.plans.records import valid_records
 from vitrine.schema import KEY, TITLE, TYPE_TEXT
 from vitrine.sinks.exports import export_csv, export_json_lines, export_parquet
+from vitrine.sinks.files import export_files
 from vitrine.sinks.tables import VersionedTable
 from vitrine.storage import materialize
 
 logger = logging.getLogger(__name__)
 
-# Where the search service expects documents.
+# The index and the topic on which the search service expects documents.
 INDEX_NAME = "books"
 TOPIC = "books-testing-messages-broadcast"
 
+_DOCUMENT_LINE = "file_name string, document string"
+
 
 def export_catalogue(records: DataFrame, folder: str, files: int | None = None) -> DataFrame:
     """Write the valid records as a CSV table of id, key, type text and title."""
@@ -30,7 +33,7 @@ def export_catalogue(records: DataFrame, folder: str, files: int | None = None)
 
 
 def name_collisions(records: DataFrame) -> DataFrame:
-    """The valid records that share a document file name. Of each such group the lowest key survives."""
+    """The valid records that share a document file name. The lowest key of each name survives."""
     names = valid_records(records).select(KEY, document_file_name(F.col(KEY)).alias("file_name"))
     shared = (
         names.groupBy("file_name")
@@ -71,7 +74,20 @@ def export_documents(records: DataFrame, provenance: Provenance, report_folder:
     documents = published_records(records, displaced).select(
         "file_name", document(provenance).alias("document")
     )
-    return export_json_lines(documents, provenance.path, "file_name string, document string")
+    return export_json_lines(documents, provenance.path, _DOCUMENT_LINE)
+
+
+def unpack_documents(spark: SparkSession, export_folder: str, folder: str) -> DataFrame:
+    """Write each document of an export to a file of its own, in a new or empty folder.
+
+    A key with a slash, say, gives a name that no file can have. Such names are logged and returned.
+    """
+    documents = spark.read.schema(_DOCUMENT_LINE).json(export_folder)
+    left_out = export_files(documents.withColumnRenamed("document", "body"), folder).drop("body")
+    if count := left_out.count():
+        examples = [row.file_name for row in left_out.take(5)]
+        logger.warning("%d documents have a name that no file can have: %r", count, examples)
+    return left_out
 
 
 def index_requests(

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.cells import SENTINEL, is_blank
+from vitrine.functions.cells import SENTINEL, is_blank, pack_cells, unpack_cells
 from vitrine.functions.csv import cell_count, csv_rows, ends_inside_quotes, without_byte_order_mark
 from vitrine.functions.keys import is_valid_key
 from vitrine.operators.partitioning import salted_join
-from vitrine.plans.records import fill_sheet_keys
+from vitrine.plans.records import fill_delivery_keys, fill_sheet_keys
 from vitrine.schema import CATALOGUE_COLUMNS, KEY, TITLE
 from vitrine.sinks.exports import export_parquet
 from vitrine.storage import materialize
 
-_HEADER = r"(?i)\A" + ",".join(rf'(?:{name}|"{name}(?:"|\z))' for name in CATALOGUE_COLUMNS) + r"\z"
+_HEADER_CELLS = ",".join(rf'(?:{name}|"{name}(?:"|\z))' for name in CATALOGUE_COLUMNS)
+_HEADER = rf"(?i)\A{_HEADER_CELLS}\z"
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -58,13 +59,20 @@ def quarantine_rows(rows: DataFrame, folder: str) -> DataFrame:
         .when(~is_valid_key(key), "invalid_key")
     )
     outcome = F.when(is_valid_key(key), "accepted").otherwise("quarantined")
-    judged = fill_sheet_keys(rows).select(
+    judged = unpack_cells(fill_sheet_keys(pack_cells(rows))).select(
         *rows.columns, reason.alias("reason"), outcome.alias("outcome")
     )
     written = export_parquet(judged, folder, split_by="outcome")
     return written.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
+def leaking_keys(rows: DataFrame) -> DataFrame:
+    """The rows that would go to another record if all sheets were pasted into one long file."""
+    by_sheet = fill_sheet_keys(rows).select("row_id", "sheet_id", F.col(KEY).alias("sheet_key"))
+    as_one = fill_delivery_keys(rows).select("row_id", F.col(KEY).alias("consolidated_key"))
+    return by_sheet.join(as_one, "row_id").where(~F.equal_null("sheet_key", "consolidated_key"))
+
+
 def reopened_keys(rows: DataFrame) -> DataFrame:
     """Keys that were entered more than once, and whose entries the merge would silently blend."""
     title = F.trim(TITLE)

@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.cells import (
-    SENTINEL,
+    CELLS,
     clean_cell,
     clean_cell_fully,
-    join_values,
+    meaningful_value,
+    merged_cells,
+    pack_cells,
+    sentinel_to_null,
+    unpack_cells,
 )
+from vitrine.functions.json import constant
 from vitrine.functions.keys import accession_numbers, is_valid_key, strip_key
 from vitrine.operators.components import connected_components
 from vitrine.operators.keyed import upsert
 from vitrine.operators.ordering import number_sorted_table
 from vitrine.operators.partitioning import salted_join
 from vitrine.operators.running import fill_forward
+from vitrine.operators.value_sets import SOURCE_ROWS, VALUE_SETS, distinct_values
 from vitrine.schema import CATALOGUE_COLUMNS, KEY, VALUE_COLUMNS
 from vitrine.sinks.exports import export_parquet
 from vitrine.sinks.tables import VersionedTable
@@ -42,49 +48,50 @@ def collect_values(
     keyed_rows: DataFrame,
     by: Sequence[str] = (KEY,),
     clean: Callable[[Column], Column] = clean_cell,
-    **totals: Column,
 ) -> DataFrame:
-    """Per record, an array of the distinct cleaned values of each column. Unkeyed rows are left out.
+    """Per record, the distinct cleaned values of each of the packed cells of its rows.
 
-    The sets are built on the map side first. A bulk lot with a third of all rows therefore arrives
-    at its reducer as its distinct values only, which is what its record has to hold.
+    Rows without a key are left out.
     """
-    sets = [F.collect_set(clean(F.col(name))).alias(name) for name in VALUE_COLUMNS]
-    extras = [total.alias(name) for name, total in totals.items()]
-    return keyed_rows.where(F.col(KEY).isNotNull()).groupBy(*by).agg(*sets, *extras)
+    cleaned = keyed_rows.where(F.col(KEY).isNotNull()).withColumn(CELLS, F.transform(CELLS, clean))
+    return distinct_values(cleaned, by, CELLS, len(VALUE_COLUMNS))
 
 
-def finish_records(value_sets: DataFrame) -> DataFrame:
-    """Join each array of values into one cell, and turn cells that are just 'NA' into null."""
-    joined = value_sets.withColumns({name: join_values(F.col(name)) for name in VALUE_COLUMNS})
-    return joined.na.replace(SENTINEL, None, subset=list(CATALOGUE_COLUMNS))
+def finish_records(collected: DataFrame, *extras: Column | str) -> DataFrame:
+    """The 50 columns, and any ``extras``, from collected values. A lone 'NA' becomes null."""
+    key = sentinel_to_null(F.col(KEY)).alias(KEY)
+    cells = merged_cells(F.col(VALUE_SETS)).alias(CELLS)
+    return unpack_cells(collected.select(key, cells, *extras))
 
 
 def merge_sheets(rows: DataFrame) -> DataFrame:
     """One record per exact key, invalid keys too, with the number of its ``source_rows``."""
-    return finish_records(collect_values(fill_sheet_keys(rows), source_rows=F.count("*")))
+    return finish_records(collect_values(fill_sheet_keys(pack_cells(rows))), SOURCE_ROWS)
 
 
 def merge_sheets_leniently(rows: DataFrame) -> DataFrame:
     """One record per valid key, overlooking stray white space around both keys and values."""
-    respelled = fill_sheet_keys(rows).withColumns(
-        {"spelling": F.col(KEY), KEY: strip_key(F.col(KEY))}
-    )
-    spellings = F.size(F.collect_set("spelling")).cast("long")
-    return finish_records(
-        collect_values(valid_records(respelled), clean=clean_cell_fully, key_spellings=spellings)
-    )
+    # The key as it was written rides along as one more cell, whose values are its spellings.
+    width = len(VALUE_COLUMNS)
+    cells = F.array_append(F.transform(CELLS, clean_cell_fully), F.col(KEY))
+    keyed = fill_sheet_keys(pack_cells(rows))
+    respelled = keyed.withColumns({KEY: strip_key(F.col(KEY)), CELLS: cells})
+    collected = distinct_values(valid_records(respelled), [KEY], CELLS, width + 1)
+    spellings = F.size(F.col(VALUE_SETS)[width]).cast("long")
+    return finish_records(collected, spellings.alias("key_spellings"))
 
 
 def facet_values(rows: DataFrame) -> DataFrame:
-    """Per key and column, the sorted list of meaningful values that the merge would run together."""
-    cells = fill_sheet_keys(rows).unpivot(KEY, list(VALUE_COLUMNS), "column_name", "cell")
+    """Per key and column, the sorted meaningful values that the merge would run together."""
+    collected = collect_values(fill_sheet_keys(pack_cells(rows)), clean=meaningful_value)
     return (
-        cells.where(F.col(KEY).isNotNull() & (F.col("cell") != SENTINEL))
-        .withColumn("cell", clean_cell(F.col("cell")))
-        .where(~F.col("cell").isin("", SENTINEL))
-        .groupBy(KEY, "column_name")
-        .agg(F.sort_array(F.collect_set("cell")).alias("cell_values"))
+        collected.select(KEY, F.posexplode(VALUE_SETS).alias("index", "values"))
+        .where(F.size("values") > 0)
+        .select(
+            KEY,
+            constant(VALUE_COLUMNS, "array<string>")[F.col("index")].alias("column_name"),
+            F.sort_array("values").alias("cell_values"),
+        )
     )
 
 
@@ -93,8 +100,10 @@ def apply_delivery(rows: DataFrame, current: DataFrame, master: VersionedTable)
 
     ``current`` may be ``master.read()``: the old version stays whole until the new one is.
     """
-    delivered = finish_records(collect_values(valid_records(fill_sheet_keys(rows))))
-    return master.replace(upsert(current.select(*CATALOGUE_COLUMNS), delivered, KEY))
+    collected = collect_values(valid_records(fill_sheet_keys(pack_cells(rows))))
+    delivered = collected.select(KEY, merged_cells(F.col(VALUE_SETS)).alias(CELLS))
+    updated = upsert(pack_cells(current.select(*CATALOGUE_COLUMNS)), delivered, KEY)
+    return master.replace(unpack_cells(updated))
 
 
 def write_descending(records: DataFrame, folder: str) -> DataFrame:
@@ -118,7 +127,8 @@ def linked_groups(records: DataFrame) -> DataFrame:
     anchored = citing.withColumn("node", F.coalesce(F.get("numbers", 0), KEY))
     edges = anchored.select(F.col("node").alias("a"), F.explode("numbers").alias("b"))
 
-    placed = salted_join(anchored.select(KEY, "node"), connected_components(edges), ["node"], "left")
+    components = connected_components(edges)
+    placed = salted_join(anchored.select(KEY, "node"), components, ["node"], "left")
     members = materialize(placed.select(KEY, F.coalesce("component", "node").alias("component")))
     groups = members.groupBy("component").agg(
         F.min(KEY).alias("group_key"), F.count("*").alias("group_size")

@@ -55,8 +55,8 @@ def export_schedule(schedule: DataFrame, folder: str, files: int | None = None)
     return export_csv(table, folder, files=files)
 
 
-def schedule_once(records: DataFrame, dictionary: DataFrame, today: date) -> DataFrame:
-    """One class and one pair of dates per object, from the commonest intervals of that class.
+def _with_usual_regime(rows: DataFrame, dictionary: DataFrame, today: date, name: str) -> DataFrame:
+    """Add a struct of the best entry's class and the dates that this class's usual intervals give.
 
     Of equally common intervals the shortest is taken, which errs towards cleaning early.
     """
@@ -64,8 +64,28 @@ def schedule_once(records: DataFrame, dictionary: DataFrame, today: date) -> Dat
         *(F.mode(interval_days(F.col(c)), deterministic=True).alias(c) for c in _INTERVALS.values())
     )
     entries = dictionary.select(ENTRY_ID, TERM, CLASS).join(usual, CLASS)
-    classified = with_best_label(objects(records), entries)
-    return classified.select(KEY, CLASS, *next_cleanings(F.lit(today)))
+    regime = F.struct(CLASS, *next_cleanings(F.lit(today)))
+    return with_best_label(rows, entries).select(*rows.columns, regime.alias(name))
+
+
+def schedule_once(records: DataFrame, dictionary: DataFrame, today: date) -> DataFrame:
+    """One class and one pair of dates per object, from the commonest intervals of that class."""
+    return _with_usual_regime(objects(records), dictionary, today, "due").select(KEY, "due.*")
+
+
+def schedule_changes(
+    records: DataFrame, current: DataFrame, revised: DataFrame, today: date
+) -> DataFrame:
+    """The objects whose row in ``schedule_once`` a new edition would change, before and after."""
+    before = _with_usual_regime(objects(records), current, today, "old")
+    changed = _with_usual_regime(before, revised, today, "new").where(F.col("old") != F.col("new"))
+    names = {"class": CLASS, "regular_on": NEXT_REGULAR, "conservation_on": NEXT_CONSERVATION}
+    compared = [
+        F.col(edition)[field].alias(f"{edition}_{name}")
+        for name, field in names.items()
+        for edition in ("old", "new")
+    ]
+    return changed.select(KEY, *compared)
 
 
 def workload_calendar(

@@ -10,9 +10,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.cells import SENTINEL, join_values, sentinel_to_null
+from vitrine.functions.cells import (
+    SENTINEL,
+    join_values,
+    merged_cells,
+    pack_cells,
+    sentinel_to_null,
+    unpack_cells,
+)
+from vitrine.functions.json import constant
 from vitrine.operators.partitioning import salted_join
+from vitrine.operators.value_sets import VALUE_SETS
+from vitrine.plans.ingest import fill_file_keys, keyed_rows
+from vitrine.plans.records import collect_values, valid_records
 from vitrine.schema import KEY, VALUE_COLUMNS
+from vitrine.sources.catalogue import data_rows, parse_with_backslash_escape
+from vitrine.sources.csv_files import split_bodies
 from vitrine.storage import materialize
 
 # An odd run of quotes that ends a word. After a digit it is taken for an inch mark.
@@ -31,11 +44,11 @@ def _first_cell(is_wanted: Callable[[Column, Column], Column]) -> Column:
 
 
 def _with_spill(records: DataFrame, closes: Callable[[Column], Column]) -> DataFrame:
-    """Add the array ``cells`` and the indexes in it of the first spill's ``start`` and ``end``."""
+    """Pack the ``cells`` and add the indexes of the first spill's ``start`` and ``end``."""
     start = _first_cell(lambda cell, _: cell.startswith('"') & _is_unbalanced(cell))
     end = _first_cell(lambda cell, index: (index > F.col("start")) & closes(cell))
     return (
-        records.withColumn("cells", F.array(*VALUE_COLUMNS))
+        pack_cells(records)
         .withColumn("start", start)
         .withColumn("end", F.when(F.col("start").isNotNull(), end))
     )
@@ -48,7 +61,7 @@ def _may_have_spill() -> Column:
 
 def find_spills(records: DataFrame) -> DataFrame:
     """Per record with a spill: the column where it starts, the next unbalanced one, and the gap."""
-    names = F.lit(list(VALUE_COLUMNS))
+    names = constant(VALUE_COLUMNS, "array<string>")
     located = _with_spill(records.where(_may_have_spill()), _is_unbalanced)
     return located.where(F.col("start").isNotNull()).select(
         KEY,
@@ -58,6 +71,33 @@ def find_spills(records: DataFrame) -> DataFrame:
     )
 
 
+def misread_records(files: DataFrame) -> DataFrame:
+    """The valid records that older releases got wrong from these files, and have to be resent.
+
+    ``damage`` is 'altered', with the ``columns`` that differ; 'lost' if the record was swallowed
+    by a misread cell; or 'invented' if a piece of a cell was taken for a key.
+    """
+
+    def merged(keyed: DataFrame, name: str) -> DataFrame:
+        collected = collect_values(valid_records(keyed))
+        return collected.select(KEY, merged_cells(F.col(VALUE_SETS)).alias(name))
+
+    right = keyed_rows(data_rows(split_bodies(files.select("file_id", "body"))))
+    wrong = fill_file_keys(pack_cells(parse_with_backslash_escape(files)))
+    compared = merged(right, "right").join(merged(wrong, "wrong"), KEY, "full")
+
+    names = constant(VALUE_COLUMNS, "array<string>")
+    differing = F.filter(names, lambda _, i: ~F.equal_null(F.get("right", i), F.get("wrong", i)))
+    damage = (
+        F.when(F.col("wrong").isNull(), "lost")
+        .when(F.col("right").isNull(), "invented")
+        .otherwise("altered")
+    )
+    return compared.where(~F.equal_null("right", "wrong")).select(
+        KEY, damage.alias("damage"), F.when(damage == "altered", differing).alias("columns")
+    )
+
+
 def repair_spills(records: DataFrame) -> DataFrame:
     """All records, with each one's first spill rejoined and the displaced cells moved back.
 
@@ -78,9 +118,8 @@ def repair_spills(records: DataFrame) -> DataFrame:
         F.when(is_closed, _rearranged_cells()).otherwise(F.col("cells")).alias("cells"),
         outcome.otherwise("sound").alias("repair"),
     )
-    columns = [f"cells[{index}] AS {name}" for index, name in enumerate(VALUE_COLUMNS)]
     sound = records.where(~_may_have_spill()).withColumn("repair", F.lit("sound"))
-    return sound.unionByName(repaired.selectExpr(KEY, *columns, "repair"))
+    return sound.unionByName(unpack_cells(repaired))
 
 
 def _resident_values(suspects: DataFrame, records: DataFrame) -> DataFrame:
@@ -98,8 +137,8 @@ def _resident_values(suspects: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr(KEY, "index", "substring_index(cells[index], ' ', words) AS value")
     )
     known = (
-        records.where(~_may_have_spill())
-        .select(F.posexplode(F.array(*VALUE_COLUMNS)).alias("index", "value"))
+        pack_cells(records.where(~_may_have_spill()))
+        .select(F.posexplode("cells").alias("index", "value"))
         .join(F.broadcast(openings.select("index").distinct()), "index")
         .na.fill(SENTINEL)
         .distinct()

@@ -55,6 +55,12 @@ def evaluate_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.confusion_matrix(train_type_classifier(spark, data_dir))
 
 
+def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the type classifier recognises each class among the held-out objects."""
+    scored = train_type_classifier(spark, data_dir)
+    return classification.class_scores(scored.where("side = 'test'"))
+
+
 def classify_and_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, classify every object and export its next cleaning dates."""
     schedule = classification.classify_and_schedule(

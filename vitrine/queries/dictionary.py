@@ -133,6 +133,26 @@ FROM {OBJECTS} ANTI JOIN {LABELS} USING (accession_no_csv) GROUP BY object_work_
 """
 
 
+def suggest_dictionary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark a class and, as new terms, would label objects that have no label yet."""
+    return dictionary.suggest_terms(*read_collection(spark, data_dir))
+
+
+SUGGESTED_TERMS_SQL = f"""
+SELECT token, artefact_type, objects AS labelled_objects, share, unlabelled_objects
+FROM ({CLASS_TOKENS_SQL})
+JOIN (
+    SELECT token, count(*) AS unlabelled_objects
+    FROM (
+        SELECT unnest(list_distinct({KEPT_TOKENS})) AS token
+        FROM {OBJECTS} ANTI JOIN {LABELS} USING (accession_no_csv)
+    )
+    GROUP BY token
+) USING (token)
+WHERE share >= 0.8 AND objects >= 5
+"""
+
+
 def dictionary_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many objects each entry labels, labels alone, or hits only inside a longer word."""
     return dictionary.term_usage(*read_collection(spark, data_dir))

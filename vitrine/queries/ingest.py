@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.plans.full_run import run_catalogue
 from vitrine.plans.ingest import copy_with_blanks, ingest
 from vitrine.plans.quality import audit_files
+from vitrine.plans.spills import misread_records
 from vitrine.queries import AS_OF
 from vitrine.queries.shared_sql import MERGED_CELLS, for_each
 from vitrine.schema import CATALOGUE_COLUMNS, ENTRY_ID
 from vitrine.sources.catalogue import parse_rows, parse_with_backslash_escape, read_catalogue
 from vitrine.sources.dictionary import read_dictionary
-from vitrine.sources.tables import read_spread, table_path
+from vitrine.sources.tables import read_spread, read_table, table_path
 from vitrine.storage import scratch_folder
 
 _CELL = r'(?:"(?:[^"]|"")*(?:"|\z)|[^,\r\n]*)'
@@ -62,7 +63,12 @@ FROM {_rows_of("catalogue_files")} WHERE row_no > 0
 
 def parse_backslash_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as older releases read them, with the column shifts that this causes."""
-    return parse_with_backslash_escape(read_spread(spark, data_dir, "catalogue_files"))
+    return parse_with_backslash_escape(read_table(spark, data_dir, "catalogue_files"))
+
+
+def backslash_parse_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that older releases altered, lost or invented when they read these files."""
+    return misread_records(read_table(spark, data_dir, "catalogue_files"))
 
 
 def ingest_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +131,8 @@ WHERE line_no > (SELECT min(line_no) FROM object_type_lines) AND trim(line, ' ')
 
 
 def blank_fill_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy condition reports of unknown schema with blanks for missing text; report each column."""
-    files = read_spread(spark, data_dir, "survey_files")
+    """Copy condition reports of unknown schema, blanking missing text; report each column."""
+    files = read_table(spark, data_dir, "survey_files")
     return copy_with_blanks(files, scratch_folder(spark, "blank-filled"))
 
 

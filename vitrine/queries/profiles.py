@@ -12,7 +12,7 @@ MEASUREMENTS_PER_OBJECT = 12
 
 def profile_catalogue_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the raw delivery: filled cells, sentinels, damage and the longest value."""
-    return profiles.profile_columns(read_spread(spark, data_dir, "catalogue_rows"))
+    return profiles.profile_columns(read_table(spark, data_dir, "catalogue_rows"))
 
 
 COLUMN_PROFILE_SQL = rf"""
@@ -28,7 +28,7 @@ FROM {cells_of("catalogue_rows")} GROUP BY column_name, position
 
 def approx_column_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in each column of the raw delivery."""
-    return profiles.estimate_cardinalities(read_spread(spark, data_dir, "catalogue_rows"))
+    return profiles.estimate_cardinalities(read_table(spark, data_dir, "catalogue_rows"))
 
 
 def approx_cell_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,19 @@ FROM catalogue_rows AS r WINDOW so_far AS (ORDER BY row_id)
 """
 
 
+def keys_leaking_across_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that get another key when the delivery is read as one file than in their sheet."""
+    return quality.leaking_keys(read_table(spark, data_dir, "catalogue_rows"))
+
+
+LEAKING_KEYS_SQL = f"""
+SELECT row_id, sheet_id, by_sheet.accession_no_csv AS sheet_key,
+       as_one.accession_no_csv AS consolidated_key
+FROM ({SHEET_KEYS_SQL}) AS by_sheet JOIN ({DELIVERY_KEYS_SQL}) AS as_one USING (row_id)
+WHERE sheet_key IS DISTINCT FROM consolidated_key
+"""
+
+
 def merge_catalogue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean record per accession number from a delivery of ragged rows."""
     return records.merge_sheets(read_table(spark, data_dir, "catalogue_rows"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import schedules
 from vitrine.queries import AS_OF
-from vitrine.queries.shared_sql import BEST_LABELS, days
-from vitrine.sources.tables import read_collection, read_spread, read_table
+from vitrine.queries.ingest import DICTIONARY_ENTRIES_SQL
+from vitrine.queries.shared_sql import BEST_LABELS, OBJECTS, best_entries, days
+from vitrine.sources.dictionary import read_dictionary
+from vitrine.sources.tables import read_collection, read_spread, read_table, table_path
 from vitrine.storage import scratch_folder
 
 _TODAY = f"DATE '{AS_OF.date()}'"
@@ -35,19 +37,42 @@ def schedule_one_per_object(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.schedule_once(*read_collection(spark, data_dir), AS_OF.date())
 
 
-def _usual_days(interval: str) -> str:
-    return f"""(
-        SELECT {days(interval)} AS usual FROM object_types
-        WHERE artefact_type = best.artefact_type AND usual IS NOT NULL
-        GROUP BY usual ORDER BY count(*) DESC, usual LIMIT 1
-    )"""
+def _single_schedule(dictionary: str) -> str:
+    def usual(interval: str) -> str:
+        return f"""(
+            SELECT {days(interval)} AS usual FROM {dictionary}
+            WHERE artefact_type = best.artefact_type AND usual IS NOT NULL
+            GROUP BY usual ORDER BY count(*) DESC, usual LIMIT 1
+        )"""
 
+    return f"""
+    SELECT accession_no_csv, artefact_type,
+           {_TODAY} + {usual("regular_cleaning")} AS next_reg_cleaning_on,
+           {_TODAY} + {usual("conservation_cleaning")} AS next_conservation_cleaning_on
+    FROM {best_entries(OBJECTS, "accession_no_csv", dictionary)} AS best
+    """
 
-SINGLE_SCHEDULE_SQL = f"""
-SELECT accession_no_csv, artefact_type,
-       {_TODAY} + {_usual_days("regular_cleaning")} AS next_reg_cleaning_on,
-       {_TODAY} + {_usual_days("conservation_cleaning")} AS next_conservation_cleaning_on
-FROM {BEST_LABELS} AS best
+
+SINGLE_SCHEDULE_SQL = _single_schedule("object_types")
+
+
+def rescheduled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects whose class or cleaning dates the dictionary's next edition would change."""
+    revised = read_dictionary(spark, table_path(data_dir, "object_type_lines"))
+    return schedules.schedule_changes(*read_collection(spark, data_dir), revised, AS_OF.date())
+
+
+SCHEDULE_CHANGES_SQL = f"""
+WITH revised AS (SELECT line_no AS entry_id, * FROM ({DICTIONARY_ENTRIES_SQL}))
+SELECT accession_no_csv, old_class, new_class, old_regular_on, new_regular_on,
+       old_conservation_on, new_conservation_on
+FROM ({SINGLE_SCHEDULE_SQL})
+     AS earlier (accession_no_csv, old_class, old_regular_on, old_conservation_on)
+JOIN ({_single_schedule("revised")})
+     AS later (accession_no_csv, new_class, new_regular_on, new_conservation_on)
+USING (accession_no_csv)
+WHERE old_class IS DISTINCT FROM new_class OR old_regular_on IS DISTINCT FROM new_regular_on
+   OR old_conservation_on IS DISTINCT FROM new_conservation_on
 """
 
 

@@ -12,8 +12,8 @@ from vitrine.sources.tables import SCHEMAS, read_collection, read_table, table_p
 from vitrine.storage import scratch_folder
 from vitrine.streaming.catalogue import FileIngest, RowMerge
 from vitrine.streaming.documents import DocumentIndexer
-from vitrine.streaming.job import read_stream
 from vitrine.streaming.requests import ClassRecommender, DictionaryTagger
+from vitrine.streaming.sources import read_stream
 from vitrine.streaming.words import (
     SendingTimeWordCounts,
     TopWords,

@@ -16,16 +16,16 @@ def data_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
-    """The data rows, still as text, of a CSV file, folder or glob, or of a Parquet table of files."""
+    """The data rows, as text, of a CSV file, folder or glob, or of a Parquet table of files."""
     if not is_table(location):
         return data_rows(read_rows(spark, location))
     files = spark.read.schema(SCHEMAS["catalogue_files"]).parquet(location)
-    return data_rows(split_bodies(spread(files.select("file_id", "body"), by="file_id")))
+    return data_rows(split_bodies(files.select("file_id", "body")))
 
 
 def parse_rows(rows: DataFrame) -> DataFrame:
     """Data rows in the 50 catalogue columns, as they stand."""
-    return bind_cells(rows, CATALOGUE_COLUMNS)
+    return bind_cells(spread(rows, "file_id", "row_no"), CATALOGUE_COLUMNS)
 
 
 def parse_with_backslash_escape(files: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def parse_with_backslash_escape(files: DataFrame) -> DataFrame:
     They used Spark's default escape, a backslash. A doubled quote then ends the quoting, so the
     next comma or line break ends the cell and the later cells shift.
     """
-    rows = data_rows(split_bodies(files, BACKSLASHED_QUOTES))
+    rows = data_rows(split_bodies(files.select("file_id", "body"), BACKSLASHED_QUOTES))
+    rows = spread(rows, "file_id", "row_no")
     parsed = rows.withColumn("cells", F.from_csv("row", CATALOGUE_DDL, {"escape": "\\"}))
     return parsed.select("file_id", "row_no", "cells.*")

@@ -16,7 +16,7 @@ from vitrine.functions.csv import (
     ends_inside_quotes,
     without_byte_order_mark,
 )
-from vitrine.operators.running import MAX, SUM, Fold, accumulate
+from vitrine.operators.running import Aggregate, accumulate
 from vitrine.storage import materialize
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
@@ -30,13 +30,13 @@ def split_bodies(files: DataFrame, quoted: str = DOUBLED_QUOTES) -> DataFrame:
     return numbered.withColumn("row_no", F.col("row_no").cast("long"))
 
 
-def bind_cells(rows: DataFrame, names: Sequence[str], skip: int = 0) -> DataFrame:
-    """Replace ``row`` by a column per name, bound by position after the first ``skip`` cells.
+def bind_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace ``row`` by a column per name, bound by position.
 
     Empty and missing cells are null, and extra ones are dropped.
     """
     others = [name for name in rows.columns if name != "row"]
-    cells = [f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(names, skip)]
+    cells = [f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(names)]
     return rows.withColumn("cells", csv_cells(F.col("row"))).selectExpr(*others, *cells)
 
 
@@ -80,41 +80,39 @@ def _reopened(text: Column) -> Column:
 
 
 def _chunk_starts(chunks: DataFrame) -> DataFrame:
-    """Per chunk: whether it ``starts_inside`` and ``ends_inside`` quotes, and the ``rows_before``.
+    """Per chunk: whether it ``starts_inside`` or ``ends_inside`` quotes, and its ``rows_before``.
 
     Each chunk is read under both assumptions about its start. It then either passes the state on,
     flips it, or settles it whatever it was. So a chunk starts in the last settled state, flipped
     once for each flip since.
     """
 
-    def over_earlier_chunks(rows: DataFrame, column: str, value: Column, fold: Fold) -> DataFrame:
+    def earlier(rows: DataFrame, column: str, value: Column, total: Aggregate) -> DataFrame:
         valued = rows.withColumn(column, value)
-        return materialize(accumulate(valued, {column: fold}, "chunk", ["file_id"], inclusive=False))
+        running = accumulate(valued, {column: total}, "chunk", ["file_id"], inclusive=False)
+        return materialize(running)
 
     def outcome(text: Column) -> Column:
-        return F.struct(ends_inside_quotes(text).alias("open"), F.size(csv_rows(text)).alias("rows"))
+        rows = F.size(csv_rows(text))
+        return F.struct(ends_inside_quotes(text).alias("open"), rows.alias("rows"))
 
-    text = F.col("text")
-    summary = materialize(
-        chunks.select(
-            "file_id", "chunk", outcome(text).alias("plain"), outcome(_reopened(text)).alias("quoted")
-        )
-    )
-    plain, quoted = F.col("plain"), F.col("quoted")
-    summary = over_earlier_chunks(summary, "flips", (plain.open & ~quoted.open).cast("int"), SUM)
+    text, plain, quoted = F.col("text"), F.col("plain"), F.col("quoted")
+    outcomes = chunks.withColumns({"plain": outcome(text), "quoted": outcome(_reopened(text))})
+    summary = materialize(outcomes.drop("text"))
+    summary = earlier(summary, "flips", (plain.open & ~quoted.open).cast("int"), F.sum)
 
-    is_flipped = F.col("flips") % 2 == 1
-    settles = F.when(plain.open == quoted.open, F.struct("chunk", (plain.open != is_flipped).alias("open")))
-    summary = over_earlier_chunks(summary, "settled", settles, MAX)
+    is_flipped = F.zeroifnull("flips") % 2 == 1
+    state = F.struct("chunk", (plain.open != is_flipped).alias("open"))
+    summary = earlier(summary, "settled", F.when(plain.open == quoted.open, state), F.max)
 
     inside = F.coalesce("settled.open", F.lit(False)) != is_flipped
     begun = F.when(inside, quoted.rows - 1).otherwise(plain.rows)
-    return over_earlier_chunks(summary, "rows_before", begun, SUM).select(
+    return earlier(summary, "rows_before", begun, F.sum).select(
         "file_id",
         "chunk",
         inside.alias("starts_inside"),
         F.when(inside, quoted.open).otherwise(plain.open).alias("ends_inside"),
-        "rows_before",
+        F.zeroifnull("rows_before").alias("rows_before"),
     )
 
 

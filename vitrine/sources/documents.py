@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.json import parse_object
 from vitrine.schema import CATALOGUE_COLUMNS, published_name
+from vitrine.sources.loose_files import file_name, modified_at
 
 _METADATA = ", ".join(f"{published_name(name)} string" for name in CATALOGUE_COLUMNS)
 
@@ -47,10 +48,5 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark does not list files of zero bytes, so those are missing.
     """
-    # Spark reports the name as it stands in a URI, where '+' is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, wholetext=True).select(
-        name.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(file_name(), modified_at(), F.col("value").alias("body"))

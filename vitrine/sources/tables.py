@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table for costly row work, on all cores even if it is stored in one piece."""
     table = read_table(spark, data_dir, name)
-    return spread(table, by=table.columns[0])
+    return spread(table, table.columns[0])
 
 
 def read_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,16 @@
 """Single-line CSV files whose columns and types have to be found out from their content."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.csv import csv_cells, without_byte_order_mark
+from vitrine.operators.partitioning import spread
 from vitrine.sources.csv_files import bind_cells
 
+_LINE = r"[^\r\n]++"
+
 # The candidate types, narrowest first, and what a cell of each looks like.
 _TYPE_SHAPES = {
     "int": r"[+-]?[0-9]++",
@@ -14,6 +19,7 @@ _TYPE_SHAPES = {
     "boolean": r"(?i:true|false)",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+_NUMBERS = ("int", "bigint", "double")
 
 
 def parse_untyped_files(files: DataFrame) -> DataFrame:
@@ -22,29 +28,36 @@ def parse_untyped_files(files: DataFrame) -> DataFrame:
     The header of the lowest ``file_id`` names the columns, and cells bind by position. Every cell
     of every file takes part in choosing the types, since a single one can widen a column.
     """
-    lines = F.regexp_extract_all(without_byte_order_mark(F.col("body")), F.lit(r"[^\r\n]+"), 0)
-    header = files.select("file_id", csv_cells(F.get(lines, 0)).alias("names"))
-    first = header.orderBy(F.col("names").isNull(), "file_id").first()
-    names = (first and first.names) or []
+    body = without_byte_order_mark(F.col("body"))
+    headers = files.select("file_id", F.regexp_extract(body, _LINE, 0).alias("header"))
+    first = headers.orderBy(F.col("header") == "", "file_id").limit(1).where("header <> ''")
+    names = [name for row in first.select(csv_cells(F.col("header"))).take(1) for name in row[0]]
 
-    rows = files.select(F.posexplode(lines).alias("index", "row")).where(F.col("index") > 0)
+    lines = F.posexplode(F.regexp_extract_all(body, F.lit(_LINE), 0)).alias("index", "row")
+    rows = spread(files.select("file_id", lines).where(F.col("index") > 0), "file_id", "index")
     text = bind_cells(rows.select("row"), [f"_{position}" for position in range(len(names))])
-    typed = [text[name].cast(kind) for name, kind in zip(text.columns, infer_types(text))]
-    return text.select(*typed).toDF(*names)
+    typed = [f"CAST({name} AS {kind})" for name, kind in zip(text.columns, infer_types(text))]
+    return text.selectExpr(*typed).toDF(*names)
 
 
 def infer_types(text: DataFrame) -> list[str]:
     """For each text column the narrowest type that fits all its values; 'string' if it has none."""
-    cells = text.select(F.posexplode(F.array("*")).alias("position", "cell"))
-    verdicts = (
-        cells.where(F.col("cell").isNotNull())
-        .groupBy("position")
-        .agg(F.coalesce(*(F.when(F.every(_fits(kind)), kind) for kind in _TYPE_SHAPES)))
+    cell = F.col("cell")
+    fitting = (
+        F.when(cell.rlike(rf"\A{shape}\z") & cell.try_cast(kind).isNotNull(), kind)
+        for kind, shape in _TYPE_SHAPES.items()
     )
-    found = dict(verdicts.collect())
-    return [found.get(position) or "string" for position in range(len(text.columns))]
+    cells = text.select(F.posexplode(F.array("*")).alias("position", "cell"))
+    narrowest = F.coalesce(*fitting, F.lit("string"))
+    seen = cells.where(cell.isNotNull()).select("position", narrowest).distinct()
 
+    kinds = defaultdict(set)
+    for position, kind in seen.collect():
+        kinds[position].add(kind)
+    return [_common_type(kinds[position]) for position in range(len(text.columns))]
 
-def _fits(kind: str) -> Column:
-    cell = F.col("cell")
-    return cell.rlike(rf"\A{_TYPE_SHAPES[kind]}\z") & cell.try_cast(kind).isNotNull()
+
+def _common_type(kinds: set[str]) -> str:
+    if kinds and kinds <= set(_NUMBERS):
+        return max(kinds, key=_NUMBERS.index)
+    return kinds.pop() if len(kinds) == 1 else "string"

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +40,14 @@ def require_replaceable(spark: SparkSession, folder: str, own_prefixes: tuple[st
             raise FileExistsError(f"Will not replace {folder}: {name!r} is not earlier output.")
 
 
+def create_empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder, unless it is there and empty, and return its full URI."""
+    require_replaceable(spark, folder, own_prefixes=())
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new location below the session's checkpoint folder, which every executor can reach."""
     context = spark.sparkContext
@@ -69,6 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of a report as a DataFrame. Handed over as Arrow, they need no Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a ``with`` block. Lost blocks are recomputed."""

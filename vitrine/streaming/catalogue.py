@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.cells import CELLS, pack_cells
 from vitrine.operators.keyed import highest_per_key
+from vitrine.operators.value_sets import SOURCE_ROWS, VALUE_SETS, unite_values
 from vitrine.plans.ingest import keyed_rows
 from vitrine.plans.records import collect_values, fill_sheet_keys, finish_records, valid_records
-from vitrine.schema import CATALOGUE_DDL, KEY, VALUE_COLUMNS
+from vitrine.schema import CATALOGUE_DDL, KEY
 from vitrine.sinks.tables import IncrementalTable
 from vitrine.sources.catalogue import data_rows
 from vitrine.sources.csv_files import split_bodies
@@ -23,12 +25,6 @@ def _last_opening(openings: DataFrame) -> DataFrame:
     return highest_per_key(openings, ["sheet_id"], F.col("row_id"))
 
 
-def _unite_values(parts: DataFrame) -> DataFrame:
-    """Unite a record's value sets; it has at most one part in each folder of the table."""
-    sets = [F.expr(f"array_distinct(flatten(collect_list({c}))) AS {c}") for c in VALUE_COLUMNS]
-    return parts.groupBy(KEY).agg(*sets, F.sum("source_rows").alias("source_rows"))
-
-
 @dataclass(frozen=True)
 class FileIngest(StreamJob):
     """Merges each arriving CSV file on its own. Per valid key, the newest export's record holds."""
@@ -42,8 +38,8 @@ class FileIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = ["file_id", "exported_at"]
         rows = keyed_rows(data_rows(split_bodies(batch.select(*origin, "body"))))
-        records = finish_records(collect_values(valid_records(rows), by=[KEY, *origin]))
-        self.records.add(batch_id, _newest_export(records))
+        collected = collect_values(valid_records(rows), by=[KEY, *origin])
+        self.records.add(batch_id, finish_records(_newest_export(collected), *origin))
 
     def result(self) -> DataFrame:
         return self.records.read()
@@ -59,24 +55,25 @@ class RowMerge(StreamJob):
     @property
     def openings(self) -> IncrementalTable:
         """Per sheet, the last row that carried a key: the record that the next batch continues."""
-        return self._table("openings", f"sheet_id long, row_id long, {KEY} string", combine=_last_opening)
+        schema = f"sheet_id long, row_id long, {KEY} string"
+        return self._table("openings", schema, combine=_last_opening)
 
     @property
     def records(self) -> IncrementalTable:
-        """The records with their cells still as sets of values, so that later rows can be added."""
-        sets = ", ".join(f"{name} array<string>" for name in VALUE_COLUMNS)
-        return self._table("records", f"{KEY} string, {sets}, source_rows long", combine=_unite_values)
+        """The records with their cells still as sets of values, so that rows can be added."""
+        schema = f"{KEY} string, {VALUE_SETS} array<array<string>>, {SOURCE_ROWS} long"
+        return self._table("records", schema, combine=lambda parts: unite_values(parts, [KEY]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Earlier openings take part in the fill as rows without cells, and are dropped after it.
         sheets = batch.select("sheet_id").distinct()
         carried = self.openings.read(batch_id - 1).join(sheets, "sheet_id", "left_semi")
-        rows = batch.unionByName(carried.withColumn("carried", F.lit(True)), allowMissingColumns=True)
-        keyed = fill_sheet_keys(rows).where(F.col("carried").isNull())
-        self.records.add(batch_id, collect_values(keyed, source_rows=F.count("*")))
+        rows = pack_cells(batch).unionByName(carried, allowMissingColumns=True)
+        keyed = fill_sheet_keys(rows).where(F.col(CELLS).isNotNull())
+        self.records.add(batch_id, collect_values(keyed))
 
         openings = batch.where(F.col(KEY).isNotNull()).select("sheet_id", "row_id", KEY)
         self.openings.add(batch_id, _last_opening(openings))
 
     def result(self) -> DataFrame:
-        return finish_records(self.records.read())
+        return finish_records(self.records.read(), SOURCE_ROWS)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading a landing folder, starting, and replaying a table."""
+"""What all streaming jobs share: starting, catching up, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -9,20 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.sinks.tables import IncrementalTable
 from vitrine.storage import scratch_folder
-
-MAX_FILES_PER_BATCH = 5_000
-
-
-def read_stream(
-    spark: SparkSession, location: str, schema: str, max_files: int | None = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or a single such file."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # Spark streams a single file only if it is named by a pattern.
-    parent, separator, name = location.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+from vitrine.streaming.sources import read_stream
 
 
 @dataclass(frozen=True)
