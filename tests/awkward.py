@@ -23,6 +23,11 @@ TERMS = (
 )
 CLASSES = ("Metal", "Precious Metal", "Ceramic", "\uff5e", "\U0001f600", "", None)
 INTERVALS = ("30", "30", " 45 ", "+60", "-7", "0", "365", "366", "99999", "100000", "7\n", "", None)
+DICTIONARY_LINES = (
+    *("term,class,regular,conservation", "pots,Clay,30,+150", "", "  ", "\t", ",,,"),
+    *('"rings",Metal,"1,095","7"', "ring,Metal", '"12"" a",B, 4 , 5,6', "#a,b,c,1.0"),
+    *("a.c,Metal,,2147483647", "abc,,x,2147483648", '"",Metal,7,""', "x,y,1,\uff11"),
+)
 MIDNIGHT = datetime(2024, 7, 1)
 
 
@@ -42,7 +47,9 @@ def cells(draw, density):
 def csv_row(draw, values):
     def quoted(value):
         needs_quotes = value.startswith('"') or any(mark in value for mark in ",\r\n")
-        return '"' + value.replace('"', '""') + '"' if needs_quotes or draw.random() < 0.2 else value
+        if needs_quotes or draw.random() < 0.2:
+            return '"' + value.replace('"', '""') + '"'
+        return value
 
     return ",".join(quoted(value or "") for value in values)
 
@@ -78,7 +85,8 @@ def stored_document(draw, record):
 
 
 def feed_line(draw, line_id):
-    arrived_at = MIDNIGHT + timedelta(seconds=draw.randrange(-8, 8), microseconds=draw.choice((0, -1)))
+    offset = timedelta(seconds=draw.randrange(-8, 8), microseconds=draw.choice((0, -1)))
+    arrived_at = MIDNIGHT + offset
     delay = draw.choice((0, 1, 30, 30.000001, 900, -20, None))
     words = draw.choices(["", "a", "A", "b\tc", "\uff5e", "\U0001f600", *map(str, range(60))], k=9)
     value = draw.choice((None, "", " ", "  a  ", *[" ".join(words)] * 6))
@@ -89,7 +97,8 @@ def feed_line(draw, line_id):
 def type_request(draw, request_id):
     value = draw.choice([type_text(draw)] * 8 + [None, 12, True, ["pots"], {"pots": 1}])
     body = json.dumps({KEY: draw.choice(("1987-1", 5)), TYPE_TEXT: value})
-    payload = draw.choice([body] * 12 + [None, "", "pots", body[:-1], f"[{body}]", body + body, "{}"])
+    broken = [None, "", "pots", body[:-1], f"[{body}]", body + body, "{}"]
+    payload = draw.choice([body] * 12 + broken)
     return request_id, MIDNIGHT + timedelta(seconds=draw.randrange(-5, 5)), payload
 
 
@@ -149,16 +158,7 @@ def tables(seed=7):
             )
             for entry_id in range(24)
         ],
-        "object_type_lines": list(
-            enumerate(
-                [
-                    *("term,class,regular,conservation", "pots,Clay,30,+150", "", "  ", "\t", ",,,"),
-                    *('"rings",Metal,"1,095","7"', "ring,Metal", '"12"" a",B, 4 , 5,6', "#a,b,c,1.0"),
-                    *("a.c,Metal,,2147483647", "abc,,x,2147483648", '"",Metal,7,""', "x,y,1,\uff11"),
-                ],
-                start=4,
-            )
-        ),
+        "object_type_lines": list(enumerate(DICTIONARY_LINES, start=4)),
         "thesaurus_terms": list(enumerate([None, *TERMS, *(text(draw) for _ in range(60))])),
         "feed_lines": feed_lines + draw.choices(feed_lines, k=30),
         "type_requests": requests + draw.choices(requests, k=20),

@@ -1,3 +1,5 @@
+"""Word vectors and the classifier, by held-out accuracy and by their invariants."""
+
 import math
 import re
 from collections import Counter, defaultdict
@@ -10,11 +12,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, by_key, record, table
-from vitrine.ml.classifier import Settings, TextClassifier, fit_network
+from vitrine.ml.classifier import PREDICTED, Settings, TextClassifier, fit_network
 from vitrine.ml.word_vectors import embed, fit_word_vectors
 from vitrine.plans import classification
 from vitrine.plans.labelling import objects, tokenize
 from vitrine.plans.records import valid_records
+from vitrine.plans.schedules import schedule_once
 from vitrine.queries import AS_OF
 from vitrine.queries import classification as queries
 from vitrine.schema import CLASS, KEY, TYPE_TEXT
@@ -86,9 +89,10 @@ def test_training_goes_on_past_a_plateau_that_has_explained_little(spark):
         return Vectors.dense(index % 2, index % 3), float(index % 2 if index % 7 else index % 3)
 
     rows = spark.createDataFrame(list(map(noisy, range(420))), ["features", "label"])
-    network = fit_network(rows.coalesce(1), 3, Settings(width=2, max_iterations=60))
+    settings = Settings(width=2)
+    network = fit_network(rows.coalesce(1), 3, settings)
 
-    assert network.isSet(network.initialWeights) and network.getMaxIter() < 60
+    assert network.isSet(network.initialWeights) and network.getMaxIter() < settings.max_iterations
     assert network.summary().accuracy > 0.85
 
 
@@ -124,7 +128,8 @@ def test_saving_replaces_a_model_but_nothing_else(classifier, tmp_path, folder):
 
 def test_unlabelled_objects_get_three_ranked_suggestions(collection, classifier, labels):
     ranked = defaultdict(list)
-    for row in classification.suggest_classes(*collection, classifier).orderBy("position").collect():
+    suggestions = classification.suggest_classes(*collection, classifier)
+    for row in suggestions.orderBy("position").collect():
         ranked[row[KEY]].append(row)
     predictions = by_key(classification.predict(classifier, objects(collection[0])))
 
@@ -149,6 +154,28 @@ def test_descriptions_classify_records_without_a_type_text(spark, medium_dir, co
     assert np.mean([row.predicted_class in labels[row[KEY]] for row in held_out]) > 0.75
 
 
+def test_overruled_objects_got_none_of_their_labels(classifier, labelled, labels):
+    predicted = dict(classification.predict(classifier, labelled)[[KEY, PREDICTED]].collect())
+    expected = [
+        (key, name, sorted(labels[key]))
+        for key, name in predicted.items()
+        if name not in labels[key]
+    ]
+    overruled = classification.overruled_labels(labelled, classifier)
+    assert expected and bag(overruled.select(KEY, PREDICTED, "labels")) == bag(expected)
+
+
+def test_the_model_schedules_just_the_records_that_the_dictionary_cannot(collection, labels):
+    due = by_key(classification.schedule_every_record(*collection, AS_OF.date()))
+    by_dictionary = by_key(schedule_once(*collection, AS_OF.date()).dropna(subset=CLASS))
+    dates = {row[CLASS]: row[-2:] for row in by_dictionary.values()}
+
+    assert set(due) == set(by_key(valid_records(collection[0]))) > set(labels)
+    assert {key for key, row in due.items() if row.classified_by == "dictionary"} == set(labels)
+    assert all(due[key][CLASS] == row[CLASS] for key, row in by_dictionary.items())
+    assert all(row[-2:] == dates[row[CLASS]] for row in due.values())
+
+
 def test_learned_schedule_has_a_row_per_entry_of_the_class(spark, awkward_dir, folder):
     records, dictionary = read_collection(spark, awkward_dir)
     schedule = classification.classify_and_schedule(records, dictionary, AS_OF.date(), folder)
@@ -174,7 +201,8 @@ def test_learned_schedule_has_a_row_per_entry_of_the_class(spark, awkward_dir, f
 def test_a_training_side_without_substance_still_gives_a_class(spark, count, text):
     records = [record(f"2001-{number}", object_work_type=text) for number in range(count)]
     labelled = classification.labelled_objects(
-        table(spark, "catalogue_records", records), table(spark, "object_types", [(1, text, "Clay")])
+        table(spark, "catalogue_records", records),
+        table(spark, "object_types", [(1, text, "Clay")]),
     )
     if count == 1:
         labelled = labelled.withColumn("side", F.lit("test"))

@@ -1,3 +1,5 @@
+"""Correlation matrices against pandas and Spark ML."""
+
 import numpy as np
 import pandas as pd
 import pytest

@@ -1,3 +1,5 @@
+"""The whole run and the command line, and every query on empty tables."""
+
 import csv
 import json
 import os
@@ -5,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import bag, by_key, run_sql
+from tests.helpers import bag, by_key, record, run_sql, write_tables
 from vitrine.cli import main, named_queries
 from vitrine.ml.classifier import TextClassifier
 from vitrine.queries import ingest
 from vitrine.queries.shared_sql import IS_VALID, document_id
 from vitrine.schema import KEY
+from vitrine.sinks.tables import VersionedTable
+from vitrine.sources.tables import table_path
 
 CATALOGUE = '''Number,Image,Type,Title
 ,,pots,before any key
@@ -67,6 +71,41 @@ def test_command_line_run_on_loose_files_replaces_its_outputs(spark, tmp_path, f
     assert sorted(os.listdir(f"{folder}/files")) == sorted(names)
 
 
+def test_a_saved_model_classifies_a_catalogue_with_nothing_to_learn_from(spark, tmp_path, folder):
+    catalogue, dictionary = tmp_path / "catalogue.csv", tmp_path / "types.csv"
+    dictionary.write_text(DICTIONARY)
+    for text, option in ((CATALOGUE, "--model"), ("h\n2021-1,,vases\n", "--use-model")):
+        catalogue.write_text(text)
+        model = f"{option}={tmp_path}/model"
+        main(["run", str(catalogue), str(dictionary), folder, "--csv-files=1", model])
+
+    _, schedule = read_csv(f"{folder}/schedule")
+    assert [row[:3] for row in schedule] == [["2021-1", "vases", "Clay"]] * 2
+
+
+def test_command_line_keeps_master_and_documents_up_to_date(spark, tmp_path):
+    master, documents, old_files = (tmp_path / name for name in ("master", "documents", "old"))
+    old_files.mkdir()
+    (old_files / "1999-9.json").write_text("{}")
+    sync = ["sync", str(master), str(documents), f"--start-from={old_files}"]
+    with pytest.raises(SystemExit):
+        main(sync)
+
+    for titles in ({"2016-1": "a", "2016-2": "b"}, {"2016-2": "c", "2016-3": "d"}):
+        rows = [
+            record(key, row_id=row_id, sheet_id=1, title_text=title)
+            for row_id, (key, title) in enumerate(titles.items())
+        ]
+        delivery = table_path(write_tables(tmp_path, catalogue_rows=rows), "catalogue_rows")
+        main(["upsert", delivery, str(master)])
+        main(sync)
+
+    synced = VersionedTable(spark, str(documents)).read()
+    assert bag(synced.selectExpr(KEY, "action", "get_json_object(body, '$.title')")) == bag(
+        [("2016-1", "keep", "a"), ("2016-2", "rewrite", "c"), ("2016-3", "add", "d")]
+    )
+
+
 def test_run_summary_agrees_with_the_records_and_the_dictionary(spark, medium_dir):
     summary = by_key(ingest.catalogue_run_end_to_end(spark, medium_dir))
     _, entries = run_sql(medium_dir, ingest.DICTIONARY_ENTRIES_SQL)

@@ -1,6 +1,11 @@
+"""The rules for single values. All damaged text here is made up."""
+
 import json
+import re
+import sys
 import uuid
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +43,17 @@ def test_document_file_names(check):
     )
 
 
+def test_every_key_that_loses_its_file_name_is_known_to_be_at_risk(spark):
+    endings = (ending for size in range(5) for ending in product(" \n,_1", repeat=size))
+    rows = spark.createDataFrame([("2016-" + "".join(ending),) for ending in endings], "key string")
+    judged = rows.select("key", keys.document_id(rows.key), keys.may_lose_file_name(rows.key))
+
+    lowest = {}
+    for key, name, at_risk in sorted(judged.collect()):
+        assert lowest.setdefault(name, key) == key or at_risk
+        assert not at_risk or key != "2016-1 _1"
+
+
 def test_accession_numbers_drop_piece_suffixes(check):
     check(
         keys.accession_numbers,
@@ -77,6 +93,11 @@ def test_tokens_are_lower_case_ascii_runs_without_the_stop_word(check):
     )
 
 
+def test_tokens_follow_unicode_lower_casing_for_every_character(check):
+    capitals = " ".join(f"a{c}b" for c in map(chr, range(sys.maxunicode)) if c != c.lower())
+    check(text.tokens, {capitals: re.findall("[a-z0-9_]+", capitals.lower())})
+
+
 def test_a_term_is_a_word_if_any_occurrence_is_free_of_letters(check):
     check(
         lambda value: text.contains_as_word(value, F.lit("a.a")),

@@ -1,19 +1,21 @@
 """The distributed operators against brute force, with limits low enough to reach every path."""
 
 import random
+import re
 from collections import defaultdict
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, by_key, plan_of
+from vitrine.operators.bloom import possible_matches
 from vitrine.operators.components import connected_components
 from vitrine.operators.keyed import highest_per_key, upsert
 from vitrine.operators.neighbours import nearest_neighbours
 from vitrine.operators.ordering import number_rows
-from vitrine.operators.partitioning import salted_join
+from vitrine.operators.partitioning import salted_join, spread
 from vitrine.operators.running import LEVELS, fill_forward
 from vitrine.operators.substring import best_match, find_terms, substring_join
 from vitrine.operators.value_sets import distinct_values, unite_values
@@ -42,34 +44,47 @@ def test_fill_forward_crosses_any_number_of_empty_blocks(spark, draw, levels, wi
     assert bag(filled.select("id", "key", "filled_from", "position")) == bag(expected)
 
 
-@pytest.mark.parametrize("weight", [None, "weight"])
-def test_numbering_runs_on_across_files(spark, draw, configure, weight):
+def test_numbering_runs_on_across_files(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.files.maxRecordsPerFile", "17")
-    rows = [(f"{number}\U0001f600", draw.randrange(1, 9)) for number in range(300)]
-    rows += [("1", 1), ("1\uff5e", 1)]
-    ordered = sorted(rows, reverse=True)
-    positions = accumulate(size if weight else 1 for _, size in ordered)
+    keys = ["1", "1\uff5e", *(f"{number}\U0001f600" for number in range(300))]
 
-    table = spark.createDataFrame(rows, "key string, weight long")
-    numbered = number_rows(table, [F.desc("key")], weight)
+    numbered = number_rows(spark.createDataFrame(zip(keys), "key string"), [F.desc("key")])
     assert len(numbered.inputFiles()) > 8
-    assert bag(numbered) == bag((*row, position) for row, position in zip(ordered, positions))
+    assert bag(numbered.select("position", "key")) == bag(enumerate(sorted(keys, reverse=True), 1))
 
 
+@pytest.mark.parametrize("size", [None, "count"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, configure, how):
+def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, configure, how, size):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(3000).selectExpr("IF(id < 1500, 0, nullif(id % 50, 7)) AS key", "id")
     facts = spark.range(60).selectExpr("id % 40 AS key", "id AS fact")
+    if size:
+        facts = rows.where("key < 40").groupBy("key").count()
 
-    joined = salted_join(rows, facts, ["key"], how, rows_per_salt=50)
+    joined = salted_join(rows, facts, ["key"], how, rows_per_salt=50, size=size)
     assert bag(joined) == bag(rows.join(facts, "key", how))
     placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if row.key == 0}) > 4
 
 
+def test_only_a_small_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, huge = spark.range(0, 10_000, 1, 1), spark.range(10**13)
+
+    assert spread(small, "id").select(F.spark_partition_id()).distinct().count() == cores
+    assert spread(huge, "id") is huge
+
+
+@pytest.mark.parametrize("word_bits, most", [(20, 520), (8, 1_500), (1, 10_000)])
+def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, word_bits, most):
+    passed = possible_matches(spark.range(10_000), spark.range(0, 10_000, 20), "id", word_bits)
+    found = by_key(passed, "id")
+    assert set(found) >= set(range(0, 10_000, 20)) and len(found) <= most
+
+
 @pytest.mark.parametrize("max_fan_in", [1000, 0])
 def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_fan_in):
     def cells():
@@ -93,8 +108,8 @@ def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_f
 
 
 def test_highest_per_key_takes_the_whole_row(spark):
-    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), (None, 1, "x")], ["k", "at", "v"])
-    winners = highest_per_key(rows, ["k"], F.col("at"))
+    rows = [("a", 1, "old"), ("a", 2, None), (None, 1, "x")]
+    winners = highest_per_key(spark.createDataFrame(rows, ["k", "at", "v"]), ["k"], F.col("at"))
     assert bag(winners) == bag([("a", 2, None), (None, 1, "x")])
 
 
@@ -106,6 +121,12 @@ def test_upsert_replaces_whole_rows(spark):
     )
 
 
+def test_a_few_changes_do_not_shuffle_the_rows_that_are_kept(spark):
+    current = spark.range(10**12).selectExpr("id", "string(id) AS text")
+    updated = upsert(current, spark.range(5).selectExpr("id", "'new' AS text"), "id")
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(updated))
+
+
 class TestSubstrings:
     @pytest.fixture(autouse=True)
     def tables(self, spark, draw):
@@ -166,7 +187,7 @@ def test_components_of_a_chain_a_star_and_small_pieces(spark, draw, max_edges_pe
 
     labelled = connected_components(spark.createDataFrame(edges, ["a", "b"]), max_edges_per_task)
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(members for _, members in groups) == sorted(map(sorted, [chain, star, ring, pair]))
+    assert bag(members for _, members in groups) == bag(map(sorted, [chain, star, ring, pair]))
     assert all(component in members for component, members in groups)
 
 

@@ -1,3 +1,5 @@
+"""Documents, exports and the search index, read back from what was written."""
+
 import json
 import re
 import uuid
@@ -166,8 +168,8 @@ def test_repeating_the_upsert_leaves_the_same_index(spark, small_dir, folder):
 
 def test_unreadable_documents_are_set_aside_whole(spark, folder):
     # A made-up cut-off body beside a readable one.
-    stored = table(spark, "stored_documents", [("a.json", AS_OF, '{"id": "a'), ("b.json", AS_OF, "{}")])
-    archive.validate_documents(stored, folder)
+    files = [("a.json", AS_OF, '{"id": "a'), ("b.json", AS_OF, "{}")]
+    archive.validate_documents(table(spark, "stored_documents", files), folder)
     set_aside = spark.read.parquet(f"{folder}/readable=false").select("file_name", "body")
     assert bag(set_aside) == bag([("a.json", '{"id": "a')])
 
@@ -178,7 +180,7 @@ def test_sync_touches_only_what_changed_and_then_rests(spark, awkward_dir, folde
     copy, provenance = VersionedTable(spark, folder), Provenance(folder, AS_OF)
 
     actions = by_key(archive.sync_documents(records, stored, copy, provenance), "file_name")
-    before, after = by_key(stored, "file_name"), by_key(copy.read(), "file_name")
+    before, after = (by_key(rows[stored.columns], "file_name") for rows in (stored, copy.read()))
     assert {row.action for row in actions.values()} == {"add", "rewrite", "keep", "delete"}
     assert set(after) == {name for name, row in actions.items() if row.action != "delete"}
     for name, document in after.items():
@@ -190,4 +192,4 @@ def test_sync_touches_only_what_changed_and_then_rests(spark, awkward_dir, folde
     later = replace(provenance, created_at=AS_OF.replace(year=2025))
     again = archive.sync_documents(records, copy.read(), copy, later)
     assert {row.action for row in again.collect()} == {"keep"}
-    assert by_key(copy.read(), "file_name") == after
+    assert by_key(copy.read()[stored.columns], "file_name") == after

@@ -28,8 +28,10 @@ STATEMENTS = {
     records.record_value_sets: records.VALUE_SETS_SQL,
     records.reopened_keys: records.REOPENED_KEYS_SQL,
     records.quarantine_unusable_rows: records.QUARANTINED_ROWS_SQL,
+    records.preview_delivery_changes: records.DELIVERY_PREVIEW_SQL,
     records.upsert_catalogue_records: records.UPDATED_MASTER_SQL,
     records.sort_catalogue_descending: records.DESCENDING_POSITIONS_SQL,
+    records.suggest_key_repairs: records.KEY_REPAIRS_SQL,
     records.find_quote_spills: records.QUOTE_SPILLS_SQL,
     publishing.csv_to_json_documents: publishing.DOCUMENTS_FROM_FILES_SQL,
     publishing.flatten_record_content: publishing.FLAT_CONTENT_SQL,
@@ -73,9 +75,8 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, data_dir, query):
-    columns, expected = run_sql(data_dir, STATEMENTS[query])
+def compare(spark, data_dir, query, statement):
+    columns, expected = run_sql(data_dir, statement)
     result = query(spark, data_dir)
 
     assert expected
@@ -83,6 +84,17 @@ def test_query_equals_its_statement(spark, data_dir, query):
     assert bag(result) == bag(expected)
 
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_statement(spark, data_dir, query):
+    compare(spark, data_dir, query, STATEMENTS[query])
+
+
+def test_missing_pieces_equal_their_statement(spark, medium_dir, awkward_dir):
+    # In the smallest tables every set is complete.
+    for tables in (medium_dir, awkward_dir):
+        compare(spark, tables, records.missing_set_pieces, records.MISSING_PIECES_SQL)
+
+
 def test_exported_schedule_equals_its_statement_apart_from_ids(spark, data_dir):
     columns, expected = run_sql(data_dir, schedules.SCHEDULE_WITHOUT_IDS_SQL)
     result = schedules.export_schedule_csv(spark, data_dir)

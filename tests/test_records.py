@@ -1,3 +1,5 @@
+"""Merging rows into records, and looking after the master table."""
+
 import logging
 import re
 from pathlib import Path
@@ -163,7 +165,8 @@ class TestSpillRepair:
 
         assert repaired.columns == [*CATALOGUE_COLUMNS, "repair"]
         found = repaired.select(KEY, *self.COLUMNS, "repair", "title_text", "sgcool_label_text")
-        assert bag(found) == bag((case, *cells, "T", "L") for case, (_, cells) in self.CASES.items())
+        expected = ((case, *cells, "T", "L") for case, (_, cells) in self.CASES.items())
+        assert bag(found) == bag(expected)
 
     def test_leaves_only_unclosed_spills_and_touches_nothing_else(self, spark, medium_dir):
         before = read_table(spark, medium_dir, "catalogue_records")

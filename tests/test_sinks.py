@@ -1,3 +1,5 @@
+"""Exports and tables, also when a write stops halfway or is repeated."""
+
 import random
 from pathlib import Path
 

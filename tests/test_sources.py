@@ -1,3 +1,5 @@
+"""The readers against Python's and Spark's own CSV parsers."""
+
 import csv
 import io
 import random
@@ -38,6 +40,7 @@ def test_csv_files_read_the_same_whole_and_split(spark, tmp_path, configure, max
         lines = (awkward.csv_row(draw, [cell(), cell(), cell()]) for _ in range(rows))
         return "".join(line + line_end * draw.choice((1, 1, 5)) for line in lines)
 
+    # Made-up files, of which the second is cut off inside a quoted cell.
     bodies = [body(150, "\n"), "\ufeff" + body(90, "\r\n") + 'x,"cut\noff', body(2, "\n"), ""]
     for number, text in enumerate(bodies):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
@@ -45,7 +48,9 @@ def test_csv_files_read_the_same_whole_and_split(spark, tmp_path, configure, max
     rows = read_rows(spark, str(tmp_path), max_whole_file_bytes, lines_per_chunk=3)
     found = bind_cells(rows, ["a", "b", "c"]).collect()
     assert bag((row.file_id[-5:], *row[1:]) for row in found) == bag(
-        (f"{number}.csv", *row) for number, text in enumerate(bodies) for row in python_rows(text, 3)
+        (f"{number}.csv", *row)
+        for number, text in enumerate(bodies)
+        for row in python_rows(text, 3)
     )
 
 

@@ -1,10 +1,13 @@
 """The streaming jobs give the same result however their input is ordered, cut and interrupted."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, by_key, run_sql
+from tests.awkward import MIDNIGHT
+from tests.helpers import bag, by_key, run_sql, table
 from vitrine.plans.classification import labelled_objects, predict, train
 from vitrine.plans.labelling import with_labels
 from vitrine.queries import records, streams
@@ -20,7 +23,7 @@ from vitrine.streaming.words import ArrivalWordCounts, SendingTimeWordCounts, To
 
 @pytest.fixture
 def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
-    """Run a job over a table in three batches. It crashes in the second, after one table's write."""
+    """Run a job over a table in three batches. It crashes in the second, after one write."""
     add = IncrementalTable.add
 
     def add_and_crash(self, batch_id, rows):
@@ -66,7 +69,8 @@ def test_sending_time_counts_set_each_late_line_aside_once(spark, folder, run_ro
     check(run_roughly(job, "feed_lines"), streams.SENDING_TIME_WORD_COUNTS_SQL)
     check(
         job.late_lines.read(),
-        "SELECT DISTINCT * FROM feed_lines WHERE ts IS NULL OR arrived_at > ts + INTERVAL 30 SECONDS",
+        "SELECT DISTINCT * FROM feed_lines"
+        " WHERE ts IS NULL OR arrived_at > ts + INTERVAL 30 SECONDS",
     )
 
 
@@ -74,6 +78,20 @@ def test_word_totals_ignore_replays_after_a_restart(spark, folder, run_roughly,
     check(run_roughly(WordTotals(spark, folder), "feed_lines"), streams.WORD_TOTALS_SQL)
 
 
+def test_a_horizon_drops_replays_and_then_forgets_their_ids(spark, tmp_path, folder):
+    job, inbox = WordTotals(spark, folder, horizon="1 hour"), str(tmp_path / "inbox")
+    for hours in ([0, 0], [0, 1], [9]):
+        times = {hour: MIDNIGHT + timedelta(hours=hour) for hour in hours}
+        lines = [(hour, "a", None, times[hour], "word") for hour in hours]
+        table(spark, "feed_lines", lines).write.parquet(inbox, "append")
+        query = job.start(read_stream(spark, inbox, SCHEMAS["feed_lines"]))
+        query.awaitTermination()
+
+    assert bag(job.result().select("word", "occurrences")) == bag([("word", 3)])
+    remembered = spark.read.format("statestore").load(f"{folder}/progress")
+    assert bag(remembered.select("key.line_id")) == bag([(9,)])
+
+
 def test_a_late_file_never_overwrites_a_newer_export(spark, folder, run_roughly, check):
     check(run_roughly(FileIngest(spark, folder), "catalogue_files"), streams.NEWEST_RECORDS_SQL)
 

@@ -1,4 +1,4 @@
-"""The command line: the whole catalogue run, the streaming jobs, or any single query."""
+"""The command line: the catalogue run, upkeep of its tables, streaming jobs, or any query."""
 
 import argparse
 import importlib
@@ -7,14 +7,23 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import queries
+from vitrine.functions.documents import Provenance
+from vitrine.ml.classifier import TextClassifier
+from vitrine.plans.archive import sync_documents
 from vitrine.plans.full_run import run_catalogue
 from vitrine.plans.publishing import unpack_documents
+from vitrine.plans.records import apply_delivery
 from vitrine.session import get_session
 from vitrine.sinks.exports import export_parquet
+from vitrine.sinks.tables import VersionedTable
+from vitrine.sources.documents import read_document_files
+from vitrine.sources.tables import SCHEMAS
+from vitrine.storage import small_table
 from vitrine.streaming.catalogue import FileIngest
 from vitrine.streaming.documents import DocumentIndexer
 from vitrine.streaming.sources import watch_catalogue_files, watch_document_files, watch_lines
@@ -45,21 +54,55 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _run(options: argparse.Namespace) -> None:
-    run_catalogue(
-        get_session(options.master),
+    spark = get_session(options.master)
+    outputs = run_catalogue(
+        spark,
         options.catalogue,
         options.dictionary,
         options.output,
         now=options.as_of,
         csv_files=options.csv_files,
-        model_folder=options.model,
+        classifier=TextClassifier.load(options.use_model) if options.use_model else None,
     )
+    if options.model:
+        outputs.classifier.save(options.model)
 
 
 def _unpack(options: argparse.Namespace) -> None:
     unpack_documents(get_session(options.master), options.documents, options.folder)
 
 
+def _upsert(options: argparse.Namespace) -> None:
+    spark = get_session(options.master)
+    master = VersionedTable(spark, options.records)
+    current = _newest(master, "catalogue_records", options.start_from, spark.read.parquet)
+    _count_actions(apply_delivery(spark.read.parquet(options.delivery), current, master))
+
+
+def _sync(options: argparse.Namespace) -> None:
+    spark = get_session(options.master)
+    records = VersionedTable(spark, options.records).read()
+    if records is None:
+        raise SystemExit(f"{options.records} holds no master table.")
+    copy = VersionedTable(spark, options.documents)
+    read_files = partial(read_document_files, spark)
+    stored = _newest(copy, "stored_documents", options.start_from, read_files)
+    _count_actions(sync_documents(records, stored, copy, Provenance(copy.folder, datetime.now())))
+
+
+def _newest(
+    table: VersionedTable, kind: str, start_from: str | None, read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """The table's newest version. Before the first: the rows to start from, or none."""
+    if (rows := table.read()) is not None:
+        return rows
+    return read(start_from) if start_from else small_table(table.spark, [], SCHEMAS[kind])
+
+
+def _count_actions(rows: DataFrame) -> None:
+    rows.groupBy("action").count().orderBy("action").show()
+
+
 def _watch(options: argparse.Namespace) -> None:
     spark = get_session(options.master)
     source, job_type = _WATCHERS[options.subject]
@@ -100,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output", help="folder for the outputs; earlier ones in it are replaced")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run; default: now")
     run.add_argument("--csv-files", type=int, help="number of files per CSV export")
-    run.add_argument("--model", help="save the fitted classifier in this folder")
+    model = run.add_mutually_exclusive_group()
+    model.add_argument("--model", help="save the fitted classifier in this folder")
+    model.add_argument("--use-model", help="classify with the one saved here instead of training")
     run.set_defaults(action=_run)
 
     unpack = commands.add_parser("unpack", help="write each document to a file of its own")
@@ -108,6 +153,18 @@ def _parser() -> argparse.ArgumentParser:
     unpack.add_argument("folder", help="a new or empty folder")
     unpack.set_defaults(action=_unpack)
 
+    upsert = commands.add_parser("upsert", help="merge a delivery into the master table")
+    upsert.add_argument("delivery", help="Parquet table of ragged rows")
+    upsert.add_argument("records", help="folder with the versions of the master table")
+    upsert.add_argument("--start-from", help="Parquet table of records for the first version")
+    upsert.set_defaults(action=_upsert)
+
+    sync = commands.add_parser("sync", help="rebuild the documents whose records have changed")
+    sync.add_argument("records", help="folder with the versions of the master table")
+    sync.add_argument("documents", help="folder with the versions of the document table")
+    sync.add_argument("--start-from", help="folder of JSON files for the first version")
+    sync.set_defaults(action=_sync)
+
     watch = commands.add_parser("watch", parents=[result], help="follow a landing folder")
     watch.add_argument("subject", choices=_WATCHERS, help="what the files that land there hold")
     watch.add_argument("inbox", help="the landing folder")

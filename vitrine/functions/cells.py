@@ -7,6 +7,7 @@ if the cataloguer wrote the sentinel ``NA`` to say that the field does not apply
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.json import constant
 from vitrine.schema import VALUE_COLUMNS
 
 SENTINEL = "NA"
@@ -33,6 +34,11 @@ def unpack_cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*rows.columns[:place], *unpacked, *rows.columns[place + 1 :])
 
 
+def cell_name(index: Column) -> Column:
+    """The name of the column that stands at an index of ``cells``."""
+    return F.get(constant(VALUE_COLUMNS, "array<string>"), index)
+
+
 def has_lost_characters(cell: Column) -> Column:
     """Whether a cell holds a run of question marks."""
     return cell.contains("??")

@@ -44,19 +44,24 @@ class Provenance:
 
 
 def flat_content() -> Column:
-    """The record as searchable text: an indented ``name: value`` paragraph per non-null column.
+    """The record as searchable text: an indented ``name: value`` paragraph per non-null column."""
+    labels = constant([f"  {published_name(c)}: " for c in CATALOGUE_COLUMNS], "array<string>")
+    values = F.expr(f"array({', '.join(CATALOGUE_COLUMNS)})")
 
-    Commas turn into line breaks. So the paragraphs are joined with commas, and the whole text is
-    respelled at once, for just those special characters that one look at the values has found.
-    """
-    paragraphs = ", ".join(f"'  {published_name(name)}: ' || {name}" for name in CATALOGUE_COLUMNS)
-    text = F.expr(f"',' || concat_ws(',,', {paragraphs}) || ','")
-    values = F.expr(f"concat_ws('', ',', {', '.join(CATALOGUE_COLUMNS)})")
+    def paragraph(value: Column, index: Column) -> Column:
+        return F.when(value.isNotNull(), F.concat(labels[index], _respelled(value)))
 
-    found = F.regexp_extract_all(values, F.lit(_SPECIAL_CHARACTER), 0)
+    paragraphs = F.array_join(F.transform(values, paragraph), "\n\n")
+    return F.concat(F.lit("\n"), paragraphs, F.lit("\n"))
+
+
+def _respelled(value: Column) -> Column:
+    """Apply the spellings of just those special characters that the value has. Most have none."""
+    found = F.regexp_extract_all(value, F.lit(_SPECIAL_CHARACTER), 0)
     in_order = F.array_intersect(constant(list(_CONTENT_SPELLINGS), "array<string>"), found)
     spellings = constant(_CONTENT_SPELLINGS, "map<string, string>")
-    return F.aggregate(in_order, text, lambda done, old: F.replace(done, old, spellings[old]))
+    respelled = F.aggregate(in_order, value, lambda done, old: F.replace(done, old, spellings[old]))
+    return F.when(value.rlike(_SPECIAL_CHARACTER), respelled).otherwise(value)
 
 
 def metadata() -> Column:

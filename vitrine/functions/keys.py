@@ -7,6 +7,7 @@ _VALID_KEY = r"^[0-9]{4}-"
 _ACCESSION_NUMBER = r"[0-9]{4}-[0-9]+"
 _OUTER_WHITE_SPACE = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z"
 _UNFIT_FOR_NAMES = r"[\n\r,]"
+_NOT_PLAIN = rf"{_UNFIT_FOR_NAMES}|__|[\x00-\x20]\z"
 
 DOCUMENT_SUFFIX = ".json"
 
@@ -41,6 +42,14 @@ def document_file_name(key: Column) -> Column:
     return F.concat(document_id(key), F.lit(DOCUMENT_SUFFIX))
 
 
+def may_lose_file_name(key: Column) -> Column:
+    """Whether a lower valid key could have the same document file name as this valid key.
+
+    For most keys none can: their only rivals are the same key with white space after it.
+    """
+    return key.rlike(_NOT_PLAIN)
+
+
 def stable_uuid(namespace: str, *parts: Column) -> Column:
     """A version 8 UUID made from the SHA-256 of ``parts``.
 

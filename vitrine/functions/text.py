@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"\w+"
 STOP_WORDS = ("na",)
 
+# The only characters beyond A to Z whose lower case has an ASCII letter. Naming them spares every
+# executor the seconds that ``lower`` takes to load Unicode's case tables.
+_OTHER_CAPITALS = {
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i\N{COMBINING DOT ABOVE}",
+    "\N{KELVIN SIGN}": "k",
+}
+
 
 def words(line: Column) -> Column:
     """The pieces of a line between single spaces, exactly as they stand.
@@ -22,7 +29,9 @@ def words(line: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    for capital, small in _OTHER_CAPITALS.items():
+        text = F.replace(text, F.lit(capital), F.lit(small))
+    return F.regexp_extract_all(ascii_lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
 def without_stop_words(token_list: Column) -> Column:

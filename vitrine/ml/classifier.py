@@ -14,14 +14,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.ml.word_vectors import EMBEDDING, SEED, TEXT, WIDTH, fit_word_vectors
-from vitrine.storage import materialize, require_replaceable
+from vitrine.ml.word_vectors import EMBEDDING, SEED, TEXT, WIDTH, corpus, fit_word_vectors
+from vitrine.storage import require_replaceable, small_table
 
 CLASS_NAME = "class_name"
 PREDICTED = "predicted_class"
 PROBABILITIES = "probabilities"
 
-_EXAMPLES_PER_TASK = 10_000
+_EXAMPLE = f"{TEXT} string, {CLASS_NAME} string"
 
 # Every iteration is a pass over the examples, so training pauses once the loss levels off. If it
 # has fallen to this share of its first value by then, the network has learned what there is.
@@ -68,26 +68,22 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, examples: DataFrame, classes: Sequence[str], settings: Settings) -> Self:
-        """Learn features from examples with a ``text`` and a ``class_name``. Other columns stay."""
-        examples = materialize(examples)
-        size = examples.count()
-        if not size:
+        """Learn features from a ``corpus`` with ``text`` and ``class_name``. Other columns stay."""
+        if examples.isEmpty():
             # With nothing to learn from, the first class is the answer to everything.
-            blank = examples.sparkSession.createDataFrame([("", classes[0])], [TEXT, CLASS_NAME])
+            blank = small_table(examples.sparkSession, [("", classes[0])], _EXAMPLE)
             examples = examples.unionByName(blank, allowMissingColumns=True)
+
         words = fit_word_vectors(examples, settings.width, settings.seed)
+        embedded = words.transform(examples)
         # Word vectors are tiny numbers, from which sigmoid layers would learn very slowly.
         scaler = StandardScaler(inputCol=EMBEDDING, outputCol="features", withMean=True)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, 1 + size // _EXAMPLES_PER_TASK)
-        digest = F.xxhash64(*examples.columns)
-        examples = examples.repartition(tasks, digest).sortWithinPartitions(digest)
-        featurizer = PipelineModel([*words.stages, scaler.fit(words.transform(examples))])
-
+        scaling = scaler.fit(embedded)
         indexer = StringIndexerModel.from_labels(list(classes), CLASS_NAME, "label")
-        rows = indexer.transform(featurizer.transform(examples))
-        stored = materialize(rows.select(*examples.columns, "features", "label"))
-        return cls(stored, featurizer, list(classes))
+
+        rows = indexer.transform(scaling.transform(embedded))
+        featurizer = PipelineModel([*words.stages, scaling])
+        return cls(rows.select(*examples.columns, "features", "label"), featurizer, list(classes))
 
 
 @dataclass(frozen=True)
@@ -103,7 +99,8 @@ class TextClassifier:
         """Fit on examples with a ``text`` and a ``class_name``, which must be among ``classes``."""
         if not classes:
             return cls(PipelineModel([]))
-        return cls.fit_prepared(TrainingSet.prepare(examples, classes, settings), settings)
+        with corpus(examples) as mixed:
+            return cls.fit_prepared(TrainingSet.prepare(mixed, classes, settings), settings)
 
     @classmethod
     def fit_prepared(cls, training: TrainingSet, settings: Settings) -> Self:

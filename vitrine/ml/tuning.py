@@ -1,14 +1,18 @@
 """Choosing a classifier's settings by cross-validation."""
 
+from collections import Counter
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
+from vitrine.concurrency import side_by_side
 from vitrine.ml.classifier import Settings, TextClassifier, TrainingSet, fit_network
+from vitrine.ml.word_vectors import corpus
+from vitrine.storage import materialize
 
 FOLD = "fold"
 
@@ -23,42 +27,42 @@ def cross_validate(
     classes: Sequence[str],
     candidates: Sequence[Settings],
     folds: int,
-    parallel_fits: int = 8,
 ) -> tuple[dict[Settings, float], Settings, TextClassifier]:
     """Each candidate's accuracy, the best candidate, and its classifier fitted on all examples.
 
     Examples carry a ``fold`` from 0. Of equally good candidates the earlier wins. Word vectors are
     learned without labels, so they are fitted once per width and shared by all folds and networks.
     """
-    in_this_job = inheritable_thread_target(examples.sparkSession)
+    spark = examples.sparkSession
     by_width = {settings.width: settings for settings in candidates}
+    with corpus(examples) as mixed:
+        steps = (partial(_stored_features, mixed, classes, one) for one in by_width.values())
+        prepared = dict(zip(by_width, side_by_side(spark, *steps)))
 
-    @in_this_job
-    def prepare(settings: Settings) -> TrainingSet:
-        return TrainingSet.prepare(examples, classes, settings)
+    trials = list(product(candidates, range(folds)))
+    steps = (partial(_correct_answers, prepared[one.width], one, fold) for one, fold in trials)
+    correct = Counter()
+    for (settings, _), answers in zip(trials, side_by_side(spark, *steps)):
+        correct[settings] += answers
 
-    @in_this_job
-    def correct_answers(rows: DataFrame, settings: Settings, fold: int) -> int:
-        training = rows.where(F.col(FOLD) != fold)
-        if training.isEmpty():
-            return 0
-        scored = fit_network(training, len(classes), settings).transform(rows)
-        return scored.where((F.col(FOLD) == fold) & (F.col("prediction") == F.col("label"))).count()
-
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        prepared = dict(zip(by_width, pool.map(prepare, by_width.values())))
-        trials = {
-            settings: [
-                pool.submit(correct_answers, prepared[settings.width].rows, settings, fold)
-                for fold in range(folds)
-            ]
-            for settings in candidates
-        }
-
-    size = max(1, prepared[candidates[0].width].rows.count())
-    accuracy = {
-        settings: sum(trial.result() for trial in by_fold) / size
-        for settings, by_fold in trials.items()
-    }
+    size = prepared[candidates[0].width].rows.count()
+    accuracy = {settings: correct[settings] / size for settings in candidates}
     best = max(accuracy, key=accuracy.get)
     return accuracy, best, TextClassifier.fit_prepared(prepared[best.width], best)
+
+
+def _stored_features(
+    examples: DataFrame, classes: Sequence[str], settings: Settings
+) -> TrainingSet:
+    training = TrainingSet.prepare(examples, classes, settings)
+    return replace(training, rows=materialize(training.rows))
+
+
+def _correct_answers(training: TrainingSet, settings: Settings, fold: int) -> int:
+    """How many examples of a fold a network gets right that has seen only the other folds."""
+    others = training.rows.where(F.col(FOLD) != fold)
+    if others.isEmpty():
+        return 0
+    network = fit_network(others, len(training.classes), settings)
+    scored = network.transform(training.rows.where(F.col(FOLD) == fold))
+    return scored.where(F.col("prediction") == F.col("label")).count()

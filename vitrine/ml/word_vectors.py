@@ -1,6 +1,8 @@
 """Word2Vec: a vector per token, and for a text the mean of its tokens' vectors."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover, Word2Vec
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import STOP_WORDS, TOKEN_PATTERN
+from vitrine.storage import cached, materialize
 
 TEXT = "text"
 EMBEDDING = "embedding"
@@ -20,36 +23,44 @@ SEED = 1234
 MAX_VOCABULARY = 1_000_000
 
 _TOKENS = "kept_tokens"
-_TOKENS_PER_PARTITION = 250_000
+_TEXTS_PER_TASK = 10_000
+_TOKENS_PER_TASK = 250_000
 _TOKENS_TO_SEE = 150_000
 _MAX_EPOCHS = 5
 
 
+@contextmanager
+def corpus(texts: DataFrame) -> Iterator[DataFrame]:
+    """The rows, ready for the many passes of learning: stored, mixed and cached.
+
+    They are mixed by a hash of the row, so that what is learned does not depend on how they were
+    stored. A small corpus gets few tasks, since starting one would cost more than its work.
+    """
+    stored, digest = materialize(texts), F.xxhash64(*texts.columns)
+    tasks = _tasks(stored, stored.count() // _TEXTS_PER_TASK)
+    with cached(stored.repartition(tasks, digest).sortWithinPartitions(digest)) as mixed:
+        yield mixed
+
+
 def fit_word_vectors(
     texts: DataFrame, width: int = WIDTH, seed: int = SEED, max_vocabulary: int = MAX_VOCABULARY
 ) -> PipelineModel:
-    """Learn a model that turns the column ``text`` into ``embedding``. No token is too rare.
+    """Learn from a ``corpus`` to turn the column ``text`` into ``embedding``. No token is too rare.
 
     A vocabulary beyond ``max_vocabulary`` is hashed into that many slots, two for each token
     (Svenstrup, Hansen and Winther, NeurIPS 2017). Every token then still has a vector, the mean of
     its slots, and two tokens hardly ever share both.
     """
     stages = _tokenizers()
-    token_count, vocabulary = (
-        PipelineModel(stages)
-        .transform(texts)
-        .select(F.explode(_TOKENS).alias("token"))
-        .agg(F.count("*"), F.count_distinct("token"))
-        .first()
-    )
-    if vocabulary > max_vocabulary:
-        stages.append(_hash_into_slots(max_vocabulary))
-
-    if token_count:
-        sentences = PipelineModel(stages).transform(_in_repeatable_order(texts, token_count))
-    else:
+    sentences = PipelineModel(stages).transform(texts)
+    tokens = sentences.select(F.explode(_TOKENS))
+    token_count = tokens.count()
+    if not token_count:
         # Word2Vec needs a word. No text can hold this one, so every embedding will be zero.
         sentences = texts.sparkSession.range(1).select(F.array(F.lit("-")).alias(_TOKENS))
+    elif token_count > max_vocabulary and tokens.distinct().count() > max_vocabulary:
+        stages.append(_hash_into_slots(max_vocabulary))
+        sentences = stages[-1].transform(sentences)
 
     # A small corpus is read several times; a large one teaches enough in one epoch.
     word2vec = Word2Vec(
@@ -59,7 +70,7 @@ def fit_word_vectors(
         minCount=1,
         stepSize=0.05,
         maxIter=min(_MAX_EPOCHS, math.ceil(_TOKENS_TO_SEE / max(token_count, 1))),
-        numPartitions=_partitions(texts, token_count),
+        numPartitions=_tasks(texts, token_count // _TOKENS_PER_TASK),
         seed=seed,
     )
     return PipelineModel([*stages, word2vec.fit(sentences)])
@@ -83,15 +94,9 @@ def _tokenizers() -> list[Transformer]:
 def _hash_into_slots(slots: int) -> Transformer:
     both = ", ".join(f"string(pmod(xxhash64(token, {draw}), {slots}))" for draw in (1, 2))
     hashed = f"flatten(transform({_TOKENS}, token -> array({both})))"
-    return SQLTransformer(statement=f"SELECT * EXCEPT ({_TOKENS}), {hashed} {_TOKENS} FROM __THIS__")
-
-
-def _partitions(texts: DataFrame, token_count: int) -> int:
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return min(cores, 1 + token_count // _TOKENS_PER_PARTITION)
+    statement = f"SELECT * EXCEPT ({_TOKENS}), {hashed} AS {_TOKENS} FROM __THIS__"
+    return SQLTransformer(statement=statement)
 
 
-def _in_repeatable_order(texts: DataFrame, token_count: int) -> DataFrame:
-    """Shuffle by a hash of the row, so that learning does not depend on how the rows are stored."""
-    digest = F.xxhash64(*texts.columns)
-    return texts.repartition(_partitions(texts, token_count), digest).sortWithinPartitions(digest)
+def _tasks(rows: DataFrame, full_loads: int) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, 1 + full_loads)

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from itertools import pairwise, product
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import number_rows
-from vitrine.operators.partitioning import salted_join
+from vitrine.storage import materialize
+
+VALUES_PER_BUCKET = 500_000
+
+# The upper bound is also that of the quantiles that are fetched and broadcast for each column.
+_MIN_BUCKETS, _MAX_BUCKETS = 32, 10_000
 
 
 def pearson(table: DataFrame) -> DataFrame:
@@ -26,21 +30,23 @@ def pearson(table: DataFrame) -> DataFrame:
 def spearman(table: DataFrame, row_id: str) -> DataFrame:
     """Spearman's matrix of the columns other than ``row_id``. Ties share their average rank.
 
-    Only distinct values are sorted, so a value that fills most of a column is ranked as one row.
+    The values are cut into quantile buckets, and each bucket is ranked on its own.
     """
     columns = [name for name in table.columns if name != row_id]
-    cells = table.select(row_id, F.posexplode(F.array(*columns)).alias("dim", "value"))
-    values = number_rows(cells.groupBy("dim", "value").count(), ["dim", "value"], weight="count")
-
-    # The numbering runs on from column to column; this puts the middle of each column at zero.
+    table = materialize(table)
     size = table.count()
-    middle = F.col("dim").cast("long") * size + (size + 1) / 2
-    rank = F.col("position") - (F.col("count") - 1) / 2 - middle
-    ranks = values.select("dim", "value", rank.alias("rank"))
+    if not size:
+        return pearson(table.drop(row_id))
 
-    ranked = salted_join(cells, ranks, ["dim", "value"]).groupBy(row_id)
-    by_column = [F.expr(f"max(IF(dim = {dim}, rank, NULL)) rank_{dim}") for dim in range(len(columns))]
-    return _correlate(ranked.agg(*by_column).drop(row_id), origin=[0.0] * len(columns))
+    buckets = min(_MAX_BUCKETS, _MIN_BUCKETS + size // VALUES_PER_BUCKET)
+    bucketed, _ = _bucketize(table, columns, buckets)
+    cells = ", ".join(f"{dim}, {name}, int({name}_bucket)" for dim, name in enumerate(columns))
+    stacked = f"stack({len(columns)}, {cells}) AS (dim, value, bucket)"
+    ranked = _rank(bucketed.selectExpr(row_id, stacked))
+
+    ranks = [F.expr(f"max(IF(dim = {dim}, rank, NULL)) {name}") for dim, name in enumerate(columns)]
+    middle = [(size + 1) / 2] * len(columns)
+    return _correlate(ranked.groupBy(row_id).agg(*ranks).drop(row_id), origin=middle)
 
 
 def approx_spearman(table: DataFrame, buckets: int = 200) -> DataFrame:
@@ -49,20 +55,47 @@ def approx_spearman(table: DataFrame, buckets: int = 200) -> DataFrame:
     A value takes the middle rank of its bucket, so its rank is off by about ``1 / buckets`` of
     the rows at most. A frequent value has a bucket to itself, which keeps ties intact.
     """
-    columns = table.columns
-    steps = [step / buckets for step in range(buckets + 1)]
-    quantiles = table.approxQuantile(columns, steps, 0.1 / buckets)
-    if not quantiles[0]:
+    if table.isEmpty():
         return pearson(table)
-
-    splits, middles = zip(*map(_rank_buckets, quantiles))
-    outputs = [f"{name}_bucket" for name in columns]
-    bucketizer = Bucketizer(splitsArray=list(splits), inputCols=columns, outputCols=outputs)
+    bucketed, middles = _bucketize(table, table.columns, buckets)
     ranks = [
-        f"array({', '.join(f'{middle}D' for middle in ranks)})[int({bucket})] AS {bucket}"
-        for bucket, ranks in zip(outputs, middles)
+        f"array({', '.join(f'{middle}D' for middle in by_bucket)})[int({name}_bucket)] AS {name}"
+        for name, by_bucket in zip(table.columns, middles)
     ]
-    return pearson(bucketizer.transform(table).selectExpr(*ranks))
+    return pearson(bucketed.selectExpr(*ranks))
+
+
+def _rank(cells: DataFrame) -> DataFrame:
+    """Add each cell's average ``rank`` in its ``dim``.
+
+    A bucket that holds only one value, however often, is ranked from its size without a sort.
+    """
+    size, below = F.col("size"), F.col("below")
+    buckets = (
+        cells.groupBy("dim", "bucket")
+        .agg(F.count("*").alias("size"), (F.min("value") == F.max("value")).alias("is_tie"))
+        .withColumn("below", F.sum(size).over(Window.partitionBy("dim").orderBy("bucket")) - size)
+    )
+    placed = cells.join(F.broadcast(buckets), ["dim", "bucket"])
+
+    in_bucket = Window.partitionBy("dim", "bucket").orderBy("value")
+    first_peer, last_peer = F.rank().over(in_bucket), F.count("*").over(in_bucket)
+    tied = placed.where("is_tie").withColumn("rank", below + (1 + size) / 2)
+    others = placed.where("NOT is_tie").withColumn("rank", below + (first_peer + last_peer) / 2)
+    return tied.union(others)
+
+
+def _bucketize(
+    table: DataFrame, columns: list[str], buckets: int
+) -> tuple[DataFrame, Sequence[list[float]]]:
+    """Add ``<column>_bucket`` for each column of a table with rows; also the buckets' middles."""
+    # Adding zero turns a negative zero, which would get a bucket of its own, into a plain one.
+    table = table.withColumns({name: F.expr(f"{name} + 0.0D") for name in columns})
+    steps = [step / buckets for step in range(buckets + 1)]
+    edges, middles = zip(*map(_rank_buckets, table.approxQuantile(columns, steps, 0.1 / buckets)))
+    outputs = [f"{name}_bucket" for name in columns]
+    bucketizer = Bucketizer(splitsArray=list(edges), inputCols=columns, outputCols=outputs)
+    return bucketizer.transform(table), middles
 
 
 def _rank_buckets(quantiles: Sequence[float]) -> tuple[list[float], list[float]]:
@@ -91,7 +124,9 @@ def _correlate(table: DataFrame, origin: Sequence[float]) -> DataFrame:
     products = ", ".join(
         f"sum(x{min(pair)} * x{max(pair)})" for pair in product(range(width), repeat=2)
     )
-    sums = shifted.selectExpr("count(*) n", f"array({totals}) totals", f"array({products}) products")
+    sums = shifted.selectExpr(
+        "count(*) AS n", f"array({totals}) AS totals", f"array({products}) AS products"
+    )
 
     def comoment(a: Column, b: Column) -> Column:
         totals, products = F.col("totals"), F.col("products")

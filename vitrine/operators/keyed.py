@@ -6,33 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _packed(columns: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})")
-
-
 def highest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """The row of each key whose ``rank`` is highest.
 
     This is an aggregation, so each task sends on one row per key however many it read.
     """
-    row = _packed([name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(F.max_by(row, rank).alias("_row")).select(*keys, "_row.*")
-
-
-def upsert(current: DataFrame, changes: DataFrame, key: str, added: str = "inserted") -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    highest = F.max_by(F.expr(f"struct({others})"), rank)
+    return rows.groupBy(*keys).agg(highest.alias("_row")).select(*keys, "_row.*")
+
+
+def upsert(
+    current: DataFrame,
+    changes: DataFrame,
+    key: str,
+    added: str = "inserted",
+    changed_keys: DataFrame | None = None,
+) -> DataFrame:
     """``current`` with each row of ``changes`` added, or put in place of the row with its key.
 
     Both sides have the same columns and one row per key. Whole rows are replaced, nulls included.
     The new column ``action`` says what happened to a row: ``added``, 'replaced' or 'kept'.
+
+    Each side meets only the keys of the other. So when the changes are few, Spark broadcasts their
+    keys and the kept rows pass without a shuffle. Give ``changed_keys`` if those keys can be had
+    more cheaply than from ``changes``.
     """
-    row = _packed([name for name in changes.columns if name != key])
-    both = current.select(key, row.alias("_old")).join(
-        changes.select(key, row.alias("_new")), key, "full"
-    )
-    action = (
-        F.when(F.col("_new").isNull(), "kept")
-        .when(F.col("_old").isNull(), added)
-        .otherwise("replaced")
-    )
-    chosen = both.select(key, F.coalesce("_new", "_old").alias("_row"), action.alias("action"))
-    return chosen.select(key, "_row.*", "action")
+    if changed_keys is None:
+        changed_keys = changes.select(key)
+    present = current.select(key, F.lit("replaced").alias("action"))
+    changed = changes.join(present, key, "left").fillna(added, ["action"])
+    kept = current.select(changes.columns).join(changed_keys, key, "left_anti")
+    return changed.unionByName(kept.withColumn("action", F.lit("kept")))

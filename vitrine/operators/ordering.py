@@ -10,36 +10,28 @@ from vitrine.storage import materialize
 _MAX_BROADCAST_FILES = 200_000
 
 
-def number_sorted_table(
-    table: DataFrame, order: Sequence[Column | str], weight: str | None = None
-) -> DataFrame:
+def number_sorted_table(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, from 1, to a scan of a Parquet table that was written in ``order``.
 
     Each file holds one stretch of the order, so a row's position is its place in its file plus
-    the size of the files before that. With ``weight``, a row takes up that many positions and
-    gets the last of them. The order must have no ties.
+    the size of the files before that. Only a row per file is sorted. The order must have no ties.
     """
     rows = table.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
         (F.col("_metadata.row_index") + 1).alias("_place"),
     )
-    sizes = rows.groupBy("_file").agg(F.sum(weight or F.lit(1)).alias("_size"))
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_size"))
     first_rows = rows.where(F.col("_place") == 1).join(sizes, "_file")
     earlier_files = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = first_rows.select("_file", F.sum("_size").over(earlier_files).alias("_offset"))
     if len(table.inputFiles()) <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
 
-    place = F.col("_place")
-    if weight:
-        place = F.sum(weight).over(Window.partitionBy("_file").orderBy("_place"))
-    position = F.zeroifnull("_offset") + place
+    position = F.zeroifnull("_offset") + F.col("_place")
     return rows.join(offsets, "_file").select(*table.columns, position.alias("position"))
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], weight: str | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort any DataFrame into a temporary table and number it as ``number_sorted_table`` does."""
-    return number_sorted_table(materialize(rows.orderBy(*order)), order, weight)
+    return number_sorted_table(materialize(rows.orderBy(*order)), order)

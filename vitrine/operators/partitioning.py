@@ -10,27 +10,40 @@ ROWS_PER_SALT = 250_000
 # Bounds the broadcast list of hot keys. A key outside it holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# Half of a Parquet row group, the smallest piece that a task can read.
+_MIN_BYTES_PER_CORE = 64 * 2**20
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores, ahead of costly row work.
 
-    A large input already has enough splits and is not shuffled.
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Repartition an input that is too small to give every core a piece, ahead of costly row work.
+
+    The decision rests on the optimizer's size estimate, so nothing is computed for it. A large
+    input has enough pieces already and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *by) if estimated_bytes < cores * _MIN_BYTES_PER_CORE else rows
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, on: Sequence[str], rows_per_salt: int, size: str | None = None
+) -> DataFrame:
     """The keys with too many rows for one task, as a broadcast table of bounded size.
 
     A key stands there as its ``_digest``, with the number of ``_salts`` that its rows would fill.
+    The rows are counted, unless there is one per key that has the count in its column ``size``.
     """
+    digest = F.xxhash64(*on).alias("_digest")
+    if size:
+        sizes = rows.select(digest, F.col(size).alias("count"))
+    else:
+        sizes = rows.groupBy(digest).count()
     return F.broadcast(
-        rows.groupBy(F.xxhash64(*on).alias("_digest"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_digest")
+        sizes.where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), "_digest")
         .limit(_MAX_HOT_KEYS)
+        .groupBy("_digest")
+        .agg(F.ceil(F.max("count") / rows_per_salt).alias("_salts"))
     )
 
 
@@ -46,6 +59,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    size: str | None = None,
 ) -> DataFrame:
     """An inner or left join in which a key may hold any share of ``rows``.
 
@@ -53,8 +67,11 @@ def salted_join(
     aggregation on the same key, which is how facts about groups are made. Here the rows of a hot
     key are dealt out over as many salts as they need, and only that key's facts are repeated.
     The salt is a hash of the row, so a retried task deals the same way.
+
+    If a column of ``facts`` has each key's number of rows, naming it as ``size`` saves a pass.
     """
-    hot, salts = hot_keys(rows, on, rows_per_salt), F.col("_salts")
+    hot = hot_keys(facts if size else rows, on, rows_per_salt, size)
+    salts = F.col("_salts")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return with_salts(side, on, hot).select(*side.columns, salt.alias("_salt"))

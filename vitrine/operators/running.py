@@ -12,8 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits that each level strips from the order. What is left at the top is at most 25 bits wide.
-LEVELS = (14, 25)
+from vitrine.operators.partitioning import spread
+
+# Bits that each level strips from the order. What is left at the top is at most 26 bits wide.
+LEVELS = (12, 26)
 
 # An aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
 Aggregate = Callable[[str], Column]
@@ -50,7 +52,7 @@ def accumulate(
     starts = accumulate(summaries, aggregates, block, within, levels[1:], inclusive=False)
 
     # A block's start travels with it as an extra row. That row has no order, so it sorts first.
-    started = blocked.unionByName(starts, allowMissingColumns=True)
+    started = spread(blocked.unionByName(starts, allowMissingColumns=True), *within, block)
     return running(started, *within, block).where(F.col(order_by).isNotNull()).drop(block)
 
 

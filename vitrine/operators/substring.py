@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vitrine.operators.bloom import possible_matches
 from vitrine.operators.keyed import highest_per_key
 from vitrine.operators.partitioning import salted_join
 
@@ -75,7 +76,8 @@ def find_terms(
     terms share it, so the work grows with the texts and not with texts times terms.
 
     Up to ``max_heads`` heads are broadcast. With more, the positions are shuffled as hashes, and
-    only their hits return to the texts.
+    only their hits return to the texts. Bloom filters keep most of the positions and pieces that
+    match nothing out of the shuffles.
     """
     terms = entries.where(F.col(term).isNotNull()).withColumn("_piece", F.encode(term, _ENCODING))
     heads = _heads(terms)
@@ -87,18 +89,23 @@ def find_terms(
     if head_count <= max_heads:
         hits = positions.join(F.broadcast(heads), "_head")
     else:
-        found = positions.select(key, "_start", "_head").join(heads.hint("merge"), "_head")
+        likely = possible_matches(positions.select(key, "_start", "_head"), heads, "_head")
+        found = likely.join(heads.hint("merge"), "_head")
         spans = F.collect_list(F.struct("_start", "_length")).alias("_spans")
         per_text = found.groupBy(key).agg(spans).join(encoded, key)
         hits = per_text.select(key, "_text", F.inline("_spans"))
 
     start, length = F.col("_start"), F.col("_length")
-    pieces = (
-        hits.where(start + length <= _code_points("_text"))
-        .groupBy(key, _slice("_text", start, length).alias("_piece"))
+    pieces = hits.where(start + length <= _code_points("_text")).select(
+        key, start, _slice("_text", start, length).alias("_piece")
+    )
+    return (
+        possible_matches(pieces, terms, "_piece")
+        .groupBy(key, "_piece")
         .agg((F.min(start) + 1).alias("first_position"))
+        .join(terms, "_piece")
+        .select(key, *entries.columns, "first_position")
     )
-    return pieces.join(terms, "_piece").select(key, *entries.columns, "first_position")
 
 
 def _code_points(encoded: str) -> Column:

@@ -60,7 +60,8 @@ def unite_values(parts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _shuffle_tasks(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def _one_row_per_value(rows: DataFrame, by: Sequence[str], width: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Looking after the documents that earlier releases published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.documents import Provenance, document_json, metadata
@@ -10,7 +10,6 @@ from vitrine.schema import KEY, TITLE, TYPE_TEXT, VALUE_COLUMNS, published_name
 from vitrine.sinks.exports import export_parquet
 from vitrine.sinks.tables import VersionedTable
 from vitrine.sources.documents import parse_time_stamp, with_document
-from vitrine.storage import cached, materialize
 
 
 def validate_documents(stored: DataFrame, folder: str) -> DataFrame:
@@ -51,32 +50,28 @@ def sync_documents(
 
     A document is built only if it is new or its metadata differs from the record; the others keep
     their body and time. Documents without a record are left out. Returns the ``action`` taken for
-    each file name: 'add', 'rewrite', 'keep' or 'delete'.
+    each file name: 'add', 'rewrite', 'keep' or 'delete'. The copy notes it too, with the key.
     """
-    paired = published_records(records).join(stored, "file_name", "full")
+    stored = stored.select("file_name", "modified_at", "body")
+    paired = published_records(records).join(stored, "file_name", "left")
     action = (
-        F.when(F.col(KEY).isNull(), "delete")
-        .when(F.col("body").isNull(), "add")
+        F.when(F.col("body").isNull(), "add")
         .when(F.col("document.metadata").eqNullSafe(metadata()), "keep")
         .otherwise("rewrite")
     )
-    is_kept = F.col("action") == "keep"
-    is_built = F.col("action").isin("add", "rewrite")
+
+    def kept_or(column: str, new: Column) -> Column:
+        return F.when(F.col("action") == "keep", F.col(column)).otherwise(new).alias(column)
+
     now = F.lit(provenance.created_at.isoformat()).cast("timestamp_ntz")
-    synced = (
-        with_document(paired, "metadata")
-        .withColumn("action", action)
-        .select(
-            "file_name",
-            "action",
-            KEY,
-            F.when(is_kept, F.col("modified_at")).when(is_built, now).alias("modified_at"),
-            F.when(is_kept, F.col("body")).when(is_built, document_json(provenance)).alias("body"),
-        )
+    contents = kept_or("modified_at", now), kept_or("body", document_json(provenance))
+    judged = with_document(paired, "metadata").withColumn("action", action)
+    written = copy.replace(judged.select("file_name", *contents, "action", KEY))
+
+    stale = stored.join(written, "file_name", "left_anti")
+    return written.select("file_name", "action", KEY).unionByName(
+        stale.select("file_name", F.lit("delete").alias("action")), allowMissingColumns=True
     )
-    with cached(synced):
-        copy.replace(synced.where(is_kept | is_built).select("file_name", "modified_at", "body"))
-        return materialize(synced.select("file_name", "action", KEY))
 
 
 def field_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -90,9 +85,8 @@ def field_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("published") != metadata())
     )
     fields = ", ".join(f"'{c}', published.{published_name(c)}, {c}" for c in VALUE_COLUMNS)
-    compared = outdated.selectExpr(
-        "file_name", KEY, f"stack({len(VALUE_COLUMNS)}, {fields}) (column_name, old_value, new_value)"
-    )
+    stacked = f"stack({len(VALUE_COLUMNS)}, {fields}) AS (column_name, old_value, new_value)"
+    compared = outdated.selectExpr("file_name", KEY, stacked)
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         "file_name", "column_name", KEY, "old_value", "new_value"
     )

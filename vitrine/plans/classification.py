@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import tokens, without_stop_words
+from vitrine.concurrency import side_by_side
+from vitrine.functions.intervals import next_cleanings
 from vitrine.ml.classifier import CLASS_NAME, PREDICTED, PROBABILITIES, Settings, TextClassifier
 from vitrine.ml.tuning import DEFAULT_CANDIDATES, FOLD, cross_validate
-from vitrine.ml.word_vectors import TEXT, embed, fit_word_vectors
-from vitrine.operators.neighbours import nearest_neighbours
+from vitrine.ml.word_vectors import TEXT
 from vitrine.operators.ordering import number_rows
-from vitrine.plans.labelling import objects, tokenize, with_best_label, with_labels
+from vitrine.operators.partitioning import spread
+from vitrine.plans.labelling import objects, with_best_label, with_labels
 from vitrine.plans.records import valid_records
-from vitrine.plans.schedules import export_schedule, schedule_by_class
+from vitrine.plans.schedules import export_schedule, schedule_by_class, usual_intervals
 from vitrine.schema import CLASS, ENTRY_ID, KEY, TITLE, TYPE_TEXT
 from vitrine.storage import materialize, small_table
 
@@ -50,7 +51,8 @@ def _label_counts(labelled: DataFrame) -> tuple[DataFrame, list[Column]]:
 def index_classes(labelled: DataFrame) -> DataFrame:
     """Number the classes from 0, the most often given first. The classifier uses this order."""
     numbered = number_rows(*_label_counts(labelled))
-    return numbered.select(CLASS, "labels", (F.col("position") - 1).cast("int").alias("label_index"))
+    index = (F.col("position") - 1).cast("int")
+    return numbered.select(CLASS, "labels", index.alias("label_index"))
 
 
 def _class_names(labelled: DataFrame) -> list[str]:
@@ -75,7 +77,7 @@ def train(
 
 
 def predict(classifier: TextClassifier, rows: DataFrame, text: str = TYPE_TEXT) -> DataFrame:
-    """The rows with their ``predicted_class`` and ``probabilities``; none if there are no classes."""
+    """The rows with ``predicted_class`` and ``probabilities``; none if there are no classes."""
     return classifier.classify(rows if classifier.classes else rows.limit(0), F.col(text))
 
 
@@ -86,7 +88,8 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     )
     correct = F.when(F.col("actual_class") == F.col(PREDICTED), F.col("pairs")).otherwise(0)
     per_side = Window.partitionBy("side")
-    return cells.withColumn("accuracy", F.sum(correct).over(per_side) / F.sum("pairs").over(per_side))
+    accuracy = F.sum(correct).over(per_side) / F.sum("pairs").over(per_side)
+    return cells.withColumn("accuracy", accuracy)
 
 
 def class_scores(scored: DataFrame) -> DataFrame:
@@ -112,21 +115,15 @@ def class_scores(scored: DataFrame) -> DataFrame:
     )
 
 
-def classify_objects(
-    records: DataFrame, dictionary: DataFrame, model_folder: str | None = None
-) -> DataFrame:
-    """Train, give every object a ``predicted_class``, and log the accuracy on held-out labels.
+def classify_objects(records: DataFrame, classifier: TextClassifier) -> DataFrame:
+    """Every object with its ``predicted_class``, stored, so that it is scored only once."""
+    return materialize(predict(classifier, spread(objects(records), KEY)).drop(PROBABILITIES))
 
-    With ``model_folder``, the classifier is also saved there.
-    """
-    classifier = train(labelled_objects(records, dictionary))
-    if model_folder:
-        classifier.save(model_folder)
-    classified = materialize(predict(classifier, objects(records)).drop(PROBABILITIES))
 
+def log_held_out_accuracy(classified: DataFrame, dictionary: DataFrame) -> None:
+    """Log how often the objects that had no part in training got the class of their label."""
     held_out = with_labels(classified.where(side() == "test"), dictionary)
     logger.info("Accuracy on held-out labels: %s", _accuracy(held_out))
-    return classified
 
 
 def _accuracy(scored: DataFrame) -> float | None:
@@ -137,8 +134,13 @@ def classify_and_schedule(
     records: DataFrame, dictionary: DataFrame, today: date, folder: str
 ) -> DataFrame:
     """Classify every object with a new model, export the cleaning schedule and return it."""
-    schedule = schedule_by_class(classify_objects(records, dictionary), PREDICTED, dictionary, today)
-    export_schedule(schedule, folder)
+    classified = classify_objects(records, train(labelled_objects(records, dictionary)))
+    schedule = schedule_by_class(classified, PREDICTED, dictionary, today)
+    side_by_side(
+        records.sparkSession,
+        lambda: export_schedule(schedule, folder),
+        lambda: log_held_out_accuracy(classified, dictionary),
+    )
     return schedule
 
 
@@ -150,8 +152,8 @@ def verify_saved_model(records: DataFrame, dictionary: DataFrame, folder: str) -
     flagged = with_best_label(objects(records), dictionary).select(
         KEY, TYPE_TEXT, F.col(CLASS).isNotNull().alias("labelled")
     )
-    before = predict(fitted, flagged).drop(PROBABILITIES).withColumnRenamed(PREDICTED, "fitted_class")
-    return predict(TextClassifier.load(folder), before).select(
+    before = predict(fitted, flagged).withColumnRenamed(PREDICTED, "fitted_class")
+    return predict(TextClassifier.load(folder), before.drop(PROBABILITIES)).select(
         KEY, "labelled", "fitted_class", PREDICTED, F.array_max(PROBABILITIES).alias("probability")
     )
 
@@ -175,16 +177,37 @@ def suggest_classes(
     )
 
 
-def classify_by_description(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Classify all valid records from title, materials and techniques.
+def overruled_labels(labelled: DataFrame, classifier: TextClassifier) -> DataFrame:
+    """The labelled objects to which the classifier gives none of their ``labels``.
 
-    The type text only supplies the labels, so records without one get a class too.
+    The learned schedule follows the classifier, so these objects get another class's regime.
     """
+    scored = predict(classifier, labelled).withColumn("probability", F.array_max(PROBABILITIES))
+    return (
+        scored.groupBy(KEY, TYPE_TEXT, PREDICTED)
+        .agg(
+            F.max("probability").alias("probability"),
+            F.sort_array(F.collect_set(CLASS)).alias("labels"),
+        )
+        .where(~F.array_contains("labels", F.col(PREDICTED)))
+    )
+
+
+def _predict_from_descriptions(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The valid records with their best label, if any, and a class learned from other columns."""
     described = valid_records(records).select(
         KEY, TYPE_TEXT, F.concat_ws(" ", TITLE, "materials_name", "techniques_name").alias("clues")
     )
     classifier = train(with_labels(described, dictionary).withColumn("side", side()), "clues")
-    return predict(classifier, with_best_label(described, dictionary), "clues").select(
+    return predict(classifier, with_best_label(spread(described, KEY), dictionary), "clues")
+
+
+def classify_by_description(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Classify all valid records from title, materials and techniques.
+
+    The type text only supplies the labels, so records without one get a class too.
+    """
+    return _predict_from_descriptions(records, dictionary).select(
         KEY,
         (F.coalesce(TYPE_TEXT, F.lit("")) == "").alias("untyped"),
         F.when(F.col(CLASS).isNull(), "unlabelled").otherwise(side()).alias("side"),
@@ -192,6 +215,22 @@ def classify_by_description(records: DataFrame, dictionary: DataFrame) -> DataFr
     )
 
 
+def schedule_every_record(records: DataFrame, dictionary: DataFrame, today: date) -> DataFrame:
+    """One class and one pair of dates for every valid record, typed or not.
+
+    The dictionary decides where it can; elsewhere a model of the descriptions does. That is noted
+    in ``classified_by``. There are no rows if the dictionary labels nothing to learn from.
+    """
+    classified = _predict_from_descriptions(records, dictionary).select(
+        KEY,
+        F.coalesce(CLASS, PREDICTED).alias(CLASS),
+        F.when(F.col(CLASS).isNull(), "model").otherwise("dictionary").alias("classified_by"),
+    )
+    # Once the intervals are stored, Spark can broadcast them or else split the commonest class.
+    due = classified.join(materialize(usual_intervals(dictionary)), CLASS)
+    return due.select(*classified.columns, *next_cleanings(F.lit(today)))
+
+
 def tune(
     labelled: DataFrame,
     folder: str,
@@ -220,28 +259,3 @@ def tune(
         "vector_width int, hidden_layers array<int>, max_iterations int,"
         " validation_accuracy double, chosen boolean, test_accuracy double",
     )
-
-
-def _object_texts(records: DataFrame) -> DataFrame:
-    return objects(records).withColumnRenamed(TYPE_TEXT, TEXT)
-
-
-def word_neighbours(records: DataFrame) -> DataFrame:
-    """Every token of the type texts with its vector and its nearest other token."""
-    model = fit_word_vectors(_object_texts(records))
-    vocabulary = (
-        tokenize(records)
-        .select(F.explode("kept_tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    vectors = materialize(embed(model, vocabulary, F.col("token"), "word_vector"))
-    return nearest_neighbours(vectors, "token", "word_vector")
-
-
-def embed_objects(records: DataFrame) -> DataFrame:
-    """Each object's type text as ``features``: the mean of its tokens' vectors."""
-    model = fit_word_vectors(_object_texts(records))
-    token_count = F.size(without_stop_words(tokens(F.col(TYPE_TEXT))))
-    embedded = embed(model, objects(records), F.col(TYPE_TEXT), "features")
-    return embedded.select(KEY, token_count.alias("token_count"), "features")

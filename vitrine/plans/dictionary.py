@@ -41,7 +41,8 @@ def audit_entries(dictionary: DataFrame) -> DataFrame:
     offenders["class_overlap"] = _overlapping_other_class(complete, CLASS)
 
     findings = (
-        entries.select(ENTRY_ID, F.lit(issue).alias("issue")) for issue, entries in offenders.items()
+        entries.select(ENTRY_ID, F.lit(issue).alias("issue"))
+        for issue, entries in offenders.items()
     )
     return reduce(DataFrame.union, findings)
 
@@ -52,7 +53,8 @@ def _overlapping_other_class(entries: DataFrame, column: str) -> DataFrame:
         F.min(CLASS).alias("lowest_class"), F.max(CLASS).alias("highest_class")
     )
     has_other = (F.col(CLASS) != F.col("lowest_class")) | (F.col(CLASS) != F.col("highest_class"))
-    return substring_join(entries, column, parts, "part").where(has_other).select(ENTRY_ID).distinct()
+    overlaps = substring_join(entries, column, parts, "part").where(has_other)
+    return overlaps.select(ENTRY_ID).distinct()
 
 
 def _unlabelled_texts(records: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def unmatched_texts(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def term_usage(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per entry: the objects it labels, those it alone labels, and those it hits only inside a word."""
+    """Per entry: the objects that it labels, labels alone, and hits only inside a word."""
     terms = labelling_entries(dictionary).groupBy(TERM).agg(F.count("*").alias("entries"))
     hits = substring_join(type_texts(records), TYPE_TEXT, terms, TERM).select(
         TERM,
@@ -85,7 +87,8 @@ def term_usage(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     can_label = (F.col(TERM) == F.col("used_term")) & F.col(CLASS).isNotNull()
     counts = ["objects", "sole_objects", "inside_word"]
-    return dictionary.join(usage, can_label, "left").select(ENTRY_ID, TERM, *counts).na.fill(0, counts)
+    per_entry = dictionary.join(usage, can_label, "left").select(ENTRY_ID, TERM, *counts)
+    return per_entry.fillna(0, counts)
 
 
 def revision_impact(records: DataFrame, current: DataFrame, revised: DataFrame) -> DataFrame:

@@ -6,10 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.concurrency import side_by_side
 from vitrine.functions.documents import Provenance
 from vitrine.functions.keys import document_file_name
-from vitrine.ml.classifier import PREDICTED
-from vitrine.plans.classification import classify_objects
+from vitrine.ml.classifier import PREDICTED, TextClassifier
+from vitrine.plans.classification import (
+    classify_objects,
+    labelled_objects,
+    log_held_out_accuracy,
+    train,
+)
 from vitrine.plans.ingest import merge_files
 from vitrine.plans.publishing import export_catalogue, export_documents
 from vitrine.plans.schedules import export_schedule, schedule_by_class
@@ -21,12 +27,13 @@ from vitrine.storage import materialize
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """Scans of what a run has written, and the class that it gave each object."""
+    """Scans of what a run has written, the class that it gave each object, and its model."""
 
     documents: DataFrame
     catalogue: DataFrame
     schedule: DataFrame
     classified: DataFrame
+    classifier: TextClassifier
 
     def summary(self) -> DataFrame:
         """Per exported record: its document's name, its class and its rows in the schedule."""
@@ -52,23 +59,33 @@ def run_catalogue(
     output_folder: str,
     now: datetime | None = None,
     csv_files: int | None = None,
-    model_folder: str | None = None,
+    classifier: TextClassifier | None = None,
 ) -> RunOutputs:
     """Merge the catalogue, classify its objects and write all outputs, replacing earlier ones.
 
     They go to the subfolders ``documents``, ``name_collisions``, ``catalogue`` and ``schedule``.
     The CSV is parsed and merged once; each later step reads the columns that it needs from there.
+    Unless a ``classifier`` is given, one is trained while the first outputs are being written.
     """
     now = now or datetime.now()
-    records = merge_files(read_catalogue(spark, catalogue_location))
-    dictionary = materialize(read_dictionary(spark, dictionary_location))
-    classified = classify_objects(records, dictionary, model_folder)
-    schedule = schedule_by_class(classified, PREDICTED, dictionary, now.date())
-
     provenance = Provenance(f"{output_folder}/documents", now)
-    return RunOutputs(
-        documents=export_documents(records, provenance, f"{output_folder}/name_collisions"),
-        catalogue=export_catalogue(records, f"{output_folder}/catalogue", csv_files),
-        schedule=export_schedule(schedule, f"{output_folder}/schedule", csv_files),
-        classified=classified,
+    records, dictionary = side_by_side(
+        spark,
+        lambda: merge_files(read_catalogue(spark, catalogue_location)),
+        lambda: materialize(read_dictionary(spark, dictionary_location)),
+    )
+    model, documents, catalogue = side_by_side(
+        spark,
+        lambda: classifier or train(labelled_objects(records, dictionary)),
+        lambda: export_documents(records, provenance, f"{output_folder}/name_collisions"),
+        lambda: export_catalogue(records, f"{output_folder}/catalogue", csv_files),
+    )
+
+    classified = classify_objects(records, model)
+    due = schedule_by_class(classified, PREDICTED, dictionary, now.date())
+    schedule, _ = side_by_side(
+        spark,
+        lambda: export_schedule(due, f"{output_folder}/schedule", csv_files),
+        lambda: log_held_out_accuracy(classified, dictionary),
     )
+    return RunOutputs(documents, catalogue, schedule, classified, model)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.cells import CELLS
 from vitrine.functions.csv import csv_cells, first_cell
-from vitrine.operators.running import fill_forward
+from vitrine.operators.running import LEVELS, fill_forward
 from vitrine.plans.records import collect_values, finish_records, write_descending
 from vitrine.schema import CATALOGUE_SCHEMA, KEY, VALUE_COLUMNS
 from vitrine.sinks.exports import export_csv
@@ -20,7 +20,8 @@ logger = logging.getLogger(__name__)
 
 def fill_file_keys(rows: DataFrame) -> DataFrame:
     """Give each continuation row the key above it, without letting a key leave its file."""
-    return fill_forward(rows, KEY, order_by="row_no", within=["file_id"])
+    # Row numbers have no gaps, so one level of blocks is enough for a file of any real size.
+    return fill_forward(rows, KEY, order_by="row_no", within=["file_id"], levels=LEVELS[:1])
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def tokenize(records: DataFrame) -> DataFrame:
 
 
 def class_tokens(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per class and token: the objects with both, as a ``share`` of labelled ones with the token."""
+    """Per class and token: the objects with both, and their ``share`` of the token's objects."""
     texts = (
         with_labels(type_texts(records), dictionary)
         .groupBy(TYPE_TEXT, "objects")

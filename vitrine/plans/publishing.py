@@ -5,16 +5,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.concurrency import side_by_side
 from vitrine.functions.documents import Provenance, document, document_json
-from vitrine.functions.keys import DOCUMENT_SUFFIX, document_file_name, document_id, stable_uuid
+from vitrine.functions.keys import (
+    DOCUMENT_SUFFIX,
+    document_file_name,
+    document_id,
+    may_lose_file_name,
+    stable_uuid,
+)
 from vitrine.operators.keyed import upsert
-from vitrine.operators.partitioning import salted_join
+from vitrine.operators.partitioning import salted_join, spread
 from vitrine.plans.records import valid_records
 from vitrine.schema import KEY, TITLE, TYPE_TEXT
 from vitrine.sinks.exports import export_csv, export_json_lines, export_parquet
 from vitrine.sinks.files import export_files
 from vitrine.sinks.tables import VersionedTable
-from vitrine.storage import materialize
+from vitrine.sources.documents import read_document_export
 
 logger = logging.getLogger(__name__)
 
@@ -22,8 +29,6 @@ logger = logging.getLogger(__name__)
 INDEX_NAME = "books"
 TOPIC = "books-testing-messages-broadcast"
 
-_DOCUMENT_LINE = "file_name string, document string"
-
 
 def export_catalogue(records: DataFrame, folder: str, files: int | None = None) -> DataFrame:
     """Write the valid records as a CSV table of id, key, type text and title."""
@@ -40,26 +45,35 @@ def name_collisions(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sharing"), F.min(KEY).alias("lowest"))
         .where(F.col("sharing") > 1)
     )
-    return salted_join(names, shared, ["file_name"]).select(
+    return salted_join(names, shared, ["file_name"], size="sharing").select(
         KEY, "file_name", "sharing", (F.col(KEY) == F.col("lowest")).alias("survives")
     )
 
 
+def _contested(records: DataFrame) -> DataFrame:
+    return valid_records(records).where(may_lose_file_name(F.col(KEY)))
+
+
+def _surviving_contested_keys(records: DataFrame) -> DataFrame:
+    lowest = valid_records(records).groupBy(document_id(F.col(KEY))).agg(F.min(KEY).alias(KEY))
+    return _contested(lowest).select(KEY)
+
+
 def displaced_keys(records: DataFrame) -> DataFrame:
     """The keys that get no document, with the file name that they lose to a lower key."""
-    return name_collisions(records).where(~F.col("survives")).select(KEY, "file_name")
+    displaced = _contested(records).join(_surviving_contested_keys(records), KEY, "left_anti")
+    return displaced.select(KEY, document_file_name(F.col(KEY)).alias("file_name"))
 
 
-def published_records(records: DataFrame, displaced: DataFrame | None = None) -> DataFrame:
+def published_records(records: DataFrame) -> DataFrame:
     """The valid records that get a document, with its ``file_name``.
 
-    Collisions are settled on the keys alone and stored. Spark then knows how few the displaced
-    keys are, and can leave them out without shuffling the records.
+    Collisions are settled on the keys alone, and only the few records that could lose one are
+    joined with the outcome. All others pass without a shuffle.
     """
-    if displaced is None:
-        displaced = materialize(displaced_keys(records))
-    survivors = valid_records(records).join(displaced.select(KEY), KEY, "left_anti")
-    return survivors.withColumn("file_name", document_file_name(F.col(KEY)))
+    safe = valid_records(records).where(~may_lose_file_name(F.col(KEY)))
+    survivors = _contested(records).join(_surviving_contested_keys(records), KEY, "left_semi")
+    return safe.unionByName(survivors).withColumn("file_name", document_file_name(F.col(KEY)))
 
 
 def export_documents(records: DataFrame, provenance: Provenance, report_folder: str) -> DataFrame:
@@ -68,13 +82,18 @@ def export_documents(records: DataFrame, provenance: Provenance, report_folder:
     Keys that lose their file name are logged and listed in ``report_folder``. Returns a scan of
     the export, with each ``document`` as JSON text.
     """
-    displaced = export_parquet(displaced_keys(records), report_folder)
-    if lost := displaced.count():
-        logger.warning("%d keys lose their file name to a lower key; see %s", lost, report_folder)
-    documents = published_records(records, displaced).select(
+    spark = records.sparkSession
+    documents = spread(published_records(records), KEY).select(
         "file_name", document(provenance).alias("document")
     )
-    return export_json_lines(documents, provenance.path, _DOCUMENT_LINE)
+    _, lost = side_by_side(
+        spark,
+        lambda: export_json_lines(documents, provenance.path),
+        lambda: export_parquet(displaced_keys(records), report_folder).count(),
+    )
+    if lost:
+        logger.warning("%d keys lose their file name to a lower key; see %s", lost, report_folder)
+    return read_document_export(spark, provenance.path)
 
 
 def unpack_documents(spark: SparkSession, export_folder: str, folder: str) -> DataFrame:
@@ -82,7 +101,7 @@ def unpack_documents(spark: SparkSession, export_folder: str, folder: str) -> Da
 
     A key with a slash, say, gives a name that no file can have. Such names are logged and returned.
     """
-    documents = spark.read.schema(_DOCUMENT_LINE).json(export_folder)
+    documents = read_document_export(spark, export_folder)
     left_out = export_files(documents.withColumnRenamed("document", "body"), folder).drop("body")
     if count := left_out.count():
         examples = [row.file_name for row in left_out.take(5)]
@@ -123,10 +142,12 @@ def upsert_index(
     records: DataFrame, stored: DataFrame, index: VersionedTable, provenance: Provenance
 ) -> DataFrame:
     """Create or replace the index entry of every published record. Other entries are kept."""
-    entries = published_records(records).select(
-        document_id(F.col(KEY)).alias("doc_id"), KEY, document_json(provenance).alias("body")
+    doc_id = document_id(F.col(KEY)).alias("doc_id")
+    entries = spread(published_records(records), KEY).select(
+        doc_id, KEY, document_json(provenance).alias("body")
     )
-    return index.replace(upsert(load_index(stored, index), entries, "doc_id", added="created"))
+    ids = valid_records(records).select(doc_id).distinct()
+    return index.replace(upsert(load_index(stored, index), entries, "doc_id", "created", ids))
 
 
 def publish_messages(records: DataFrame, provenance: Provenance, topic: str = TOPIC) -> DataFrame:

@@ -37,11 +37,13 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.sha2("body", 256).alias("digest"),
         )
     )
-    originals = findings.groupBy("digest").agg(F.min("file_id").alias("original"))
+    originals = findings.groupBy("digest").agg(
+        F.min("file_id").alias("original"), F.count("*").alias("copies")
+    )
     return (
-        salted_join(findings, originals, ["digest"])
+        salted_join(findings, originals, ["digest"], size="copies")
         .withColumn("repeat_of", F.nullif("original", "file_id"))
-        .drop("digest", "original")
+        .drop("digest", "original", "copies")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.cells import (
     CELLS,
+    cell_name,
     clean_cell,
     clean_cell_fully,
     meaningful_value,
@@ -15,18 +16,14 @@ from vitrine.functions.cells import (
     sentinel_to_null,
     unpack_cells,
 )
-from vitrine.functions.json import constant
-from vitrine.functions.keys import accession_numbers, is_valid_key, strip_key
-from vitrine.operators.components import connected_components
+from vitrine.functions.keys import is_valid_key, strip_key
 from vitrine.operators.keyed import upsert
 from vitrine.operators.ordering import number_sorted_table
-from vitrine.operators.partitioning import salted_join
 from vitrine.operators.running import fill_forward
 from vitrine.operators.value_sets import SOURCE_ROWS, VALUE_SETS, distinct_values
-from vitrine.schema import CATALOGUE_COLUMNS, KEY, VALUE_COLUMNS
+from vitrine.schema import KEY, VALUE_COLUMNS
 from vitrine.sinks.exports import export_parquet
 from vitrine.sinks.tables import VersionedTable
-from vitrine.storage import materialize
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -89,21 +86,46 @@ def facet_values(rows: DataFrame) -> DataFrame:
         .where(F.size("values") > 0)
         .select(
             KEY,
-            constant(VALUE_COLUMNS, "array<string>")[F.col("index")].alias("column_name"),
+            cell_name(F.col("index")).alias("column_name"),
             F.sort_array("values").alias("cell_values"),
         )
     )
 
 
+def _delivered_values(rows: DataFrame) -> DataFrame:
+    return collect_values(valid_records(fill_sheet_keys(pack_cells(rows))))
+
+
+def preview_delivery(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Per column, what ``apply_delivery`` would do to the records that it replaces.
+
+    A delivered record replaces the whole row, so a sparse delivery wipes out older text. Of the
+    ``replaced`` cells, this counts those that get text (``filled``), get other text
+    (``rewritten``) and lose their text (``erased``).
+    """
+    delivered = _delivered_values(rows).select(KEY, merged_cells(F.col(VALUE_SETS)).alias("new"))
+    cells = delivered.join(pack_cells(current), KEY).select(
+        F.posexplode(F.arrays_zip(F.col(CELLS).alias("old"), "new")).alias("index", "cell")
+    )
+    old, new = (F.coalesce(F.col("cell")[edition], F.lit("")) for edition in ("old", "new"))
+    counts = {
+        "replaced": F.count("*"),
+        "filled": F.count_if((old == "") & (new != "")),
+        "rewritten": F.count_if((old != "") & (new != "") & (old != new)),
+        "erased": F.count_if((old != "") & (new == "")),
+    }
+    per_column = cells.groupBy("index").agg(*(count.alias(name) for name, count in counts.items()))
+    return per_column.select(cell_name(F.col("index")).alias("column_name"), *counts)
+
+
 def apply_delivery(rows: DataFrame, current: DataFrame, master: VersionedTable) -> DataFrame:
     """Merge a delivery and write the ``current`` records, with it upserted, as the new master.
 
     ``current`` may be ``master.read()``: the old version stays whole until the new one is.
     """
-    collected = collect_values(valid_records(fill_sheet_keys(pack_cells(rows))))
-    delivered = collected.select(KEY, merged_cells(F.col(VALUE_SETS)).alias(CELLS))
-    updated = upsert(pack_cells(current.select(*CATALOGUE_COLUMNS)), delivered, KEY)
-    return master.replace(unpack_cells(updated))
+    delivered = finish_records(_delivered_values(rows))
+    keys = valid_records(rows).select(KEY).distinct()
+    return master.replace(upsert(current, delivered, KEY, changed_keys=keys))
 
 
 def write_descending(records: DataFrame, folder: str) -> DataFrame:
@@ -114,23 +136,3 @@ def write_descending(records: DataFrame, folder: str) -> DataFrame:
 def paginate(records: DataFrame, folder: str) -> DataFrame:
     """Write the records in descending key order and return them with their ``position``."""
     return number_sorted_table(write_descending(records, folder), [F.desc(KEY)])
-
-
-def linked_groups(records: DataFrame) -> DataFrame:
-    """Group valid records that cite a common accession number, directly or through a chain.
-
-    The graph's nodes are the numbers. A record links its first number to each of its others, so
-    a number that millions of records cite costs one edge for each and no pairs among them.
-    """
-    cited = F.array_distinct(accession_numbers(F.concat_ws(" ", KEY, "image")))
-    citing = valid_records(records).select(KEY, cited.alias("numbers"))
-    anchored = citing.withColumn("node", F.coalesce(F.get("numbers", 0), KEY))
-    edges = anchored.select(F.col("node").alias("a"), F.explode("numbers").alias("b"))
-
-    components = connected_components(edges)
-    placed = salted_join(anchored.select(KEY, "node"), components, ["node"], "left")
-    members = materialize(placed.select(KEY, F.coalesce("component", "node").alias("component")))
-    groups = members.groupBy("component").agg(
-        F.min(KEY).alias("group_key"), F.count("*").alias("group_size")
-    )
-    return salted_join(members, groups, ["component"]).drop("component")

@@ -55,15 +55,16 @@ def export_schedule(schedule: DataFrame, folder: str, files: int | None = None)
     return export_csv(table, folder, files=files)
 
 
-def _with_usual_regime(rows: DataFrame, dictionary: DataFrame, today: date, name: str) -> DataFrame:
-    """Add a struct of the best entry's class and the dates that this class's usual intervals give.
-
-    Of equally common intervals the shortest is taken, which errs towards cleaning early.
-    """
-    usual = dictionary.groupBy(CLASS).agg(
+def usual_intervals(dictionary: DataFrame) -> DataFrame:
+    """Per class, the commonest of each interval. Ties go to the shortest, to clean early."""
+    return dictionary.groupBy(CLASS).agg(
         *(F.mode(interval_days(F.col(c)), deterministic=True).alias(c) for c in _INTERVALS.values())
     )
-    entries = dictionary.select(ENTRY_ID, TERM, CLASS).join(usual, CLASS)
+
+
+def _with_usual_regime(rows: DataFrame, dictionary: DataFrame, today: date, name: str) -> DataFrame:
+    """Add a struct of the best entry's class and the dates that its usual intervals give."""
+    entries = dictionary.select(ENTRY_ID, TERM, CLASS).join(usual_intervals(dictionary), CLASS)
     regime = F.struct(CLASS, *next_cleanings(F.lit(today)))
     return with_best_label(rows, entries).select(*rows.columns, regime.alias(name))
 

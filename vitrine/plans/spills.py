@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.cells import (
     SENTINEL,
+    cell_name,
     join_values,
     merged_cells,
     pack_cells,
@@ -61,12 +62,11 @@ def _may_have_spill() -> Column:
 
 def find_spills(records: DataFrame) -> DataFrame:
     """Per record with a spill: the column where it starts, the next unbalanced one, and the gap."""
-    names = constant(VALUE_COLUMNS, "array<string>")
     located = _with_spill(records.where(_may_have_spill()), _is_unbalanced)
     return located.where(F.col("start").isNotNull()).select(
         KEY,
-        F.get(names, "start").alias("start_column"),
-        F.get(names, "end").alias("end_column"),
+        cell_name(F.col("start")).alias("start_column"),
+        cell_name(F.col("end")).alias("end_column"),
         (F.col("end") - F.col("start")).alias("shift"),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.intervals import NEXT_CONSERVATION, NEXT_REGULAR
 from vitrine.ml.classifier import PREDICTED
-from vitrine.plans import classification
+from vitrine.plans import classification, embeddings
 from vitrine.queries import AS_OF
 from vitrine.queries.shared_sql import LABELS
 from vitrine.schema import CLASS, ENTRY_ID, KEY, TYPE_TEXT
@@ -35,12 +35,12 @@ def split_labelled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every word of the type texts, and each word's nearest neighbour."""
-    return classification.word_neighbours(read_table(spark, data_dir, "catalogue_records"))
+    return embeddings.word_neighbours(read_table(spark, data_dir, "catalogue_records"))
 
 
 def embed_object_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's type text as a feature vector."""
-    return classification.embed_objects(read_table(spark, data_dir, "catalogue_records"))
+    return embeddings.embed_objects(read_table(spark, data_dir, "catalogue_records"))
 
 
 def train_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.class_scores(scored.where("side = 'test'"))
 
 
+def overruled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that the classifier would schedule under none of their dictionary classes."""
+    labelled = _labelled(spark, data_dir)
+    return classification.overruled_labels(labelled, classification.train(labelled))
+
+
 def classify_and_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, classify every object and export its next cleaning dates."""
     schedule = classification.classify_and_schedule(
@@ -88,6 +94,11 @@ def classify_untyped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify_by_description(*read_collection(spark, data_dir))
 
 
+def schedule_every_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning dates for all valid records: by the dictionary's class, or else by a learned one."""
+    return classification.schedule_every_record(*read_collection(spark, data_dir), AS_OF.date())
+
+
 def tune_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose vector width, hidden layers and iterations by cross-validation; save the best model."""
+    """Choose vector width, layers and iterations by cross-validation; save the best model."""
     return classification.tune(_labelled(spark, data_dir), scratch_folder(spark, "tuned-model"))

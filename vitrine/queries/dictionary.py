@@ -90,7 +90,8 @@ WITH held AS (
 )
 SELECT artefact_type, token, count(*) AS objects, count(*) / holders AS share
 FROM held
-JOIN (SELECT token, count(DISTINCT accession_no_csv) AS holders FROM held GROUP BY token) USING (token)
+JOIN (SELECT token, count(DISTINCT accession_no_csv) AS holders FROM held GROUP BY token)
+USING (token)
 GROUP BY artefact_type, token, holders
 """
 
@@ -159,7 +160,8 @@ def dictionary_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TERM_USAGE_SQL = f"""
-SELECT entry_id, object_type, count(labels) AS objects, count(*) FILTER (labels = 1) AS sole_objects,
+SELECT entry_id, object_type, count(labels) AS objects,
+       count(*) FILTER (labels = 1) AS sole_objects,
        count(*) FILTER (NOT as_word) AS inside_word
 FROM object_types LEFT JOIN (
     SELECT entry_id, count(*) OVER (PARTITION BY accession_no_csv) AS labels,

@@ -74,7 +74,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = read_table(spark, data_dir, "feature_vectors")
+    vectors = read_spread(spark, data_dir, "feature_vectors")
     return profiles.measurements(vectors, MEASUREMENTS_PER_OBJECT)
 
 

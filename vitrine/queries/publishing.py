@@ -13,6 +13,7 @@ from vitrine.queries.shared_sql import IS_VALID, VALID_RECORDS, cells_of, docume
 from vitrine.schema import CATALOGUE_COLUMNS, KEY
 from vitrine.sinks.tables import VersionedTable
 from vitrine.sources.catalogue import read_catalogue
+from vitrine.sources.documents import read_document_export
 from vitrine.sources.tables import read_spread, read_table, table_path
 from vitrine.storage import scratch_folder
 
@@ -49,14 +50,11 @@ def _provenance(spark: SparkSession, label: str) -> Provenance:
     return Provenance(scratch_folder(spark, label), AS_OF)
 
 
-def _export_and_open(records: DataFrame) -> DataFrame:
+def _export_documents(records: DataFrame, shape: str = "string") -> DataFrame:
     spark = records.sparkSession
-    written = publishing.export_documents(
-        records, _provenance(spark, "documents"), scratch_folder(spark, "name-collisions")
-    )
-    members = "id string, title string, content string, metadata map<string, string>"
-    opened = written.select("*", F.inline(F.array(F.from_json("document", members))))
-    return opened.withColumn("metadata_fields", F.size("metadata"))
+    provenance = _provenance(spark, "documents")
+    publishing.export_documents(records, provenance, scratch_folder(spark, "name-collisions"))
+    return read_document_export(spark, provenance.path, shape)
 
 
 def export_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +65,19 @@ def export_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each valid record as a nested JSON document, named after its key."""
-    documents = _export_and_open(read_spread(spark, data_dir, "catalogue_records"))
-    return documents.select("file_name", "id", "title", "metadata_fields", "document")
+    written = _export_documents(read_table(spark, data_dir, "catalogue_records"))
+    members = F.from_json("document", "id string, title string, metadata map<string, string>")
+    return written.select("*", F.inline(F.array(members))).select(
+        "file_name", "id", "title", F.size("metadata").alias("metadata_fields"), "document"
+    )
 
 
 def csv_to_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered CSV files straight into searchable documents."""
     rows = read_catalogue(spark, table_path(data_dir, "catalogue_files"))
-    documents = _export_and_open(merge_files(rows))
-    return documents.select("file_name", "id", "title", "content", "metadata_fields")
+    members = "struct<id string, title string, content string, metadata map<string, string>>"
+    written = _export_documents(merge_files(rows), members).select("file_name", "document.*")
+    return written.withColumn("metadata_fields", F.size("metadata")).drop("metadata")
 
 
 DOCUMENTS_FROM_FILES_SQL = f"""
@@ -100,7 +102,8 @@ def file_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NAME_COLLISIONS_SQL = f"""
-SELECT *, count(*) OVER name AS sharing, accession_no_csv = min(accession_no_csv) OVER name AS survives
+SELECT *, count(*) OVER name AS sharing,
+       accession_no_csv = min(accession_no_csv) OVER name AS survives
 FROM (SELECT accession_no_csv, {document_id()} || '.json' AS file_name FROM {VALID_RECORDS})
 WINDOW name AS (PARTITION BY file_name)
 QUALIFY sharing > 1

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.plans import quality, records, spills
+from vitrine.plans import accessions, quality, records, spills
+from vitrine.queries import AS_OF
 from vitrine.queries.shared_sql import (
     IS_VALID,
     MERGED_CELLS,
@@ -108,7 +109,8 @@ VALUE_SETS_SQL = f"""
 WITH keyed AS {_FILLED_ROWS}
 SELECT accession_no_csv, column_name, list_sort(list(DISTINCT cleaned)) AS cell_values
 FROM (
-    SELECT *, regexp_replace(trim(cell, ' '), '[?][?]+', '', 'g') AS cleaned FROM {cells_of("keyed")}
+    SELECT *, regexp_replace(trim(cell, ' '), '[?][?]+', '', 'g') AS cleaned
+    FROM {cells_of("keyed")}
 )
 WHERE accession_no_csv IS NOT NULL AND position > 1 AND cleaned NOT IN ('', 'NA')
 GROUP BY accession_no_csv, column_name
@@ -147,6 +149,31 @@ FROM {_FILLED_ROWS} WHERE {IS_VALID} IS NOT TRUE
 """
 
 
+def preview_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many cells of the master table a delivery would fill, rewrite or erase."""
+    return records.preview_delivery(
+        read_table(spark, data_dir, "catalogue_rows"),
+        read_table(spark, data_dir, "catalogue_records"),
+    )
+
+
+DELIVERY_PREVIEW_SQL = f"""
+SELECT column_name, count(*) AS replaced,
+       count(*) FILTER (old_text = '' AND new_text <> '') AS filled,
+       count(*) FILTER (old_text <> '' AND new_text NOT IN ('', old_text)) AS rewritten,
+       count(*) FILTER (old_text <> '' AND new_text = '') AS erased
+FROM (
+    SELECT unnest([{for_each("'{name}'")}]) AS column_name,
+           unnest([{for_each("coalesce(master.{name}, '')")}]) AS old_text,
+           unnest([{for_each("coalesce(delivery.{name}, '')")}]) AS new_text
+    FROM ({MERGED_RECORDS_SQL}) AS delivery
+    JOIN catalogue_records AS master USING (accession_no_csv)
+    WHERE {IS_VALID}
+)
+GROUP BY column_name
+"""
+
+
 def upsert_catalogue_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table after a new delivery has been merged and upserted into it."""
     return records.apply_delivery(
@@ -169,7 +196,8 @@ SELECT *, 'kept' FROM catalogue_records ANTI JOIN delivery USING (accession_no_c
 def sort_catalogue_descending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue in descending key order and number it for paging."""
     catalogue = read_table(spark, data_dir, "catalogue_records")
-    return records.paginate(catalogue, scratch_folder(spark, "sorted")).select(KEY, TITLE, "position")
+    numbered = records.paginate(catalogue, scratch_folder(spark, "sorted"))
+    return numbered.select(KEY, TITLE, "position")
 
 
 DESCENDING_POSITIONS_SQL = """
@@ -180,7 +208,52 @@ FROM catalogue_records
 
 def linked_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records that belong together as set pieces, paired keys or by citation."""
-    return records.linked_groups(read_table(spark, data_dir, "catalogue_records"))
+    return accessions.linked_groups(read_table(spark, data_dir, "catalogue_records"))
+
+
+def suggest_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each record that an invalid key keeps out of the exports, the key that was meant."""
+    return accessions.key_repairs(read_table(spark, data_dir, "catalogue_records"), AS_OF.year)
+
+
+KEY_REPAIRS_SQL = f"""
+SELECT accession_no_csv,
+       CASE WHEN part.digits = '' THEN 'no_number'
+            WHEN {stripped("part.prefix")} <> '' THEN 'prefix'
+            WHEN length(part.digits) = 2 THEN 'short_year'
+            WHEN part.prefix <> '' THEN 'leading_space'
+            ELSE 'wide_digits' END AS fault,
+       CASE length(part.digits)
+            WHEN 2 THEN if(part.digits > '{AS_OF:%y}', '19', '20') WHEN 4 THEN ''
+       END || part.digits || part.rest AS suggested_key,
+       coalesce(suggested_key IN (SELECT accession_no_csv FROM catalogue_records), false) AS taken
+FROM (
+    SELECT accession_no_csv, regexp_extract(
+        translate(accession_no_csv, '０１２３４５６７８９', '0123456789'),
+        '(?s)^([^0-9]*)([0-9]{{4}}|[0-9]{{2}})(-[0-9].*)', ['prefix', 'digits', 'rest']
+    ) AS part
+    FROM catalogue_records WHERE NOT {IS_VALID}
+)
+"""
+
+
+def missing_set_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece numbers of sets that have no valid record, to be looked for in the stores."""
+    return accessions.missing_pieces(read_table(spark, data_dir, "catalogue_records"))
+
+
+MISSING_PIECES_SQL = """
+SELECT set_number, lag(piece, 1, 0) OVER (PARTITION BY set_number ORDER BY piece) + 1
+           AS first_missing,
+       piece - 1 AS last_missing
+FROM (
+    SELECT DISTINCT regexp_extract(accession_no_csv, '^[0-9]+-[0-9]+') AS set_number,
+           TRY_CAST(regexp_extract(accession_no_csv, '^[0-9]+-[0-9]+-([0-9]+)', 1) AS INT) AS piece
+    FROM catalogue_records
+    WHERE regexp_matches(accession_no_csv, '^[0-9]{4}-[0-9]+-[0-9]{1,6}([^0-9]|$)')
+)
+QUALIFY first_missing <= last_missing
+"""
 
 
 def find_quote_spills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from vitrine.schema import CATALOGUE_COLUMNS, VALUE_COLUMNS, published_name
 
 
 def for_each(template: str, columns: Iterable[str] = VALUE_COLUMNS, separator: str = ", ") -> str:
-    """The template once per column, with its ``{name}``, ``{published}`` name and ``{position}``."""
+    """The template per column, with its ``{name}``, ``{published}`` name and ``{position}``."""
     return separator.join(
         template.format(
             name=name, published=published_name(name), position=CATALOGUE_COLUMNS.index(name) + 1
@@ -35,7 +35,9 @@ def best_entries(rows: str, key: str, dictionary: str = "object_types") -> str:
         SELECT * FROM {rows} AS r LEFT JOIN {dictionary} AS d
           ON contains(object_work_type, object_type)
          AND object_type <> '' AND artefact_type IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY length(object_type) DESC, entry_id) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY {key} ORDER BY length(object_type) DESC, entry_id
+        ) = 1
     )"""
 
 

@@ -113,7 +113,9 @@ SELECT * FROM (
     GROUP BY keyed.accession_no_csv, file_id, exported_at
 )
 WHERE {IS_VALID}
-QUALIFY row_number() OVER (PARTITION BY accession_no_csv ORDER BY exported_at DESC, file_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY accession_no_csv ORDER BY exported_at DESC, file_id DESC
+) = 1
 """
 
 
@@ -166,5 +168,6 @@ def stream_type_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     """Serve a saved classifier on a stream of requests, recommending a class for each."""
     saved = scratch_folder(spark, "model")
     train(labelled_objects(*read_collection(spark, data_dir))).save(saved)
-    job = ClassRecommender(spark, scratch_folder(spark, "recommendations"), TextClassifier.load(saved))
+    classifier = TextClassifier.load(saved)
+    job = ClassRecommender(spark, scratch_folder(spark, "recommendations"), classifier)
     return job.catch_up(_stream(spark, data_dir, "type_requests"))

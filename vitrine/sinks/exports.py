@@ -43,10 +43,10 @@ def export_parquet(rows: DataFrame, folder: str, split_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def export_json_lines(rows: DataFrame, folder: str, schema: str | None = None) -> DataFrame:
-    """Write a JSON object per line, without null members, and return a scan of it in ``schema``."""
+def export_json_lines(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a JSON object per line, without null members, and return a scan of it."""
     _replacing(rows, folder).json(folder, ignoreNullFields=True)
-    return rows.sparkSession.read.schema(schema or rows.schema).json(folder)
+    return rows.sparkSession.read.schema(rows.schema).json(folder)
 
 
 def _replacing(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrameWriter:

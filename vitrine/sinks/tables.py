@@ -33,7 +33,8 @@ class VersionedTable:
     folder: str
 
     def _versions(self) -> list[int]:
-        found = (re.fullmatch(r"version-(\d+)", name) for name in list_names(self.spark, self.folder))
+        names = list_names(self.spark, self.folder)
+        found = (re.fullmatch(r"version-(\d+)", name) for name in names)
         return sorted((int(match[1]) for match in found if match), reverse=True)
 
     def _path(self, version: int) -> str:

@@ -43,6 +43,11 @@ def parse_time_stamp(stamp: Column) -> Column:
     return F.when(stamp.rlike(_TIME_STAMP), iso.try_cast("timestamp_ntz"))
 
 
+def read_document_export(spark: SparkSession, folder: str, shape: str = "string") -> DataFrame:
+    """An export's ``file_name`` and ``document``: JSON text, or a struct of that ``shape``."""
+    return spark.read.schema(f"file_name string, document {shape}").json(folder)
+
+
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one JSON file per document, in the shape of the stored documents table.
 

@@ -33,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location on the same file system."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def require_replaceable(spark: SparkSession, folder: str, own_prefixes: tuple[str, ...]) -> None:
     """Refuse an output location that holds anything but an earlier output of the same kind."""
     for name in list_names(spark, folder):

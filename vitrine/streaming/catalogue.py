@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.concurrency import side_by_side
 from vitrine.functions.cells import CELLS, pack_cells
 from vitrine.operators.keyed import highest_per_key
 from vitrine.operators.value_sets import SOURCE_ROWS, VALUE_SETS, unite_values
@@ -14,6 +15,7 @@ from vitrine.schema import CATALOGUE_DDL, KEY
 from vitrine.sinks.tables import IncrementalTable
 from vitrine.sources.catalogue import data_rows
 from vitrine.sources.csv_files import split_bodies
+from vitrine.storage import cached
 from vitrine.streaming.job import StreamJob
 
 
@@ -64,16 +66,25 @@ class RowMerge(StreamJob):
         schema = f"{KEY} string, {VALUE_SETS} array<array<string>>, {SOURCE_ROWS} long"
         return self._table("records", schema, combine=lambda parts: unite_values(parts, [KEY]))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return pack_cells(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Earlier openings take part in the fill as rows without cells, and are dropped after it.
+        # A batch cannot prune columns, but its cache can, and most passes need only the keys.
+        with cached(batch):
+            openings = batch.where(F.col(KEY).isNotNull()).select("sheet_id", "row_id", KEY)
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.records.add(batch_id, collect_values(self._keyed(batch, batch_id))),
+                lambda: self.openings.add(batch_id, _last_opening(openings)),
+            )
+
+    def _keyed(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch with its keys filled. Earlier openings take part as rows without cells."""
         sheets = batch.select("sheet_id").distinct()
         carried = self.openings.read(batch_id - 1).join(sheets, "sheet_id", "left_semi")
-        rows = pack_cells(batch).unionByName(carried, allowMissingColumns=True)
-        keyed = fill_sheet_keys(rows).where(F.col(CELLS).isNotNull())
-        self.records.add(batch_id, collect_values(keyed))
-
-        openings = batch.where(F.col(KEY).isNotNull()).select("sheet_id", "row_id", KEY)
-        self.openings.add(batch_id, _last_opening(openings))
+        rows = batch.unionByName(carried, allowMissingColumns=True)
+        return fill_sheet_keys(rows).where(F.col(CELLS).isNotNull())
 
     def result(self) -> DataFrame:
         return finish_records(self.records.read(), SOURCE_ROWS)

@@ -14,7 +14,8 @@ from vitrine.streaming.job import StreamJob
 
 def _newest_version(entries: DataFrame) -> DataFrame:
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("modified_at")
-    newest = F.min_by(F.struct("file_name", "modified_at", "title", "body"), F.struct(age, "file_name"))
+    version = F.struct("file_name", "modified_at", "title", "body")
+    newest = F.min_by(version, F.struct(age, "file_name"))
     return (
         entries.groupBy("id")
         .agg(newest.alias("newest"), F.sum("versions").alias("versions"))

@@ -1,14 +1,17 @@
 """What all streaming jobs share: starting, catching up, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.concurrency import side_by_side
 from vitrine.sinks.tables import IncrementalTable
-from vitrine.storage import scratch_folder
+from vitrine.storage import move, temporary_folder
 from vitrine.streaming.sources import read_stream
 
 
@@ -57,15 +60,28 @@ class StreamJob(ABC):
         The rows land, unchanged, in about equal instalments. The job stops after each and resumes
         for the next, as it does when a scheduler starts it once per delivery.
         """
-        shares = [step / instalments for step in range(1, instalments)]
-        cuts = history.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
-        instalment = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-
-        inbox = scratch_folder(self.spark, "inbox")
-        for number in range(instalments):
-            history.where(instalment == number).write.mode("append").parquet(inbox)
-            self.start(read_stream(self.spark, inbox, history.schema, None)).awaitTermination()
+        folder = temporary_folder(self.spark)
+        writes = [
+            partial(instalment.write.parquet, f"{folder}/waiting-{number}")
+            for number, instalment in enumerate(_instalments(history, arrival, instalments))
+        ]
+        side_by_side(self.spark, *writes)
+
+        for number in range(len(writes)):
+            move(self.spark, f"{folder}/waiting-{number}", f"{folder}/landed-{number}")
+            landed = read_stream(self.spark, f"{folder}/landed-*", history.schema, max_files=None)
+            self.start(landed).awaitTermination()
         return self.result()
 
     def _table(self, name: str, schema: str, **options) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, **options)
+
+
+def _instalments(rows: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
+    """The rows in consecutive ranges of ``arrival``, which a scan can use to skip files."""
+    shares = [step / count for step in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
+    for cut in cuts or []:
+        yield rows.where(arrival <= cut)
+        rows = rows.where(arrival > cut)
+    yield rows

@@ -14,20 +14,21 @@ from vitrine.plans.labelling import with_best_label
 from vitrine.schema import CLASS, TYPE_TEXT
 from vitrine.sinks.tables import IncrementalTable
 from vitrine.storage import cached
-from vitrine.streaming.job import StreamJob
+from vitrine.streaming.replays import DeduplicatingJob
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Replace ``payload`` by its type text; null unless it is a JSON object with a non-empty one."""
+    """Replace ``payload`` by its type text; null unless it is a JSON object that has one."""
     member = parse_object(F.col("payload"), f"{TYPE_TEXT} variant")[TYPE_TEXT]
     parsed = requests.withColumn(TYPE_TEXT, member).drop("payload")
     return parsed.withColumn(TYPE_TEXT, F.nullif(string_value(F.col(TYPE_TEXT)), F.lit("")))
 
 
 @dataclass(frozen=True)
-class RequestJob(StreamJob):
+class RequestJob(DeduplicatingJob):
     """Writes one answer per ``request_id``, for unreadable requests too."""
 
+    id_column, time_column = "request_id", "sent_at"
     answer_columns: ClassVar[str]
 
     @property
@@ -40,7 +41,7 @@ class RequestJob(StreamJob):
         """The answers to parsed requests."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_requests(stream.dropDuplicates(["request_id"]))
+        return parse_requests(super().prepare(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

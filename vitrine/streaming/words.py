@@ -18,6 +18,7 @@ from vitrine.sinks.tables import IncrementalTable
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage import cached
 from vitrine.streaming.job import StreamJob
+from vitrine.streaming.replays import DeduplicatingJob
 
 WINDOW = "5 seconds"
 
@@ -30,14 +31,18 @@ def _with_words(lines: DataFrame) -> DataFrame:
 
 
 def _count_per_window(lines: DataFrame, time: str, window: str) -> DataFrame:
-    windowed = lines.withColumn("window_start", F.window(time, window)["start"])
-    return _with_words(windowed).groupBy(*_WINDOW_KEY, "word").agg(F.count("*").alias("occurrences"))
+    windowed = _with_words(lines.withColumn("window_start", F.window(time, window)["start"]))
+    return windowed.groupBy(*_WINDOW_KEY, "word").agg(F.count("*").alias("occurrences"))
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_WINDOW_KEY, "word").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def _newest_list(lists: DataFrame) -> DataFrame:
+    return highest_per_key(lists, [*_WINDOW_KEY, "position"], F.col("batch_id"))
+
+
 def _add_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("feed", "word").agg(
         F.sum("occurrences").alias("occurrences"),
@@ -89,11 +94,7 @@ class TopWords(ArrivalWordCounts):
     @property
     def lists(self) -> IncrementalTable:
         """The ranked words. A list only ever grows, so the newest row of each position holds."""
-        return self._table(
-            "lists",
-            f"{_COUNTS}, position int, batch_id long",
-            combine=lambda rows: highest_per_key(rows, [*_WINDOW_KEY, "position"], F.col("batch_id")),
-        )
+        return self._table("lists", f"{_COUNTS}, position int, batch_id long", combine=_newest_list)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
@@ -101,7 +102,7 @@ class TopWords(ArrivalWordCounts):
         # Only the windows in the batch's span of time are ranked again. The bounds reach the
         # Parquet scan, which skips the files of all other windows.
         window_start = F.window("arrived_at", self.window)["start"].alias("start")
-        span = batch.select(window_start).agg(F.min("start").cast("string"), F.max("start").cast("string"))
+        span = batch.select(window_start).selectExpr("string(min(start))", "string(max(start))")
         first, last = (F.lit(bound).cast("timestamp_ntz") for bound in span.first())
         touched = self.counts.read(batch_id).where(F.col("window_start").between(first, last))
 
@@ -119,13 +120,15 @@ class TopWords(ArrivalWordCounts):
 
 
 @dataclass(frozen=True)
-class SendingTimeWordCounts(ArrivalWordCounts):
+class SendingTimeWordCounts(DeduplicatingJob, ArrivalWordCounts):
     """Counts words per window of sending time, each line once. Late lines are set aside.
 
     A line is late by its own two times, not by a watermark, so the outcome does not depend on how
     the stream is cut into batches.
     """
 
+    id_column, time_column = "line_id", "arrived_at"
+
     allowed_delay: timedelta = timedelta(seconds=30)
 
     @property
@@ -133,9 +136,6 @@ class SendingTimeWordCounts(ArrivalWordCounts):
         """The lines that came too late or have no sending time."""
         return self._table("late_lines", SCHEMAS["feed_lines"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["line_id"])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         on_time = (F.col("arrived_at") - F.col("ts") <= self.allowed_delay).eqNullSafe(True)
         with cached(batch):
@@ -144,9 +144,11 @@ class SendingTimeWordCounts(ArrivalWordCounts):
 
 
 @dataclass(frozen=True)
-class WordTotals(StreamJob):
+class WordTotals(DeduplicatingJob):
     """Keeps running totals per feed and word, counting each line once."""
 
+    id_column, time_column = "line_id", "arrived_at"
+
     @property
     def totals(self) -> IncrementalTable:
         """Occurrences, and the first and last arrival, per feed and word."""
@@ -156,9 +158,6 @@ class WordTotals(StreamJob):
         )
         return self._table("totals", schema, combine=_add_totals)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["line_id"])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrival = F.col("arrived_at")
         sightings = _with_words(batch).withColumns(
