@@ -84,7 +84,7 @@ def test_class_scores_tell_missed_classes_from_overused_ones(spark):
     )
 
 
-def test_training_goes_on_past_a_plateau_that_has_explained_little(spark):
+def test_training_goes_on_after_a_stage_that_has_explained_little(spark):
     def noisy(index):
         return Vectors.dense(index % 2, index % 3), float(index % 2 if index % 7 else index % 3)
 

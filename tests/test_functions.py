@@ -88,7 +88,7 @@ def test_words_keep_empty_ones_except_at_the_end(check):
 
 def test_tokens_are_lower_case_ascii_runs_without_the_stop_word(check):
     check(
-        lambda value: text.without_stop_words(text.tokens(value)),
+        text.kept_tokens,
         {"NA Caf\xe9s (x_1) [nab] na x_1": ["caf", "s", "x_1", "nab", "x_1"], "(?)": []},
     )
 

@@ -14,11 +14,12 @@ from vitrine.operators.bloom import possible_matches
 from vitrine.operators.components import connected_components
 from vitrine.operators.keyed import highest_per_key, upsert
 from vitrine.operators.neighbours import nearest_neighbours
-from vitrine.operators.ordering import number_rows
+from vitrine.operators.ordering import number_sorted_table
 from vitrine.operators.partitioning import salted_join, spread
 from vitrine.operators.running import LEVELS, fill_forward
 from vitrine.operators.substring import best_match, find_terms, substring_join
 from vitrine.operators.value_sets import distinct_values, unite_values
+from vitrine.storage import materialize
 
 
 @pytest.fixture
@@ -49,7 +50,8 @@ def test_numbering_runs_on_across_files(spark, configure):
     configure("spark.sql.files.maxRecordsPerFile", "17")
     keys = ["1", "1\uff5e", *(f"{number}\U0001f600" for number in range(300))]
 
-    numbered = number_rows(spark.createDataFrame(zip(keys), "key string"), [F.desc("key")])
+    stored = materialize(spark.createDataFrame(zip(keys), "key string").orderBy(F.desc("key")))
+    numbered = number_sorted_table(stored, [F.desc("key")])
     assert len(numbered.inputFiles()) > 8
     assert bag(numbered.select("position", "key")) == bag(enumerate(sorted(keys, reverse=True), 1))
 

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+import re
+
 import pytest
 
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, plan_of, run_sql
 from vitrine.queries import (
     classification,
     dictionary,
@@ -82,6 +84,7 @@ def compare(spark, data_dir, query, statement):
     assert expected
     assert result.columns == columns
     assert bag(result) == bag(expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -5,9 +5,11 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"\w+"
 STOP_WORDS = ("na",)
 
+TOKEN = r"\w+"
+KEPT_TOKEN = rf"(?<!\w)(?!(?:{'|'.join(STOP_WORDS)})(?!\w)){TOKEN}"
+
 # The only characters beyond A to Z whose lower case has an ASCII letter. Naming them spares every
 # executor the seconds that ``lower`` takes to load Unicode's case tables.
 _OTHER_CAPITALS = {
@@ -27,23 +29,21 @@ def words(line: Column) -> Column:
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
 
 
-def tokens(text: Column) -> Column:
+def tokens(text: Column, pattern: str = TOKEN) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
     for capital, small in _OTHER_CAPITALS.items():
         text = F.replace(text, F.lit(capital), F.lit(small))
-    return F.regexp_extract_all(ascii_lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(ascii_lower(text), F.lit(pattern), 0)
 
 
-def without_stop_words(token_list: Column) -> Column:
+def kept_tokens(text: Column) -> Column:
     """The tokens that say something about an object, in order and with repeats."""
-    for stop_word in STOP_WORDS:
-        token_list = F.array_remove(token_list, stop_word)
-    return token_list
+    return tokens(text, KEPT_TOKEN)
 
 
 def distinct_tokens(text: Column) -> Column:
-    """Each token of a text once, without the stop words."""
-    return F.array_distinct(without_stop_words(tokens(text)))
+    """Each kept token of a text once."""
+    return F.array_distinct(kept_tokens(text))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 def is_well_formed(indices: Column, values: Column, width: int) -> Column:
     """Whether all values are finite, and either fill the width or have ascending indices in it."""
     finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
-    ascending_in_range = indices == F.filter(
-        F.sequence(F.lit(0), F.lit(width - 1)), lambda index: F.array_contains(indices, index)
-    )
+    ascending_in_range = indices == F.array_intersect(_positions(width), indices)
     sparse_fits = (F.size(indices) == F.size(values)) & ascending_in_range
     return finite & F.when(indices.isNull(), F.size(values) == width).otherwise(sparse_fits)
 
 
-def component(indices: Column, values: Column, position: int) -> Column:
-    """The value of a well-formed vector at a position from 0. Negative zero becomes zero."""
-    stored_at = F.coalesce(F.array_position(indices, position).cast("int") - 1, F.lit(position))
-    return F.coalesce(F.get(values, stored_at), F.lit(0.0)) + 0.0
+def dense(indices: Column, values: Column, width: int) -> Column:
+    """A well-formed vector as an array with a value for every position."""
+
+    def value_at(position: Column) -> Column:
+        stored_at = F.array_position(indices, position).cast("int") - 1
+        return F.coalesce(F.get(values, stored_at), F.lit(0.0))
+
+    return F.when(indices.isNull(), values).otherwise(F.transform(_positions(width), value_at))
+
+
+def _positions(width: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(width - 1))

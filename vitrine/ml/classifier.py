@@ -1,9 +1,12 @@
 """A text classifier: averaged word vectors, standardised and fed to a small perceptron."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
@@ -11,22 +14,27 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.ml.word_vectors import EMBEDDING, SEED, TEXT, WIDTH, corpus, fit_word_vectors
 from vitrine.storage import require_replaceable, small_table
 
-CLASS_NAME = "class_name"
+CLASS_NAMES = "class_names"
 PREDICTED = "predicted_class"
 PROBABILITIES = "probabilities"
 
-_EXAMPLE = f"{TEXT} string, {CLASS_NAME} string"
+_EXAMPLE = f"{TEXT} string, {CLASS_NAMES} array<string>"
 
-# Every iteration is a pass over the examples, so training pauses once the loss levels off. If it
-# has fallen to this share of its first value by then, the network has learned what there is.
-_PLATEAU_TOLERANCE = 0.01
-_LEARNED_LOSS_SHARE = 0.15
+# Every iteration is a pass over all examples, so training goes in stages. It ends before the budget
+# is spent if a stage leaves no more than this share of the loss of blind guessing.
+_STAGE_ITERATIONS = 32
+_LEARNED_LOSS_SHARE = 0.2
+
+# The spread of a unit's first weights, times the square root of their number. Many correlated
+# features would saturate a sigmoid, while a sigmoid passes on only a quarter of its input's spread.
+_FEATURE_GAIN, _SIGMOID_GAIN = 0.4, 5.5
 
 
 @dataclass(frozen=True)
@@ -44,18 +52,34 @@ def fit_network(
     rows: DataFrame, class_count: int, settings: Settings
 ) -> MultilayerPerceptronClassificationModel:
     """Train the perceptron on ``features`` and ``label``."""
-    perceptron = MultilayerPerceptronClassifier(
-        layers=[settings.width, *settings.hidden_layers, class_count],
-        maxIter=settings.max_iterations,
-        blockSize=settings.block_size,
-        seed=settings.seed,
-    )
-    network = perceptron.fit(rows, {perceptron.tol: _PLATEAU_TOLERANCE})
-    summary = network.summary()
-    losses, remaining = summary.objectiveHistory, settings.max_iterations - summary.totalIterations
-    if remaining <= 0 or losses[-1] <= _LEARNED_LOSS_SHARE * losses[0]:
-        return network
-    return perceptron.setInitialWeights(network.weights).setMaxIter(remaining).fit(rows)
+    layers = [settings.width, *settings.hidden_layers, class_count]
+    weights, remaining = _starting_weights(layers, settings.seed), settings.max_iterations
+    while True:
+        network = MultilayerPerceptronClassifier(
+            layers=layers,
+            initialWeights=weights,
+            maxIter=min(remaining, _STAGE_ITERATIONS),
+            blockSize=settings.block_size,
+            seed=settings.seed,
+        ).fit(rows)
+        weights, remaining = network.weights, remaining - _STAGE_ITERATIONS
+        loss = network.summary().objectiveHistory[-1]
+        if remaining <= 0 or loss <= _LEARNED_LOSS_SHARE * math.log(class_count):
+            return network
+
+
+def _starting_weights(layers: Sequence[int], seed: int) -> DenseVector:
+    """Random weights that keep every unit where its sigmoid is steep (Glorot and Bengio, 2010).
+
+    From Spark's own, the signal fades on its way through the narrow layers, and the same accuracy
+    takes about three times as many iterations.
+    """
+    draw, parts = np.random.default_rng(seed), []
+    for depth, (inputs, outputs) in enumerate(pairwise(layers)):
+        gain, input_mean = (_SIGMOID_GAIN, 0.5) if depth else (_FEATURE_GAIN, 0.0)
+        weights = draw.normal(scale=gain / math.sqrt(inputs), size=(inputs, outputs))
+        parts += [weights.ravel(), -input_mean * weights.sum(axis=0)]
+    return DenseVector(np.concatenate(parts))
 
 
 @dataclass(frozen=True)
@@ -68,10 +92,14 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, examples: DataFrame, classes: Sequence[str], settings: Settings) -> Self:
-        """Learn features from a ``corpus`` with ``text`` and ``class_name``. Other columns stay."""
+        """Learn features from a ``corpus`` with ``text`` and ``class_names``. Other columns stay.
+
+        A text gives a row for each of its class names, but is read and embedded only once. That
+        matters for a bulk lot, whose text is very long and has nearly every label.
+        """
         if examples.isEmpty():
             # With nothing to learn from, the first class is the answer to everything.
-            blank = small_table(examples.sparkSession, [("", classes[0])], _EXAMPLE)
+            blank = small_table(examples.sparkSession, [("", [classes[0]])], _EXAMPLE)
             examples = examples.unionByName(blank, allowMissingColumns=True)
 
         words = fit_word_vectors(examples, settings.width, settings.seed)
@@ -79,11 +107,11 @@ class TrainingSet:
         # Word vectors are tiny numbers, from which sigmoid layers would learn very slowly.
         scaler = StandardScaler(inputCol=EMBEDDING, outputCol="features", withMean=True)
         scaling = scaler.fit(embedded)
-        indexer = StringIndexerModel.from_labels(list(classes), CLASS_NAME, "label")
+        indexer = StringIndexerModel.from_labels(list(classes), "class_name", "label")
 
-        rows = indexer.transform(scaling.transform(embedded))
-        featurizer = PipelineModel([*words.stages, scaling])
-        return cls(rows.select(*examples.columns, "features", "label"), featurizer, list(classes))
+        featured = scaling.transform(embedded).select(*examples.columns, "features")
+        rows = featured.withColumn("class_name", F.explode(CLASS_NAMES)).drop(TEXT, CLASS_NAMES)
+        return cls(indexer.transform(rows), PipelineModel([*words.stages, scaling]), list(classes))
 
 
 @dataclass(frozen=True)
@@ -96,7 +124,7 @@ class TextClassifier:
     def fit(
         cls, examples: DataFrame, classes: Sequence[str], settings: Settings = Settings()
     ) -> Self:
-        """Fit on examples with a ``text`` and a ``class_name``, which must be among ``classes``."""
+        """Fit on examples with a ``text`` and ``class_names``, which must be among ``classes``."""
         if not classes:
             return cls(PipelineModel([]))
         with corpus(examples) as mixed:

@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import RegexTokenizer, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import STOP_WORDS, TOKEN_PATTERN
+from vitrine.functions.text import KEPT_TOKEN
 from vitrine.storage import cached, materialize
 
 TEXT = "text"
@@ -51,8 +51,8 @@ def fit_word_vectors(
     (Svenstrup, Hansen and Winther, NeurIPS 2017). Every token then still has a vector, the mean of
     its slots, and two tokens hardly ever share both.
     """
-    stages = _tokenizers()
-    sentences = PipelineModel(stages).transform(texts)
+    tokenizer = RegexTokenizer(inputCol=TEXT, outputCol=_TOKENS, pattern=KEPT_TOKEN, gaps=False)
+    stages, sentences = [tokenizer], tokenizer.transform(texts)
     tokens = sentences.select(F.explode(_TOKENS))
     token_count = tokens.count()
     if not token_count:
@@ -82,15 +82,6 @@ def embed(model: PipelineModel, rows: DataFrame, text: Column, name: str) -> Dat
     return embedded.select(*rows.columns, vector_to_array(F.col(EMBEDDING)).alias(name))
 
 
-def _tokenizers() -> list[Transformer]:
-    return [
-        RegexTokenizer(inputCol=TEXT, outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False),
-        StopWordsRemover(
-            inputCol="tokens", outputCol=_TOKENS, stopWords=list(STOP_WORDS), caseSensitive=True
-        ),
-    ]
-
-
 def _hash_into_slots(slots: int) -> Transformer:
     both = ", ".join(f"string(pmod(xxhash64(token, {draw}), {slots}))" for draw in (1, 2))
     hashed = f"flatten(transform({_TOKENS}, token -> array({both})))"

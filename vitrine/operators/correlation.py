@@ -7,13 +7,14 @@ which includes tables of fewer than two rows.
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from itertools import pairwise, product
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.json import constant
 from vitrine.storage import materialize
 
 VALUES_PER_BUCKET = 500_000
@@ -35,8 +36,6 @@ def spearman(table: DataFrame, row_id: str) -> DataFrame:
     columns = [name for name in table.columns if name != row_id]
     table = materialize(table)
     size = table.count()
-    if not size:
-        return pearson(table.drop(row_id))
 
     buckets = min(_MAX_BUCKETS, _MIN_BUCKETS + size // VALUES_PER_BUCKET)
     bucketed, _ = _bucketize(table, columns, buckets)
@@ -55,14 +54,12 @@ def approx_spearman(table: DataFrame, buckets: int = 200) -> DataFrame:
     A value takes the middle rank of its bucket, so its rank is off by about ``1 / buckets`` of
     the rows at most. A frequent value has a bucket to itself, which keeps ties intact.
     """
-    if table.isEmpty():
-        return pearson(table)
     bucketed, middles = _bucketize(table, table.columns, buckets)
     ranks = [
-        f"array({', '.join(f'{middle}D' for middle in by_bucket)})[int({name}_bucket)] AS {name}"
+        constant(by_bucket, "array<double>")[F.expr(f"int({name}_bucket)")].alias(name)
         for name, by_bucket in zip(table.columns, middles)
     ]
-    return pearson(bucketed.selectExpr(*ranks))
+    return pearson(bucketed.select(ranks))
 
 
 def _rank(cells: DataFrame) -> DataFrame:
@@ -88,11 +85,12 @@ def _rank(cells: DataFrame) -> DataFrame:
 def _bucketize(
     table: DataFrame, columns: list[str], buckets: int
 ) -> tuple[DataFrame, Sequence[list[float]]]:
-    """Add ``<column>_bucket`` for each column of a table with rows; also the buckets' middles."""
+    """The table with a ``<column>_bucket`` for each column, and each column's bucket middles."""
     # Adding zero turns a negative zero, which would get a bucket of its own, into a plain one.
     table = table.withColumns({name: F.expr(f"{name} + 0.0D") for name in columns})
-    steps = [step / buckets for step in range(buckets + 1)]
-    edges, middles = zip(*map(_rank_buckets, table.approxQuantile(columns, steps, 0.1 / buckets)))
+    steps = constant([step / buckets for step in range(buckets + 1)], "array<double>")
+    quantiles = table.agg(*(F.percentile_approx(name, steps, 10 * buckets) for name in columns))
+    edges, middles = zip(*(_rank_buckets(found or [0.0]) for found in quantiles.first()))
     outputs = [f"{name}_bucket" for name in columns]
     bucketizer = Bucketizer(splitsArray=list(edges), inputCols=columns, outputCols=outputs)
     return bucketizer.transform(table), middles
@@ -117,28 +115,26 @@ def _correlate(table: DataFrame, origin: Sequence[float]) -> DataFrame:
     of a constant column exactly zero.
     """
     width = len(origin)
-    shifted = table.select(
-        [(F.col(name) - origin[dim]).alias(f"x{dim}") for dim, name in enumerate(table.columns)]
+    shifted = table.selectExpr(
+        *(f"{name} - ({origin[dim]!r}D) AS x{dim}" for dim, name in enumerate(table.columns))
     )
-    totals = ", ".join(f"sum(x{dim})" for dim in range(width))
-    products = ", ".join(
-        f"sum(x{min(pair)} * x{max(pair)})" for pair in product(range(width), repeat=2)
-    )
-    sums = shifted.selectExpr(
-        "count(*) AS n", f"array({totals}) AS totals", f"array({products}) AS products"
+    totals = _array(f"sum(x{a})" for a in range(width))
+    products = _array(_array(f"sum(x{a} * x{b})" for b in range(a + 1)) for a in range(width))
+    sums = shifted.selectExpr("count(*) AS n", f"{totals} AS totals", f"{products} AS products")
+
+    def comoment(a: str, b: str) -> Column:
+        product = f"products[greatest({a}, {b})][least({a}, {b})]"
+        return F.expr(f"{product} - try_divide(totals[{a}] * totals[{b}], n)")
+
+    spread_a, spread_b = comoment("dim_a", "dim_a"), comoment("dim_b", "dim_b")
+    ratio = F.try_divide(comoment("dim_a", "dim_b"), F.sqrt(spread_a) * F.sqrt(spread_b))
+    coefficient = F.when(F.col("dim_a") == F.col("dim_b"), 1.0).when(
+        (spread_a > 0) & (spread_b > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
     )
+    dims = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
+    pairs = sums.withColumn("dim_a", dims).withColumn("dim_b", dims)
+    return pairs.select("dim_a", "dim_b", coefficient.alias("coefficient"))
 
-    def comoment(a: Column, b: Column) -> Column:
-        totals, products = F.col("totals"), F.col("products")
-        return products[a * width + b] - F.try_divide(totals[a] * totals[b], "n")
 
-    a, b = F.col("dim_a"), F.col("dim_b")
-    ratio = F.try_divide(comoment(a, b), F.sqrt(comoment(a, a)) * F.sqrt(comoment(b, b)))
-    both_vary = (comoment(a, a) > 0) & (comoment(b, b) > 0)
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
-    dims = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
-    return (
-        sums.withColumn("dim_a", dims)
-        .withColumn("dim_b", dims)
-        .select(a, b, F.when(a == b, 1.0).when(both_vary, clamped).alias("coefficient"))
-    )
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"

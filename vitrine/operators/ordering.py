@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.storage import materialize
-
 _MAX_BROADCAST_FILES = 200_000
 
 
@@ -30,8 +28,3 @@ def number_sorted_table(table: DataFrame, order: Sequence[Column | str]) -> Data
 
     position = F.zeroifnull("_offset") + F.col("_place")
     return rows.join(offsets, "_file").select(*table.columns, position.alias("position"))
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort any DataFrame into a temporary table and number it as ``number_sorted_table`` does."""
-    return number_sorted_table(materialize(rows.orderBy(*order)), order)

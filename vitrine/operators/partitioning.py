@@ -14,15 +14,19 @@ _MAX_HOT_KEYS = 10_000
 _MIN_BYTES_PER_CORE = 64 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. Nothing is computed for it; unknown sizes count as huge."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Repartition an input that is too small to give every core a piece, ahead of costly row work.
 
-    The decision rests on the optimizer's size estimate, so nothing is computed for it. A large
-    input has enough pieces already and is not shuffled.
+    A large input has enough pieces already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *by) if estimated_bytes < cores * _MIN_BYTES_PER_CORE else rows
+    is_small = estimated_bytes(rows) < cores * _MIN_BYTES_PER_CORE
+    return rows.repartition(cores, *by) if is_small else rows
 
 
 def hot_keys(

@@ -12,11 +12,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.partitioning import spread
+from vitrine.operators.partitioning import estimated_bytes, spread
 
 # Bits that each level strips from the order. What is left at the top is at most 26 bits wide.
 LEVELS = (12, 26)
 
+# Summaries that are known to be smaller than this need no further level.
+_MAX_UNSPLIT_BYTES = 32 * 2**20
+
 # An aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
 Aggregate = Callable[[str], Column]
 
@@ -49,7 +52,8 @@ def accumulate(
     summaries = blocked.groupBy(*within, block).agg(
         *(total(name).alias(name) for name, total in aggregates.items())
     )
-    starts = accumulate(summaries, aggregates, block, within, levels[1:], inclusive=False)
+    further = levels[1:] if estimated_bytes(summaries) > _MAX_UNSPLIT_BYTES else ()
+    starts = accumulate(summaries, aggregates, block, within, further, inclusive=False)
 
     # A block's start travels with it as an extra row. That row has no order, so it sorts first.
     started = spread(blocked.unionByName(starts, allowMissingColumns=True), *within, block)

@@ -18,6 +18,7 @@ MAX_BROADCAST_HEADS = 2_000_000
 
 _MAX_INLINE_ENTRY_BYTES = 2_000
 _HEAD_WIDTHS = (8, 4, 1)
+_TEXT_ID = "_text_id"
 
 # In UTF-32 a code point is four bytes, so a slice costs the same anywhere in a long text.
 _ENCODING = "UTF-32"
@@ -35,7 +36,7 @@ def substring_join(
     inlined = _as_literal(entries, max_inline)
     if inlined is not None:
         return rows.select("*", F.inline(_contained(inlined, text, term)))
-    return salted_join(rows, _match_distinct_texts(rows, text, entries, term), [text])
+    return _join_on_text(rows, text, _match_distinct_texts(rows, text, entries, term), "inner")
 
 
 def best_match(
@@ -53,8 +54,8 @@ def best_match(
         winner = F.array_max(_contained(inlined, text, term))
         return rows.select("*", F.inline_outer(F.array(winner))).drop("_rank")
     matches = _match_distinct_texts(rows, text, ranked, term)
-    winners = highest_per_key(matches, [text], F.col("_rank")).drop("_rank")
-    return salted_join(rows, winners, [text], "left")
+    winners = highest_per_key(matches, [_TEXT_ID], F.col("_rank")).drop("_rank")
+    return _join_on_text(rows, text, winners, "left")
 
 
 def find_terms(
@@ -153,6 +154,15 @@ def _contained(entries: Column, text: str, term: str) -> Column:
     return F.filter(entries, lambda entry: F.col(text).contains(entry[term]))
 
 
+def _with_text_id(rows: DataFrame, text: str) -> DataFrame:
+    """Name each text by its digest, so that a long one is not copied into each of its matches."""
+    return rows.withColumn(_TEXT_ID, F.unhex(F.sha2(text, 256)))
+
+
 def _match_distinct_texts(rows: DataFrame, text: str, entries: DataFrame, term: str) -> DataFrame:
-    texts = rows.select(text).distinct()
-    return find_terms(texts, text, text, entries, term).drop("first_position")
+    texts = _with_text_id(rows.select(text).distinct(), text)
+    return find_terms(texts, _TEXT_ID, text, entries, term).drop("first_position")
+
+
+def _join_on_text(rows: DataFrame, text: str, matches: DataFrame, how: str) -> DataFrame:
+    return salted_join(_with_text_id(rows, text), matches, [_TEXT_ID], how).drop(_TEXT_ID)

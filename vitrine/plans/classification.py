@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from vitrine.concurrency import side_by_side
 from vitrine.functions.intervals import next_cleanings
-from vitrine.ml.classifier import CLASS_NAME, PREDICTED, PROBABILITIES, Settings, TextClassifier
+from vitrine.ml.classifier import CLASS_NAMES, PREDICTED, PROBABILITIES, Settings, TextClassifier
 from vitrine.ml.tuning import DEFAULT_CANDIDATES, FOLD, cross_validate
 from vitrine.ml.word_vectors import TEXT
-from vitrine.operators.ordering import number_rows
 from vitrine.operators.partitioning import spread
 from vitrine.plans.labelling import objects, with_best_label, with_labels
 from vitrine.plans.records import valid_records
@@ -43,29 +42,27 @@ def labelled_objects(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     return labelled.select(KEY, ENTRY_ID, TYPE_TEXT, CLASS, side().alias("side"))
 
 
-def _label_counts(labelled: DataFrame) -> tuple[DataFrame, list[Column]]:
-    counts = labelled.groupBy(CLASS).agg(F.count("*").alias("labels"))
-    return counts, [F.desc("labels"), F.asc(CLASS)]
-
-
 def index_classes(labelled: DataFrame) -> DataFrame:
     """Number the classes from 0, the most often given first. The classifier uses this order."""
-    numbered = number_rows(*_label_counts(labelled))
-    index = (F.col("position") - 1).cast("int")
-    return numbered.select(CLASS, "labels", index.alias("label_index"))
+    counts = labelled.groupBy(CLASS).agg(F.count("*").alias("labels"))
+    # This window holds a row per class of the dictionary, however large the collection is.
+    by_frequency = Window.orderBy(F.desc("labels"), CLASS)
+    return counts.withColumn("label_index", F.row_number().over(by_frequency) - 1)
 
 
 def _class_names(labelled: DataFrame) -> list[str]:
-    counts, order = _label_counts(labelled)
-    names = [row[CLASS] for row in counts.orderBy(*order).take(MAX_CLASSES + 1)]
+    classes = index_classes(labelled).orderBy("label_index")
+    names = [row[CLASS] for row in classes.take(MAX_CLASSES + 1)]
     if len(names) > MAX_CLASSES:
         raise ValueError(f"The dictionary gives more than {MAX_CLASSES} classes.")
     return names
 
 
 def _training_examples(labelled: DataFrame, text: str) -> DataFrame:
-    return labelled.where(F.col("side") == "train").select(
-        KEY, F.col(text).alias(TEXT), F.col(CLASS).alias(CLASS_NAME)
+    return (
+        labelled.where(F.col("side") == "train")
+        .groupBy(KEY, F.col(text).alias(TEXT))
+        .agg(F.sort_array(F.collect_list(CLASS)).alias(CLASS_NAMES))
     )
 
 

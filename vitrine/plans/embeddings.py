@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import tokens, without_stop_words
+from vitrine.functions.text import kept_tokens
 from vitrine.ml.word_vectors import TEXT, corpus, embed, fit_word_vectors
 from vitrine.operators.neighbours import nearest_neighbours
 from vitrine.plans.labelling import objects, tokenize
@@ -33,6 +33,6 @@ def word_neighbours(records: DataFrame) -> DataFrame:
 def embed_objects(records: DataFrame) -> DataFrame:
     """Each object's type text as ``features``: the mean of its tokens' vectors."""
     model = _learn_type_words(records)
-    token_count = F.size(without_stop_words(tokens(F.col(TYPE_TEXT))))
+    token_count = F.size(kept_tokens(F.col(TYPE_TEXT)))
     embedded = embed(model, objects(records), F.col(TYPE_TEXT), "features")
     return embedded.select(KEY, token_count.alias("token_count"), "features")

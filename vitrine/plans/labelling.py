@@ -7,7 +7,7 @@ class and its term, which must not be empty, occurs in that text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import distinct_tokens, tokens, without_stop_words
+from vitrine.functions.text import distinct_tokens, kept_tokens, tokens
 from vitrine.operators.substring import best_match, find_terms, substring_join
 from vitrine.plans.records import valid_records
 from vitrine.schema import CLASS, ENTRY_ID, KEY, TERM, TYPE_TEXT
@@ -82,8 +82,10 @@ def commonest_texts(records: DataFrame, count: int = 50) -> DataFrame:
 
 def tokenize(records: DataFrame) -> DataFrame:
     """Each object's ``tokens``, and the ``kept_tokens`` that the classifier sees of them."""
-    tokenized = objects(records).select(KEY, tokens(F.col(TYPE_TEXT)).alias("tokens"))
-    return tokenized.withColumn("kept_tokens", without_stop_words(F.col("tokens")))
+    text = F.col(TYPE_TEXT)
+    return objects(records).select(
+        KEY, tokens(text).alias("tokens"), kept_tokens(text).alias("kept_tokens")
+    )
 
 
 def class_tokens(records: DataFrame, dictionary: DataFrame) -> DataFrame:

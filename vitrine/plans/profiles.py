@@ -13,7 +13,7 @@ from vitrine.functions.cells import SENTINEL, has_lost_characters, is_blank
 from vitrine.functions.json import constant
 from vitrine.functions.keys import accession_year
 from vitrine.functions.text import words
-from vitrine.functions.vectors import component, is_well_formed
+from vitrine.functions.vectors import dense, is_well_formed
 from vitrine.plans.records import valid_records
 from vitrine.schema import CATALOGUE_COLUMNS, KEY
 
@@ -159,5 +159,5 @@ def measurements(vectors: DataFrame, width: int) -> DataFrame:
     """The well-formed vectors of that width as a table: ``vector_id`` and a column per position."""
     indices, values = F.col("indices"), F.col("vals")
     usable = vectors.where((F.col("dims") == width) & is_well_formed(indices, values, width))
-    columns = [component(indices, values, dim).alias(f"dim_{dim}") for dim in range(width)]
-    return usable.select("vector_id", *columns)
+    filled = usable.select("vector_id", dense(indices, values, width).alias("vector"))
+    return filled.selectExpr("vector_id", *(f"get(vector, {n}) AS dim_{n}" for n in range(width)))
