@@ -9,7 +9,7 @@ from urllib.parse import quote_plus
 
 import pytest
 
-from tests.helpers import bag, by_key, record, table
+from tests.helpers import bag, by_key, record, table, write_tables
 from vitrine.functions.documents import Provenance
 from vitrine.plans import archive, publishing
 from vitrine.queries import AS_OF
@@ -115,6 +115,23 @@ def test_documents_are_exported_once_per_file_name(spark, awkward_dir, winners,
         assert row.metadata_fields == len(document["metadata"])
 
 
+def test_the_huge_document_of_a_bulk_lot_is_read_back_whole(spark, tmp_path):
+    title = "x" * 20_100_000
+    data_dir = write_tables(
+        tmp_path,
+        catalogue_records=[record("1958-1", title_text=title)],
+        catalogue_files=[(1, "lot.csv", AS_OF, f"header\n1958-1,,,{title}")],
+        stored_documents=[("1958-1.json", AS_OF, json.dumps({"title": title}))],
+    )
+    for query in (
+        queries.export_json_documents,
+        queries.csv_to_json_documents,
+        queries.publish_document_messages,
+        queries.read_stored_documents,
+    ):
+        assert bag(query(spark, data_dir).selectExpr("length(title)")) == bag([(len(title),)])
+
+
 def test_catalogue_export_keeps_cells_exactly(spark, awkward_dir, valid):
     exported = by_key(queries.export_catalogue_csv(spark, awkward_dir), "id")
     assert bag(row[1:] for row in exported.values()) == bag(

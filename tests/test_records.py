@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import bag, by_key, plan_of, record, table
+from tests.helpers import bag, by_key, plan_of, record, table, write_tables
 from vitrine.plans import records
 from vitrine.plans.ingest import copy_with_blanks, ingest
 from vitrine.plans.quality import quarantine_rows
 from vitrine.plans.spills import find_spills, misread_records, repair_spills
+from vitrine.queries.ingest import blank_fill_csv_copy
 from vitrine.queries.records import fill_keys_per_sheet, linked_record_groups
 from vitrine.schema import CATALOGUE_COLUMNS, KEY, VALUE_COLUMNS
 from vitrine.sinks.tables import VersionedTable
@@ -72,6 +73,13 @@ def test_blank_filled_copy_has_no_header_and_blanks_only_for_text(spark, folder)
     assert bag(report) == bag([(1, "room", "string", 2, 1, 0), (2, "pieces", "int", 2, 0, 1)])
 
 
+def test_files_with_only_a_header_give_text_columns_without_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path, survey_files=[(1, "room,pieces\n")])
+    assert bag(blank_fill_csv_copy(spark, data_dir)) == bag(
+        [(1, "room", "string", 0, 0, 0), (2, "pieces", "string", 0, 0, 0)]
+    )
+
+
 def test_accepted_and_quarantined_rows_together_are_the_delivery(spark, awkward_dir, folder):
     rows = read_table(spark, awkward_dir, "catalogue_rows")
     quarantine_rows(rows, folder)
@@ -148,6 +156,10 @@ class TestSpillRepair:
             ['"Says ""A', 'Ferry travel B"" by hand." Tolls', "Kin", "", "Salt"],
             ['Says "A, B" by hand.', "Ferry travel Kin Tolls", "", "Salt", None, "repaired"],
         ),
+        "very long": (
+            ['"Says ""A', "B " * 40_000 + 'C"" by hand."', "Kin", None, None],
+            ['Says "A, ' + "B " * 40_000 + 'C" by hand.', "Kin", None, None, None, "repaired"],
+        ),
         "inch mark closes nothing": (
             ['"Says ""A', 'B"" by hand', '7" wide', None, None],
             ['"Says ""A', 'B"" by hand', '7" wide', None, None, "unclosed"],

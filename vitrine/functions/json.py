@@ -5,7 +5,13 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default a string of over 20 million characters, as a bulk lot may have, is read as null.
+    "maxStringLen": str(2**31 - 1),
+}
+
 _END_MARKER = "_end_of_text"
 
 
@@ -14,6 +20,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def members(text: Column, fields: str) -> Column:
+    """A column for each of the ``fields`` of a JSON object that is known to be well formed."""
+    return F.inline(F.array(F.from_json(text, fields, PARSER_OPTIONS)))
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` if the text is exactly one complete JSON object, else null.
 
@@ -22,7 +33,7 @@ def parse_object(text: Column, fields: str) -> Column:
     only if the parser arrives at a marker object in second and last place.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":true}}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, {_END_MARKER} boolean>>", _STRICT)
+    parsed = F.from_json(framed, f"array<struct<{fields}, {_END_MARKER} boolean>>", PARSER_OPTIONS)
 
     def first_if_complete(values: Column) -> Column:
         return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARKER], F.get(values, 0))

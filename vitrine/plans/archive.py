@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.documents import Provenance, document_json, metadata
 from vitrine.functions.keys import document_file_name
+from vitrine.operators.partitioning import spread
 from vitrine.plans.publishing import published_records
 from vitrine.schema import KEY, TITLE, TYPE_TEXT, VALUE_COLUMNS, published_name
 from vitrine.sinks.exports import export_parquet
@@ -53,7 +54,7 @@ def sync_documents(
     each file name: 'add', 'rewrite', 'keep' or 'delete'. The copy notes it too, with the key.
     """
     stored = stored.select("file_name", "modified_at", "body")
-    paired = published_records(records).join(stored, "file_name", "left")
+    paired = spread(published_records(records), "file_name").join(stored, "file_name", "left")
     action = (
         F.when(F.col("body").isNull(), "add")
         .when(F.col("document.metadata").eqNullSafe(metadata()), "keep")

@@ -128,20 +128,25 @@ def _resident_values(suspects: DataFrame, records: DataFrame) -> DataFrame:
     The merge has joined the spilled text with what the record's other rows said in that column.
     The longest opening words that make up that whole cell in some sound record are taken for that.
     """
-    cell = F.get("cells", "index")
-    pieces = F.split(F.substring_index(cell, '"', 1), " ")
-    openings = (
-        suspects.withColumn("index", F.explode(F.sequence(F.col("start") + 1, "end")))
-        .withColumn("words", F.explode(F.sequence(F.lit(0), F.size(pieces) - 1)))
-        .where(F.col("words") > 0)
-        .selectExpr(KEY, "index", "substring_index(cells[index], ' ', words) AS value")
-    )
+    spilled_into = suspects.withColumn("index", F.explode(F.sequence(F.col("start") + 1, "end")))
     known = (
         pack_cells(records.where(~_may_have_spill()))
         .select(F.posexplode("cells").alias("index", "value"))
-        .join(F.broadcast(openings.select("index").distinct()), "index")
+        .join(F.broadcast(spilled_into.select("index").distinct()), "index")
         .na.fill(SENTINEL)
         .distinct()
+        .transform(materialize)
+    )
+
+    # An opening that is longer than all known values equals none, so it need not be spelled out.
+    longest = known.groupBy("index").agg(F.max(F.length("value")).alias("longest"))
+    reach = F.left(F.substring_index(F.get("cells", "index"), '"', 1), F.col("longest") + 1)
+    openings = (
+        spilled_into.join(F.broadcast(longest), "index")
+        .select(KEY, "index", reach.alias("reach"))
+        .select("*", F.posexplode(F.split("reach", " ")).alias("words", "next_word"))
+        .where(F.col("words") > 0)
+        .selectExpr(KEY, "index", "substring_index(reach, ' ', words) AS value")
     )
     return (
         salted_join(openings, known, ["index", "value"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.documents import Provenance, flat_content
+from vitrine.functions.json import members
 from vitrine.plans import archive, publishing
 from vitrine.plans.ingest import merge_files
 from vitrine.plans.records import valid_records
@@ -66,8 +67,8 @@ def export_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each valid record as a nested JSON document, named after its key."""
     written = _export_documents(read_table(spark, data_dir, "catalogue_records"))
-    members = F.from_json("document", "id string, title string, metadata map<string, string>")
-    return written.select("*", F.inline(F.array(members))).select(
+    fields = "id string, title string, metadata map<string, string>"
+    return written.select("*", members(F.col("document"), fields)).select(
         "file_name", "id", "title", F.size("metadata").alias("metadata_fields"), "document"
     )
 
@@ -75,8 +76,8 @@ def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered CSV files straight into searchable documents."""
     rows = read_catalogue(spark, table_path(data_dir, "catalogue_files"))
-    members = "struct<id string, title string, content string, metadata map<string, string>>"
-    written = _export_documents(merge_files(rows), members).select("file_name", "document.*")
+    shape = "struct<id string, title string, content string, metadata map<string, string>>"
+    written = _export_documents(merge_files(rows), shape).select("file_name", "document.*")
     return written.withColumn("metadata_fields", F.size("metadata")).drop("metadata")
 
 
@@ -132,7 +133,7 @@ def publish_document_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each valid record's document into a topic's outbox as a keyed message."""
     records = read_spread(spark, data_dir, "catalogue_records")
     outbox = publishing.publish_messages(records, _provenance(spark, "outbox"))
-    opened = outbox.select("*", F.json_tuple("value", "id", "title").alias("id", "title"))
+    opened = outbox.select("*", members(F.col("value"), "id string, title string"))
     return opened.select(
         "id",
         "topic",

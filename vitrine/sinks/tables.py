@@ -20,6 +20,11 @@ def _is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def _numbers_descending(spark: SparkSession, folder: str, kind: str) -> list[int]:
+    found = (re.fullmatch(rf"{kind}-(\d+)", name) for name in list_names(spark, folder))
+    return sorted((int(match[1]) for match in found if match), reverse=True)
+
+
 def _write(rows: DataFrame, folder: str) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(folder)
@@ -33,9 +38,7 @@ class VersionedTable:
     folder: str
 
     def _versions(self) -> list[int]:
-        names = list_names(self.spark, self.folder)
-        found = (re.fullmatch(r"version-(\d+)", name) for name in names)
-        return sorted((int(match[1]) for match in found if match), reverse=True)
+        return _numbers_descending(self.spark, self.folder, "version")
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/version-{version:06d}"
@@ -73,25 +76,29 @@ class IncrementalTable:
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, which are already combined among themselves.
 
-        A repeated batch is written again, because Spark saves a stream's state only if its batch
-        is computed. Readers take just one folder for each batch.
+        Every batch must be added, in order from 0. A repeated one is written again, because Spark
+        saves a stream's state only if its batch is computed. Readers take one folder for each.
         """
-        self._write_span(batch_id, batch_id, rows)
+        self._write_span(batch_id, 1, rows)
 
         span = 1
         while (batch_id + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         first = batch_id + 1 - span
         if span > 1 and len(folders := self._folders(first, batch_id)) > 1:
-            self._write_span(first, batch_id, self._combined(folders))
+            self._write_span(first, span, self._combined(folders))
 
     def read(self, through: float = math.inf) -> DataFrame:
         """The table as it stands now, or as it stood after batch ``through``."""
         return self._combined(self._folders(0, through))
 
-    def _write_span(self, first: int, last: int, rows: DataFrame) -> None:
+    def _shelf(self, first: int, span: int) -> str:
+        """The parent of the folders that are compacted together, so that listings stay short."""
+        return f"{self.folder}/span-{span}/from-{first - first % (span * self.fan_in)}"
+
+    def _write_span(self, first: int, span: int, rows: DataFrame) -> None:
         # The suffix keeps this attempt apart from what a stopped one may have left.
-        _write(rows, f"{self.folder}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
+        _write(rows, f"{self._shelf(first, span)}/{first:012d}-{uuid.uuid4().hex[:8]}")
 
     def _combined(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*folders)
@@ -99,14 +106,12 @@ class IncrementalTable:
 
     def _folders(self, first: int, last: float) -> list[str]:
         """The fewest finished folders that hold the batches from ``first`` to ``last``."""
-        spans = [
-            (int(match[1]), int(match[2]), f"{self.folder}/{name}")
-            for name in list_names(self.spark, self.folder)
-            if (match := re.fullmatch(r"batches-(\d+)-(\d+)-\w+", name))
-        ]
         chosen = []
-        for start, end, path in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if first <= start and end <= last and _is_finished(self.spark, path):
-                chosen.append(path)
-                first = end + 1
+        for span in _numbers_descending(self.spark, self.folder, "span"):
+            shelf = self._shelf(first, span)
+            for name in list_names(self.spark, shelf):
+                is_next = name.startswith(f"{first:012d}-") and first + span - 1 <= last
+                if is_next and _is_finished(self.spark, f"{shelf}/{name}"):
+                    chosen.append(f"{shelf}/{name}")
+                    first += span
         return chosen

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.json import parse_object
+from vitrine.functions.json import PARSER_OPTIONS, parse_object
 from vitrine.schema import CATALOGUE_COLUMNS, published_name
 from vitrine.sources.loose_files import file_name, modified_at
 
@@ -45,7 +45,8 @@ def parse_time_stamp(stamp: Column) -> Column:
 
 def read_document_export(spark: SparkSession, folder: str, shape: str = "string") -> DataFrame:
     """An export's ``file_name`` and ``document``: JSON text, or a struct of that ``shape``."""
-    return spark.read.schema(f"file_name string, document {shape}").json(folder)
+    reader = spark.read.schema(f"file_name string, document {shape}")
+    return reader.options(**PARSER_OPTIONS).json(folder)
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
