@@ -101,7 +101,7 @@ def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_f
             found.update({value} - {None})
 
     table = spark.createDataFrame(rows, "key string, cells array<string>")
-    merged = distinct_values(table, ["key"], "cells", 3, max_fan_in, max_group_rows=100)
+    merged = distinct_values(table, ["key"], table.cells, 3, max_fan_in, max_group_rows=100)
     assert ("posexplode" in plan_of(merged)) == (max_fan_in == 0)
     for result, copies in ((merged, 1), (unite_values(merged.union(merged), ["key"]), 2)):
         assert bag((key, *map(sorted, sets), n) for key, sets, n in result.collect()) == bag(

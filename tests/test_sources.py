@@ -9,9 +9,9 @@ import pytest
 
 from tests import awkward
 from tests.helpers import bag, table
-from vitrine.schema import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA
-from vitrine.sources.catalogue import parse_with_backslash_escape
-from vitrine.sources.csv_files import bind_cells, read_rows
+from vitrine.schema import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA, KEY
+from vitrine.sources.catalogue import parse_with_backslash_escape, read_catalogue
+from vitrine.sources.csv_files import bind_cells, read_large_files, read_small_files, split_bodies
 from vitrine.sources.dictionary import read_dictionary
 from vitrine.sources.documents import read_document_files
 from vitrine.sources.tables import read_table
@@ -45,7 +45,9 @@ def test_csv_files_read_the_same_whole_and_split(spark, tmp_path, configure, max
     for number, text in enumerate(bodies):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
 
-    rows = read_rows(spark, str(tmp_path), max_whole_file_bytes, lines_per_chunk=3)
+    rows = split_bodies(read_small_files(spark, str(tmp_path), max_whole_file_bytes))
+    large = read_large_files(spark, str(tmp_path), max_whole_file_bytes, lines_per_chunk=3)
+    rows = rows if large is None else rows.unionByName(large)
     found = bind_cells(rows, ["a", "b", "c"]).collect()
     assert bag((row.file_id[-5:], *row[1:]) for row in found) == bag(
         (f"{number}.csv", *row)
@@ -54,6 +56,28 @@ def test_csv_files_read_the_same_whole_and_split(spark, tmp_path, configure, max
     )
 
 
+@pytest.mark.parametrize("max_whole_file_bytes", [10**6, 20])
+def test_keys_carry_down_alike_in_whole_and_split_files(spark, tmp_path, max_whole_file_bytes):
+    # Made-up files with every spelling of an empty first cell, and cells that only look like one.
+    draw = random.Random(3)
+    bodies = [
+        'h\n,lost\nk\r\n"",a\n""\n\n,b\n",",c\n"""",d\n"\n,",e\n ,f\n,"\n,"\n"',
+        ",h\n,x\nk\n,y",
+        '\ufeff"a header of\ntwo lines"\nk,x',
+        *(awkward.csv_body(draw) for _ in range(20)),
+    ]
+    expected = []
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+        key = None
+        for _, own_key, cell in python_rows(body, 2)[1:]:
+            key = own_key or key
+            expected.append((key, own_key, cell))
+
+    rows = read_catalogue(spark, str(tmp_path), max_whole_file_bytes)
+    assert bag(bind_cells(rows.select(KEY, "row"), ["own_key", "cell"])) == bag(expected)
+
+
 def test_backslash_escape_shifts_the_cells_after_a_doubled_quote(spark):
     body = 'h\n1,"Lettered ""A, B"" by hand.",next\n2,"a \\"b\\", c",next'
     parsed = parse_with_backslash_escape(table(spark, "catalogue_files", [(1, "", None, body)]))

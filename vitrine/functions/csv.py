@@ -14,6 +14,7 @@ BACKSLASHED_QUOTES = r'(?:[^"\\]++|\\["\\]?+)*+'
 
 _OPENING_QUOTE = r'(?<![^,\r\n])"'
 _CELL = rf'(?:"{DOUBLED_QUOTES}"?+)?+[^,]*+'
+_EMPTY_CELL = r',|""(?![^,\r\n])|"\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -24,8 +25,13 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def csv_rows(text: Column, quoted: str = DOUBLED_QUOTES) -> Column:
     """The non-empty rows. Line breaks inside quotes stay; an unclosed quote runs to the end."""
-    row = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{quoted}"?+|")++'
-    return F.regexp_extract_all(text, F.lit(row), 0)
+    return F.regexp_extract_all(text, F.lit(_row_pattern(quoted)), 0)
+
+
+def csv_runs(text: Column) -> Column:
+    """The text in runs: a row together with the rows after it whose first cell is empty."""
+    row = _row_pattern(DOUBLED_QUOTES)
+    return F.regexp_extract_all(text, F.lit(rf"{row}(?:[\r\n]++(?={_EMPTY_CELL}){row})*+"), 0)
 
 
 def csv_cells(row: Column) -> Column:
@@ -34,10 +40,10 @@ def csv_cells(row: Column) -> Column:
     return F.when(row.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(row, ","))
 
 
-def first_cell(row: Column) -> Column:
-    """The first of ``csv_cells``, found without looking at the others; null if it is empty."""
-    raw = F.regexp_extract(row, _CELL, 0)
-    return F.when(~row.startswith(","), F.nullif(_unquote(raw), F.lit("")))
+def first_cell(text: Column) -> Column:
+    """The first cell of a row or run, found without looking further; null if it is empty."""
+    raw = F.regexp_extract(text, rf'(?:"{DOUBLED_QUOTES}"?+)?+[^,\r\n]*+', 0)
+    return F.when(~text.startswith(","), F.nullif(_unquote(raw), F.lit("")))
 
 
 def cell_count(row: Column) -> Column:
@@ -51,5 +57,9 @@ def ends_inside_quotes(text: Column) -> Column:
     return ~text.rlike(rf'\A(?:[^"]++|{_OPENING_QUOTE}{DOUBLED_QUOTES}"|(?<=[^,\r\n])")*+\z')
 
 
+def _row_pattern(quoted: str) -> str:
+    return rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{quoted}"?+|")++'
+
+
 def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"(")?', "$1")).otherwise(cell)

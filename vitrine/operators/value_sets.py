@@ -8,7 +8,7 @@ cluster, and each of its values arrives just once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.partitioning import ROWS_PER_SALT, hot_keys, with_salts
@@ -22,7 +22,7 @@ MAX_FAN_IN = 256
 def distinct_values(
     rows: DataFrame,
     by: Sequence[str],
-    cells: str,
+    cells: Column,
     width: int,
     max_fan_in: int = MAX_FAN_IN,
     max_group_rows: int = ROWS_PER_SALT,
@@ -30,14 +30,18 @@ def distinct_values(
     """Per group: its ``value_sets`` and the number of its ``source_rows``.
 
     ``value_sets`` holds, for each of the first ``width`` positions of the array ``cells``, the
-    distinct non-null values in no particular order. ``rows`` is taken to come from a shuffle.
+    distinct non-null values in no particular order.
     """
-    weighted = rows.select(*by, F.col(cells).alias("cells"), F.lit(1).alias(SOURCE_ROWS))
-    if _shuffle_tasks(rows.sparkSession) > max_fan_in:
-        marked = with_salts(weighted, by, hot_keys(rows, by, max_group_rows))
-        is_hot = F.col("_salts") > 1
-        weighted = marked.where(~is_hot).select(weighted.columns)
-        weighted = weighted.unionByName(_one_row_per_value(marked.where(is_hot), by, width))
+
+    def with_cells(part: DataFrame) -> DataFrame:
+        return part.select(*by, cells.alias("cells"), F.lit(1).alias(SOURCE_ROWS))
+
+    if _tasks_per_stage(rows.sparkSession) <= max_fan_in:
+        weighted = with_cells(rows)
+    else:
+        marked = with_salts(rows, by, hot_keys(rows, by, max_group_rows))
+        hot, ordinary = marked.where("_salts > 1"), marked.where("_salts = 1")
+        weighted = with_cells(ordinary).unionByName(_one_row_per_value(with_cells(hot), by, width))
 
     sets = ", ".join(f"collect_set(get(cells, {index}))" for index in range(width))
     return weighted.groupBy(*by).agg(
@@ -58,7 +62,8 @@ def unite_values(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return collected.select(*by, united.alias(VALUE_SETS), SOURCE_ROWS)
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
+def _tasks_per_stage(spark: SparkSession) -> int:
+    """How wide the session is set up to run: its shuffle partitions or its cores."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)

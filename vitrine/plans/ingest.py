@@ -1,14 +1,13 @@
 """From delivered CSV files to tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitrine.functions.cells import CELLS
-from vitrine.functions.csv import csv_cells, first_cell
-from vitrine.operators.running import fill_forward
+from vitrine.functions.cells import clean_cell
+from vitrine.functions.csv import csv_cells
 from vitrine.plans.records import collect_values, finish_records, write_descending
 from vitrine.schema import CATALOGUE_SCHEMA, KEY, VALUE_COLUMNS
 from vitrine.sinks.exports import export_csv
@@ -18,41 +17,31 @@ from vitrine.storage import materialize, small_table
 logger = logging.getLogger(__name__)
 
 
-def fill_file_keys(rows: DataFrame) -> DataFrame:
-    """Give each continuation row the key above it, without letting a key leave its file."""
-    return fill_forward(rows, KEY, order_by="row_no", within=["file_id"])
-
-
-def keyed_rows(rows: DataFrame) -> DataFrame:
-    """Parse numbered CSV rows into a filled key and packed cells.
-
-    The rows go through the fill as plain text and are cut into cells only after it. That keeps
-    its shuffle small, and shares out the parsing of a huge file.
-    """
-    filled = fill_file_keys(rows.withColumn(KEY, first_cell(F.col("row"))))
+def collect_file_values(keyed_rows: DataFrame, by: Sequence[str] = (KEY,)) -> DataFrame:
+    """``collect_values`` for keyed CSV rows, in which an empty cell has no value."""
     cells = F.slice(csv_cells(F.col("row")), 2, len(VALUE_COLUMNS))
-    return filled.withColumn(CELLS, F.transform(cells, lambda cell: F.when(cell != "", cell)))
+    return collect_values(keyed_rows, by, lambda cell: F.when(cell != "", clean_cell(cell)), cells)
 
 
 def merge_files(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+    keyed_rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
-    """Merge numbered CSV rows into one record per exact key, and ``store`` the records.
+    """Merge keyed CSV rows into one record per exact key, and ``store`` the records.
 
     Logs the schema and the number of raw rows, which are counted on the way.
     """
     seen = Observation()
-    keyed = keyed_rows(rows).observe(seen, F.count("*").alias("rows"))
-    records = store(finish_records(collect_values(keyed)))
+    counted = keyed_rows.observe(seen, F.count("*").alias("rows"))
+    records = store(finish_records(collect_file_values(counted)))
     # Spark discards what it observed if the result turns out to be empty.
-    row_count = rows.count() if records.isEmpty() else seen.get["rows"]
+    row_count = keyed_rows.count() if records.isEmpty() else seen.get["rows"]
     logger.info("Read %d raw rows as\n%s", row_count, CATALOGUE_SCHEMA.treeString())
     return records
 
 
-def ingest(rows: DataFrame, folder: str) -> DataFrame:
-    """Merge numbered CSV rows and write the records in descending key order."""
-    return merge_files(rows, lambda records: write_descending(records, folder))
+def ingest(keyed_rows: DataFrame, folder: str) -> DataFrame:
+    """Merge keyed CSV rows and write the records in descending key order."""
+    return merge_files(keyed_rows, lambda records: write_descending(records, folder))
 
 
 def copy_with_blanks(files: DataFrame, folder: str) -> DataFrame:

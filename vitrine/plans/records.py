@@ -45,13 +45,14 @@ def collect_values(
     keyed_rows: DataFrame,
     by: Sequence[str] = (KEY,),
     clean: Callable[[Column], Column] = clean_cell,
+    cells: Column | str = CELLS,
 ) -> DataFrame:
-    """Per record, the distinct cleaned values of each of the packed cells of its rows.
+    """Per record, the distinct cleaned values of each of the packed ``cells`` of its rows.
 
     Rows without a key are left out.
     """
-    cleaned = keyed_rows.where(F.col(KEY).isNotNull()).withColumn(CELLS, F.transform(CELLS, clean))
-    return distinct_values(cleaned, by, CELLS, len(VALUE_COLUMNS))
+    rows = keyed_rows.where(F.col(KEY).isNotNull())
+    return distinct_values(rows, by, F.transform(cells, clean), len(VALUE_COLUMNS))
 
 
 def finish_records(collected: DataFrame, *extras: Column | str) -> DataFrame:
@@ -70,10 +71,10 @@ def merge_sheets_leniently(rows: DataFrame) -> DataFrame:
     """One record per valid key, overlooking stray white space around both keys and values."""
     # The key as it was written rides along as one more cell, whose values are its spellings.
     width = len(VALUE_COLUMNS)
-    cells = F.array_append(F.transform(CELLS, clean_cell_fully), F.col(KEY))
+    cells = F.array_append(F.transform(CELLS, clean_cell_fully), F.col("spelling"))
     keyed = fill_sheet_keys(pack_cells(rows))
-    respelled = keyed.withColumns({KEY: strip_key(F.col(KEY)), CELLS: cells})
-    collected = distinct_values(valid_records(respelled), [KEY], CELLS, width + 1)
+    respelled = keyed.withColumns({KEY: strip_key(F.col(KEY)), "spelling": F.col(KEY)})
+    collected = distinct_values(valid_records(respelled), [KEY], cells, width + 1)
     spellings = F.size(F.col(VALUE_SETS)[width]).cast("long")
     return finish_records(collected, spellings.alias("key_spellings"))
 

@@ -22,11 +22,10 @@ from vitrine.functions.cells import (
 from vitrine.functions.json import constant
 from vitrine.operators.partitioning import salted_join
 from vitrine.operators.value_sets import VALUE_SETS
-from vitrine.plans.ingest import fill_file_keys, keyed_rows
+from vitrine.plans.ingest import collect_file_values
 from vitrine.plans.records import collect_values, valid_records
 from vitrine.schema import KEY, VALUE_COLUMNS
-from vitrine.sources.catalogue import data_rows, parse_with_backslash_escape
-from vitrine.sources.csv_files import split_bodies
+from vitrine.sources.catalogue import fill_file_keys, keyed_rows, parse_with_backslash_escape
 from vitrine.storage import materialize
 
 # An odd run of quotes that ends a word. After a digit it is taken for an inch mark.
@@ -78,12 +77,12 @@ def misread_records(files: DataFrame) -> DataFrame:
     by a misread cell; or 'invented' if a piece of a cell was taken for a key.
     """
 
-    def merged(keyed: DataFrame, name: str) -> DataFrame:
-        collected = collect_values(valid_records(keyed))
+    def merged(collected: DataFrame, name: str) -> DataFrame:
         return collected.select(KEY, merged_cells(F.col(VALUE_SETS)).alias(name))
 
-    right = keyed_rows(data_rows(split_bodies(files.select("file_id", "body"))))
-    wrong = fill_file_keys(pack_cells(parse_with_backslash_escape(files)))
+    misread = fill_file_keys(pack_cells(parse_with_backslash_escape(files)))
+    wrong = collect_values(valid_records(misread))
+    right = collect_file_values(valid_records(keyed_rows(files)))
     compared = merged(right, "right").join(merged(wrong, "wrong"), KEY, "full")
 
     names = constant(VALUE_COLUMNS, "array<string>")

@@ -9,7 +9,7 @@ from vitrine.plans.spills import misread_records
 from vitrine.queries import AS_OF
 from vitrine.queries.shared_sql import MERGED_CELLS, for_each
 from vitrine.schema import CATALOGUE_COLUMNS, ENTRY_ID
-from vitrine.sources.catalogue import parse_rows, parse_with_backslash_escape, read_catalogue
+from vitrine.sources.catalogue import parse_files, parse_with_backslash_escape, read_catalogue
 from vitrine.sources.dictionary import read_dictionary
 from vitrine.sources.tables import read_spread, read_table, table_path
 from vitrine.storage import scratch_folder
@@ -52,7 +52,7 @@ def catalogue_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of the delivered CSV files, numbered and bound to the 50 columns."""
-    return parse_rows(read_catalogue(spark, table_path(data_dir, "catalogue_files")))
+    return parse_files(read_table(spark, data_dir, "catalogue_files"))
 
 
 PARSED_ROWS_SQL = f"""

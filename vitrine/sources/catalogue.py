@@ -1,30 +1,77 @@
-"""Catalogue exports: CSV files whose cells bind to the 50 columns by position, not by header."""
+"""Catalogue exports: CSV files whose cells bind to the 50 columns by position, not by header.
+
+A *keyed row* has its ``file_id``, the text of the ``row``, and the key that it carries or
+continues. The key is null for the rows before a file's first one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.csv import BACKSLASHED_QUOTES
+from vitrine.functions.csv import (
+    BACKSLASHED_QUOTES,
+    csv_rows,
+    csv_runs,
+    first_cell,
+    without_byte_order_mark,
+)
 from vitrine.operators.partitioning import spread
-from vitrine.schema import CATALOGUE_COLUMNS, CATALOGUE_DDL
-from vitrine.sources.csv_files import bind_cells, read_rows, split_bodies
+from vitrine.operators.running import fill_forward
+from vitrine.schema import CATALOGUE_COLUMNS, CATALOGUE_DDL, KEY
+from vitrine.sources.csv_files import (
+    MAX_WHOLE_FILE_BYTES,
+    bind_cells,
+    read_large_files,
+    read_small_files,
+    split_bodies,
+)
 from vitrine.sources.tables import SCHEMAS, is_table
 
+_ROWS_KEPT_TOGETHER = 4_096
 
-def data_rows(rows: DataFrame) -> DataFrame:
-    """Numbered CSV rows without the headers."""
-    return rows.where(F.col("row_no") > 0)
 
+def read_catalogue(
+    spark: SparkSession, location: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The keyed rows of a CSV file, folder or glob, or of a Parquet table of files."""
+    if is_table(location):
+        files = spark.read.schema(SCHEMAS["catalogue_files"]).parquet(location)
+        return keyed_rows(files.select("file_id", "body"))
+
+    rows = keyed_rows(read_small_files(spark, location, max_whole_file_bytes))
+    large = read_large_files(spark, location, max_whole_file_bytes)
+    if large is None:
+        return rows
+    filled = fill_file_keys(_data_rows(large).withColumn(KEY, first_cell(F.col("row"))))
+    return rows.unionByName(filled.select(rows.columns))
 
-def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
-    """The data rows, as text, of a CSV file, folder or glob, or of a Parquet table of files."""
-    if not is_table(location):
-        return data_rows(read_rows(spark, location))
-    files = spark.read.schema(SCHEMAS["catalogue_files"]).parquet(location)
-    return data_rows(split_bodies(files.select("file_id", "body")))
+
+def keyed_rows(files: DataFrame) -> DataFrame:
+    """Replace each whole file's ``body`` by its keyed rows. The other columns stay.
+
+    A body is cut into runs of a row and those that continue it, so no window is needed to carry
+    the keys down. The header starts the first run.
+    """
+    others = [name for name in files.columns if name != "body"]
+    runs = F.posexplode(csv_runs(without_byte_order_mark(F.col("body")))).alias("run", "text")
+    key = F.when(F.col("run") > 0, first_cell(F.col("text"))).alias(KEY)
+    rows = (
+        files.select(*others, runs)
+        .select("*", key)
+        .select(*others, KEY, "run", F.posexplode(csv_rows(F.col("text"))).alias("index", "row"))
+        .where("run > 0 OR index > 0")
+        .withColumn("part", F.expr(f"index DIV {_ROWS_KEPT_TOGETHER}"))
+    )
+    return spread(rows, "file_id", "run", "part").select(*others, KEY, "row")
 
 
-def parse_rows(rows: DataFrame) -> DataFrame:
-    """Data rows in the 50 catalogue columns, as they stand."""
+def fill_file_keys(rows: DataFrame) -> DataFrame:
+    """Give each numbered continuation row the key above it in its own file."""
+    return fill_forward(rows, KEY, order_by="row_no", within=["file_id"])
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The numbered data rows of whole files in the 50 catalogue columns, as they stand."""
+    rows = _data_rows(split_bodies(files.select("file_id", "body")))
     return bind_cells(spread(rows, "file_id", "row_no"), CATALOGUE_COLUMNS)
 
 
@@ -34,7 +81,11 @@ def parse_with_backslash_escape(files: DataFrame) -> DataFrame:
     They used Spark's default escape, a backslash. A doubled quote then ends the quoting, so the
     next comma or line break ends the cell and the later cells shift.
     """
-    rows = data_rows(split_bodies(files.select("file_id", "body"), BACKSLASHED_QUOTES))
+    rows = _data_rows(split_bodies(files.select("file_id", "body"), BACKSLASHED_QUOTES))
     rows = spread(rows, "file_id", "row_no")
     parsed = rows.withColumn("cells", F.from_csv("row", CATALOGUE_DDL, {"escape": "\\"}))
     return parsed.select("file_id", "row_no", "cells.*")
+
+
+def _data_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("row_no") > 0)

@@ -4,6 +4,7 @@ The header is row 0. Spark's own reader gives a multi-line file to a single task
 is, and cannot read files that are stored in a table.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,34 +41,54 @@ def bind_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumn("cells", csv_cells(F.col("row"))).selectExpr(*others, *cells)
 
 
-def read_rows(
-    spark: SparkSession,
-    location: str,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-    lines_per_chunk: int = LINES_PER_CHUNK,
-) -> DataFrame:
-    """The rows of a file, folder or glob. A file's path is its ``file_id``.
+def read_small_files(spark: SparkSession, location: str, max_bytes: int) -> DataFrame:
+    """The whole ``body`` of each file of up to ``max_bytes``. Its path is its ``file_id``."""
+    files = spark.read.text(location, wholetext=True).where(_file_size() <= max_bytes)
+    return files.select(_file_id(), F.col("value").alias("body"))
 
-    Small files are read whole. Large ones are read line by line, by as many tasks as they have
-    splits, and their rows are pieced together.
-    """
-    file_id = F.col("_metadata.file_path").alias("file_id")
-    is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
-    bodies = spark.read.text(location, wholetext=True).where(is_small)
-    rows = split_bodies(bodies.select(file_id, F.col("value").alias("body")))
 
-    lines = spark.read.text(location, lineSep="\n").where(~is_small)
+def read_large_files(
+    spark: SparkSession, location: str, above_bytes: int, lines_per_chunk: int = LINES_PER_CHUNK
+) -> DataFrame | None:
+    """The numbered rows of the other files; None if there are none.
+
+    They are read line by line, by as many tasks as they have splits, and the rows are pieced
+    together from the lines.
+    """
+    lines = spark.read.text(location, lineSep="\n").where(_file_size() > above_bytes)
     if lines.isEmpty():
-        return rows
+        return None
     # Spark deals out a file's splits in order, so these ids rise through each file.
-    numbered = lines.select(file_id, F.monotonically_increasing_id().alias("line_id"), "value")
-    return rows.unionByName(_piece_together(_chunks(numbered, lines_per_chunk)))
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    chunks = _chunks(lines.select(_file_id(), _file_size(), line_id, "value"), lines_per_chunk)
+    return _piece_together(_with_final_line_break(chunks))
+
+
+def _file_id() -> Column:
+    return F.col("_metadata.file_path").alias("file_id")
+
+
+def _file_size() -> Column:
+    return F.col("_metadata.file_size")
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     chunk = F.expr(f"line_id DIV {lines_per_chunk}").alias("chunk")
     text = _join_lines("line_id", "value").alias("text")
-    return materialize(lines.groupBy("file_id", chunk).agg(text))
+    return materialize(lines.groupBy("file_id", "file_size", chunk).agg(text))
+
+
+def _with_final_line_break(chunks: DataFrame) -> DataFrame:
+    """Add an empty chunk to each file that ends with a line break, which a cut-off cell keeps.
+
+    The line reader hides that break, and a byte-order mark too. The file's size gives both away.
+    """
+    bytes_read = F.sum(F.octet_length("text") + 1) - 1
+    files = chunks.groupBy("file_id").agg(
+        (F.max("chunk") + 1).alias("chunk"), (F.max("file_size") - bytes_read).alias("hidden")
+    )
+    endings = files.where(F.col("hidden").isin(1, 1 + len(BOM_UTF8)))
+    return chunks.drop("file_size").union(endings.select("file_id", "chunk", F.lit("")))
 
 
 def _join_lines(order: str, line: str) -> Column:

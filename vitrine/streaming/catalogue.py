@@ -9,12 +9,11 @@ from vitrine.concurrency import side_by_side
 from vitrine.functions.cells import CELLS, pack_cells
 from vitrine.operators.keyed import highest_per_key
 from vitrine.operators.value_sets import SOURCE_ROWS, VALUE_SETS, unite_values
-from vitrine.plans.ingest import keyed_rows
+from vitrine.plans.ingest import collect_file_values
 from vitrine.plans.records import collect_values, fill_sheet_keys, finish_records, valid_records
 from vitrine.schema import CATALOGUE_DDL, KEY
 from vitrine.sinks.tables import IncrementalTable
-from vitrine.sources.catalogue import data_rows
-from vitrine.sources.csv_files import split_bodies
+from vitrine.sources.catalogue import keyed_rows
 from vitrine.storage import cached
 from vitrine.streaming.job import StreamJob
 
@@ -39,8 +38,7 @@ class FileIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = ["file_id", "exported_at"]
-        rows = keyed_rows(data_rows(split_bodies(batch.select(*origin, "body"))))
-        collected = collect_values(valid_records(rows), by=[KEY, *origin])
+        collected = collect_file_values(valid_records(keyed_rows(batch)), by=[KEY, *origin])
         self.records.add(batch_id, finish_records(_newest_export(collected), *origin))
 
     def result(self) -> DataFrame:
