@@ -72,7 +72,7 @@ def _starting_weights(layers: Sequence[int], seed: int) -> DenseVector:
     """Random weights that keep every unit where its sigmoid is steep (Glorot and Bengio, 2010).
 
     From Spark's own, the signal fades on its way through the narrow layers, and the same accuracy
-    takes about three times as many iterations.
+    takes two to four times as many iterations.
     """
     draw, parts = np.random.default_rng(seed), []
     for depth, (inputs, outputs) in enumerate(pairwise(layers)):

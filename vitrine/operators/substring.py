@@ -78,7 +78,7 @@ def find_terms(
 
     Up to ``max_heads`` heads are broadcast. With more, the positions are shuffled as hashes, and
     only their hits return to the texts. Bloom filters keep most of the positions and pieces that
-    match nothing out of the shuffles.
+    match nothing out of the shuffles, and adaptive execution splits those of a common term.
     """
     terms = entries.where(F.col(term).isNotNull()).withColumn("_piece", F.encode(term, _ENCODING))
     heads = _heads(terms)

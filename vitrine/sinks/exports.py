@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from vitrine.functions.json import PARSER_OPTIONS
 from vitrine.storage import require_replaceable
 
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
@@ -46,7 +47,7 @@ def export_parquet(rows: DataFrame, folder: str, split_by: str | None = None) ->
 def export_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     """Write a JSON object per line, without null members, and return a scan of it."""
     _replacing(rows, folder).json(folder, ignoreNullFields=True)
-    return rows.sparkSession.read.schema(rows.schema).json(folder)
+    return rows.sparkSession.read.schema(rows.schema).options(**PARSER_OPTIONS).json(folder)
 
 
 def _replacing(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrameWriter:

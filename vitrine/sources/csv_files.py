@@ -37,8 +37,9 @@ def bind_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Empty and missing cells are null, and extra ones are dropped.
     """
     others = [name for name in rows.columns if name != "row"]
-    cells = [f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(names)]
-    return rows.withColumn("cells", csv_cells(F.col("row"))).selectExpr(*others, *cells)
+    cells = F.transform(csv_cells(F.col("row")), lambda cell: F.when(cell != "", cell))
+    bound = [f"get(cells, {index}) AS {name}" for index, name in enumerate(names)]
+    return rows.withColumn("cells", cells).selectExpr(*others, *bound)
 
 
 def read_small_files(spark: SparkSession, location: str, max_bytes: int) -> DataFrame:

@@ -58,7 +58,7 @@ class StreamJob(ABC):
         """Feed a stored table to the job in order of a numeric ``arrival``, and return the result.
 
         The rows land, unchanged, in about equal instalments. The job stops after each and resumes
-        for the next, as it does when a scheduler starts it once per delivery.
+        for the next, as when a scheduler starts it once per delivery. ``arrival`` may not be null.
         """
         folder = temporary_folder(self.spark)
         writes = [
