@@ -180,14 +180,14 @@ class TestSubstrings:
         assert substring_join(texts, "text", terms, "term").count() == 1
 
 
-@pytest.mark.parametrize("max_edges_per_task", [10_000, 100])
-def test_components_of_a_chain_a_star_and_small_pieces(spark, draw, max_edges_per_task):
+@pytest.mark.parametrize("edges_per_task", [10_000, 100])
+def test_components_of_a_chain_a_star_and_small_pieces(spark, draw, edges_per_task):
     nodes = [f"n{number}" for number in draw.sample(range(10_000), 700)]
     chain, star, ring, pair = nodes[:400], nodes[400:690], nodes[690:697], nodes[697:699]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring + ring)]
     edges += [tuple(pair), tuple(reversed(pair)), (nodes[-1], nodes[-1])]
 
-    labelled = connected_components(spark.createDataFrame(edges, ["a", "b"]), max_edges_per_task)
+    labelled = connected_components(spark.createDataFrame(edges, ["a", "b"]), edges_per_task)
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert bag(members for _, members in groups) == bag(map(sorted, [chain, star, ring, pair]))
     assert all(component in members for component, members in groups)

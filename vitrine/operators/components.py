@@ -1,65 +1,53 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by union-find inside each partition and contraction between them.
 
-In each pass every node moves to the member of its neighbourhood with the lowest hash. That
-shrinks the graph by a constant factor whatever its shape, so even a long chain takes only a
-logarithmic number of passes, each cheaper than the one before.
+In a pass, every task reduces its own edges to groups, and each group elects a root at random. A
+node that several tasks saw ties their roots together, and these ties are the smaller graph of the
+next pass. Passes go on until no edge is left.
 """
 
+import math
+import zlib
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.partitioning import salted_join
+from vitrine.operators.partitioning import attach
 from vitrine.storage import materialize
 
-MAX_EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` a ``component``: one of its members.
 
-    A node that is linked only to itself gets no row. Contraction stops as soon as the remaining
-    edges are counted to be few enough for one task to finish.
+    A node that is linked only to itself gets no row. The first pass takes the edges as they are
+    partitioned; ``edges_per_task`` sizes the tasks of the later ones.
     """
-    edges = materialize(_simplify(edges))
+    edges = edges.where(F.col("a") != F.col("b")).select("a", "b")
     passes = []
-    while edges.count() > max_edges_per_task:
-        moves = materialize(_lowest_neighbours(edges, seed=len(passes)))
-        passes.append(moves)
-        half_moved = materialize(_follow(edges, "a", moves))
-        edges = materialize(_simplify(_follow(half_moved, "b", moves)))
-
-    components = materialize(_union_find(edges))
+    while True:
+        # A node has at most one root for each task, however many edges it has.
+        elected = _local_roots(edges, seed=len(passes)).groupBy("node")
+        roots = materialize(elected.agg(F.collect_set("root").alias("roots")))
+        passes.append(roots.select("node", F.array_min("roots").alias("component")))
+        ties = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+        edges = materialize(ties.where(F.col("a") != F.col("b")).distinct())
+        if not (remaining := edges.count()):
+            break
+        edges = edges.repartition(math.ceil(remaining / edges_per_task))
+
+    components = passes.pop()
     for moves in reversed(passes):
-        components = materialize(_follow(moves, "component", components))
+        moved = attach(moves, components.toDF("component", "merged"), ["component"], "left")
+        components = materialize(
+            moved.select("node", F.coalesce("merged", "component").alias("component"))
+        )
     return components
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by where ``moves`` takes them; others stay."""
-    targets = moves.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    moved = salted_join(rows, targets, [column], "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches):
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    def elect(batches):
         parents = {}
 
         def root(node):
@@ -68,15 +56,18 @@ def _union_find(edges: DataFrame) -> DataFrame:
                 node = parents[node]
             return node
 
+        def lot(node):
+            return hash((zlib.crc32(repr(node).encode()), seed)), node
+
         node_type = None
         for batch in batches:
             node_type = batch["a"].type
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lower, higher = sorted((root(a), root(b)))
-                parents[higher] = lower
+                if (a := root(a)) != (b := root(b)):
+                    parents[a] = parents[b] = min(a, b, key=lot)
         if parents:
-            columns = {"node": list(parents), "component": [root(node) for node in parents]}
+            columns = {"node": list(parents), "root": [root(node) for node in parents]}
             yield pa.record_batch({name: pa.array(v, node_type) for name, v in columns.items()})
 
     node = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node}, component {node}")
+    return edges.mapInArrow(elect, f"node {node}, root {node}")

@@ -10,6 +10,9 @@ ROWS_PER_SALT = 250_000
 # Bounds the broadcast list of hot keys. A key outside it holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# A table is broadcast only if it is measured to be smaller than this.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 # Half of a Parquet row group, the smallest piece that a task can read.
 _MIN_BYTES_PER_CORE = 64 * 2**20
 
@@ -80,6 +83,24 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return with_salts(side, on, hot).select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), salts))
     repeated = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def attach(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """An inner or left join with ``facts``, which should be stored because they are measured first.
+
+    Small facts are broadcast, so that ``rows`` stay where they are. Others take a salted join.
+    """
+    row_bytes = F.octet_length(F.struct(*facts.columns).cast("string")) + 8 * len(facts.columns)
+    if facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_broadcast_bytes:
+        return rows.join(F.broadcast(facts), list(on), how)
+    return salted_join(rows, facts, on, how)
