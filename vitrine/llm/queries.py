@@ -1,28 +1,129 @@
-"""The corpus operators bound to a folder of Parquet tables, as ``query(spark, data_dir)``."""
+"""The corpus operators bound to a folder of Parquet tables, as ``query(spark, data_dir)``.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic) and ``benchmark`` (item_id, text). A query that learns from labels leaves one fold out and
+marks it ``held_out``, so that its accuracy can be measured from its result.
+"""
 
-from vitrine.llm import chunking, mixing
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.llm import (
+    chunking,
+    decontamination,
+    jaccard,
+    language,
+    masked_lm,
+    mixing,
+    quality,
+    toxicity,
+)
 from vitrine.llm.corpus import on_all_cores
+from vitrine.llm.learning import in_fold
+from vitrine.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, SecretScanner
 from vitrine.sources.tables import table_path
 
 # The mix is as large as the corpus, and repeats no source more than three times.
 STANDARD_MIX = mixing.Recipe(mixing.cycling_weights([1, 2, 3]), budget=1.0, max_epochs=3.0)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table of a data folder, with the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(_read(spark, data_dir, "documents"))
-
-
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and what was cut."""
     return chunking.remove_repeated_passages(_documents(spark, data_dir))
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a masked language model of the whole corpus."""
+    docs = _documents(spark, data_dir)
+    return _beside_id(docs, masked_lm.train_masked_model(docs).score(F.col("text")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon learned from four fifths of the labels."""
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    lexicon = toxicity.learn_lexicon(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    scored = _beside_id(docs, lexicon.score(F.col("text")))
+    return scored.select(*_verdict(held_out, threshold=0.5), "n_words", "n_matches")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+    spans = SecretScanner().spans(F.col("text")).alias("found")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.array_size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(some: Column) -> Column:
+        written = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    scanned = _documents(spark, data_dir).select("doc_id", spans)
+    return scanned.select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        count(RANDOM_KIND),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by 85% of their four-word shingles."""
+    similarity = jaccard.Similarity(words=4, threshold=0.85)
+    return jaccard.similarity_components(_documents(spark, data_dir), similarity)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or paraphrased, and which."""
+    benchmark = read(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(_documents(spark, data_dir), benchmark)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents."""
+    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    identifier = language.learn_languages(docs.where(~held_out))
+    identified = _beside_id(docs, identifier.identify(F.col("text")))
+    return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's share of good lines, by a model learned from three quarters of the labels."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    model = quality.learn_quality(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    bad_lines = F.filter("line_scores", lambda score: score < 0.5)
+    return _beside_id(docs, model.score(F.col("text"))).select(
+        *_verdict(held_out, threshold=0.7),
+        F.array_size("line_scores").alias("n_lines"),
+        F.array_size(bad_lines).alias("n_bad_lines"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
-    return mixing.plan_mix(_read(spark, data_dir, "documents"), STANDARD_MIX)
+    return mixing.plan_mix(read(spark, data_dir, "documents"), STANDARD_MIX)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read(spark, data_dir, "documents"))
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _beside_id(docs: DataFrame, result: Column) -> DataFrame:
+    return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
