@@ -8,11 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, by_key, record, table
-from vitrine.ml.classifier import PREDICTED, Settings, TextClassifier, fit_network
+from vitrine.ml.classifier import PREDICTED, Settings, TextClassifier
+from vitrine.ml.tuning import cross_validate
 from vitrine.ml.word_vectors import embed, fit_word_vectors
 from vitrine.plans import classification
 from vitrine.plans.labelling import objects, tokenize
@@ -84,16 +84,33 @@ def test_class_scores_tell_missed_classes_from_overused_ones(spark):
     )
 
 
-def test_training_goes_on_after_a_stage_that_has_explained_little(spark):
-    def noisy(index):
-        return Vectors.dense(index % 2, index % 3), float(index % 2 if index % 7 else index % 3)
+def test_one_fit_gets_the_whole_iteration_budget(classifier):
+    network = classifier.model.stages[-2]
+    assert network.getMaxIter() == Settings().max_iterations
+    assert network.summary().totalIterations > 64
 
-    rows = spark.createDataFrame(list(map(noisy, range(420))), ["features", "label"])
-    settings = Settings(width=2)
-    network = fit_network(rows.coalesce(1), 3, settings)
 
-    assert network.isSet(network.initialWeights) and network.getMaxIter() < settings.max_iterations
-    assert network.summary().accuracy > 0.85
+@pytest.mark.parametrize("size", [10, 300_000])
+def test_word_vectors_are_trained_alike_at_any_size(spark, size):
+    texts = spark.range(size).selectExpr("concat('pot lid', id % 7) AS text")
+    word2vec = fit_word_vectors(texts, width=2, epochs=3, partitions=4).stages[-1]
+    assert (word2vec.getMaxIter(), word2vec.getNumPartitions()) == (3, 4)
+
+
+def test_cross_validation_gains_nothing_from_words_that_only_the_fold_has(spark, monkeypatch):
+    rows = [(f"word{n}", [name], n % 2) for n, name in enumerate(["Clay", "Clay", "Wood", "Wood"])]
+    examples = spark.createDataFrame(rows * 5, ["text", "class_names", "fold"])
+    vocabularies = []
+
+    def fit_and_note(*arguments):
+        model = fit_word_vectors(*arguments)
+        vocabularies.append(sorted(row.word for row in model.stages[-1].getVectors().collect()))
+        return model
+
+    monkeypatch.setattr("vitrine.ml.classifier.fit_word_vectors", fit_and_note)
+    accuracy, best, _ = cross_validate(examples, ["Clay", "Wood"], [Settings(4, (3,), 10)], 2)
+    assert accuracy[best] == 0.5
+    assert sorted(vocabularies[:2]) == [["word0", "word2"], ["word1", "word3"]]
 
 
 def test_classifier_has_the_documented_shape_and_class_order(classifier, labelled):
@@ -246,10 +263,11 @@ def test_features_are_the_mean_of_the_tokens_vectors(spark, awkward_dir):
         np.testing.assert_allclose(row.features, np.mean(vectors or [[0] * 100], 0), atol=1e-6)
 
 
-def test_an_oversized_vocabulary_is_hashed_and_no_token_is_lost(spark):
-    texts = spark.range(60).selectExpr("concat('word', id) AS text")
-    model = fit_word_vectors(texts, width=8, max_vocabulary=50)
+def test_every_token_has_its_own_vector_or_the_vocabulary_is_refused(spark):
+    texts = spark.range(61).selectExpr("concat('word', id) AS text")
+    model = fit_word_vectors(texts.limit(60), width=8, max_vocabulary=60)
     vectors = [tuple(row.v) for row in embed(model, texts, F.col("text"), "v").collect()]
 
-    assert model.stages[-1].getVectors().count() <= 50
-    assert all(any(vector) for vector in vectors) and len(set(vectors)) > 55
+    assert len(set(vectors)) == 61 and sum(map(any, vectors)) == 60
+    with pytest.raises(ValueError, match="61 distinct tokens"):
+        fit_word_vectors(texts, max_vocabulary=60)

@@ -18,7 +18,16 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.ml.word_vectors import EMBEDDING, SEED, TEXT, WIDTH, corpus, fit_word_vectors
+from vitrine.ml.word_vectors import (
+    EMBEDDING,
+    EPOCHS,
+    PARTITIONS,
+    SEED,
+    TEXT,
+    WIDTH,
+    corpus,
+    fit_word_vectors,
+)
 from vitrine.storage import require_replaceable, small_table
 
 CLASS_NAMES = "class_names"
@@ -27,11 +36,6 @@ PROBABILITIES = "probabilities"
 
 _EXAMPLE = f"{TEXT} string, {CLASS_NAMES} array<string>"
 
-# Every iteration is a pass over all examples, so training goes in stages. It ends before the budget
-# is spent if a stage leaves no more than this share of the loss of blind guessing.
-_STAGE_ITERATIONS = 32
-_LEARNED_LOSS_SHARE = 0.2
-
 # The spread of a unit's first weights, times the square root of their number. Many correlated
 # features would saturate a sigmoid, while a sigmoid passes on only a quarter of its input's spread.
 _FEATURE_GAIN, _SIGMOID_GAIN = 0.4, 5.5
@@ -39,13 +43,20 @@ _FEATURE_GAIN, _SIGMOID_GAIN = 0.4, 5.5
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of a classifier and the effort spent on it."""
+    """The shape of a classifier and the effort spent on it, the same for any amount of data."""
 
     width: int = WIDTH
     hidden_layers: tuple[int, ...] = (6, 5)
     max_iterations: int = 128
     block_size: int = 512
     seed: int = SEED
+    word_epochs: int = EPOCHS
+    word_partitions: int = PARTITIONS
+
+    @property
+    def for_words(self) -> tuple[int, int, int, int]:
+        """The width, seed, epochs and partitions of the word vectors."""
+        return self.width, self.seed, self.word_epochs, self.word_partitions
 
 
 def fit_network(
@@ -53,19 +64,13 @@ def fit_network(
 ) -> MultilayerPerceptronClassificationModel:
     """Train the perceptron on ``features`` and ``label``."""
     layers = [settings.width, *settings.hidden_layers, class_count]
-    weights, remaining = _starting_weights(layers, settings.seed), settings.max_iterations
-    while True:
-        network = MultilayerPerceptronClassifier(
-            layers=layers,
-            initialWeights=weights,
-            maxIter=min(remaining, _STAGE_ITERATIONS),
-            blockSize=settings.block_size,
-            seed=settings.seed,
-        ).fit(rows)
-        weights, remaining = network.weights, remaining - _STAGE_ITERATIONS
-        loss = network.summary().objectiveHistory[-1]
-        if remaining <= 0 or loss <= _LEARNED_LOSS_SHARE * math.log(class_count):
-            return network
+    return MultilayerPerceptronClassifier(
+        layers=layers,
+        initialWeights=_starting_weights(layers, settings.seed),
+        maxIter=settings.max_iterations,
+        blockSize=settings.block_size,
+        seed=settings.seed,
+    ).fit(rows)
 
 
 def _starting_weights(layers: Sequence[int], seed: int) -> DenseVector:
@@ -102,16 +107,20 @@ class TrainingSet:
             blank = small_table(examples.sparkSession, [("", [classes[0]])], _EXAMPLE)
             examples = examples.unionByName(blank, allowMissingColumns=True)
 
-        words = fit_word_vectors(examples, settings.width, settings.seed)
-        embedded = words.transform(examples)
+        words = fit_word_vectors(examples, *settings.for_words)
         # Word vectors are tiny numbers, from which sigmoid layers would learn very slowly.
         scaler = StandardScaler(inputCol=EMBEDDING, outputCol="features", withMean=True)
-        scaling = scaler.fit(embedded)
-        indexer = StringIndexerModel.from_labels(list(classes), "class_name", "label")
+        featurizer = PipelineModel([*words.stages, scaler.fit(words.transform(examples))])
+        return cls(labelled_features(examples, featurizer, classes), featurizer, list(classes))
+
 
-        featured = scaling.transform(embedded).select(*examples.columns, "features")
-        rows = featured.withColumn("class_name", F.explode(CLASS_NAMES)).drop(TEXT, CLASS_NAMES)
-        return cls(indexer.transform(rows), PipelineModel([*words.stages, scaling]), list(classes))
+def labelled_features(
+    examples: DataFrame, featurizer: PipelineModel, classes: Sequence[str]
+) -> DataFrame:
+    """Replace ``text`` and ``class_names`` by a row of ``features`` and ``label`` for each name."""
+    featured = featurizer.transform(examples).select(*examples.columns, "features")
+    rows = featured.withColumn("class_name", F.explode(CLASS_NAMES)).drop(TEXT, CLASS_NAMES)
+    return StringIndexerModel.from_labels(list(classes), "class_name", "label").transform(rows)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,7 @@
 """Choosing a classifier's settings by cross-validation."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -10,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.concurrency import side_by_side
-from vitrine.ml.classifier import Settings, TextClassifier, TrainingSet, fit_network
+from vitrine.ml.classifier import (
+    CLASS_NAMES,
+    Settings,
+    TextClassifier,
+    TrainingSet,
+    fit_network,
+    labelled_features,
+)
 from vitrine.ml.word_vectors import corpus
-from vitrine.storage import materialize
 
 FOLD = "fold"
 
@@ -30,39 +35,35 @@ def cross_validate(
 ) -> tuple[dict[Settings, float], Settings, TextClassifier]:
     """Each candidate's accuracy, the best candidate, and its classifier fitted on all examples.
 
-    Examples carry a ``fold`` from 0. Of equally good candidates the earlier wins. Word vectors are
-    learned without labels, so they are fitted once per width and shared by all folds and networks.
+    Examples carry a ``fold`` from 0. Of equally good candidates the earlier wins. Word vectors and
+    scaling are learned anew without each fold, so that its texts are as unseen as real ones. Only
+    the candidates that ask for the same word vectors share them.
     """
     spark = examples.sparkSession
-    by_width = {settings.width: settings for settings in candidates}
-    with corpus(examples) as mixed:
-        steps = (partial(_stored_features, mixed, classes, one) for one in by_width.values())
-        prepared = dict(zip(by_width, side_by_side(spark, *steps)))
+    families = defaultdict(list)
+    for settings in candidates:
+        families[settings.for_words].append(settings)
 
-    trials = list(product(candidates, range(folds)))
-    steps = (partial(_correct_answers, prepared[one.width], one, fold) for one, fold in trials)
-    correct = Counter()
-    for (settings, _), answers in zip(trials, side_by_side(spark, *steps)):
-        correct[settings] += answers
-
-    size = prepared[candidates[0].width].rows.count()
-    accuracy = {settings: correct[settings] / size for settings in candidates}
-    best = max(accuracy, key=accuracy.get)
-    return accuracy, best, TextClassifier.fit_prepared(prepared[best.width], best)
+    with corpus(examples) as mixed:
+        trials = product(families.values(), range(folds))
+        steps = (partial(_correct_answers, mixed, classes, *trial) for trial in trials)
+        correct = sum(side_by_side(spark, *steps), Counter())
+        size = mixed.select(F.explode(CLASS_NAMES)).count()
+        accuracy = {settings: correct[settings] / max(size, 1) for settings in candidates}
+        best = max(accuracy, key=accuracy.get)
+        training = TrainingSet.prepare(mixed, classes, best)
+        return accuracy, best, TextClassifier.fit_prepared(training, best)
 
 
-def _stored_features(
-    examples: DataFrame, classes: Sequence[str], settings: Settings
-) -> TrainingSet:
-    training = TrainingSet.prepare(examples, classes, settings)
-    return replace(training, rows=materialize(training.rows))
+def _correct_answers(
+    examples: DataFrame, classes: Sequence[str], family: Sequence[Settings], fold: int
+) -> Counter[Settings]:
+    """How many labels of a fold each candidate gets right after seeing only the other folds."""
+    training = TrainingSet.prepare(examples.where(F.col(FOLD) != fold), classes, family[0])
+    unseen = labelled_features(examples.where(F.col(FOLD) == fold), training.featurizer, classes)
 
+    def correct(settings: Settings) -> int:
+        scored = fit_network(training.rows, len(classes), settings).transform(unseen)
+        return scored.where(F.col("prediction") == F.col("label")).count()
 
-def _correct_answers(training: TrainingSet, settings: Settings, fold: int) -> int:
-    """How many examples of a fold a network gets right that has seen only the other folds."""
-    others = training.rows.where(F.col(FOLD) != fold)
-    if others.isEmpty():
-        return 0
-    network = fit_network(others, len(training.classes), settings)
-    scored = network.transform(training.rows.where(F.col(FOLD) == fold))
-    return scored.where(F.col("prediction") == F.col("label")).count()
+    return Counter({settings: correct(settings) for settings in family})

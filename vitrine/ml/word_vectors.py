@@ -1,10 +1,9 @@
 """Word2Vec: a vector per token, and for a text the mean of its tokens' vectors."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,15 +17,16 @@ EMBEDDING = "embedding"
 
 WIDTH = 100
 SEED = 1234
+EPOCHS = 5
+
+# Word2Vec trains a copy of the vectors in each partition and averages them after every epoch.
+PARTITIONS = 2
 
 # Spark ML broadcasts the table of word vectors, so the number of its rows has to be bounded.
 MAX_VOCABULARY = 1_000_000
 
 _TOKENS = "kept_tokens"
-_TEXTS_PER_TASK = 10_000
-_TOKENS_PER_TASK = 250_000
-_TOKENS_TO_SEE = 150_000
-_MAX_EPOCHS = 5
+_TEXTS_PER_TASK = 25_000
 
 
 @contextmanager
@@ -37,57 +37,49 @@ def corpus(texts: DataFrame) -> Iterator[DataFrame]:
     stored. A small corpus gets few tasks, since starting one would cost more than its work.
     """
     stored, digest = materialize(texts), F.xxhash64(*texts.columns)
-    tasks = _tasks(stored, stored.count() // _TEXTS_PER_TASK)
+    tasks = 1 + stored.count() // _TEXTS_PER_TASK
     with cached(stored.repartition(tasks, digest).sortWithinPartitions(digest)) as mixed:
         yield mixed
 
 
 def fit_word_vectors(
-    texts: DataFrame, width: int = WIDTH, seed: int = SEED, max_vocabulary: int = MAX_VOCABULARY
+    texts: DataFrame,
+    width: int = WIDTH,
+    seed: int = SEED,
+    epochs: int = EPOCHS,
+    partitions: int = PARTITIONS,
+    max_vocabulary: int = MAX_VOCABULARY,
 ) -> PipelineModel:
-    """Learn from a ``corpus`` to turn the column ``text`` into ``embedding``. No token is too rare.
+    """Learn from a ``corpus`` to turn the column ``text`` into ``embedding``.
 
-    A vocabulary beyond ``max_vocabulary`` is hashed into that many slots, two for each token
-    (Svenstrup, Hansen and Winther, NeurIPS 2017). Every token then still has a vector, the mean of
-    its slots, and two tokens hardly ever share both.
+    Every distinct token gets a vector of its own, so more than ``max_vocabulary`` are refused.
     """
     tokenizer = RegexTokenizer(inputCol=TEXT, outputCol=_TOKENS, pattern=KEPT_TOKEN, gaps=False)
-    stages, sentences = [tokenizer], tokenizer.transform(texts)
-    tokens = sentences.select(F.explode(_TOKENS))
-    token_count = tokens.count()
-    if not token_count:
+    sentences = tokenizer.transform(texts)
+    vocabulary = sentences.select(F.explode(_TOKENS)).distinct().count()
+    if vocabulary > max_vocabulary:
+        raise ValueError(
+            f"The texts have {vocabulary:,} distinct tokens, and vectors for at most"
+            f" {max_vocabulary:,} may be broadcast. Raise max_vocabulary if the memory allows it."
+        )
+    if not vocabulary:
         # Word2Vec needs a word. No text can hold this one, so every embedding will be zero.
         sentences = texts.sparkSession.range(1).select(F.array(F.lit("-")).alias(_TOKENS))
-    elif token_count > max_vocabulary and tokens.distinct().count() > max_vocabulary:
-        stages.append(_hash_into_slots(max_vocabulary))
-        sentences = stages[-1].transform(sentences)
 
-    # A small corpus is read several times; a large one teaches enough in one epoch.
     word2vec = Word2Vec(
         inputCol=_TOKENS,
         outputCol=EMBEDDING,
         vectorSize=width,
         minCount=1,
         stepSize=0.05,
-        maxIter=min(_MAX_EPOCHS, math.ceil(_TOKENS_TO_SEE / max(token_count, 1))),
-        numPartitions=_tasks(texts, token_count // _TOKENS_PER_TASK),
+        maxIter=epochs,
+        numPartitions=partitions,
         seed=seed,
     )
-    return PipelineModel([*stages, word2vec.fit(sentences)])
+    return PipelineModel([tokenizer, word2vec.fit(sentences)])
 
 
 def embed(model: PipelineModel, rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the embedding of ``text`` as an array of doubles; zeros for a text without tokens."""
     embedded = model.transform(rows.withColumn(TEXT, text))
     return embedded.select(*rows.columns, vector_to_array(F.col(EMBEDDING)).alias(name))
-
-
-def _hash_into_slots(slots: int) -> Transformer:
-    both = ", ".join(f"string(pmod(xxhash64(token, {draw}), {slots}))" for draw in (1, 2))
-    hashed = f"flatten(transform({_TOKENS}, token -> array({both})))"
-    statement = f"SELECT * EXCEPT ({_TOKENS}), {hashed} AS {_TOKENS} FROM __THIS__"
-    return SQLTransformer(statement=statement)
-
-
-def _tasks(rows: DataFrame, full_loads: int) -> int:
-    return min(rows.sparkSession.sparkContext.defaultParallelism, 1 + full_loads)

@@ -70,7 +70,9 @@ def train(
     labelled: DataFrame, text: str = TYPE_TEXT, settings: Settings = Settings()
 ) -> TextClassifier:
     """Fit a classifier on the training side. Classes are numbered over both sides."""
-    return TextClassifier.fit(_training_examples(labelled, text), _class_names(labelled), settings)
+    training_text = F.when(F.col("side") == "train", F.col(text)).alias(text)
+    labels = materialize(labelled.select(KEY, CLASS, "side", training_text))
+    return TextClassifier.fit(_training_examples(labels, text), _class_names(labels), settings)
 
 
 def predict(classifier: TextClassifier, rows: DataFrame, text: str = TYPE_TEXT) -> DataFrame:

@@ -12,6 +12,7 @@ from vitrine.functions.intervals import (
     next_cleanings,
 )
 from vitrine.functions.keys import stable_uuid
+from vitrine.operators.partitioning import attach
 from vitrine.operators.substring import substring_join
 from vitrine.plans.labelling import objects, type_texts, with_best_label
 from vitrine.schema import (
@@ -37,7 +38,8 @@ def schedule_by_class(
     ``schedule_once`` is the compact alternative.
     """
     regimes = dictionary.select(ENTRY_ID, CLASS, *next_cleanings(F.lit(today)))
-    return substring_join(classified, class_column, regimes, CLASS)
+    matched = substring_join(classified, class_column, dictionary.select(CLASS).distinct(), CLASS)
+    return attach(matched, regimes, [CLASS]).select(*classified.columns, *regimes.columns)
 
 
 def schedule_by_dictionary(records: DataFrame, dictionary: DataFrame, today: date) -> DataFrame:
