@@ -80,15 +80,15 @@ def test_only_a_small_input_is_spread(spark):
     assert spread(huge, "id") is huge
 
 
-@pytest.mark.parametrize("word_bits, most", [(20, 520), (8, 1_500), (1, 10_000)])
-def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, word_bits, most):
-    passed = possible_matches(spark.range(10_000), spark.range(0, 10_000, 20), "id", word_bits)
-    found = by_key(passed, "id")
-    assert set(found) >= set(range(0, 10_000, 20)) and len(found) <= most
+@pytest.mark.parametrize("count, max_words", [(50, 2**20), (200_000, 2**20), (5_000, 512)])
+def test_a_bloom_filter_is_as_selective_for_any_number_of_keys(spark, count, max_words):
+    rows, keys = spark.range(-20_000, 50), spark.range(count)
+    found = by_key(possible_matches(rows, keys, "id", count, max_words), "id")
+    assert set(found) >= set(range(50)) and len(found) <= 50 + 0.03 * 20_000
 
 
-@pytest.mark.parametrize("max_fan_in", [1000, 0])
-def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_fan_in):
+@pytest.mark.parametrize("max_group_rows", [1000, 100])
+def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_group_rows):
     def cells():
         values = [draw.choice([None, "", "a", str(draw.randrange(30))]) for _ in range(4)]
         return draw.choice([values] * 8 + [values[:1], [], None])
@@ -101,8 +101,7 @@ def test_distinct_values_are_the_same_with_hot_groups_thinned(spark, draw, max_f
             found.update({value} - {None})
 
     table = spark.createDataFrame(rows, "key string, cells array<string>")
-    merged = distinct_values(table, ["key"], table.cells, 3, max_fan_in, max_group_rows=100)
-    assert ("posexplode" in plan_of(merged)) == (max_fan_in == 0)
+    merged = distinct_values(table, ["key"], table.cells, 3, max_group_rows)
     for result, copies in ((merged, 1), (unite_values(merged.union(merged), ["key"]), 2)):
         assert bag((key, *map(sorted, sets), n) for key, sets, n in result.collect()) == bag(
             (key, *map(sorted, sets), n * copies) for key, (*sets, n) in expected.items()
@@ -193,14 +192,14 @@ def test_components_of_a_chain_a_star_and_small_pieces(spark, draw, edges_per_ta
     assert all(component in members for component, members in groups)
 
 
-@pytest.mark.parametrize("size, vectors_per_block", [(700, 1000), (700, 150), (4, 1)])
+@pytest.mark.parametrize("size, vectors_per_block", [(700, 1000), (700, 30), (4, 1)])
 def test_nearest_neighbours_are_exact(spark, size, vectors_per_block):
     vectors = np.random.default_rng(3).normal(size=(size, 6))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(size)
 
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, v array<double>")
-    found = by_key(nearest_neighbours(table, "id", "v", vectors_per_block), "id")
+    found = by_key(nearest_neighbours(table, "id", "v", 0, vectors_per_block), "id")
     assert [found[i].nearest for i in range(size)] == list(cosines.argmax(axis=1))
     assert [found[i].similarity for i in range(size)] == pytest.approx(cosines.max(axis=1))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,5 +17,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -1,27 +1,43 @@
 """Thinning out the large side of a join before it is shuffled, with a Bloom filter.
 
 Spark adds such a filter by itself only where the other side is small and has a selective
-predicate. This one is a table of 64-bit words, whose size has a bound however many keys it holds.
+predicate. This one is a table of 64-bit words that grows with its keys.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A million words. Ten million keys in them let about one in twelve other keys pass.
-WORD_BITS = 20
+from vitrine.storage import materialize
+
+MAX_BROADCAST_WORDS = 2**22
+
+# At this load, about one in fifty other keys passes.
+_KEYS_PER_WORD = 4
 
 
 def possible_matches(
-    rows: DataFrame, others: DataFrame, on: str, word_bits: int = WORD_BITS
+    rows: DataFrame, others: DataFrame, on: str, count: int, max_words: int = MAX_BROADCAST_WORDS
 ) -> DataFrame:
-    """All rows whose ``on`` occurs in ``others``, and some more: the fewer keys, the fewer more."""
-    digest = F.xxhash64(on)
-    word = F.shiftrightunsigned(digest, 64 - word_bits).alias("_word")
-    mask = _bit(digest).bitwiseOR(_bit(F.shiftright(digest, 6)))
+    """All rows whose ``on`` occurs among the ``count`` rows of ``others``, and 2% of the rest.
 
+    A filter beyond ``max_words`` is broadcast in shards, one after the other, each for its rows.
+    """
+    size, digest = count // _KEYS_PER_WORD + 64, F.xxhash64(on)
+    word = (F.shiftrightunsigned(digest, 12) % size).alias("_word")
+    mask = _bit(digest).bitwiseOR(_bit(F.shiftright(digest, 6)))
     words = others.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
-    probed = rows.select("*", word, mask.alias("_mask")).join(F.broadcast(words), "_word")
-    return probed.where("_bits & _mask = _mask").select(rows.columns)
+
+    def passing(shard: DataFrame) -> DataFrame:
+        probed = rows.select("*", word, mask.alias("_mask")).join(F.broadcast(shard), "_word")
+        return probed.where("_bits & _mask = _mask").select(rows.columns)
+
+    if (shards := math.ceil(size / max_words)) == 1:
+        return passing(words)
+    parts = (passing(words.where(F.col("_word") % shards == number)) for number in range(shards))
+    return reduce(DataFrame.union, map(materialize, parts))
 
 
 def _bit(number: Column) -> Column:

@@ -1,57 +1,112 @@
-"""Exact nearest neighbours by cosine."""
+"""Nearest neighbours by cosine, with the search pruned by clusters.
+
+Each vector belongs to its nearest pivot and is first compared within that cluster. It then visits
+only the clusters whose border with its own is closer than the neighbour that it already has. Large
+clusters are hashed into blocks, so a task multiplies matrices of bounded size. The result is exact
+up to the tolerance; how much is pruned depends on how clustered the vectors are.
+"""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.storage import materialize
+
+TOLERANCE = 5e-5
 VECTORS_PER_BLOCK = 20_000
+
+_MAX_CLUSTERS = 1_000
 _PROBES_PER_PRODUCT = 512
 
 
 def nearest_neighbours(
-    rows: DataFrame, key: str, vector: str, vectors_per_block: int = VECTORS_PER_BLOCK
+    rows: DataFrame,
+    key: str,
+    vector: str,
+    tolerance: float = TOLERANCE,
+    vectors_per_block: int = VECTORS_PER_BLOCK,
 ) -> DataFrame:
     """Add the ``nearest`` other row's key and their cosine ``similarity``; nulls for a lone row.
 
-    The vectors, none of which may be zero, are hashed into blocks. Each task multiplies two blocks
-    as matrices and keeps only each vector's best partner, so no task holds more than two blocks
-    and pairs never become rows. The arithmetic is still quadratic, which is the price of an exact
-    answer in many dimensions: this suits a vocabulary, not the collection itself.
+    No other row's cosine is higher by more than ``tolerance``. No vector may be zero.
     """
-    blocks = max(1, math.ceil(rows.count() / vectors_per_block))
-
-    def search(pair: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("key", ignore_index=True)
-        units = np.stack(tile["vector"])
-        units = units / np.linalg.norm(units, axis=1, keepdims=True)
-        partners, cosines = np.zeros(len(tile), dtype=int), np.full(len(tile), -np.inf)
-        for probing, probed in {pair, pair[::-1]}:
-            probes = np.flatnonzero(tile["block"] == probing)
-            targets = np.flatnonzero(tile["block"] == probed)
-            matrix = units[targets].T
-            for start in range(0, len(probes) if len(targets) else 0, _PROBES_PER_PRODUCT):
-                chunk = probes[start : start + _PROBES_PER_PRODUCT]
-                products = units[chunk] @ matrix
-                products[chunk[:, None] == targets] = -np.inf
-                partners[chunk], cosines[chunk] = targets[products.argmax(1)], products.max(1)
-        found = tile[["key"]].assign(nearest=tile["key"].to_numpy()[partners], similarity=cosines)
-        return found[np.isfinite(cosines)]
-
-    key_type = rows.schema[key].dataType.simpleString()
-    best_per_tile = (
-        rows.select(
-            F.col(key).alias("key"),
-            F.col(vector).alias("vector"),
-            F.pmod(F.hash(key), F.lit(blocks)).alias("block"),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
-        )
-        .groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .applyInPandas(search, f"key {key_type}, nearest {key_type}, similarity double")
-    )
-    best = best_per_tile.groupBy(F.col("key").alias(key)).agg(
-        F.max(F.struct("similarity", "nearest")).alias("best")
+    vectors = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
+    clusters = min(_MAX_CLUSTERS, math.ceil(vectors.count() ** (1 / 3)))
+    drawn = vectors.orderBy(F.xxhash64("key")).take(clusters)
+    pivots = np.array([row.vector / np.linalg.norm(row.vector) for row in drawn])
+
+    placed = materialize(vectors.select("*", F.inline(F.array(_placer(pivots)("vector")))))
+    sizes = placed.groupBy("cluster").agg(F.ceil(F.count("*") / vectors_per_block).alias("blocks"))
+    members = placed.drop("borders")
+    at_home = materialize(_best(_search(members, members, sizes, vectors_per_block)))
+
+    reach = F.sqrt(F.greatest(2 - 2 * (F.nvl("similarity", F.lit(-2)) + tolerance), F.lit(0)))
+    visitors = (
+        placed.join(at_home, "key", "left")
+        .select("*", F.posexplode("borders").alias("other", "border"))
+        .where((F.col("other") != F.col("cluster")) & (F.col("border") < reach))
+        .select("key", "vector", F.col("other").alias("cluster"))
     )
-    return rows.join(best, key, "left").select(*rows.columns, "best.nearest", "best.similarity")
+    found = _best(at_home.union(_search(visitors, members, sizes, vectors_per_block)))
+    joined = rows.join(found.withColumnRenamed("key", key), key, "left")
+    return joined.select(*rows.columns, "nearest", "similarity")
+
+
+def _placer(pivots: np.ndarray):
+    """A function that gives a vector's ``cluster``, and the distance to its border with each."""
+
+    @F.pandas_udf("cluster int, borders array<double>")
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for vectors in batches:
+            matrix = np.stack(vectors)
+            cosines = matrix @ pivots.T / np.linalg.norm(matrix, axis=1, keepdims=True)
+            home = cosines.argmax(axis=1)
+            gaps = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 1e-12))
+            borders = (cosines.max(axis=1, keepdims=True) - cosines) / gaps
+            yield pd.DataFrame({"cluster": home, "borders": list(borders)})
+
+    return place
+
+
+def _search(probes: DataFrame, members: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
+    """Each probe's nearest member in each block of the probe's ``cluster``."""
+
+    def multiply(probing: pd.DataFrame, probed: pd.DataFrame) -> pd.DataFrame:
+        if probing.empty or probed.empty:
+            return pd.DataFrame()
+        probed = probed.sort_values("key", ignore_index=True)
+        left, right = (np.stack(side["vector"]) for side in (probing, probed))
+        left, right = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in (left, right))
+        itself = pd.Index(probed["key"]).get_indexer(probing["key"])
+        partners, cosines = np.zeros(len(left), int), np.zeros(len(left))
+        for start in range(0, len(left), _PROBES_PER_PRODUCT):
+            chunk = slice(start, start + _PROBES_PER_PRODUCT)
+            products = left[chunk] @ right.T
+            products[itself[chunk, None] == np.arange(len(right))] = -np.inf
+            partners[chunk], cosines[chunk] = products.argmax(axis=1), products.max(axis=1)
+        nearest = probed["key"].to_numpy()[partners]
+        return probing[["key"]].assign(nearest=nearest, similarity=cosines)[np.isfinite(cosines)]
+
+    batches = probes.groupBy("cluster").agg(F.ceil(F.count("*") / block_size).alias("batches"))
+    grid = F.broadcast(materialize(sizes.join(batches, "cluster")))
+
+    def tiled(side: DataFrame, split: str, copied: str):
+        places = {
+            split: F.pmod(F.xxhash64("key"), F.col(split)),
+            copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1)),
+        }
+        dealt = side.join(grid, "cluster").select("*", *(c.alias(f"_{n}") for n, c in places.items()))
+        return dealt.groupBy("cluster", "_batches", "_blocks")
+
+    key_type = probes.schema["key"].dataType.simpleString()
+    tiles = tiled(probes, "batches", "blocks").cogroup(tiled(members, "blocks", "batches"))
+    return tiles.applyInPandas(multiply, f"key {key_type}, nearest {key_type}, similarity double")
+
+
+def _best(found: DataFrame) -> DataFrame:
+    best = found.groupBy("key").agg(F.max(F.struct("similarity", "nearest")).alias("best"))
+    return best.select("key", "best.nearest", "best.similarity")

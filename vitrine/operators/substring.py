@@ -82,15 +82,17 @@ def find_terms(
     """
     terms = entries.where(F.col(term).isNotNull()).withColumn("_piece", F.encode(term, _ENCODING))
     heads = _heads(terms)
-    head_count, widths = heads.agg(F.count("*"), F.collect_set("_width")).first()
-    heads = heads.drop("_width")
+    sizes = heads.agg(F.count("*"), F.zeroifnull(F.sum("count")), F.collect_set("_width"))
+    head_count, term_count, widths = sizes.first()
+    heads = heads.drop("_width", "count")
 
     encoded = texts.select(key, F.encode(text, _ENCODING).alias("_text"))
     positions = _positions(encoded, sorted(widths))
     if head_count <= max_heads:
         hits = positions.join(F.broadcast(heads), "_head")
     else:
-        likely = possible_matches(positions.select(key, "_start", "_head"), heads, "_head")
+        hashed = positions.select(key, "_start", "_head")
+        likely = possible_matches(hashed, heads, "_head", head_count)
         found = likely.join(heads.hint("merge"), "_head")
         spans = F.collect_list(F.struct("_start", "_length")).alias("_spans")
         per_text = found.groupBy(key).agg(spans).join(encoded, key)
@@ -101,7 +103,7 @@ def find_terms(
         key, start, _slice("_text", start, length).alias("_piece")
     )
     return (
-        possible_matches(pieces, terms, "_piece")
+        possible_matches(pieces, terms, "_piece", term_count)
         .groupBy(key, "_piece")
         .agg((F.min(start) + 1).alias("first_position"))
         .join(terms, "_piece")
@@ -118,14 +120,14 @@ def _slice(encoded: str, start: Column, length: Column) -> Column:
 
 
 def _heads(terms: DataFrame) -> DataFrame:
-    """The distinct pairs of head hash and term length. A head is as wide as its term allows."""
+    """The number of terms by head hash and length. A head is as wide as its term allows."""
     length = _code_points("_piece")
     width = F.coalesce(*(F.when(length >= width, width) for width in _HEAD_WIDTHS), F.lit(0))
-    return terms.select(
+    return terms.groupBy(
         F.xxhash64(_slice("_piece", F.lit(0), width)).alias("_head"),
         width.alias("_width"),
         length.alias("_length"),
-    ).distinct()
+    ).count()
 
 
 def _positions(encoded: DataFrame, widths: list[int]) -> DataFrame:

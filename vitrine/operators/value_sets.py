@@ -1,30 +1,28 @@
 """The distinct values of many columns per group, for groups of any size.
 
-Every task reduces its share of a group to sets before the shuffle. So the task that finishes a
-group receives no rows, only one copy of its values from each task before it. That is little with
-a few hundred tasks. With more, a hot group is first made distinct value by value, all over the
-cluster, and each of its values arrives just once.
+The rows are computed once and stored, and the groups are measured from that table. Every task then
+reduces its share of an ordinary group to sets before the shuffle. A hot group is first made
+distinct value by value, all over the cluster, so that each of its values reaches the task that
+finishes the group just once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.partitioning import ROWS_PER_SALT, hot_keys, with_salts
+from vitrine.storage import materialize
 
 VALUE_SETS = "value_sets"
 SOURCE_ROWS = "source_rows"
 
-MAX_FAN_IN = 256
-
 
 def distinct_values(
     rows: DataFrame,
     by: Sequence[str],
     cells: Column,
     width: int,
-    max_fan_in: int = MAX_FAN_IN,
     max_group_rows: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Per group: its ``value_sets`` and the number of its ``source_rows``.
@@ -32,16 +30,10 @@ def distinct_values(
     ``value_sets`` holds, for each of the first ``width`` positions of the array ``cells``, the
     distinct non-null values in no particular order.
     """
-
-    def with_cells(part: DataFrame) -> DataFrame:
-        return part.select(*by, cells.alias("cells"), F.lit(1).alias(SOURCE_ROWS))
-
-    if _tasks_per_stage(rows.sparkSession) <= max_fan_in:
-        weighted = with_cells(rows)
-    else:
-        marked = with_salts(rows, by, hot_keys(rows, by, max_group_rows))
-        hot, ordinary = marked.where("_salts > 1"), marked.where("_salts = 1")
-        weighted = with_cells(ordinary).unionByName(_one_row_per_value(with_cells(hot), by, width))
+    stored = materialize(rows.select(*by, cells.alias("cells")))
+    marked = with_salts(stored, by, hot_keys(stored, by, max_group_rows))
+    ordinary = marked.where("_salts = 1").select(*by, "cells", F.lit(1).alias(SOURCE_ROWS))
+    weighted = ordinary.unionByName(_one_row_per_value(marked.where("_salts > 1"), by, width))
 
     sets = ", ".join(f"collect_set(get(cells, {index}))" for index in range(width))
     return weighted.groupBy(*by).agg(
@@ -62,13 +54,6 @@ def unite_values(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return collected.select(*by, united.alias(VALUE_SETS), SOURCE_ROWS)
 
 
-def _tasks_per_stage(spark: SparkSession) -> int:
-    """How wide the session is set up to run: its shuffle partitions or its cores."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _one_row_per_value(rows: DataFrame, by: Sequence[str], width: int) -> DataFrame:
     """Rows that hold one distinct value each. Those of the first position carry the row count."""
     index, cell = F.col("index"), F.col("cell")

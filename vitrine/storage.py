@@ -1,17 +1,21 @@
 """Shared storage: folder listings, scratch space and intermediate results."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system that holds ``location``, and the location as a path on it."""
@@ -47,35 +51,78 @@ def require_replaceable(spark: SparkSession, folder: str, own_prefixes: tuple[st
             raise FileExistsError(f"Will not replace {folder}: {name!r} is not earlier output.")
 
 
-def create_empty_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder, unless it is there and empty, and return its full URI."""
-    require_replaceable(spark, folder, own_prefixes=())
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they are there."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """A location in full, as PyArrow's file systems take it."""
+    file_system, path = _locate(spark, location)
+    return re.sub(r"^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    file_system, path = _locate(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, location)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new location below the session's checkpoint folder, which every executor can reach."""
+    """A new location below the session's checkpoint folder, which every executor can reach.
+
+    Only a local session may lack that setting. It uses the space that ``spark.local.dir`` gives it.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
+        context.setCheckpointDir(SparkFiles.getRootDirectory())
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new scratch folder that is removed when the application ends."""
+    """A new scratch folder, removed when its ``temporary_scope`` or the application ends."""
     folder = scratch_folder(spark, "temporary")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def temporary_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders that a ``with`` block makes as soon as it ends."""
+    token = _scoped_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a temporary table, which outlives any executor.
 
