@@ -1,6 +1,7 @@
 """Merging rows into records, and looking after the master table."""
 
 import logging
+import random
 import re
 from pathlib import Path
 
@@ -91,7 +92,7 @@ def test_accepted_and_quarantined_rows_together_are_the_delivery(spark, awkward_
 
 
 def test_applying_a_delivery_again_changes_no_record(spark, folder):
-    master = VersionedTable(spark, folder)
+    master = VersionedTable(spark, folder, KEY)
     current = table(spark, "catalogue_records", [record("2001-1", shape="oval"), record("TBC")])
     rows = delivery(spark, [record("2001-1", shape="NA"), record("2001-2"), record("x")])
 
@@ -126,6 +127,7 @@ def test_misread_records_are_altered_lost_or_invented(spark):
         'h\n2001-1,"Says ""A, B""",pots\n2001-2,sound,jugs\n',
         'h\n2002-1,"see ""A""\n2002-7 too",pots\n',
         'h\n2003-1,"C:\\",pots\n2003-2,swallowed,jugs\n',
+        'h\r\n2004-1,"two\r\nlines",pots\r\n2004-2,"two\nlines",jugs\r\n',
     ]
     files = table(spark, "catalogue_files", [(n, "", None, body) for n, body in enumerate(bodies)])
     assert bag(misread_records(files)) == bag(
@@ -135,6 +137,7 @@ def test_misread_records_are_altered_lost_or_invented(spark):
             ('2002-7 too"', "invented", None),
             ("2003-1", "altered", ["image", "object_work_type"]),
             ("2003-2", "lost", None),
+            ("2004-1", "altered", ["image"]),
         ]
     )
 
@@ -162,7 +165,12 @@ class TestSpillRepair:
         ),
         "inch mark closes nothing": (
             ['"Says ""A', 'B"" by hand', '7" wide', None, None],
-            ['"Says ""A', 'B"" by hand', '7" wide', None, None, "unclosed"],
+            ['Says "A, B" by hand', '7" wide', None, None, None, "truncated"],
+        ),
+        "no end in sight": (['"Says', "Kin", "", "", ""], ['"Says', "Kin", "", "", "", "unclosed"]),
+        "two spills, the first cut short": (
+            ['"Says ""A', 'B""', '"Also ""C', 'D"" here"', "Kin"],
+            ['Says "A, B"', 'Also "C, D" here', "Kin", None, None, "truncated"],
         ),
         "balanced": (['"A" and "B"', "", "", "", ""], ['"A" and "B"', "", "", "", "", "sound"]),
         "plain": (["", "Ferry travel", "", "", ""], ["", "Ferry travel", "", "", "", "sound"]),
@@ -180,12 +188,26 @@ class TestSpillRepair:
         expected = ((case, *cells, "T", "L") for case, (_, cells) in self.CASES.items())
         assert bag(found) == bag(expected)
 
-    def test_leaves_only_unclosed_spills_and_touches_nothing_else(self, spark, medium_dir):
-        before = read_table(spark, medium_dir, "catalogue_records")
+    def test_sound_records_come_back_after_spilling(self, spark):
+        def spilled(cells):
+            quoted = ('"' + c.replace('"', '""') + '"' if '"' in c else c for c in cells)
+            return [piece for cell in quoted for piece in cell.split(", ")]
+
+        draw = random.Random(5)
+        values = ["Kin", "Salt", "", 'Says "A, B".', 'Marked "C, D", worn, and faint.']
+        sound = {str(number): draw.choices(values, k=6) for number in range(40)}
+
+        def as_records(cells_of):
+            return [(key, *(cells_of(cells) + [""] * 49)[:49]) for key, cells in sound.items()]
+
+        repaired = repair_spills(table(spark, "catalogue_records", as_records(spilled)))
+        assert bag(repaired.drop("repair")) == bag(as_records(list))
+
+    def test_leaves_no_spill_and_touches_nothing_else(self, spark, data_root):
+        before = read_table(spark, str(data_root / "sf0.1"), "catalogue_records")
         repaired = repair_spills(before)
         old, new = by_key(before), by_key(repaired)
 
         changed = {key for key in old if old[key] != new[key][:-1]}
-        assert changed and changed == {key for key in new if new[key].repair == "repaired"}
-        unclosed = {key for key in new if new[key].repair == "unclosed"}
-        assert set(by_key(find_spills(repaired))) == unclosed
+        assert changed and changed == {key for key in new if new[key].repair != "sound"}
+        assert find_spills(repaired).isEmpty()

@@ -87,7 +87,7 @@ def test_backslash_escape_shifts_the_cells_after_a_doubled_quote(spark):
 
 
 def test_backslash_escape_reads_files_as_sparks_default_reader_does(spark, medium_dir, tmp_path):
-    files = read_table(spark, medium_dir, "catalogue_files").where("NOT contains(body, '\\r')")
+    files = read_table(spark, medium_dir, "catalogue_files")
     for row in files.collect():
         (tmp_path / f"{row.file_id}.csv").write_bytes(row.body.encode())
     expected = spark.read.csv(str(tmp_path), CATALOGUE_SCHEMA, header=True, multiLine=True)
@@ -96,6 +96,27 @@ def test_backslash_escape_reads_files_as_sparks_default_reader_does(spark, mediu
     assert bag(parse_with_backslash_escape(files).drop("file_id", "row_no")) == bag(expected)
 
 
+def test_backslash_escape_follows_each_files_own_line_ending(spark, tmp_path):
+    # Made-up files with mixed line endings.
+    bodies = [
+        'h\r\n1,"a ""A, B"" x.\nmore",n\r\n2,"a"\nb,c\r\n3,"a""b\nc",d\r\n',
+        'h\r\n1,a\nb,c\r\n2,"q\r\nr\ns\rt",y\r\n3,a\rb\r\n\n4\r\n\r\n5\r\r\n6,a\nb',
+        'h\n1,a\r\n2,"q\r\nr",y\n4,"x"\r\n\r\n5,"a""b\r\nc"\n',
+        'h\r1,a\nb\r2,"q\rr"\r\n3\r',
+    ]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    expected = spark.read.csv(str(tmp_path), CATALOGUE_SCHEMA, header=True, multiLine=True)
+    rows = read_catalogue(spark, str(tmp_path), escape="\\")
+    assert bag(bind_cells(rows.select("row"), CATALOGUE_COLUMNS)) == bag(expected)
+
+
+def test_backslash_escape_takes_a_row_of_any_width(spark):
+    files = table(spark, "catalogue_files", [(1, "", None, "h\n" + "x," * 30_000 + "\ny")])
+    parsed = parse_with_backslash_escape(files).select(KEY, CATALOGUE_COLUMNS[-1])
+    assert bag(parsed) == bag([("x", "x"), ("y", None)])
+
+
 def test_dictionary_file_keeps_entries_with_a_malformed_integer(spark, tmp_path):
     path = tmp_path / "types.csv"
     path.write_bytes(b'a,b,c,d\r\n"pots, lidded",Clay,30,365\r\n\r\njugs,Clay,soon,yearly\r\n')
@@ -117,6 +138,7 @@ def test_untyped_files_get_the_narrowest_type_that_fits_every_cell(spark):
 
 def test_document_files_keep_their_names_and_bodies(spark, tmp_path):
     files = {"2020-1 to 5.json": '{\n"id": "x"\n}', "2020-2 +%41\xe9.json": "{", "blank.json": "\n"}
+    files["empty.json"] = ""
     for name, body in files.items():
         (tmp_path / name).write_text(body)
     stored = read_document_files(spark, str(tmp_path))

@@ -14,6 +14,7 @@ BACKSLASHED_QUOTES = r'(?:[^"\\]++|\\["\\]?+)*+'
 
 _OPENING_QUOTE = r'(?<![^,\r\n])"'
 _CELL = rf'(?:"{DOUBLED_QUOTES}"?+)?+[^,]*+'
+_ROW = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{DOUBLED_QUOTES}"?+|")++'
 _EMPTY_CELL = r',|""(?![^,\r\n])|"\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -23,15 +24,14 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def csv_rows(text: Column, quoted: str = DOUBLED_QUOTES) -> Column:
+def csv_rows(text: Column) -> Column:
     """The non-empty rows. Line breaks inside quotes stay; an unclosed quote runs to the end."""
-    return F.regexp_extract_all(text, F.lit(_row_pattern(quoted)), 0)
+    return F.regexp_extract_all(text, F.lit(_ROW), 0)
 
 
 def csv_runs(text: Column) -> Column:
     """The text in runs: a row together with the rows after it whose first cell is empty."""
-    row = _row_pattern(DOUBLED_QUOTES)
-    return F.regexp_extract_all(text, F.lit(rf"{row}(?:[\r\n]++(?={_EMPTY_CELL}){row})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"{_ROW}(?:[\r\n]++(?={_EMPTY_CELL}){_ROW})*+"), 0)
 
 
 def csv_cells(row: Column) -> Column:
@@ -40,6 +40,12 @@ def csv_cells(row: Column) -> Column:
     return F.when(row.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(row, ","))
 
 
+def csv_row(cells: Column) -> Column:
+    """The row that holds these cells. A null cell becomes an empty one."""
+    escaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def first_cell(text: Column) -> Column:
     """The first cell of a row or run, found without looking further; null if it is empty."""
     raw = F.regexp_extract(text, rf'(?:"{DOUBLED_QUOTES}"?+)?+[^,\r\n]*+', 0)
@@ -57,8 +63,28 @@ def ends_inside_quotes(text: Column) -> Column:
     return ~text.rlike(rf'\A(?:[^"]++|{_OPENING_QUOTE}{DOUBLED_QUOTES}"|(?<=[^,\r\n])")*+\z')
 
 
-def _row_pattern(quoted: str) -> str:
-    return rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{quoted}"?+|")++'
+def backslashed_rows(text: Column, width: int) -> Column:
+    """The rows that Spark's multi-line reader finds with its default escape, up to ``width`` cells.
+
+    That reader takes the text's first line ending for the ending of all rows, and turns it into LF
+    inside quotes. In a text with another ending, an LF ends a row too, unless it stands in the
+    middle of an unquoted cell.
+    """
+
+    def rows(ending: str, before_ending: str, before_any_ending: str) -> Column:
+        quoted = rf'"{BACKSLASHED_QUOTES}"?+{before_any_ending}'
+        cell = rf"(?>{quoted}|(?!\n){before_ending}(?!\z)|{before_any_ending})"
+        row = rf"({cell}(?:,{cell}){{0,{width - 1}}}+)(?:,{cell})*+"
+        found = F.array_remove(F.regexp_extract_all(text, F.lit(row), 1), "")
+        return F.transform(found, lambda one: F.replace(one, F.lit(ending), F.lit("\n")))
+
+    first_ending = F.regexp_extract(text, r"\r\n?|\n", 0)
+    with_crlf = rows("\r\n", r"(?:[^,\r]++|\r(?!\n))*+", r"(?:[^,\r\n]++|\r(?!\n))*+")
+    return (
+        F.when(first_ending == "\r\n", with_crlf)
+        .when(first_ending == "\r", rows("\r", r"[^,\r]*+", r"[^,\r\n]*+"))
+        .otherwise(rows("\n", r"[^,\n]*+", r"[^,\n]*+"))
+    )
 
 
 def _unquote(cell: Column) -> Column:

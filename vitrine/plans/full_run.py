@@ -60,6 +60,7 @@ def run_catalogue(
     now: datetime | None = None,
     csv_files: int | None = None,
     classifier: TextClassifier | None = None,
+    escape: str = '"',
 ) -> RunOutputs:
     """Merge the catalogue, classify its objects and write all outputs, replacing earlier ones.
 
@@ -71,7 +72,7 @@ def run_catalogue(
     provenance = Provenance(f"{output_folder}/documents", now)
     records, dictionary = side_by_side(
         spark,
-        lambda: merge_files(read_catalogue(spark, catalogue_location)),
+        lambda: merge_files(read_catalogue(spark, catalogue_location, escape=escape)),
         lambda: materialize(read_dictionary(spark, dictionary_location)),
     )
     model, documents, catalogue = side_by_side(

@@ -23,35 +23,40 @@ from vitrine.functions.json import constant
 from vitrine.operators.partitioning import salted_join
 from vitrine.operators.value_sets import VALUE_SETS
 from vitrine.plans.ingest import collect_file_values
-from vitrine.plans.records import collect_values, valid_records
+from vitrine.plans.records import valid_records
 from vitrine.schema import KEY, VALUE_COLUMNS
-from vitrine.sources.catalogue import fill_file_keys, keyed_rows, parse_with_backslash_escape
+from vitrine.sources.catalogue import keyed_rows, misread_keyed_rows
 from vitrine.storage import materialize
 
 # An odd run of quotes that ends a word. After a digit it is taken for an inch mark.
 _CLOSING_QUOTE = r'(?<![0-9"])(?:"")*+"(?= |\z)'
 
+_OUTCOMES = ["sound", "repaired", "truncated", "unclosed"]
+
 
 def _is_unbalanced(cell: Column) -> Column:
     quotes = F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit('"')))
     return quotes % 2 == 1
 
 
-def _first_cell(is_wanted: Callable[[Column, Column], Column]) -> Column:
-    """The index of the first of ``cells`` that is wanted, given the cell and its index."""
-    position = F.array_position(F.transform("cells", is_wanted), True)
+def _first_cell(is_wanted: Callable[[Column], Column], after: Column | int = -1) -> Column:
+    """The index of the first wanted one of ``cells`` that stands ``after`` an index."""
+    wanted = F.transform("cells", lambda cell, index: (index > after) & is_wanted(cell))
+    position = F.array_position(wanted, True)
     return F.nullif(position.cast("int") - 1, F.lit(-1))
 
 
-def _with_spill(records: DataFrame, closes: Callable[[Column], Column]) -> DataFrame:
-    """Pack the ``cells`` and add the indexes of the first spill's ``start`` and ``end``."""
-    start = _first_cell(lambda cell, _: cell.startswith('"') & _is_unbalanced(cell))
-    end = _first_cell(lambda cell, index: (index > F.col("start")) & closes(cell))
-    return (
-        pack_cells(records)
-        .withColumn("start", start)
-        .withColumn("end", F.when(F.col("start").isNotNull(), end))
-    )
+def _opens(cell: Column) -> Column:
+    return cell.startswith('"') & _is_unbalanced(cell)
+
+
+def _closes(cell: Column) -> Column:
+    return _is_unbalanced(cell) & cell.rlike(_CLOSING_QUOTE)
+
+
+def _splits_quotation(cell: Column) -> Column:
+    """Whether a cell has only one of the two doubled quotes around a quotation."""
+    return F.regexp_count(cell, F.lit('""')) % 2 == 1
 
 
 def _may_have_spill() -> Column:
@@ -61,7 +66,11 @@ def _may_have_spill() -> Column:
 
 def find_spills(records: DataFrame) -> DataFrame:
     """Per record with a spill: the column where it starts, the next unbalanced one, and the gap."""
-    located = _with_spill(records.where(_may_have_spill()), _is_unbalanced)
+    located = (
+        pack_cells(records.where(_may_have_spill()))
+        .withColumn("start", _first_cell(_opens))
+        .withColumn("end", _first_cell(_is_unbalanced, after=F.col("start")))
+    )
     return located.where(F.col("start").isNotNull()).select(
         KEY,
         cell_name(F.col("start")).alias("start_column"),
@@ -80,8 +89,7 @@ def misread_records(files: DataFrame) -> DataFrame:
     def merged(collected: DataFrame, name: str) -> DataFrame:
         return collected.select(KEY, merged_cells(F.col(VALUE_SETS)).alias(name))
 
-    misread = fill_file_keys(pack_cells(parse_with_backslash_escape(files)))
-    wrong = collect_values(valid_records(misread))
+    wrong = collect_file_values(valid_records(misread_keyed_rows(files)))
     right = collect_file_values(valid_records(keyed_rows(files)))
     compared = merged(right, "right").join(merged(wrong, "wrong"), KEY, "full")
 
@@ -98,29 +106,51 @@ def misread_records(files: DataFrame) -> DataFrame:
 
 
 def repair_spills(records: DataFrame) -> DataFrame:
-    """All records, with each one's first spill rejoined and the displaced cells moved back.
+    """All records, with their spills rejoined one by one and the displaced cells moved back.
 
-    ``repair`` is 'sound', 'repaired' or 'unclosed'. Without a closing quote the size of the shift
-    is unknown, so such a record is flagged and left unchanged. The last column always stays: a
-    shifted row lost its own last cells, so text there came from another row of the record.
+    ``repair`` tells the worst that was met: 'sound'; 'repaired'; 'truncated' if a description lost
+    its closing quote, perhaps with its last words, and was ended at the cell that completes its
+    quotation; or 'unclosed' if nothing shows where a spill ends, so that it was left as it is. The
+    last column always stays: a shifted row lost its own last cells, so text there came from another
+    row of the record.
     """
-    suspects = materialize(
-        _with_spill(
-            records.where(_may_have_spill()),
-            lambda cell: _is_unbalanced(cell) & cell.rlike(_CLOSING_QUOTE),
-        ).select(KEY, "cells", "start", "end")
-    )
-    is_closed = F.col("end").isNotNull()
-    outcome = F.when(is_closed, "repaired").when(F.col("start").isNotNull(), "unclosed")
-    repaired = suspects.join(_resident_values(suspects, records), KEY, "left").select(
-        KEY,
-        F.when(is_closed, _rearranged_cells()).otherwise(F.col("cells")).alias("cells"),
-        outcome.otherwise("sound").alias("repair"),
+    start, end, last = F.col("start"), F.col("end"), len(VALUE_COLUMNS) - 1
+    suspects = pack_cells(records.where(_may_have_spill())).select(
+        KEY, "cells", F.lit(-1).alias("start"), F.lit(0).alias("outcome")
     )
-    sound = records.where(~_may_have_spill()).withColumn("repair", F.lit("sound"))
+    suspects = materialize(_with_next_spill(suspects))
+    while not suspects.where(start.isNotNull()).isEmpty():
+        outcome = F.when(F.col("is_closed"), 1).when(end.isNotNull(), 2).when(start.isNotNull(), 3)
+        mended = suspects.join(_resident_values(suspects, records), KEY, "left").select(
+            KEY,
+            F.when(end.isNotNull(), _rearranged_cells()).otherwise(F.col("cells")).alias("cells"),
+            F.coalesce(start, F.lit(last)).alias("start"),
+            F.greatest("outcome", outcome).alias("outcome"),
+        )
+        suspects = materialize(_with_next_spill(mended))
+
+    repaired = suspects.select(KEY, "cells", F.lit(_OUTCOMES)[F.col("outcome")].alias("repair"))
+    sound = records.where(~_may_have_spill()).withColumn("repair", F.lit(_OUTCOMES[0]))
     return sound.unionByName(unpack_cells(repaired))
 
 
+def _with_next_spill(suspects: DataFrame) -> DataFrame:
+    """Move ``start`` on to the next spill, and add its ``end``, which precedes any further one."""
+    start = F.col("start")
+    further = _first_cell(lambda cell: _opens(cell) & ~_closes(cell), after=start)
+
+    def end_at(is_end: Callable[[Column], Column]) -> Column:
+        end = _first_cell(is_end, after=start)
+        return F.when(further.isNull() | (end < further), end)
+
+    completed = F.when(_splits_quotation(F.get("cells", start)), end_at(_splits_quotation))
+    return (
+        suspects.withColumn("start", _first_cell(_opens, after=start))
+        .withColumn("end", end_at(_closes))
+        .withColumns({"is_closed": F.isnotnull("end"), "end": F.coalesce("end", completed)})
+    )
+
+
 def _resident_values(suspects: DataFrame, records: DataFrame) -> DataFrame:
     """Per record, a map from each cell that was spilled into to the text that belongs there.
 
@@ -172,7 +202,8 @@ def _rearranged_cells() -> Column:
         return F.substr(own, F.coalesce(F.length(before_spill(index)) + 2, F.lit(1)))
 
     quoted = F.array_join(F.transform(F.sequence(start, end), spilled), ", ")
-    description = F.replace(F.regexp_replace(quoted, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    outer_quotes = F.when(F.col("is_closed"), r'\A"|"\z').otherwise(r'\A"')
+    description = F.replace(F.regexp_replace(quoted, outer_quotes, ""), F.lit('""'), F.lit('"'))
 
     def rearranged(cell: Column, index: Column) -> Column:
         source = index + end - start

@@ -4,11 +4,15 @@ A *keyed row* has its ``file_id``, the text of the ``row``, and the key that it
 continues. The key is null for the rows before a file's first one.
 """
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.csv import (
-    BACKSLASHED_QUOTES,
+    backslashed_rows,
+    csv_row,
     csv_rows,
     csv_runs,
     first_cell,
@@ -25,17 +29,31 @@ from vitrine.sources.csv_files import (
     split_bodies,
 )
 from vitrine.sources.tables import SCHEMAS, is_table
+from vitrine.storage import materialize
+
+ESCAPES = ('"', "\\")
 
 _ROWS_KEPT_TOGETHER = 4_096
 
 
 def read_catalogue(
-    spark: SparkSession, location: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    location: str,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    escape: str = ESCAPES[0],
 ) -> DataFrame:
-    """The keyed rows of a CSV file, folder or glob, or of a Parquet table of files."""
+    """The keyed rows of a CSV file, folder or glob, or of a Parquet table of files.
+
+    With a backslash as ``escape``, each file is read whole and the way older releases did.
+    """
+    if escape not in ESCAPES:
+        raise ValueError(f"A quote is escaped by one of {ESCAPES}, not by {escape!r}.")
+    to_rows = keyed_rows if escape == '"' else misread_keyed_rows
     if is_table(location):
         files = spark.read.schema(SCHEMAS["catalogue_files"]).parquet(location)
-        return keyed_rows(files.select("file_id", "body"))
+        return to_rows(files.select("file_id", "body"))
+    if escape != '"':
+        return to_rows(read_small_files(spark, location, sys.maxsize))
 
     rows = keyed_rows(read_small_files(spark, location, max_whole_file_bytes))
     large = read_large_files(spark, location, max_whole_file_bytes)
@@ -81,11 +99,19 @@ def parse_with_backslash_escape(files: DataFrame) -> DataFrame:
     They used Spark's default escape, a backslash. A doubled quote then ends the quoting, so the
     next comma or line break ends the cell and the later cells shift.
     """
-    rows = _data_rows(split_bodies(files.select("file_id", "body"), BACKSLASHED_QUOTES))
+    split = partial(backslashed_rows, width=len(CATALOGUE_COLUMNS))
+    rows = _data_rows(split_bodies(files.select("file_id", "body"), split))
     rows = spread(rows, "file_id", "row_no")
     parsed = rows.withColumn("cells", F.from_csv("row", CATALOGUE_DDL, {"escape": "\\"}))
     return parsed.select("file_id", "row_no", "cells.*")
 
 
+def misread_keyed_rows(files: DataFrame) -> DataFrame:
+    """Keyed rows that hold the cells which ``parse_with_backslash_escape`` finds."""
+    row = csv_row(F.array(*CATALOGUE_COLUMNS)).alias("row")
+    rows = parse_with_backslash_escape(files).select("file_id", "row_no", KEY, row)
+    return fill_file_keys(materialize(rows)).select("file_id", KEY, "row")
+
+
 def _data_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("row_no") > 0)

@@ -5,18 +5,12 @@ is, and cannot read files that are stored in a table.
 """
 
 from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.csv import (
-    DOUBLED_QUOTES,
-    csv_cells,
-    csv_rows,
-    ends_inside_quotes,
-    without_byte_order_mark,
-)
+from vitrine.functions.csv import csv_cells, csv_rows, ends_inside_quotes, without_byte_order_mark
 from vitrine.operators.running import Aggregate, accumulate
 from vitrine.storage import materialize
 
@@ -24,9 +18,9 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 LINES_PER_CHUNK = 4_096
 
 
-def split_bodies(files: DataFrame, quoted: str = DOUBLED_QUOTES) -> DataFrame:
+def split_bodies(files: DataFrame, split: Callable[[Column], Column] = csv_rows) -> DataFrame:
     """Replace each file's ``body`` by its numbered rows. The other columns stay."""
-    rows = csv_rows(without_byte_order_mark(F.col("body")), quoted)
+    rows = split(without_byte_order_mark(F.col("body")))
     numbered = files.select("*", F.posexplode(rows).alias("row_no", "row")).drop("body")
     return numbered.withColumn("row_no", F.col("row_no").cast("long"))
 

@@ -1,11 +1,13 @@
 """Published JSON documents."""
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.json import PARSER_OPTIONS, parse_object
 from vitrine.schema import CATALOGUE_COLUMNS, published_name
 from vitrine.sources.loose_files import file_name, modified_at
+from vitrine.storage import arrow_uri, small_table
 
 _METADATA = ", ".join(f"{published_name(name)} string" for name in CATALOGUE_COLUMNS)
 
@@ -50,9 +52,16 @@ def read_document_export(spark: SparkSession, folder: str, shape: str = "string"
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON file per document, in the shape of the stored documents table.
-
-    Spark does not list files of zero bytes, so those are missing.
-    """
+    """A folder with one JSON file per document, in the shape of the stored documents table."""
     files = spark.read.text(folder, wholetext=True)
-    return files.select(file_name(), modified_at(), F.col("value").alias("body"))
+    filled = files.select(file_name(), modified_at(), F.col("value").alias("body"))
+
+    # Spark gives no row for a file of zero bytes, so those are taken from the folder's listing.
+    file_system, root = FileSystem.from_uri(arrow_uri(spark, folder))
+    empty = [
+        (file.base_name, file.mtime, "")
+        for file in file_system.get_file_info(FileSelector(root))
+        if file.size == 0 and not file.base_name.startswith((".", "_"))
+    ]
+    listed = small_table(spark, empty, "file_name string, modified_at timestamp, body string")
+    return filled.union(listed.withColumn("modified_at", listed.modified_at.cast("timestamp_ntz")))
