@@ -62,3 +62,10 @@ def test_matrices_agree_with_spark_ml(spark, measurements, method):
 def test_one_row_gives_only_the_diagonal(spark, method):
     found = matrix(spark, method, pd.DataFrame({"a": [1.0], "b": [2.0]}))
     np.testing.assert_array_equal(found, [[1.0, np.nan], [np.nan, 1.0]])
+
+
+@pytest.mark.parametrize("magnitude", [1e160, 1e-170, 2e307, 1e-320])
+def test_pearson_holds_at_any_magnitude(spark, magnitude):
+    rows = [(n * magnitude, -n * magnitude) for n in (1.0, -8.0, 4.0)]
+    matrix = pearson(spark.createDataFrame(rows, "a double, b double"))
+    assert matrix.where("dim_a < dim_b").first().coefficient == pytest.approx(-1)

@@ -24,8 +24,16 @@ _MIN_BUCKETS, _MAX_BUCKETS = 32, 10_000
 
 
 def pearson(table: DataFrame) -> DataFrame:
-    """Pearson's matrix in one pass; each task sends on a single row of sums."""
-    return _correlate(table, origin=table.first() or [0.0] * len(table.columns))
+    """Pearson's matrix from two scans, of which each task sends on a single row.
+
+    The first finds each column's magnitude. Scaling by the nearest power of two loses no digit, and
+    keeps the squares of huge or tiny values within the range of a double.
+    """
+    extremes = (F.struct(F.max(F.abs(name)), F.first(name)) for name in table.columns)
+    largest, first = zip(*table.agg(*extremes).first())
+    scales = [2.0 ** -max(math.frexp(value or 0.0)[1], -1000) for value in largest]
+    scaled = table.withColumns({c: F.col(c) * scale for c, scale in zip(table.columns, scales)})
+    return _correlate(scaled, origin=[(value or 0.0) * scale for value, scale in zip(first, scales)])
 
 
 def spearman(table: DataFrame, row_id: str) -> DataFrame:

@@ -2,64 +2,69 @@
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.keys import accession_numbers, is_valid_key, strip_key
 from vitrine.operators.components import connected_components
-from vitrine.operators.partitioning import salted_join
+from vitrine.operators.partitioning import attach, salted_join
+from vitrine.operators.running import accumulate
 from vitrine.plans.records import valid_records
 from vitrine.schema import KEY
 from vitrine.storage import materialize
 
 _WIDE_DIGITS = "".join(chr(ord("\N{FULLWIDTH DIGIT ZERO}") + digit) for digit in range(10))
-_PREFIX_YEAR_AND_REST = r"(?s)\A([^0-9]*+)([0-9]{4}|[0-9]{2})(-[0-9].*)"
-_SET_AND_PIECE = r"\A([0-9]{4}-[0-9]++)-([0-9]{1,6})(?![0-9])"
+_KEY_PARTS = r"(?s)\A([^0-9]*+)([0-9]{4}|[0-9]{2})([-/])([0-9].*)"
+_SET_AND_PIECE = r"\A([0-9]{4}-[0-9]++)-([0-9]++)"
+_HIGHEST_PIECE = 2**63 - 1
 
 
 def key_repairs(records: DataFrame, this_year: int) -> DataFrame:
     """For each record that its key keeps out of every export, the key that was probably meant.
 
     ``fault`` is the first that applies of 'no_number' (nothing to suggest), 'prefix', 'short_year',
-    'leading_space' and 'wide_digits'. A two-digit year is read as the latest such year up to
-    ``this_year``. ``taken`` warns that another record has the suggested key already.
+    'leading_space', 'slash' and 'wide_digits'. A two-digit year is read as the latest such year up
+    to ``this_year``. ``taken`` warns that another record has the suggested key, or is given it too.
     """
     key = F.col(KEY)
     plain = F.translate(key, _WIDE_DIGITS, string.digits)
-    prefix, year, rest = (F.regexp_extract(plain, _PREFIX_YEAR_AND_REST, n) for n in (1, 2, 3))
+    prefix, year, mark, rest = (F.regexp_extract(plain, _KEY_PARTS, n) for n in (1, 2, 3, 4))
     is_short = F.length(year) == 2
     fault = (
         F.when(year == "", "no_number")
         .when(strip_key(prefix) != "", "prefix")
         .when(is_short, "short_year")
         .when(prefix != "", "leading_space")
+        .when(mark == "/", "slash")
         .otherwise("wide_digits")
     )
     latest_such_year = this_year - F.pmod(this_year - year.try_cast("int"), F.lit(100))
     full_year = F.when(is_short, latest_such_year.cast("string")).when(year != "", year)
     repairs = records.where(~is_valid_key(key)).select(
-        key, fault.alias("fault"), F.concat(full_year, rest).alias("suggested_key")
+        key, fault.alias("fault"), F.concat(full_year, F.lit("-"), rest).alias("suggested_key")
     )
 
-    # A record without a suggestion looks up its own key, so that those do not meet in one task.
-    holders = valid_records(records).select(key.alias("holder"))
-    looked_up = repairs.join(holders, F.coalesce("suggested_key", KEY) == F.col("holder"), "left")
-    return looked_up.select(*repairs.columns, F.col("holder").isNotNull().alias("taken"))
+    claims = repairs.select("suggested_key").union(valid_records(records).select(key))
+    contested = claims.dropna().groupBy("suggested_key").count().where("count > 1")
+    looked_up = attach(repairs, materialize(contested), ["suggested_key"], "left")
+    return looked_up.select(*repairs.columns, F.isnotnull("count").alias("taken"))
 
 
 def missing_pieces(records: DataFrame) -> DataFrame:
     """Per set, the runs of piece numbers from 1 that have no record although a higher one has.
 
-    A piece number has at most six digits, which bounds the window over a set's distinct pieces.
+    A piece whose number does not fit into 64 bits stands after all others.
     """
+    number = F.regexp_extract(KEY, _SET_AND_PIECE, 2).try_cast("long")
     pieces = records.where(F.col(KEY).rlike(_SET_AND_PIECE)).select(
         F.regexp_extract(KEY, _SET_AND_PIECE, 1).alias("set_number"),
-        F.regexp_extract(KEY, _SET_AND_PIECE, 2).try_cast("int").alias("piece"),
+        F.coalesce(number, F.lit(_HIGHEST_PIECE)).alias("piece"),
     )
-    previous = F.lag("piece", default=0).over(Window.partitionBy("set_number").orderBy("piece"))
-    runs = pieces.distinct().select(
+    distinct = pieces.distinct().withColumn("previous", F.col("piece"))
+    in_order = accumulate(distinct, {"previous": F.max}, "piece", ["set_number"], inclusive=False)
+    runs = in_order.select(
         "set_number",
-        (previous + 1).alias("first_missing"),
+        (F.zeroifnull("previous") + 1).alias("first_missing"),
         (F.col("piece") - 1).alias("last_missing"),
     )
     return runs.where("first_missing <= last_missing")

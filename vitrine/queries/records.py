@@ -179,7 +179,7 @@ def upsert_catalogue_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.apply_delivery(
         read_table(spark, data_dir, "catalogue_rows"),
         read_table(spark, data_dir, "catalogue_records"),
-        VersionedTable(spark, scratch_folder(spark, "master")),
+        VersionedTable(spark, scratch_folder(spark, "master"), KEY),
     )
 
 
@@ -222,15 +222,20 @@ SELECT accession_no_csv,
             WHEN {stripped("part.prefix")} <> '' THEN 'prefix'
             WHEN length(part.digits) = 2 THEN 'short_year'
             WHEN part.prefix <> '' THEN 'leading_space'
+            WHEN part.mark = '/' THEN 'slash'
             ELSE 'wide_digits' END AS fault,
        CASE length(part.digits)
             WHEN 2 THEN if(part.digits > '{AS_OF:%y}', '19', '20') WHEN 4 THEN ''
-       END || part.digits || part.rest AS suggested_key,
-       coalesce(suggested_key IN (SELECT accession_no_csv FROM catalogue_records), false) AS taken
+       END || part.digits || '-' || part.rest AS suggested_key,
+       suggested_key IS NOT NULL AND (
+           suggested_key IN (SELECT accession_no_csv FROM catalogue_records)
+           OR count(*) OVER (PARTITION BY suggested_key) > 1
+       ) AS taken
 FROM (
     SELECT accession_no_csv, regexp_extract(
         translate(accession_no_csv, '０１２３４５６７８９', '0123456789'),
-        '(?s)^([^0-9]*)([0-9]{{4}}|[0-9]{{2}})(-[0-9].*)', ['prefix', 'digits', 'rest']
+        '(?s)^([^0-9]*)([0-9]{{4}}|[0-9]{{2}})([-/])([0-9].*)',
+        ['prefix', 'digits', 'mark', 'rest']
     ) AS part
     FROM catalogue_records WHERE NOT {IS_VALID}
 )
@@ -248,9 +253,12 @@ SELECT set_number, lag(piece, 1, 0) OVER (PARTITION BY set_number ORDER BY piece
        piece - 1 AS last_missing
 FROM (
     SELECT DISTINCT regexp_extract(accession_no_csv, '^[0-9]+-[0-9]+') AS set_number,
-           TRY_CAST(regexp_extract(accession_no_csv, '^[0-9]+-[0-9]+-([0-9]+)', 1) AS INT) AS piece
+           coalesce(
+               TRY_CAST(regexp_extract(accession_no_csv, '^[0-9]+-[0-9]+-([0-9]+)', 1) AS BIGINT),
+               9223372036854775807
+           ) AS piece
     FROM catalogue_records
-    WHERE regexp_matches(accession_no_csv, '^[0-9]{4}-[0-9]+-[0-9]{1,6}([^0-9]|$)')
+    WHERE regexp_matches(accession_no_csv, '^[0-9]{4}-[0-9]+-[0-9]')
 )
 QUALIFY first_missing <= last_missing
 """
