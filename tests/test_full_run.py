@@ -100,7 +100,7 @@ def test_command_line_keeps_master_and_documents_up_to_date(spark, tmp_path):
         main(["upsert", delivery, str(master)])
         main(sync)
 
-    synced = VersionedTable(spark, str(documents)).read()
+    synced = VersionedTable(spark, str(documents), "file_name").read()
     assert bag(synced.selectExpr(KEY, "action", "get_json_object(body, '$.title')")) == bag(
         [("2016-1", "keep", "a"), ("2016-2", "rewrite", "c"), ("2016-3", "add", "d")]
     )

@@ -100,8 +100,45 @@ def test_documents_unpack_into_a_file_each(spark, tmp_path, folder, caplog):
     }
     assert bag(left_out) == bag((f"{key}.json",) for key in unfit)
     assert "no file can have" in caplog.text
-    with pytest.raises(FileExistsError):
-        publishing.unpack_documents(spark, folder, str(files))
+
+    whole = {path: path.read_text() for path in files.iterdir()} | {files / "notes.txt": "keep"}
+    (files / "notes.txt").write_text("keep")
+    (files / "2016-3.gz.json").write_text("outdated")
+    publishing.unpack_documents(spark, folder, str(files))
+    assert {path: path.read_text() for path in files.iterdir()} == whole
+
+
+def test_files_are_created_replaced_kept_or_unusable(spark, tmp_path):
+    stored = {"2016-1.json": "old", "_a:b.json": "", ".json": "\ufeff\r\n", "x.txt": "", "\0.json": ""}
+    data_dir = write_tables(
+        tmp_path,
+        catalogue_records=map(record, ["2016-1", "2016-1 ", "2016-2\r\n", "2016-3/4", "TBC"]),
+        stored_documents=[(name, AS_OF, body) for name, body in stored.items()],
+    )
+    refreshed = queries.refresh_document_files(spark, data_dir).collect()
+    assert bag((*row[:3], json.loads(row[3])["id"] if all(row) else row[3]) for row in refreshed) == bag(
+        [
+            ("2016-1.json", "replaced", "2016-1", "2016-1"),
+            ("2016-2.json", "created", "2016-2\r\n", "2016-2\r\n"),
+            ("2016-3/4.json", "unusable", "2016-3/4", None),
+            ("_a:b.json", "kept", None, ""),
+            (".json", "kept", None, "\ufeff\r\n"),
+            ("x.txt", "unusable", None, None),
+            ("\0.json", "unusable", None, None),
+        ]
+    )
+
+
+def test_exported_documents_restore_their_records(spark, awkward_dir, tmp_path, valid, winners):
+    exported = queries.export_json_documents(spark, awkward_dir).collect()
+    stored = table(spark, "stored_documents", [(r.file_name, AS_OF, r.document) for r in exported])
+    # A made-up cut-off body.
+    damaged = table(spark, "stored_documents", [("cut.json", AS_OF, '{"metadata": {')])
+    folders = str(tmp_path / "records"), str(tmp_path / "unusable")
+
+    restored = archive.restore_records(stored.union(damaged), *folders)
+    assert bag(restored) == bag((*valid[key], f"{name}.json") for name, key in winners.items())
+    assert bag(spark.read.parquet(folders[1])) == bag(damaged)
 
 
 def test_documents_are_exported_once_per_file_name(spark, awkward_dir, winners, check_document):
@@ -178,7 +215,7 @@ def test_index_entries_are_created_replaced_or_kept(spark, awkward_dir, winners,
 def test_repeating_the_upsert_leaves_the_same_index(spark, small_dir, folder):
     records = read_table(spark, small_dir, "catalogue_records")
     stored = read_table(spark, small_dir, "stored_documents")
-    index, provenance = VersionedTable(spark, folder), Provenance(folder, AS_OF)
+    index, provenance = VersionedTable(spark, folder, "doc_id"), Provenance(folder, AS_OF)
     first, second = (publishing.upsert_index(records, stored, index, provenance) for _ in range(2))
     assert bag(first.drop("action")) == bag(second.drop("action"))
 
@@ -194,7 +231,7 @@ def test_unreadable_documents_are_set_aside_whole(spark, folder):
 def test_sync_touches_only_what_changed_and_then_rests(spark, awkward_dir, folder, check_document):
     records = read_table(spark, awkward_dir, "catalogue_records")
     stored = read_table(spark, awkward_dir, "stored_documents")
-    copy, provenance = VersionedTable(spark, folder), Provenance(folder, AS_OF)
+    copy, provenance = VersionedTable(spark, folder, "file_name"), Provenance(folder, AS_OF)
 
     actions = by_key(archive.sync_documents(records, stored, copy, provenance), "file_name")
     before, after = (by_key(rows[stored.columns], "file_name") for rows in (stored, copy.read()))
@@ -207,6 +244,8 @@ def test_sync_touches_only_what_changed_and_then_rests(spark, awkward_dir, folde
             check_document(document.body, actions[name][KEY])
 
     later = replace(provenance, created_at=AS_OF.replace(year=2025))
-    again = archive.sync_documents(records, copy.read(), copy, later)
+    files = set(Path(folder).rglob("*"))
+    again = archive.sync_documents(records, stored, copy, later)
+    assert set(Path(folder).rglob("*")) == files
     assert {row.action for row in again.collect()} == {"keep"}
     assert by_key(copy.read()[stored.columns], "file_name") == after

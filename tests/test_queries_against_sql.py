@@ -19,6 +19,7 @@ from vitrine.queries import (
 STATEMENTS = {
     ingest.parse_catalogue_csv: ingest.PARSED_ROWS_SQL,
     ingest.ingest_catalogue_files: ingest.INGESTED_RECORDS_SQL,
+    ingest.record_version_history: ingest.RECORD_VERSIONS_SQL,
     ingest.audit_catalogue_files: ingest.FILE_AUDIT_SQL,
     ingest.read_type_dictionary: ingest.DICTIONARY_ENTRIES_SQL,
     ingest.blank_fill_csv_copy: ingest.BLANK_FILL_REPORT_SQL,
@@ -39,6 +40,7 @@ STATEMENTS = {
     publishing.flatten_record_content: publishing.FLAT_CONTENT_SQL,
     publishing.file_name_collisions: publishing.NAME_COLLISIONS_SQL,
     publishing.read_stored_documents: publishing.DOCUMENT_STATUS_SQL,
+    publishing.restore_records_from_documents: publishing.RESTORED_RECORDS_SQL,
     publishing.sync_document_folder: publishing.SYNC_ACTIONS_SQL,
     publishing.document_field_changes: publishing.FIELD_CHANGES_SQL,
     dictionary.match_object_types: dictionary.ENTRY_MATCHES_SQL,

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.helpers import bag
+from vitrine.concurrency import side_by_side
 from vitrine.sinks.exports import export_csv, export_json_lines, export_parquet
 from vitrine.sinks.tables import IncrementalTable, VersionedTable
-from vitrine.storage import CHECKPOINT_SETTING, materialize
+from vitrine.storage import CHECKPOINT_SETTING, exists, materialize, temporary_scope
 
 
 def failing(rows):
@@ -53,17 +54,46 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
-def test_a_stopped_write_leaves_the_old_version(spark, folder):
-    table = VersionedTable(spark, folder)
-    assert table.read() is None
-    table.replace(spark.range(2))
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outside = materialize(spark.range(5))
+    with temporary_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(outside).inputFiles())
+    assert outside.count() == 5 and inside and not any(exists(spark, file) for file in inside)
 
-    with pytest.raises(PySparkException):
-        table.replace(failing(spark.range(9)))
-    assert bag(table.read()) == bag([(0,), (1,)])
 
-    table.replace(table.read().selectExpr("id + 5 AS id"))
-    assert bag(table.read()) == bag([(5,), (6,)])
+class TestVersionedTable:
+    @pytest.fixture
+    def table(self, spark, folder):
+        table = VersionedTable(spark, folder, "id", buckets=8)
+        assert table.read() is None
+        self.put(table, 0, "first")
+        return table
+
+    def put(self, table, key, value):
+        rows = table.spark.range(100).withColumn("value", F.lit("old"))
+        return table.upsert(rows.where(rows.id == key).withColumn("value", F.lit(value)), rows)
+
+    def test_one_key_rewrites_one_bucket(self, table):
+        before = set(table.read().inputFiles())
+        reopened = VersionedTable(table.spark, table.folder, "id", buckets=3)
+        actions = self.put(reopened, 7, "new").groupBy("value", "action").count()
+
+        assert len(before) == 8 and len(set(table.read().inputFiles()) - before) == 1
+        assert bag(actions) == bag([("first", "kept", 1), ("old", "kept", 98), ("new", "replaced", 1)])
+
+    def test_a_stopped_write_leaves_the_old_version(self, table):
+        before = table.read()
+        with pytest.raises(PySparkException):
+            table.upsert(failing(before), before, changed_keys=before.select("id"))
+        assert bag(table.read()) == bag(before)
+        assert self.put(table, 1, "new").where("value = 'old'").count() == 98
+
+    def test_only_its_own_superseded_buckets_are_removed(self, table):
+        reopened = VersionedTable(table.spark, table.folder, "id")
+        for value in "abcd":
+            self.put(reopened, 7, value)
+        assert len(list(Path(table.folder).glob("*/bucket=*"))) == 8 + 2
+        assert bag(table.read().where("value <> 'old'")) == bag([(0, "first"), (7, "d")])
 
 
 class TestIncrementalTable:

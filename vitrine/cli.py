@@ -18,9 +18,11 @@ from vitrine.plans.archive import sync_documents
 from vitrine.plans.full_run import run_catalogue
 from vitrine.plans.publishing import unpack_documents
 from vitrine.plans.records import apply_delivery
+from vitrine.schema import KEY
 from vitrine.session import get_session
 from vitrine.sinks.exports import export_parquet
 from vitrine.sinks.tables import VersionedTable
+from vitrine.sources.catalogue import ESCAPES
 from vitrine.sources.documents import read_document_files
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage import small_table
@@ -63,6 +65,7 @@ def _run(options: argparse.Namespace) -> None:
         now=options.as_of,
         csv_files=options.csv_files,
         classifier=TextClassifier.load(options.use_model) if options.use_model else None,
+        escape=options.escape,
     )
     if options.model:
         outputs.classifier.save(options.model)
@@ -74,29 +77,27 @@ def _unpack(options: argparse.Namespace) -> None:
 
 def _upsert(options: argparse.Namespace) -> None:
     spark = get_session(options.master)
-    master = VersionedTable(spark, options.records)
-    current = _newest(master, "catalogue_records", options.start_from, spark.read.parquet)
-    _count_actions(apply_delivery(spark.read.parquet(options.delivery), current, master))
+    master = VersionedTable(spark, options.records, KEY, options.buckets)
+    first = _first_rows(spark, "catalogue_records", options.start_from, spark.read.parquet)
+    _count_actions(apply_delivery(spark.read.parquet(options.delivery), first, master))
 
 
 def _sync(options: argparse.Namespace) -> None:
     spark = get_session(options.master)
-    records = VersionedTable(spark, options.records).read()
+    records = VersionedTable(spark, options.records, KEY).read()
     if records is None:
         raise SystemExit(f"{options.records} holds no master table.")
-    copy = VersionedTable(spark, options.documents)
+    copy = VersionedTable(spark, options.documents, "file_name", options.buckets)
     read_files = partial(read_document_files, spark)
-    stored = _newest(copy, "stored_documents", options.start_from, read_files)
+    stored = _first_rows(spark, "stored_documents", options.start_from, read_files)
     _count_actions(sync_documents(records, stored, copy, Provenance(copy.folder, datetime.now())))
 
 
-def _newest(
-    table: VersionedTable, kind: str, start_from: str | None, read: Callable[[str], DataFrame]
+def _first_rows(
+    spark: SparkSession, kind: str, start_from: str | None, read: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """The table's newest version. Before the first: the rows to start from, or none."""
-    if (rows := table.read()) is not None:
-        return rows
-    return read(start_from) if start_from else small_table(table.spark, [], SCHEMAS[kind])
+    """What a table holds before its first version: the rows to start from, or none."""
+    return read(start_from) if start_from else small_table(spark, [], SCHEMAS[kind])
 
 
 def _count_actions(rows: DataFrame) -> None:
@@ -137,12 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the result here as Parquet instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show")
 
+    keyed = argparse.ArgumentParser(add_help=False)
+    keyed.add_argument("--buckets", type=int, default=256, help="hash buckets of a new table")
+
     run = commands.add_parser("run", help="from raw CSV to documents, catalogue and schedule")
     run.add_argument("catalogue", help="CSV file, folder or glob, or a .parquet table of files")
     run.add_argument("dictionary", help="CSV file, or a .parquet table of its lines")
     run.add_argument("output", help="folder for the outputs; earlier ones in it are replaced")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run; default: now")
     run.add_argument("--csv-files", type=int, help="number of files per CSV export")
+    run.add_argument("--escape", choices=ESCAPES, default=ESCAPES[0], help="the quotes' escape")
     model = run.add_mutually_exclusive_group()
     model.add_argument("--model", help="save the fitted classifier in this folder")
     model.add_argument("--use-model", help="classify with the one saved here instead of training")
@@ -150,16 +155,16 @@ def _parser() -> argparse.ArgumentParser:
 
     unpack = commands.add_parser("unpack", help="write each document to a file of its own")
     unpack.add_argument("documents", help="the documents folder of a run")
-    unpack.add_argument("folder", help="a new or empty folder")
+    unpack.add_argument("folder", help="where to put them; files of the same name are replaced")
     unpack.set_defaults(action=_unpack)
 
-    upsert = commands.add_parser("upsert", help="merge a delivery into the master table")
+    upsert = commands.add_parser("upsert", parents=[keyed], help="merge a delivery into the master")
     upsert.add_argument("delivery", help="Parquet table of ragged rows")
     upsert.add_argument("records", help="folder with the versions of the master table")
     upsert.add_argument("--start-from", help="Parquet table of records for the first version")
     upsert.set_defaults(action=_upsert)
 
-    sync = commands.add_parser("sync", help="rebuild the documents whose records have changed")
+    sync = commands.add_parser("sync", parents=[keyed], help="rebuild the outdated documents")
     sync.add_argument("records", help="folder with the versions of the master table")
     sync.add_argument("documents", help="folder with the versions of the document table")
     sync.add_argument("--start-from", help="folder of JSON files for the first version")

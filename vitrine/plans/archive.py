@@ -1,16 +1,18 @@
 """Looking after the documents that earlier releases published."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.cells import CELLS, unpack_cells
 from vitrine.functions.documents import Provenance, document_json, metadata
-from vitrine.functions.keys import document_file_name
+from vitrine.functions.keys import document_file_name, is_valid_key
 from vitrine.operators.partitioning import spread
 from vitrine.plans.publishing import published_records
 from vitrine.schema import KEY, TITLE, TYPE_TEXT, VALUE_COLUMNS, published_name
 from vitrine.sinks.exports import export_parquet
 from vitrine.sinks.tables import VersionedTable
 from vitrine.sources.documents import parse_time_stamp, with_document
+from vitrine.storage import materialize
 
 
 def validate_documents(stored: DataFrame, folder: str) -> DataFrame:
@@ -47,32 +49,55 @@ def validate_documents(stored: DataFrame, folder: str) -> DataFrame:
 def sync_documents(
     records: DataFrame, stored: DataFrame, copy: VersionedTable, provenance: Provenance
 ) -> DataFrame:
-    """Write the stored documents, brought up to date, as the next version of a working ``copy``.
+    """Bring a working ``copy`` of the documents up to date. Its first version starts as ``stored``.
 
-    A document is built only if it is new or its metadata differs from the record; the others keep
-    their body and time. Documents without a record are left out. Returns the ``action`` taken for
-    each file name: 'add', 'rewrite', 'keep' or 'delete'. The copy notes it too, with the key.
+    A document is built and written only if it is new or its metadata differs from the record; the
+    others keep their body and time. Documents without a record are deleted. Returns the ``action``
+    taken for each file name, with the key: 'add', 'rewrite', 'keep' or 'delete'.
     """
-    stored = stored.select("file_name", "modified_at", "body")
-    paired = spread(published_records(records), "file_name").join(stored, "file_name", "left")
+    if (current := copy.read()) is None:
+        current = stored.select("file_name", "modified_at", "body")
+    paired = published_records(records).join(spread(current, "file_name"), "file_name", "full")
     action = (
-        F.when(F.col("body").isNull(), "add")
+        F.when(F.col(KEY).isNull(), "delete")
+        .when(F.col("body").isNull(), "add")
         .when(F.col("document.metadata").eqNullSafe(metadata()), "keep")
         .otherwise("rewrite")
     )
+    judged = with_document(paired, "metadata").withColumn("action", action)
+    body = F.when(F.col("action").isin("add", "rewrite"), document_json(provenance))
+    report = materialize(judged.select("file_name", "action", KEY, body.alias("body")))
 
-    def kept_or(column: str, new: Column) -> Column:
-        return F.when(F.col("action") == "keep", F.col(column)).otherwise(new).alias(column)
+    now = F.lit(provenance.created_at.isoformat()).cast("timestamp_ntz").alias("modified_at")
+    changes = report.where(F.isnotnull("body")).select("file_name", now, "body")
+    copy.upsert(changes, current, changed_keys=report.where("action <> 'keep'")[["file_name"]])
+    return report.drop("body")
 
-    now = F.lit(provenance.created_at.isoformat()).cast("timestamp_ntz")
-    contents = kept_or("modified_at", now), kept_or("body", document_json(provenance))
-    judged = with_document(paired, "metadata").withColumn("action", action)
-    written = copy.replace(judged.select("file_name", *contents, "action", KEY))
 
-    stale = stored.join(written, "file_name", "left_anti")
-    return written.select("file_name", "action", KEY).unionByName(
-        stale.select("file_name", F.lit("delete").alias("action")), allowMissingColumns=True
+def restore_records(stored: DataFrame, folder: str, unusable_folder: str) -> DataFrame:
+    """Rebuild the master table in ``folder`` from the documents, with each record's ``file_name``.
+
+    A valid key's last modified document gives all its cells; ties go to the lowest file name.
+    Documents without a valid key in readable metadata are set aside in ``unusable_folder``.
+    """
+    cells = F.array(*(F.col(f"document.metadata.{published_name(c)}") for c in VALUE_COLUMNS))
+    key = F.col(f"document.metadata.{KEY}")
+    is_usable = is_valid_key(key).eqNullSafe(True)
+    parsed = materialize(
+        with_document(stored, "metadata").select(
+            F.when(is_usable, key).alias(KEY),
+            cells.alias(CELLS),
+            "file_name",
+            "modified_at",
+            F.when(~is_usable, F.col("body")).alias("body"),
+        )
     )
+    export_parquet(parsed.where(F.isnull(KEY)).drop(KEY, CELLS), unusable_folder)
+
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("modified_at")
+    newest = F.min_by(F.struct(CELLS, "file_name"), F.struct(age, "file_name")).alias("newest")
+    winners = parsed.where(F.isnotnull(KEY)).groupBy(KEY).agg(newest)
+    return export_parquet(unpack_cells(winners.select(KEY, "newest.*")), folder)
 
 
 def field_changes(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.concurrency import side_by_side
 from vitrine.functions.documents import Provenance, document, document_json
 from vitrine.functions.keys import (
     DOCUMENT_SUFFIX,
@@ -14,14 +13,14 @@ from vitrine.functions.keys import (
     may_lose_file_name,
     stable_uuid,
 )
-from vitrine.operators.keyed import upsert
-from vitrine.operators.partitioning import salted_join, spread
+from vitrine.operators.partitioning import attach, salted_join, spread
 from vitrine.plans.records import valid_records
 from vitrine.schema import KEY, TITLE, TYPE_TEXT
 from vitrine.sinks.exports import export_csv, export_json_lines, export_parquet
-from vitrine.sinks.files import export_files
+from vitrine.sinks.files import export_files, is_usable_name, with_file_bodies
 from vitrine.sinks.tables import VersionedTable
 from vitrine.sources.documents import read_document_export
+from vitrine.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -50,30 +49,29 @@ def name_collisions(records: DataFrame) -> DataFrame:
     )
 
 
-def _contested(records: DataFrame) -> DataFrame:
-    return valid_records(records).where(may_lose_file_name(F.col(KEY)))
-
-
-def _surviving_contested_keys(records: DataFrame) -> DataFrame:
-    lowest = valid_records(records).groupBy(document_id(F.col(KEY))).agg(F.min(KEY).alias(KEY))
-    return _contested(lowest).select(KEY)
-
-
 def displaced_keys(records: DataFrame) -> DataFrame:
-    """The keys that get no document, with the file name that they lose to a lower key."""
-    displaced = _contested(records).join(_surviving_contested_keys(records), KEY, "left_anti")
-    return displaced.select(KEY, document_file_name(F.col(KEY)).alias("file_name"))
+    """The keys that get no document, with the file name that they lose to a lower key.
+
+    Few keys can lose their name at all, so only the holders of those keys' names are compared.
+    """
+    names = valid_records(records).select(KEY, document_file_name(F.col(KEY)).alias("file_name"))
+    contested = names.where(may_lose_file_name(F.col(KEY)))
+    holders = names.join(contested.select("file_name").distinct(), "file_name", "left_semi")
+    winners = holders.groupBy("file_name").agg(F.min(KEY).alias(KEY))
+    return contested.join(winners, KEY, "left_anti")
 
 
-def published_records(records: DataFrame) -> DataFrame:
-    """The valid records that get a document, with its ``file_name``.
+def published_records(records: DataFrame, displaced: DataFrame | None = None) -> DataFrame:
+    """The valid records that get a document, with its ``file_name``, from one scan.
 
-    Collisions are settled on the keys alone, and only the few records that could lose one are
-    joined with the outcome. All others pass without a shuffle.
+    Collisions are settled beforehand on the keys alone. Give the ``displaced_keys`` if they are
+    stored already.
     """
-    safe = valid_records(records).where(~may_lose_file_name(F.col(KEY)))
-    survivors = _contested(records).join(_surviving_contested_keys(records), KEY, "left_semi")
-    return safe.unionByName(survivors).withColumn("file_name", document_file_name(F.col(KEY)))
+    if displaced is None:
+        displaced = materialize(displaced_keys(records))
+    marked = attach(valid_records(records), displaced, [KEY], "left")
+    survivors = marked.where(F.isnull("file_name"))
+    return survivors.withColumn("file_name", document_file_name(F.col(KEY)))
 
 
 def export_documents(records: DataFrame, provenance: Provenance, report_folder: str) -> DataFrame:
@@ -82,33 +80,57 @@ def export_documents(records: DataFrame, provenance: Provenance, report_folder:
     Keys that lose their file name are logged and listed in ``report_folder``. Returns a scan of
     the export, with each ``document`` as JSON text.
     """
-    spark = records.sparkSession
-    documents = spread(published_records(records), KEY).select(
+    displaced = export_parquet(displaced_keys(records), report_folder)
+    documents = published_records(spread(records, KEY), displaced).select(
         "file_name", document(provenance).alias("document")
     )
-    _, lost = side_by_side(
-        spark,
-        lambda: export_json_lines(documents, provenance.path),
-        lambda: export_parquet(displaced_keys(records), report_folder).count(),
-    )
-    if lost:
+    export_json_lines(documents, provenance.path)
+    if lost := displaced.count():
         logger.warning("%d keys lose their file name to a lower key; see %s", lost, report_folder)
-    return read_document_export(spark, provenance.path)
+    return read_document_export(records.sparkSession, provenance.path)
 
 
 def unpack_documents(spark: SparkSession, export_folder: str, folder: str) -> DataFrame:
-    """Write each document of an export to a file of its own, in a new or empty folder.
+    """Write each document of an export to a file of its own, as ``write_document_files`` does."""
+    documents = read_document_export(spark, export_folder).withColumnRenamed("document", "body")
+    return write_document_files(documents, folder)
+
+
+def write_document_files(documents: DataFrame, folder: str) -> DataFrame:
+    """Create or replace the file of each document in a folder. Other files stay.
 
     A key with a slash, say, gives a name that no file can have. Such names are logged and returned.
     """
-    documents = read_document_export(spark, export_folder)
-    left_out = export_files(documents.withColumnRenamed("document", "body"), folder).drop("body")
+    left_out = export_files(documents, folder).select("file_name")
     if count := left_out.count():
         examples = [row.file_name for row in left_out.take(5)]
         logger.warning("%d documents have a name that no file can have: %r", count, examples)
     return left_out
 
 
+def refresh_files(records: DataFrame, present: DataFrame, provenance: Provenance) -> DataFrame:
+    """Write every record's document into the folder ``provenance.path``, and read all files back.
+
+    ``present`` has the ``file_name`` of each document that was there before. The ``action`` for a
+    name is 'unusable', 'replaced', 'created' or 'kept'.
+    """
+    displaced = materialize(displaced_keys(records))
+    published = published_records(spread(records, KEY), displaced)
+    write_document_files(published.withColumn("body", document_json(provenance)), provenance.path)
+
+    before = present.select("file_name", F.lit(True).alias("was_there"))
+    action = (
+        F.when(~is_usable_name(F.col("file_name")), "unusable")
+        .when(F.isnull(KEY), "kept")
+        .when(F.col("was_there"), "replaced")
+        .otherwise("created")
+    )
+    paired = published.join(before, "file_name", "full")
+    names = paired.select("file_name", action.alias("action"), KEY)
+    usable = with_file_bodies(names.where("action <> 'unusable'"), provenance.path)
+    return usable.unionByName(names.where("action = 'unusable'"), allowMissingColumns=True)
+
+
 def index_requests(
     records: DataFrame, provenance: Provenance, index: str = INDEX_NAME
 ) -> DataFrame:
@@ -124,30 +146,27 @@ def index_requests(
     )
 
 
-def load_index(stored: DataFrame, index: VersionedTable) -> DataFrame:
-    """Start an index table from stored documents, unread. An index that exists is left as it is."""
-    current = index.read()
-    if current is not None:
-        return current
+def _stored_entries(stored: DataFrame) -> DataFrame:
     name = F.col("file_name")
-    entries = stored.where(name.endswith(DOCUMENT_SUFFIX)).select(
+    return stored.where(name.endswith(DOCUMENT_SUFFIX)).select(
         F.left(name, F.length(name) - len(DOCUMENT_SUFFIX)).alias("doc_id"),
         F.lit(None).cast("string").alias(KEY),
         "body",
     )
-    return index.replace(entries)
 
 
 def upsert_index(
     records: DataFrame, stored: DataFrame, index: VersionedTable, provenance: Provenance
 ) -> DataFrame:
-    """Create or replace the index entry of every published record. Other entries are kept."""
+    """Create or replace the index entry of every published record. Other entries are kept.
+
+    An index without a version starts from the ``stored`` documents, unread.
+    """
     doc_id = document_id(F.col(KEY)).alias("doc_id")
-    entries = spread(published_records(records), KEY).select(
-        doc_id, KEY, document_json(provenance).alias("body")
-    )
+    published = published_records(spread(records, KEY), materialize(displaced_keys(records)))
+    entries = published.select(doc_id, KEY, document_json(provenance).alias("body"))
     ids = valid_records(records).select(doc_id).distinct()
-    return index.replace(upsert(load_index(stored, index), entries, "doc_id", "created", ids))
+    return index.upsert(entries, _stored_entries(stored), "created", ids)
 
 
 def publish_messages(records: DataFrame, provenance: Provenance, topic: str = TOPIC) -> DataFrame:

@@ -17,7 +17,6 @@ from vitrine.functions.cells import (
     unpack_cells,
 )
 from vitrine.functions.keys import is_valid_key, strip_key
-from vitrine.operators.keyed import upsert
 from vitrine.operators.ordering import number_sorted_table
 from vitrine.operators.running import fill_forward
 from vitrine.operators.value_sets import SOURCE_ROWS, VALUE_SETS, distinct_values
@@ -119,14 +118,14 @@ def preview_delivery(rows: DataFrame, current: DataFrame) -> DataFrame:
     return per_column.select(cell_name(F.col("index")).alias("column_name"), *counts)
 
 
-def apply_delivery(rows: DataFrame, current: DataFrame, master: VersionedTable) -> DataFrame:
-    """Merge a delivery and write the ``current`` records, with it upserted, as the new master.
+def apply_delivery(rows: DataFrame, start_from: DataFrame, master: VersionedTable) -> DataFrame:
+    """Merge a delivery and upsert it into the master table, which is returned with its actions.
 
-    ``current`` may be ``master.read()``: the old version stays whole until the new one is.
+    A master without a version starts from the given records.
     """
     delivered = finish_records(_delivered_values(rows))
     keys = valid_records(rows).select(KEY).distinct()
-    return master.replace(upsert(current, delivered, KEY, changed_keys=keys))
+    return master.upsert(delivered, start_from, changed_keys=keys)
 
 
 def write_descending(records: DataFrame, folder: str) -> DataFrame:

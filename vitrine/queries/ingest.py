@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans.full_run import run_catalogue
+from vitrine.plans.history import write_history
 from vitrine.plans.ingest import copy_with_blanks, ingest
 from vitrine.plans.quality import audit_files
 from vitrine.plans.spills import misread_records
 from vitrine.queries import AS_OF
-from vitrine.queries.shared_sql import MERGED_CELLS, for_each
+from vitrine.queries.shared_sql import IS_VALID, MERGED_CELLS, for_each
 from vitrine.schema import CATALOGUE_COLUMNS, ENTRY_ID
 from vitrine.sources.catalogue import parse_files, parse_with_backslash_escape, read_catalogue
 from vitrine.sources.dictionary import read_dictionary
@@ -91,6 +92,46 @@ GROUP BY keyed.accession_no_csv
 """
 
 
+def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record in the dated exports, with its period and what it changed."""
+    files = read_table(spark, data_dir, "catalogue_files")
+    return write_history(files, scratch_folder(spark, "history"))
+
+
+RECORDS_PER_FILE_SQL = f"""
+SELECT * FROM (
+    SELECT {MERGED_CELLS}, file_id, exported_at
+    FROM (
+        SELECT * REPLACE (
+            last_value(accession_no_csv IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY row_no)
+            AS accession_no_csv
+        )
+        FROM ({PARSED_ROWS_SQL}) JOIN catalogue_files USING (file_id)
+    ) AS keyed
+    GROUP BY keyed.accession_no_csv, file_id, exported_at
+)
+WHERE {IS_VALID}
+"""
+
+_CHANGED = for_each("if({name} IS DISTINCT FROM before[{position} - 1], '{name}', NULL)")
+RECORD_VERSIONS_SQL = f"""
+SELECT accession_no_csv, {for_each("{name}")},
+       CAST(row_number() OVER in_time AS INT) AS version, file_id, exported_at AS valid_from,
+       lead(exported_at) OVER in_time AS valid_to,
+       list_filter([{_CHANGED}], lambda name: name IS NOT NULL AND before IS NOT NULL)
+           AS changed_columns
+FROM (
+    SELECT *, lag(cells) OVER (PARTITION BY accession_no_csv ORDER BY exported_at) AS before
+    FROM (
+        SELECT *, [{for_each("{name}")}] AS cells FROM ({RECORDS_PER_FILE_SQL})
+        QUALIFY file_id = max(file_id) OVER (PARTITION BY accession_no_csv, exported_at)
+    )
+)
+WHERE cells IS DISTINCT FROM before
+WINDOW in_time AS (PARTITION BY accession_no_csv ORDER BY exported_at)
+"""
+
+
 def audit_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: changed header, wrong cell counts, truncation and repeated delivery."""
     return audit_files(read_spread(spark, data_dir, "catalogue_files"))

@@ -121,9 +121,9 @@ def upsert_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search-index table after every record's document has been put into it."""
     provenance = _provenance(spark, "search-index")
     index = publishing.upsert_index(
-        read_spread(spark, data_dir, "catalogue_records"),
+        read_table(spark, data_dir, "catalogue_records"),
         read_table(spark, data_dir, "stored_documents"),
-        VersionedTable(spark, provenance.path),
+        VersionedTable(spark, provenance.path, "doc_id"),
         provenance,
     )
     return index.select("doc_id", "action", KEY, "body")
@@ -169,13 +169,39 @@ FROM (
 """
 
 
+def refresh_document_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored documents out as single files, then refresh them in place from the records."""
+    provenance = _provenance(spark, "document-files")
+    stored = read_spread(spark, data_dir, "stored_documents")
+    publishing.write_document_files(stored, provenance.path)
+    records = read_table(spark, data_dir, "catalogue_records")
+    return publishing.refresh_files(records, stored, provenance)
+
+
+def restore_records_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table rebuilt from the newest usable document of each key."""
+    return archive.restore_records(
+        read_spread(spark, data_dir, "stored_documents"),
+        scratch_folder(spark, "restored-records"),
+        scratch_folder(spark, "unusable-documents"),
+    )
+
+
+RESTORED_RECORDS_SQL = f"""
+SELECT {for_each("doc ->> '$.metadata.{published}' AS {name}", CATALOGUE_COLUMNS)}, file_name
+FROM {READABLE_DOCUMENTS}
+WHERE {IS_VALID}
+QUALIFY row_number() OVER (PARTITION BY accession_no_csv ORDER BY modified_at DESC, file_name) = 1
+"""
+
+
 def sync_document_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a working copy of the stored documents up to date; report the action per file."""
     provenance = _provenance(spark, "synced-documents")
     return archive.sync_documents(
         read_table(spark, data_dir, "catalogue_records"),
         read_table(spark, data_dir, "stored_documents"),
-        VersionedTable(spark, provenance.path),
+        VersionedTable(spark, provenance.path, "file_name"),
         provenance,
     )
 

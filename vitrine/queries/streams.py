@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from vitrine.ml.classifier import TextClassifier
 from vitrine.plans.classification import labelled_objects, train
-from vitrine.queries.ingest import PARSED_ROWS_SQL
+from vitrine.queries.ingest import RECORDS_PER_FILE_SQL
 from vitrine.queries.publishing import READABLE_DOCUMENTS
-from vitrine.queries.shared_sql import IS_VALID, MERGED_CELLS, best_entries, days
+from vitrine.queries.shared_sql import best_entries, days
 from vitrine.sources.tables import SCHEMAS, read_collection, read_table, table_path
 from vitrine.storage import scratch_folder
 from vitrine.streaming.catalogue import FileIngest, RowMerge
@@ -101,18 +101,7 @@ def stream_ingest_catalogue_files(spark: SparkSession, data_dir: str) -> DataFra
 
 
 NEWEST_RECORDS_SQL = f"""
-SELECT * FROM (
-    SELECT {MERGED_CELLS}, file_id, exported_at
-    FROM (
-        SELECT * REPLACE (
-            last_value(accession_no_csv IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY row_no)
-            AS accession_no_csv
-        )
-        FROM ({PARSED_ROWS_SQL}) JOIN catalogue_files USING (file_id)
-    ) AS keyed
-    GROUP BY keyed.accession_no_csv, file_id, exported_at
-)
-WHERE {IS_VALID}
+SELECT * FROM ({RECORDS_PER_FILE_SQL})
 QUALIFY row_number() OVER (
     PARTITION BY accession_no_csv ORDER BY exported_at DESC, file_id DESC
 ) = 1

@@ -1,40 +1,70 @@
 """A file per row, for consumers that expect each document under its own name.
 
-Executors write the files through PyArrow, which reaches local and mounted folders, HDFS, S3 and
-GCS. Millions of small files are slow on all of them, so no job depends on this form.
+Executors reach the files through PyArrow, which serves local and mounted folders, HDFS, S3 and
+GCS. Millions of small files are slow on all of them, so no other job depends on this form.
 """
 
-import re
+import hashlib
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vitrine.storage import create_empty_folder
+from vitrine.functions.keys import DOCUMENT_SUFFIX
+from vitrine.storage import arrow_uri, create_folder
 
 _MAX_NAME_BYTES = 255
-_UNFIT_NAME = r"[/\x00]|\A\.{0,2}\z"
+_FILES_READ_AT_ONCE = 256
+
+
+def is_usable_name(name: Column) -> Column:
+    """Whether a document's file can have this name."""
+    fits = ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    return name.endswith(DOCUMENT_SUFFIX) & fits
 
 
 def export_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Write each ``body`` to a file named ``file_name`` in a new or empty folder.
+    """Write each ``body`` to the file ``file_name`` in a folder, in place of any of that name.
 
-    Names must be distinct. A retried task writes the same files again. Returns the rows that
-    were not written because no file can have their name.
+    Names must be distinct, and other files stay. A file is written under a hidden name and then
+    renamed, so it is never seen half-written, and a rerun takes up the drafts of a stopped one.
+    Returns the rows that were not written because their name is unusable.
     """
-    uri = re.sub(r"^s3a:", "s3:", create_empty_folder(rows.sparkSession, folder))
+    create_folder(rows.sparkSession, folder)
+    uri = arrow_uri(rows.sparkSession, folder)
 
     def write(batches):
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, body in zip(*batch.to_pydict().values()):
-                with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
-                    file.write(body)
+                draft = f"{root}/.{hashlib.sha256(name.encode()).hexdigest()}.draft"
+                with file_system.open_output_stream(draft, compression=None) as file:
+                    file.write(body or b"")
+                file_system.move(draft, f"{root}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    name = F.col("file_name")
-    is_unfit = name.rlike(_UNFIT_NAME) | (F.octet_length(name) > _MAX_NAME_BYTES)
-    files = rows.where(~is_unfit).select(name, F.col("body").cast("binary"))
+    is_usable = is_usable_name(F.col("file_name"))
+    files = rows.where(is_usable).select("file_name", F.col("body").cast("binary"))
     files.mapInArrow(write, "files long").write.format("noop").mode("append").save()
-    return rows.where(is_unfit)
+    return rows.where(~is_usable)
+
+
+def with_file_bodies(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of the folder's file that each ``file_name`` names. Nothing is listed."""
+    uri = arrow_uri(rows.sparkSession, folder)
+
+    def read(batches):
+        file_system, root = FileSystem.from_uri(uri)
+
+        def body(name: str) -> str:
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as file:
+                return file.read().decode()
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_READ_AT_ONCE):
+                part = batch.slice(start, _FILES_READ_AT_ONCE)
+                yield part.append_column("body", pa.array(map(body, part["file_name"].to_pylist())))
+
+    return rows.mapInArrow(read, StructType(list(rows.schema)).add("body", "string"))

@@ -1,19 +1,22 @@
 """Parquet tables that change atomically.
 
-Every change goes to a subfolder of its own and counts once Spark has put its success marker
-there, so a reader sees all of a change or none of it. A table has one writer at a time. Folders
-that later ones supersede are left for the storage's retention policy.
+Every change goes to a subfolder of its own and counts only once it is whole, so a reader sees all
+of a change or none of it. A table has one writer at a time.
 """
 
+import json
 import math
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vitrine.storage import exists, list_names
+from vitrine.operators.keyed import upsert
+from vitrine.storage import exists, list_names, move, publish_text, read_text, remove_own_folder
 
 
 def _is_finished(spark: SparkSession, folder: str) -> bool:
@@ -30,31 +33,125 @@ def _write(rows: DataFrame, folder: str) -> None:
     writer.parquet(folder)
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A version's manifest: for each bucket that has rows, the folder that holds them."""
+
+    number: int
+    schema: StructType
+    buckets: int
+    folders: dict[int, str]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that batch jobs replace as a whole, possibly with rows computed from itself."""
+    """A table with one row per ``key``, hashed into ``buckets`` when it is first written.
+
+    A change rewrites only the buckets of its keys, and then publishes a manifest that names the
+    folder of every bucket. The version before stays readable. Older buckets are removed if this
+    object wrote them; those of earlier runs are left for the storage's retention policy.
+    """
 
     spark: SparkSession
     folder: str
-
-    def _versions(self) -> list[int]:
-        return _numbers_descending(self.spark, self.folder, "version")
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version-{version:06d}"
+    key: str
+    buckets: int = 16
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def read(self) -> DataFrame | None:
-        """The newest finished version, or None before the first."""
-        for path in map(self._path, self._versions()):
-            if _is_finished(self.spark, path):
-                return self.spark.read.parquet(path)
+        """The newest version, or None before the first."""
+        newest = self._newest()
+        return newest and self._scan(newest, newest.folders)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        start_from: DataFrame,
+        added: str = "inserted",
+        changed_keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Put whole rows in, and return the table with each row's ``action``, as ``upsert`` does.
+
+        A table without a version holds ``start_from`` before the change. ``changed_keys`` may name
+        more keys than ``changes`` has; the rows of those are deleted.
+        """
+        keys = changes.select(self.key) if changed_keys is None else changed_keys
+        if old := self._newest():
+            touched = {row[0] for row in keys.select(self._bucket(old)).distinct().collect()}
+            current = self._scan(old, touched)
+        else:
+            old = _Version(0, changes.schema, self.buckets, {})
+            touched, current = set(range(self.buckets)), start_from
+
+        new = old
+        if touched:
+            new = self._rewrite(old, touched, upsert(current, changes, self.key, added, keys))
+        untouched = self._scan(new, new.folders.keys() - touched)
+        rewritten = self._scan(new, touched, StructType.fromDDL("action string"))
+        return rewritten.unionByName(untouched.withColumn("action", F.lit("kept")))
+
+    def _bucket(self, version: _Version) -> Column:
+        return F.pmod(F.xxhash64(self.key), version.buckets).alias("bucket")
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.folder}/version-{number:06d}"
+
+    def _newest(self) -> _Version | None:
+        for number in _numbers_descending(self.spark, self.folder, "version"):
+            stored = json.loads(read_text(self.spark, self._manifest(number)))
+            folders = {int(bucket): folder for bucket, folder in stored["folders"].items()}
+            return _Version(number, StructType.fromJson(stored["schema"]), stored["buckets"], folders)
         return None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the next version and return a scan of it."""
-        path = self._path(max(self._versions(), default=0) + 1)
-        _write(rows, path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def _scan(self, version: _Version, buckets: Collection[int], extras=()) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for n, name in version.folders.items() if n in buckets]
+        reader = self.spark.read.schema(StructType([*version.schema, *extras]))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _rewrite(self, old: _Version, touched: set[int], rows: DataFrame) -> _Version:
+        # The suffix keeps this attempt apart from what a stopped one may have left.
+        attempt = f"rows-{old.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        dealt = rows.select("*", self._bucket(old)).hint("rebalance", "bucket")
+        dealt.write.parquet(f"{self.folder}/{attempt}", partitionBy="bucket")
+        fresh = {
+            int(name.removeprefix("bucket=")): f"{attempt}/{name}"
+            for name in list_names(self.spark, f"{self.folder}/{attempt}")
+            if name.startswith("bucket=")
+        }
+        folders = {n: name for n, name in old.folders.items() if n not in touched} | fresh
+        manifest = {"schema": old.schema.jsonValue(), "buckets": old.buckets, "folders": folders}
+        publish_text(self.spark, self._manifest(old.number + 1), json.dumps(manifest))
+
+        for name in self._written - {*old.folders.values(), *folders.values()}:
+            remove_own_folder(self.spark, f"{self.folder}/{name}")
+            self._written.remove(name)
+        self._written.update(fresh.values())
+        return _Version(old.number + 1, old.schema, old.buckets, folders)
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A plain Parquet table, partitioned by ``batch``, to which a stream adds each batch once."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch. A repeated one is only computed, so that Spark saves the stream's state."""
+        target = f"{self.folder}/batch={batch_id}"
+        if exists(self.spark, target):
+            rows.write.format("noop").mode("append").save()
+        else:
+            # Readers of Parquet tables skip a folder whose name starts with an underscore.
+            draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(draft)
+            move(self.spark, draft, target)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        paths = [self.folder] if exists(self.spark, self.folder) else []
+        return self.spark.read.schema(self.schema).parquet(*paths).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -70,7 +167,7 @@ class IncrementalTable:
     spark: SparkSession
     folder: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    combine: Callable[[DataFrame], DataFrame]
     fan_in: int = 16
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
