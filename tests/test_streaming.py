@@ -12,7 +12,7 @@ from vitrine.plans.classification import labelled_objects, predict, train
 from vitrine.plans.labelling import with_labels
 from vitrine.queries import records, streams
 from vitrine.schema import CLASS, TYPE_TEXT
-from vitrine.sinks.tables import IncrementalTable
+from vitrine.sinks.tables import AppendedTable, IncrementalTable
 from vitrine.sources.tables import SCHEMAS, read_collection, read_table
 from vitrine.streaming.catalogue import FileIngest, RowMerge
 from vitrine.streaming.documents import DocumentIndexer
@@ -24,11 +24,13 @@ from vitrine.streaming.words import ArrivalWordCounts, SendingTimeWordCounts, To
 @pytest.fixture
 def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
     """Run a job over a table in three batches. It crashes in the second, after one write."""
-    add = IncrementalTable.add
 
-    def add_and_crash(self, batch_id, rows):
-        add(self, batch_id, rows)
-        raise ConnectionError("made-up outage")
+    def crashing(add):
+        def add_and_crash(self, batch_id, rows):
+            add(self, batch_id, rows)
+            raise ConnectionError("made-up outage")
+
+        return add_and_crash
 
     def run(job, name, batch_number=None):
         rows, inbox = read_table(spark, awkward_dir, name), str(tmp_path / "inbox")
@@ -40,7 +42,8 @@ def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
             stream = read_stream(spark, inbox, SCHEMAS[name])
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(IncrementalTable, "add", add_and_crash)
+                    for kind in (AppendedTable, IncrementalTable):
+                        patch.setattr(kind, "add", crashing(kind.add))
                     job.catch_up(stream)
             else:
                 job.catch_up(stream)
@@ -78,18 +81,29 @@ def test_word_totals_ignore_replays_after_a_restart(spark, folder, run_roughly,
     check(run_roughly(WordTotals(spark, folder), "feed_lines"), streams.WORD_TOTALS_SQL)
 
 
-def test_a_horizon_drops_replays_and_then_forgets_their_ids(spark, tmp_path, folder):
-    job, inbox = WordTotals(spark, folder, horizon="1 hour"), str(tmp_path / "inbox")
-    for hours in ([0, 0], [0, 1], [9]):
-        times = {hour: MIDNIGHT + timedelta(hours=hour) for hour in hours}
-        lines = [(hour, "a", None, times[hour], "word") for hour in hours]
-        table(spark, "feed_lines", lines).write.parquet(inbox, "append")
-        query = job.start(read_stream(spark, inbox, SCHEMAS["feed_lines"]))
-        query.awaitTermination()
+def land_lines(job, inbox, hours):
+    lines = [(hour, "a", None, MIDNIGHT + timedelta(hours=hour), "word") for hour in hours]
+    table(job.spark, "feed_lines", lines).write.parquet(inbox, "append")
+    query = job.start(read_stream(job.spark, inbox, SCHEMAS["feed_lines"]))
+    query.awaitTermination()
+    return query
+
+
+def test_ids_are_kept_on_disk_in_any_session_and_no_line_is_too_late(spark, tmp_path, folder):
+    job = WordTotals(spark.newSession(), folder)
+    for hours in ([0, 0], [9000], [0, 1]):
+        query = land_lines(job, str(tmp_path / "inbox"), hours)
 
     assert bag(job.result().select("word", "occurrences")) == bag([("word", 3)])
-    remembered = spark.read.format("statestore").load(f"{folder}/progress")
-    assert bag(remembered.select("key.line_id")) == bag([(9,)])
+    assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
+
+
+def test_an_old_line_reranks_only_its_own_window(spark, tmp_path, folder):
+    job = TopWords(spark, folder)
+    for hours in ([0, 1, 2], [0, 3]):
+        land_lines(job, str(tmp_path / "inbox"), hours)
+    ranked_in = job.lists.read().select(F.hour("window_start"), "batch_id")
+    assert bag(ranked_in) == bag([(0, 1), (1, 0), (2, 0), (3, 1)])
 
 
 def test_a_late_file_never_overwrites_a_newer_export(spark, folder, run_roughly, check):
@@ -115,6 +129,7 @@ def test_every_document_is_indexed_or_rejected_once(spark, awkward_dir, folder,
 def test_every_request_is_tagged_once(spark, awkward_dir, folder, run_roughly, check):
     job = DictionaryTagger(spark, folder, read_table(spark, awkward_dir, "object_types"))
     check(run_roughly(job, "type_requests"), streams.TAGGED_REQUESTS_SQL)
+    check(spark.read.parquet(job.answers.folder), streams.TAGGED_REQUESTS_SQL)
 
 
 def test_recommendations_equal_batch_predictions(spark, awkward_dir, folder, run_roughly):

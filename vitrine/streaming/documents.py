@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.sinks.tables import IncrementalTable
+from vitrine.sinks.tables import AppendedTable, IncrementalTable
 from vitrine.sources.documents import with_document
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage import cached
@@ -34,9 +34,9 @@ class DocumentIndexer(StreamJob):
         return self._table("index", schema, combine=_newest_version)
 
     @property
-    def rejected(self) -> IncrementalTable:
+    def rejected(self) -> AppendedTable:
         """The files that are not one JSON object with an id."""
-        return self._table("rejected", SCHEMAS["stored_documents"])
+        return self._log("rejected", SCHEMAS["stored_documents"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_document(batch, "id", "title")

@@ -1,18 +1,26 @@
 """What all streaming jobs share: starting, catching up, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.concurrency import side_by_side
-from vitrine.sinks.tables import IncrementalTable
-from vitrine.storage import move, temporary_folder
-from vitrine.streaming.sources import read_stream
+from vitrine.operators.partitioning import estimated_bytes
+from vitrine.sinks.tables import AppendedTable, IncrementalTable
+from vitrine.storage import exists, move, temporary_folder, temporary_scope
+from vitrine.streaming.sources import MAX_BATCH_BYTES, read_stream
+
+# The ids by which streams recognise replays belong on disk, not on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_MAX_INSTALMENTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,11 +47,21 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with ``every='5 seconds'`` keep running."""
+        """Process what has arrived and stop, or with ``every='5 seconds'`` keep running.
+
+        State is kept in RocksDB, unless the session has chosen a store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        for name, value in _STATE_SETTINGS.items():
+            stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scope(self.spark):
+                self.process(batch, batch_id)
+
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -57,31 +75,26 @@ class StreamJob(ABC):
     def replay(self, history: DataFrame, arrival: Column, instalments: int) -> DataFrame:
         """Feed a stored table to the job in order of a numeric ``arrival``, and return the result.
 
-        The rows land, unchanged, in about equal instalments. The job stops after each and resumes
-        for the next, as when a scheduler starts it once per delivery. ``arrival`` may not be null.
+        The rows land, unchanged, in about equal instalments, and in more of them if they would be
+        too large for a batch. The job stops after each and resumes for the next, as when a
+        scheduler starts it once per delivery. ``arrival`` may not be null.
         """
+        count = min(instalments + estimated_bytes(history) // MAX_BATCH_BYTES, _MAX_INSTALMENTS)
+        shares = [step / count for step in range(1, count + 1)]
+        cuts = F.lit(history.agg(F.percentile_approx(arrival, shares)).first()[0] or [0])
+        numbered = history.withColumn("waiting", F.size(F.filter(cuts, lambda cut: cut < arrival)))
         folder = temporary_folder(self.spark)
-        writes = [
-            partial(instalment.write.parquet, f"{folder}/waiting-{number}")
-            for number, instalment in enumerate(_instalments(history, arrival, instalments))
-        ]
-        side_by_side(self.spark, *writes)
-
-        for number in range(len(writes)):
-            move(self.spark, f"{folder}/waiting-{number}", f"{folder}/landed-{number}")
-            landed = read_stream(self.spark, f"{folder}/landed-*", history.schema, max_files=None)
-            self.start(landed).awaitTermination()
+        numbered.write.parquet(folder, "append", partitionBy="waiting")
+
+        for number in range(count):
+            if exists(self.spark, f"{folder}/waiting={number}"):
+                move(self.spark, f"{folder}/waiting={number}", f"{folder}/landed-{number}")
+                landed = read_stream(self.spark, f"{folder}/landed-*", history.schema, None)
+                self.start(landed).awaitTermination()
         return self.result()
 
     def _table(self, name: str, schema: str, **options) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, **options)
 
-
-def _instalments(rows: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
-    """The rows in consecutive ranges of ``arrival``, which a scan can use to skip files."""
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
-    for cut in cuts or []:
-        yield rows.where(arrival <= cut)
-        rows = rows.where(arrival > cut)
-    yield rows
+    def _log(self, name: str, schema: str) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/{name}", schema)

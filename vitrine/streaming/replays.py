@@ -1,10 +1,9 @@
 """Jobs whose source may deliver a row more than once."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitrine.streaming.job import StreamJob
 
@@ -13,24 +12,10 @@ from vitrine.streaming.job import StreamJob
 class DeduplicatingJob(StreamJob):
     """Takes one row per ``id_column``, across batches and restarts.
 
-    By default every id is remembered, which is exact in whatever order the rows come, but lets the
-    state grow with the stream. A ``horizon`` such as '2 hours' bounds it: ids are forgotten once
-    ``time_column`` has moved on that far. Set it only if the source never delivers a row later
-    than that, because Spark then discards the row.
+    Every id is remembered, on disk, so no row is lost or counted twice however late it comes.
     """
 
     id_column: ClassVar[str]
-    time_column: ClassVar[str]
-
-    horizon: str | None = field(default=None, kw_only=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.horizon is None:
-            return stream.dropDuplicates([self.id_column])
-        # A watermark needs a time with a zone.
-        return (
-            stream.withColumn("_clock", F.col(self.time_column).cast("timestamp"))
-            .withWatermark("_clock", self.horizon)
-            .dropDuplicatesWithinWatermark([self.id_column])
-            .drop("_clock")
-        )
+        return stream.dropDuplicates([self.id_column])

@@ -12,7 +12,7 @@ from vitrine.functions.json import parse_object, string_value
 from vitrine.ml.classifier import PREDICTED, TextClassifier
 from vitrine.plans.labelling import with_best_label
 from vitrine.schema import CLASS, TYPE_TEXT
-from vitrine.sinks.tables import IncrementalTable
+from vitrine.sinks.tables import AppendedTable
 from vitrine.storage import cached
 from vitrine.streaming.replays import DeduplicatingJob
 
@@ -28,13 +28,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 class RequestJob(DeduplicatingJob):
     """Writes one answer per ``request_id``, for unreadable requests too."""
 
-    id_column, time_column = "request_id", "sent_at"
+    id_column = "request_id"
     answer_columns: ClassVar[str]
 
     @property
-    def answers(self) -> IncrementalTable:
+    def answers(self) -> AppendedTable:
         """The answers given so far."""
-        return self._table("answers", f"request_id long, {self.answer_columns}")
+        return self._log("answers", f"request_id long, {self.answer_columns}")
 
     @abstractmethod
     def answer(self, requests: DataFrame) -> DataFrame:

@@ -6,24 +6,24 @@ from pyspark.sql.streaming import DataStreamReader
 
 from vitrine.sources.loose_files import file_name, modified_at
 
-MAX_FILES_PER_BATCH = 5_000
+MAX_BATCH_BYTES = 16 * 2**30
 
 # By default Spark skips a file that is a week older than the newest, as a late export may be.
 _MAX_FILE_AGE = "36500d"
 
 
-def _reader(spark: SparkSession, max_files: int | None = MAX_FILES_PER_BATCH) -> DataStreamReader:
+def _reader(spark: SparkSession, max_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 def read_stream(
-    spark: SparkSession, location: str, schema: str, max_files: int | None = MAX_FILES_PER_BATCH
+    spark: SparkSession, location: str, schema: str, max_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single such file."""
     # Spark streams a single file only if it is named by a pattern.
     parent, separator, name = location.rstrip("/").rpartition("/")
-    return _reader(spark, max_files).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
+    return _reader(spark, max_bytes).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
 
 
 def watch_catalogue_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import words
 from vitrine.operators.keyed import highest_per_key
-from vitrine.sinks.tables import IncrementalTable
+from vitrine.sinks.tables import AppendedTable, IncrementalTable
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage import cached
 from vitrine.streaming.job import StreamJob
@@ -99,12 +99,14 @@ class TopWords(ArrivalWordCounts):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
 
-        # Only the windows in the batch's span of time are ranked again. The bounds reach the
-        # Parquet scan, which skips the files of all other windows.
-        window_start = F.window("arrived_at", self.window)["start"].alias("start")
-        span = batch.select(window_start).selectExpr("string(min(start))", "string(max(start))")
+        # Only the batch's own windows are ranked again. Their span of time also reaches the
+        # Parquet scan, which skips the files outside it.
+        start = F.window("arrived_at", self.window)["start"].alias("window_start")
+        windows = batch.select("feed", start).distinct()
+        span = windows.selectExpr("string(min(window_start))", "string(max(window_start))")
         first, last = (F.lit(bound).cast("timestamp_ntz") for bound in span.first())
-        touched = self.counts.read(batch_id).where(F.col("window_start").between(first, last))
+        in_span = self.counts.read(batch_id).where(F.col("window_start").between(first, last))
+        touched = in_span.join(windows, _WINDOW_KEY, "left_semi")
 
         # Spark applies the limit on each side of the shuffle, so no task ranks a whole window.
         by_frequency = Window.partitionBy(*_WINDOW_KEY).orderBy(F.desc("occurrences"), "word")
@@ -127,14 +129,14 @@ class SendingTimeWordCounts(DeduplicatingJob, ArrivalWordCounts):
     the stream is cut into batches.
     """
 
-    id_column, time_column = "line_id", "arrived_at"
+    id_column = "line_id"
 
     allowed_delay: timedelta = timedelta(seconds=30)
 
     @property
-    def late_lines(self) -> IncrementalTable:
+    def late_lines(self) -> AppendedTable:
         """The lines that came too late or have no sending time."""
-        return self._table("late_lines", SCHEMAS["feed_lines"])
+        return self._log("late_lines", SCHEMAS["feed_lines"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         on_time = (F.col("arrived_at") - F.col("ts") <= self.allowed_delay).eqNullSafe(True)
@@ -147,7 +149,7 @@ class SendingTimeWordCounts(DeduplicatingJob, ArrivalWordCounts):
 class WordTotals(DeduplicatingJob):
     """Keeps running totals per feed and word, counting each line once."""
 
-    id_column, time_column = "line_id", "arrived_at"
+    id_column = "line_id"
 
     @property
     def totals(self) -> IncrementalTable:
