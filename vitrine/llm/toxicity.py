@@ -45,6 +45,9 @@ _STEM_LETTERS = 5
 # The log-likelihood ratio that a term's link to toxic documents must reach to be considered.
 _MIN_EVIDENCE = 5.0
 
+# A text without any match is never toxic, however many of the labelled ones are.
+_MAX_BIAS = -1.0
+
 _EXCEPTION = -1
 
 
@@ -121,7 +124,7 @@ def learn_lexicon(
 
     The ``max_terms`` words and stems that are most clearly tied to toxic documents are weighted by
     a logistic regression with non-negative weights. Without labels of both kinds the lexicon is
-    empty, and scores every text by the share of toxic labels, smoothed towards harmless.
+    empty, and gives every text the same score, below 0.5.
     """
     exceptions = tuple(exceptions)
     sample = labelled_sample(docs, labels, max_documents)
@@ -197,4 +200,4 @@ def _fit(examples: pa.Table, evidence: np.ndarray) -> tuple[float, np.ndarray]:
         penalty = (0.5 + 0.1 * weights[:-1]) / evidence
         optimiser.step(np.append(pull + penalty, error.sum()))
         np.maximum(weights[:-1], 0, out=weights[:-1])
-    return float(weights[-1]), weights[:-1]
+    return min(float(weights[-1]), _MAX_BIAS), weights[:-1]
