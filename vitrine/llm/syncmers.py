@@ -4,50 +4,76 @@ A k-mer is a closed syncmer if the smallest of its s-mers, by hash, is its first
 depends on the k-mer alone, so a passage has the same anchors wherever it stands, and any passage
 of ``2k - s - 1`` bytes has at least one. Lengths and positions count the bytes of UTF-8.
 
-A null or empty text has no anchors. Any other text without a syncmer is short, and has one anchor:
-the whole of it. A tie for the smallest s-mer counts if one of the tied lies at an edge. Everything
-is computed inside the text's own row, so nothing is shuffled and no other column matters.
+A null or empty text has no anchors. Any other text without a syncmer is short, and has one anchor
+in its fingerprint: the whole of it. A tie for the smallest s-mer counts if one of the tied lies at
+an edge. Rows with null or repeated keys each get their own fingerprint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-K = 20
+K = 32
 S = 5
 
+# The position of the row that stands for a text as a whole.
+_WHOLE = -1
 
-def fingerprint_documents(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
-    """Each row's ``doc_id``, its ``anchors`` and their digest, the ``fingerprint``."""
-    anchored = docs.select("doc_id", anchors(F.col("text"), k, s).alias("anchors"))
-    return anchored.withColumn("fingerprint", digest(F.col("anchors")))
+_LOW_BITS = 2**32 - 1
 
 
-def anchors(text: Column, k: int = K, s: int = S) -> Column:
-    """The text's closed syncmers in order, as structs of ``position`` (from 0) and ``hash``."""
-    if not 0 < s < k:
-        raise ValueError("The inner length s must lie between 0 and k.")
+def find_anchors(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
+    """A row for each closed syncmer: ``doc_id``, ``position`` from 0, and a 64-bit ``hash``."""
+    found = _syncmers(docs, [F.col("doc_id")], k, s).where(F.col("position") != _WHOLE)
+    return found.select("doc_id", "position", "hash")
 
-    def anchor(position: Column, content: Column) -> Column:
-        return F.struct(position.alias("position"), F.xxhash64(content).alias("hash"))
 
-    def of_bytes(data: Column) -> Column:
-        smers = F.transform(
-            F.sequence(F.lit(1), F.length(data) - (s - 1)),
-            lambda at: F.hash(F.substring(data, at, s)),
-        )
-        starts = F.when(F.length(data) >= k, _let(smers, lambda h: _closed_windows(h, k - s + 1)))
-        found = F.transform(starts, lambda at: anchor(at, F.substring(data, at + 1, k)))
-        whole = F.array_repeat(anchor(F.lit(0), data), (F.length(data) > 0).cast("int"))
-        return _let(found, lambda kept: F.when(F.array_size(kept) > 0, kept).otherwise(whole))
+def fingerprint_documents(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = K, s: int = S
+) -> DataFrame:
+    """Each row's ``keys``, its text's ``n_chars`` and ``sha256``, and the text's fingerprint.
 
-    return _let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
+    ``anchors`` are structs of ``position`` and a 32-bit ``hash``, in order. ``fingerprint`` is
+    their digest, so equal texts have equal ones. Only the anchors are shuffled, a row per text, and
+    not even those if ``docs`` is partitioned by some of the keys.
+    """
+    names = [f"key_{number}" for number in range(len(keys))]
+    carried = [F.col(key).alias(name) for key, name in zip(keys, names)]
+    is_whole, data = F.col("position") == _WHOLE, F.col("data")
+    packed = F.shiftleft(F.col("position").cast("long"), 32) + F.col("hash").bitwiseAND(_LOW_BITS)
+    texts = (
+        _syncmers(docs, [*carried, F.xxhash64("text").alias("text_key")], k, s)
+        .select(
+            *names,
+            "text_key",
+            packed.alias("packed"),
+            F.when(is_whole, F.length(data.cast("string")).cast("long")).alias("n_chars"),
+            F.when(is_whole, F.sha2(data, 256)).alias("sha256"),
+        )
+        .groupBy(*names, "text_key")
+        .agg(
+            F.sort_array(F.collect_set("packed")).alias("packed"),
+            F.max("n_chars").alias("n_chars"),
+            F.max("sha256").alias("sha256"),
+            F.count("n_chars").alias("copies"),
+        )
+    )
 
+    def unpack(anchor: Column) -> Column:
+        position = F.shiftright(anchor, 32).cast("int")
+        return F.struct(position.alias("position"), anchor.bitwiseAND(_LOW_BITS).alias("hash"))
 
-def digest(text_anchors: Column) -> Column:
-    """The SHA-256 of a sequence of anchors, in hex. Equal texts have equal digests."""
-    return F.sha2(text_anchors["hash"].cast("string"), 256)
+    count = F.array_size("packed") - 1
+    whole = F.array_repeat(F.get("packed", 0).bitwiseAND(_LOW_BITS), F.sign("n_chars").cast("int"))
+    kept = F.when(count > 0, F.slice("packed", 2, count)).otherwise(whole)
+    return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        *(F.col(name).alias(key) for key, name in zip(keys, names)),
+        "n_chars",
+        "sha256",
+        F.transform(kept, unpack).alias("anchors"),
+        F.sha2(kept.cast("string"), 256).alias("fingerprint"),
+    )
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -86,39 +112,37 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _closed_windows(hashes: Column, width: int) -> Column:
-    """The starts of the windows of ``width`` hashes that have their minimum at an end.
+def _syncmers(docs: DataFrame, carried: list[Column], k: int, s: int) -> DataFrame:
+    """The ``position`` and ``hash`` of each syncmer and of each text as a whole, with its ``data``.
 
-    Such a window covers the whole block before or after that of its minimum, as blocks are at most
-    half a window long. One comparison with the minima of those two blocks therefore rules out most
-    positions, and only the rest have their windows searched.
+    The positions become rows, because Spark compiles a filter but interprets an array function.
+    The s-mers are cut into blocks of half a k-mer, so that every k-mer covers a whole one. Its edge
+    must be no greater than that block's minimum, which rules out most k-mers in one comparison.
     """
-    bits = (width // 2).bit_length() - 1
-    last = F.array_size(hashes) - 1
-
-    def smallest(start: Column, length: int) -> Column:
-        return F.array_min(F.slice(hashes, start + 1, length))
-
-    def ceilings(minima: Column) -> Column:
-        return F.transform(
-            minima, lambda _, block: F.greatest(F.get(minima, block - 1), F.get(minima, block + 1))
-        )
-
-    def below(ceiling: Column) -> Column:
-        return F.filter(
-            F.sequence(F.lit(0), last), lambda at: hashes[at] <= ceiling[F.shiftright(at, bits)]
-        )
-
-    def windows(low: Column) -> Column:
-        reach = width - 1
-        opening = F.filter(
-            low, lambda at: F.when(at + reach <= last, hashes[at] == smallest(at, width))
-        )
-        closing = F.filter(
-            low, lambda at: F.when(at >= reach, hashes[at] == smallest(at - reach, width))
-        )
-        return F.sort_array(F.array_union(opening, F.transform(closing, lambda at: at - reach)))
+    if not 0 < s < k:
+        raise ValueError("The inner length s must lie between 0 and k.")
 
-    blocks = F.sequence(F.lit(0), last, F.lit(2**bits))
-    minima = F.transform(blocks, lambda start: smallest(start, 2**bits))
-    return _let(_let(_let(minima, ceilings), below), windows)
+    def hash_smers(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - (s - 1), F.lit(1)))
+        return F.transform(starts, lambda start: F.hash(F.substring(data, start, s)))
+
+    as_bytes = F.coalesce("text", F.lit("")).cast("binary")
+    hashed = docs.select(*carried, as_bytes.alias("data"), _let(as_bytes, hash_smers).alias("smers"))
+
+    data, smers, block, at = map(F.col, ("data", "smers", "block", "position"))
+    width = k - s + 1
+    half = width // 2
+    last = F.greatest(F.length(data) - k, F.lit(_WHOLE))
+    blocks = F.sequence(F.lit(0), F.greatest(last + (half - 1), F.lit(0)), F.lit(half))
+    first = F.when(block == 0, _WHOLE).otherwise(block - (half - 1))
+    edge = F.least(F.get(smers, at), F.get(smers, at + (width - 1)))
+    is_closed = (edge <= F.col("floor")) & (edge == F.array_min(F.slice(smers, at + 1, width)))
+    content = F.when(at == _WHOLE, data).otherwise(F.substring(data, at + 1, k))
+    return (
+        hashed.withColumn("block", F.explode(blocks))
+        # A generator's output is never inlined, so the minimum is found once for each block.
+        .withColumn("floor", F.explode(F.array(F.array_min(F.slice(smers, block + 1, half)))))
+        .withColumn("position", F.explode(F.sequence(first, F.least(block, last))))
+        .where(F.when(at == _WHOLE, True).otherwise(is_closed))
+        .withColumn("hash", F.xxhash64(content))
+    )
