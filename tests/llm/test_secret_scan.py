@@ -23,23 +23,22 @@ def random_string(seed, length=32):
 
 def test_patterns_count_code_points_and_drop_short_matches(spark, scanner):
     cases = {
-        '\U0001f600 API_Key" = "correct-horse"': [("assign", 2, 27)],
+        '\U0001f600 API_Key" = "correct-horse"': [("assign", 14, 27)],
         "token: short, secret=elevenchars": [],
-        "toKen=correct-horse": [],
+        "to\u212aen=correct-horse": [],
         "AKIA" + "EXAMPLE" * 2 + " AKIA" + "EXAMPLE": [("access", 0, 18)],
         "abcdef012345678 abcdef0123456789": [("hex", 16, 32)],
-        "passwd=" + "ab" * 8: [("assign", 0, 23), ("hex", 7, 23)],
+        "passwd=" + "ab" * 8: [("assign", 7, 23), ("hex", 7, 23)],
         LONG + " " + "0" * 16: [("hex", len(LONG) + 1, len(LONG) + 17)],
         "": [],
         None: [],
     }
-    found = apply_to(spark, cases, scanner.spans)
-    assert [[span[:3] for span in spans] for spans in found] == list(cases.values())
+    assert apply_to(spark, cases, scanner.spans) == list(cases.values())
 
 
 def test_random_strings_are_exposed_by_their_tokens(spark, scanner):
     found = apply_to(spark, [f"use {random_string(n)} here" for n in range(300)], scanner.spans)
-    assert sum(spans == [("random", 4, 36, 4)] for spans in found) >= 0.95 * len(found)
+    assert sum(spans == [("random", 4, 36)] for spans in found) >= 0.95 * len(found)
 
 
 def test_digests_and_identifiers_are_not_random(spark, scanner):

@@ -60,12 +60,11 @@ _LONGEST_WORD = 30
 
 
 class Span(NamedTuple):
-    """A finding. The secret itself starts at ``secret_start``, after the name in an assignment."""
+    """Where a secret stands. Of an assignment, that is the value without its name."""
 
     kind: str
     start: int
     end: int
-    secret_start: int
 
 
 class SecretScanner:
@@ -90,7 +89,7 @@ class SecretScanner:
         def kernel(texts: pa.Array) -> dict:
             return {"spans": [self._find(text or "") for text in texts.to_pylist()]}
 
-        fields = "spans array<struct<kind: string, start: long, end: long, secret_start: long>>"
+        fields = "spans array<struct<kind: string, start: long, end: long>>"
         return per_text(kernel, fields, text)["spans"]
 
     def redacted(self, text: Column, mask: str = "[SECRET]") -> Column:
@@ -98,7 +97,7 @@ class SecretScanner:
 
         def redact(text: str) -> str:
             kept, position = [], 0
-            for start, end in sorted((span.secret_start, span.end) for span in self._find(text)):
+            for _, start, end in self._find(text):
                 if start >= position:
                     kept.append(text[position:start])
                 position = max(position, end)
@@ -111,21 +110,21 @@ class SecretScanner:
 
     def _find(self, text: str) -> list[Span]:
         spans = [
-            Span(kind, match.start(), match.end(), match.start("secret"))
+            Span(kind, *match.span("secret"))
             for kind, (pattern, min_length) in _PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match["secret"]) >= min_length
         ]
-        known = {(span.secret_start, span.end) for span in spans}
-        spans += [span for span in self._random_spans(text) if span[1:3] not in known]
+        known = {(span.start, span.end) for span in spans}
+        spans += [Span(RANDOM_KIND, *at) for at in self._random_strings(text) if at not in known]
         return sorted(spans, key=lambda span: span.start)
 
-    def _random_spans(self, text: str) -> Iterator[Span]:
+    def _random_strings(self, text: str) -> Iterator[tuple[int, int]]:
         for match in _CANDIDATE.finditer(text):
             string = match[0].rstrip("=")
             if not _KNOWN_FORM.fullmatch(string) and not _is_identifier(string):
                 if len(string) < self.max_chars_per_token * self._count_tokens(string):
-                    yield Span(RANDOM_KIND, match.start(), match.end(), match.start())
+                    yield match.span()
 
     def _count_tokens(self, string: str) -> int:
         # Merging byte pairs takes quadratic time, so a long string is counted piece by piece.
