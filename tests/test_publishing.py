@@ -109,14 +109,16 @@ def test_documents_unpack_into_a_file_each(spark, tmp_path, folder, caplog):
 
 
 def test_files_are_created_replaced_kept_or_unusable(spark, tmp_path):
-    stored = {"2016-1.json": "old", "_a:b.json": "", ".json": "\ufeff\r\n", "x.txt": "", "\0.json": ""}
+    stored = {"2016-1.json": "old", "_a:b.json": "", ".json": "\ufeff\r\n"}
+    stored |= {"x.txt": "", "\0.json": ""}
     data_dir = write_tables(
         tmp_path,
         catalogue_records=map(record, ["2016-1", "2016-1 ", "2016-2\r\n", "2016-3/4", "TBC"]),
         stored_documents=[(name, AS_OF, body) for name, body in stored.items()],
     )
     refreshed = queries.refresh_document_files(spark, data_dir).collect()
-    assert bag((*row[:3], json.loads(row[3])["id"] if all(row) else row[3]) for row in refreshed) == bag(
+    found = ((*row[:3], json.loads(row.body)["id"] if all(row) else row.body) for row in refreshed)
+    assert bag(found) == bag(
         [
             ("2016-1.json", "replaced", "2016-1", "2016-1"),
             ("2016-2.json", "created", "2016-2\r\n", "2016-2\r\n"),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import bag, by_key, plan_of, record, table, write_tables
+from tests.helpers import bag, by_key, delivery, plan_of, record, table, write_tables
 from vitrine.plans import records
 from vitrine.plans.ingest import copy_with_blanks, ingest
 from vitrine.plans.quality import quarantine_rows
@@ -21,11 +21,6 @@ from vitrine.sources.catalogue import read_catalogue
 from vitrine.sources.tables import read_table
 
 
-def delivery(spark, *sheets):
-    rows = [{"sheet_id": number, **row} for number, sheet in enumerate(sheets) for row in sheet]
-    return table(spark, "catalogue_rows", [{"row_id": n, **row} for n, row in enumerate(rows)])
-
-
 def test_merge_tells_the_kinds_of_emptiness_apart(spark):
     rows = delivery(
         spark,

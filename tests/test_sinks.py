@@ -79,7 +79,9 @@ class TestVersionedTable:
         actions = self.put(reopened, 7, "new").groupBy("value", "action").count()
 
         assert len(before) == 8 and len(set(table.read().inputFiles()) - before) == 1
-        assert bag(actions) == bag([("first", "kept", 1), ("old", "kept", 98), ("new", "replaced", 1)])
+        assert bag(actions) == bag(
+            [("first", "kept", 1), ("old", "kept", 98), ("new", "replaced", 1)]
+        )
 
     def test_a_stopped_write_leaves_the_old_version(self, table):
         before = table.read()

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from tests.helpers import bag, by_key, record, table
-from tests.test_records import delivery
+from tests.helpers import bag, by_key, delivery, record, table
 from vitrine.plans.accessions import key_repairs, missing_pieces
 from vitrine.plans.dictionary import suggest_terms
 from vitrine.plans.quality import leaking_keys
@@ -40,9 +39,10 @@ def test_piece_numbers_count_whatever_their_length(spark):
 
 
 def test_a_preview_counts_filled_rewritten_and_erased_cells(spark):
-    current = [record("2001-1", shape="oval", image="a", title_text="T"), record("2001-2", image="b")]
+    replaced = record("2001-1", shape="oval", image="a", title_text="T")
+    current = table(spark, "catalogue_records", [replaced, record("2001-2", image="b")])
     rows = delivery(spark, [record("2001-1", image="c", title_text="T", creator_1="Lee")])
-    preview = by_key(preview_delivery(rows, table(spark, "catalogue_records", current)), "column_name")
+    preview = by_key(preview_delivery(rows, current), "column_name")
 
     assert preview.pop("creator_1")[1:] == (1, 1, 0, 0)
     assert preview.pop("image")[1:] == (1, 0, 1, 0)
@@ -64,9 +64,9 @@ def test_a_suggested_term_marks_one_class_and_closes_a_gap(spark):
 
 
 def test_a_new_edition_reschedules_the_objects_whose_class_or_interval_changes(spark):
-    pots = (1, "pots", "Clay", "1", 2)
+    pots, jugs = (1, "pots", "Clay", "1", 2), (3, "jugs", "Clay", "1", 2)
     current = table(spark, "object_types", [pots, (2, "chairs", "Wood", "3", 4)])
-    revised = table(spark, "object_types", [pots, (2, "chairs", "Wood", "5", 4), (3, "jugs", *pots[2:])])
+    revised = table(spark, "object_types", [pots, (2, "chairs", "Wood", "5", 4), jugs])
     records = typed_records(spark, "pots", "chairs", "jugs", "hats")
     day = [date(2024, 7, 1 + days) for days in range(6)]
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import RegexTokenizer, SQLTransformer, Word2Vec
+from pyspark.ml.feature import RegexTokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ WIDTH = 100
 SEED = 1234
 EPOCHS = 5
 
-# Word2Vec trains a copy of the vectors in each partition and averages them after every epoch.
-PARTITIONS = 2
+# More partitions train faster, but not repeatably: an executor's tasks race on one set of vectors.
+PARTITIONS = 1
 
 # Spark ML broadcasts the table of word vectors, so the number of its rows has to be bounded.
 MAX_VOCABULARY = 1_000_000

@@ -33,7 +33,7 @@ def pearson(table: DataFrame) -> DataFrame:
     largest, first = zip(*table.agg(*extremes).first())
     scales = [2.0 ** -max(math.frexp(value or 0.0)[1], -1000) for value in largest]
     scaled = table.withColumns({c: F.col(c) * scale for c, scale in zip(table.columns, scales)})
-    return _correlate(scaled, origin=[(value or 0.0) * scale for value, scale in zip(first, scales)])
+    return _correlate(scaled, [(value or 0.0) * scale for value, scale in zip(first, scales)])
 
 
 def spearman(table: DataFrame, row_id: str) -> DataFrame:

@@ -95,12 +95,12 @@ def _search(probes: DataFrame, members: DataFrame, sizes: DataFrame, block_size:
     grid = F.broadcast(materialize(sizes.join(batches, "cluster")))
 
     def tiled(side: DataFrame, split: str, copied: str):
-        places = {
-            split: F.pmod(F.xxhash64("key"), F.col(split)),
-            copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1)),
-        }
-        dealt = side.join(grid, "cluster").select("*", *(c.alias(f"_{n}") for n, c in places.items()))
-        return dealt.groupBy("cluster", "_batches", "_blocks")
+        dealt = side.join(grid, "cluster").select(
+            *(F.col(name).alias(name) for name in ("key", "vector", "cluster")),
+            F.pmod(F.xxhash64("key"), F.col(split)).alias(split),
+            F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
+        )
+        return dealt.groupBy("cluster", "batches", "blocks")
 
     key_type = probes.schema["key"].dataType.simpleString()
     tiles = tiled(probes, "batches", "blocks").cogroup(tiled(members, "blocks", "batches"))

@@ -18,7 +18,7 @@ from vitrine.operators.partitioning import estimated_bytes, spread
 LEVELS = (12, 26)
 
 # Summaries that are known to be smaller than this need no further level.
-_MAX_UNSPLIT_BYTES = 32 * 2**20
+MAX_UNSPLIT_BYTES = 32 * 2**20
 
 # An aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
 Aggregate = Callable[[str], Column]
@@ -31,6 +31,7 @@ def accumulate(
     within: Sequence[str] = (),
     levels: Sequence[int] = LEVELS,
     inclusive: bool = True,
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """Replace each column of ``aggregates`` by its running aggregate in ``order_by`` order.
 
@@ -52,8 +53,8 @@ def accumulate(
     summaries = blocked.groupBy(*within, block).agg(
         *(total(name).alias(name) for name, total in aggregates.items())
     )
-    further = levels[1:] if estimated_bytes(summaries) > _MAX_UNSPLIT_BYTES else ()
-    starts = accumulate(summaries, aggregates, block, within, further, inclusive=False)
+    further = levels[1:] if estimated_bytes(summaries) > max_unsplit_bytes else ()
+    starts = accumulate(summaries, aggregates, block, within, further, False, max_unsplit_bytes)
 
     # A block's start travels with it as an extra row. That row has no order, so it sorts first.
     started = spread(blocked.unionByName(starts, allowMissingColumns=True), *within, block)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.concurrency import side_by_side
 from vitrine.functions.documents import Provenance
 from vitrine.functions.keys import document_file_name
-from vitrine.ml.classifier import PREDICTED, TextClassifier
+from vitrine.ml.classifier import PREDICTED, Settings, TextClassifier
 from vitrine.plans.classification import (
     classify_objects,
     labelled_objects,
@@ -61,6 +61,7 @@ def run_catalogue(
     csv_files: int | None = None,
     classifier: TextClassifier | None = None,
     escape: str = '"',
+    settings: Settings = Settings(),
 ) -> RunOutputs:
     """Merge the catalogue, classify its objects and write all outputs, replacing earlier ones.
 
@@ -77,7 +78,7 @@ def run_catalogue(
     )
     model, documents, catalogue = side_by_side(
         spark,
-        lambda: classifier or train(labelled_objects(records, dictionary)),
+        lambda: classifier or train(labelled_objects(records, dictionary), settings=settings),
         lambda: export_documents(records, provenance, f"{output_folder}/name_collisions"),
         lambda: export_catalogue(records, f"{output_folder}/catalogue", csv_files),
     )

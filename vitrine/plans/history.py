@@ -38,7 +38,8 @@ def write_history(files: DataFrame, folder: str) -> DataFrame:
     versions = materialize(starts.drop("before"))
 
     dates = versions.select(KEY, "moment", F.col("valid_from").alias("valid_to"))
-    numbered = accumulate(dates.withColumn("version", F.lit(1)), {"version": F.sum}, "moment", [KEY])
+    counted = dates.withColumn("version", F.lit(1))
+    numbered = accumulate(counted, {"version": F.sum}, "moment", [KEY])
     backwards = materialize(numbered).withColumn("countdown", -F.col("moment"))
     ended = accumulate(backwards, {"valid_to": F.min}, "countdown", [KEY], inclusive=False)
     history = versions.join(ended, [KEY, "moment"]).select(
@@ -55,12 +56,13 @@ def write_history(files: DataFrame, folder: str) -> DataFrame:
 
 def _dated_records(files: DataFrame) -> DataFrame:
     """One record for each valid key and time of export, which is also given as a number."""
-    collected = collect_file_values(valid_records(keyed_rows(files)), [KEY, "file_id", "exported_at"])
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    rows = valid_records(keyed_rows(files))
+    collected = collect_file_values(rows, [KEY, "file_id", "exported_at"])
+    elapsed = F.col("exported_at") - F.lit("1970-01-01").cast("timestamp_ntz")
     return highest_per_key(collected, [KEY, "exported_at"], F.col("file_id")).select(
         KEY,
         merged_cells(F.col(VALUE_SETS)).alias(CELLS),
         "file_id",
         F.col("exported_at").alias("valid_from"),
-        ((F.col("exported_at") - epoch).cast("decimal(20, 6)") * 10**6).cast("long").alias("moment"),
+        (elapsed.cast("decimal(20, 6)") * 10**6).cast("long").alias("moment"),
     )

@@ -100,7 +100,8 @@ class VersionedTable:
         for number in _numbers_descending(self.spark, self.folder, "version"):
             stored = json.loads(read_text(self.spark, self._manifest(number)))
             folders = {int(bucket): folder for bucket, folder in stored["folders"].items()}
-            return _Version(number, StructType.fromJson(stored["schema"]), stored["buckets"], folders)
+            schema = StructType.fromJson(stored["schema"])
+            return _Version(number, schema, stored["buckets"], folders)
         return None
 
     def _scan(self, version: _Version, buckets: Collection[int], extras=()) -> DataFrame:
@@ -138,7 +139,7 @@ class AppendedTable:
     schema: str
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch. A repeated one is only computed, so that Spark saves the stream's state."""
+        """Store a batch. A repeated one is only computed, so that Spark saves its state."""
         target = f"{self.folder}/batch={batch_id}"
         if exists(self.spark, target):
             rows.write.format("noop").mode("append").save()
