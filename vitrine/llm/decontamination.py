@@ -121,12 +121,13 @@ def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
 
     sentences = F.filter(F.split("text", r"[.!?]\s|\n"), lambda part: part.rlike(r"[\p{L}\p{N}]"))
     given = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
+    hashed = benchmark.select(
         "item_id",
         words(F.col("text")).alias("words"),
         words(given).alias("given"),
         words(F.try_element_at(sentences, F.lit(-1))).alias("closing"),
-    ).where(F.array_size("words") >= max(min_item_words, 1))
+    )
+    items = materialize(hashed).where(F.array_size("words") >= max(min_item_words, 1))
 
     answer = F.when((F.array_size("given") == 0) & (F.array_size("closing") >= 3), F.col("closing"))
     size, piece = F.array_size("words").cast("long"), F.col("piece")

@@ -27,6 +27,9 @@ from vitrine.operators.components import connected_components
 from vitrine.operators.partitioning import attach
 from vitrine.storage import materialize
 
+# Signatures are combined over this much text before they are shuffled.
+_COMBINED_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -159,25 +162,28 @@ def _signature_edges(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
         signed, signatures = bucket_signatures(sets, threshold)
         return signatures, _handles(sets)[signed]
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            parts = [sign(texts[part]) for part in arrays.slices(texts)]
-            signatures, handles = map(np.concatenate, zip(*parts))
-            order = np.argsort(signatures)
-            signatures, handles = signatures[order], handles[order]
-            firsts = arrays.run_starts(signatures)
-            leaders = np.minimum.reduceat(handles, firsts)
-            own_leader = np.repeat(leaders, np.diff(firsts, append=len(handles)))
-            ties = np.column_stack((own_leader, handles))[own_leader != handles]
-            names, distinct = np.unique(arrays.scramble(ties[:, 0]) ^ ties[:, 1], return_index=True)
-            yield pa.record_batch(
-                {
-                    "signature": np.append(signatures[firsts], names.repeat(2)).view(np.int64),
-                    "a": np.append(leaders, ties[distinct]).view(np.int64),
-                }
-            )
-
-    signed = docs.select(F.col("text").cast("string")).mapInArrow(combine, "signature long, a long")
+    def combine(texts: pa.Array) -> dict:
+        parts = [sign(texts[part]) for part in arrays.slices(texts)]
+        signatures, handles = map(np.concatenate, zip(*parts))
+        order = np.argsort(signatures)
+        signatures, handles = signatures[order], handles[order]
+        firsts = arrays.run_starts(signatures)
+        leaders = np.minimum.reduceat(handles, firsts)
+        own_leader = np.repeat(leaders, np.diff(firsts, append=len(handles)))
+        ties = np.column_stack((own_leader, handles))[own_leader != handles]
+        names, distinct = np.unique(arrays.scramble(ties[:, 0]) ^ ties[:, 1], return_index=True)
+        return {
+            "signature": np.append(signatures[firsts], names.repeat(2)).view(np.int64),
+            "a": np.append(leaders, ties[distinct]).view(np.int64),
+        }
+
+    def combine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.slices(batch["text"], _COMBINED_BYTES):
+                yield pa.record_batch(combine(batch["text"][part]))
+
+    texts = docs.select(F.col("text").cast("string"))
+    signed = texts.mapInArrow(combine_all, "signature long, a long")
     edges = signed.select("a", F.min("a").over(Window.partitionBy("signature")).alias("b"))
     return edges.where(F.col("a") != F.col("b")).distinct()
 

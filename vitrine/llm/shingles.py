@@ -18,6 +18,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words lie between ASCII white space, and A to Z are lower-cased. A text with fewer words has
     them all as one shingle, and a text without words has none.
     """
+    return [own for part in arrays.slices(texts) for own in _shingle_slice(texts[part], width)]
+
+
+def _shingle_slice(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Texts.of(pc.ascii_lower(texts)).tokens(arrays.BETWEEN_SPACES)
     padding = np.repeat(np.cumsum(words.counts), width)
     padded = np.insert(words.hashes, padding, 0)

@@ -26,6 +26,7 @@ _BITS = 2**16
 # A set takes up at least this many shingles of a block, which bounds the number of sets in one.
 _MIN_LOAD = 128
 
+_LINK = "a binary, b binary, shared long, either long"
 _NODE = (
     "neighbourhood long, node long, bitmap array<long>, smallest long, largest long, hidden long,"
     " first_group binary, last_group binary"
@@ -89,7 +90,8 @@ class TreeJoin:
 
         key = ["neighbourhood", "left", "right"]
         grouped = tasks.select(*key, "block", "group", "size", "text").groupBy(*key)
-        return grouped.applyInArrow(traverse, "a binary, b binary, shared long, either long")
+        # Stored links let the next step reuse this Python worker instead of starting a second one.
+        return materialize(grouped.applyInArrow(traverse, _LINK))
 
     def _block_pairs(self, laid_out: DataFrame) -> DataFrame:
         """The ``left`` and ``right`` blocks that may hold a link between two groups."""
