@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # The syllables of two made-up languages.
 SYLLABLES = {
     "ka": "ka ki ku ro ra mi no ta shi ya wa tsu ne ho".split(),
-    "el": "el ber schen und lich gen pf au dr eis ung ä ö st".split(),
+    "el": "el ber schen und lich gen pf au dr eis ung \xe4 \xf6 st".split(),
 }
 
 # Names that the operators give to their own columns.

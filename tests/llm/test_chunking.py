@@ -17,7 +17,7 @@ def chunks_of(*texts):
 
 
 def test_chunks_are_whole_characters_of_bounded_size_and_make_up_the_text():
-    texts = [prose(1, 900, "el"), "", "x", "中" * 500, "\U0001f600a" * 300, "ab" * 999]
+    texts = [prose(1, 900, "el"), "", "x", "\u4e2d" * 500, "\U0001f600a" * 300, "ab" * 999]
     for text, pieces in zip(texts, chunks_of(*texts)):
         assert "".join(pieces) == text
         assert all(0 < len(piece.encode()) <= 128 + 3 for piece in pieces)

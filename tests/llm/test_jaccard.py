@@ -119,7 +119,8 @@ def test_components_of_the_stored_documents(spark, medium_dir):
     sets = [shingles(doc["text"], 4) for doc in docs]
     labels = components(len(sets), all_links(sets, 85))
     assert bag(queries.near_duplicate_components(spark, medium_dir).drop("component_size")) == bag(
-        (doc["doc_id"], len(own), docs[label]["doc_id"]) for doc, own, label in zip(docs, sets, labels)
+        (doc["doc_id"], len(own), docs[label]["doc_id"])
+        for doc, own, label in zip(docs, sets, labels)
     )
 
 

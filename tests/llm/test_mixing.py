@@ -52,7 +52,7 @@ def test_the_stored_documents_meet_their_targets(spark, medium_dir):
 
 
 def test_clamping_cascades_and_only_the_seed_changes_the_draw(spark):
-    counts = {"a": 400, "B": 2, "～": 55, "\U0001f600": 40, "": 9, None: 64}
+    counts = {"a": 400, "B": 2, "\uff5e": 55, "\U0001f600": 40, "": 9, None: 64}
     sources = [name for name, count in counts.items() for _ in range(count)]
     rows = [(n, "word\xa0s " * (5 + n % 3), name) for n, name in enumerate(sources)]
     docs = small_table(spark, rows, SOURCED)

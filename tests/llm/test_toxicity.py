@@ -17,12 +17,12 @@ LABELS = "doc_id long, label int"
     [
         ("1d10t", "idiot"),
         ("1o$er!!", "loser"),
-        ("ІDΙОT", "idiot"),
-        ("ｉｄｉｏｔ", "idiot"),
-        ("id​i\xadot,", "idiot"),
+        ("\u0406D\u0399\u041eT", "idiot"),
+        ("\uff49\uff44\uff49\uff4f\uff54", "idiot"),
+        ("id\u200bi\xadot,", "idiot"),
         ("idiot$$$", "idiot"),
         ("tr@sh", "trash"),
-        ("bête", "b\xeate"),
+        ("be\u0302te", "b\xeate"),
     ],
 )
 def test_disguises_fold_to_the_word(disguised, plain):
@@ -42,7 +42,8 @@ def test_terms_count_as_words_outside_exception_phrases(spark):
         "Idiotic! Shut\nup.": (2, 3),
         "trash " + "calm " * 899: (1, 3),
     }
-    for (text, (matches, weight)), found in zip(cases.items(), apply_to(spark, cases, lexicon.score)):
+    for text, found in zip(cases, apply_to(spark, cases, lexicon.score)):
+        matches, weight = cases[text]
         log_odds = -2 + 100 * weight / (found.n_words + 100)
         assert found.n_matches == matches and found.n_words >= len(text.split())
         assert found.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
@@ -57,8 +58,9 @@ def test_a_learned_lexicon_finds_the_planted_words_in_disguise(spark):
     labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(300)], LABELS)
     lexicon = learn_lexicon(corpus(spark, texts), labels)
 
-    unseen = [prose("x", 80) + " Gr0bbl3, ѕnarf", prose("y", 80), prose("z", 5000) + " snarf"]
-    assert [row.score > 0.5 for row in apply_to(spark, unseen, lexicon.score)] == [True, False, False]
+    unseen = [prose("x", 80) + " Gr0bbl3, \u0455narf", prose("y", 80), prose("z", 5000) + " snarf"]
+    disguised, clean, diluted = apply_to(spark, unseen, lexicon.score)
+    assert disguised.score > 0.5 > diluted.score > clean.score
 
 
 @pytest.mark.parametrize("labels", [[], [(4, 0), (7, None)], [(4, 1), (4, 0), (7, 0), (None, 1)]])

@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import arrays
@@ -56,30 +56,25 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     A component is all rows that links reach from one another, named by its smallest ``doc_id``.
     """
     grouped = _grouped_profiles(docs, similarity.join)
-    components = grouped.where(F.isnotnull("group")).groupBy("group").agg(
-        F.min("doc_id").alias("smallest_id"), F.count("*").alias("rows")
-    )
-    shared = materialize(components.where(F.col("rows") > 1))
-    return attach(grouped, shared, ["group"], "left").select(
+    return attach(grouped, _shared_components(grouped, F.col("doc_id")), ["group"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("smallest_id", "doc_id").alias("component_id"),
+        F.coalesce("least", "doc_id").alias("component_id"),
         F.coalesce("rows", F.lit(1)).alias("component_size"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, with all its columns: one that has the smallest ``doc_id``."""
-    grouped = _grouped_profiles(docs, similarity.join).where(F.isnotnull("group"))
+    grouped = _grouped_profiles(docs, similarity.join)
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY)
-    components = grouped.groupBy("group").agg(F.min(precedence).alias("keeper"), F.count("*").alias("n"))
-    crowded = attach(grouped, materialize(components.where(F.col("n") > 1)), ["group"])
-    verdicts = crowded.groupBy(*IDENTITY, (precedence == F.col("keeper")).alias("stays")).count()
-    # Rows without a verdict stay as they are. A keeper needs one only if its row is repeated.
-    judged = with_facts(docs, materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1))))
+    crowded = attach(grouped, _shared_components(grouped, precedence), ["group"])
+    rulings = crowded.groupBy(*IDENTITY, (precedence == F.col("least")).alias("stays")).count()
+    # Rows without a ruling stay as they are. A keeper needs one only if its row is repeated.
+    ruled = with_facts(docs, materialize(rulings.where(~F.col("stays") | (F.col("count") > 1))))
     any_copy = F.min_by("doc", F.col("doc").cast("string")).alias("doc")
-    keepers = judged.where("stays").groupBy(*IDENTITY).agg(any_copy)
-    return judged.where(F.isnull("stays")).select("doc.*").union(keepers.select("doc.*"))
+    keepers = ruled.where("stays").groupBy(*IDENTITY).agg(any_copy)
+    return ruled.where(F.isnull("stays")).select("doc.*").union(keepers.select("doc.*"))
 
 
 def similar_pairs(
@@ -87,8 +82,8 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different texts, and the text of every row.
 
-    A link has two digests ``a`` and ``b``, and the sizes of their intersection and union, ``shared``
-    and ``either``. The second table gives each ``doc_id`` its ``digest``, null if it has no words.
+    A link has two digests, ``a`` and ``b``, and the numbers of shingles that are ``shared`` and in
+    ``either``. The second table gives each ``doc_id`` its ``digest``, null if it has no words.
     """
     join = similarity.join
     profiles = _profiles(docs, join.width)
@@ -96,6 +91,13 @@ def similar_pairs(
     return join.links(laid_out, spanning=False), profiles.select("doc_id", "digest")
 
 
+def _shared_components(grouped: DataFrame, rank: Column) -> DataFrame:
+    """The groups of several ``rows``, each with its ``least`` rank."""
+    groups = grouped.where(F.isnotnull("group")).groupBy("group")
+    components = groups.agg(F.min(rank).alias("least"), F.count("*").alias("rows"))
+    return materialize(components.where(F.col("rows") > 1))
+
+
 def _grouped_profiles(docs: DataFrame, join: TreeJoin) -> DataFrame:
     """The profiles, with the ``group`` that stands for their component.
 
@@ -118,7 +120,7 @@ def _grouped_profiles(docs: DataFrame, join: TreeJoin) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Each row's ``doc_id``, ``IDENTITY``, and the ``size``, ``digest`` and ``handle`` of its set."""
+    """Each row's ``doc_id``, ``IDENTITY``, and its set's ``size``, ``digest`` and ``handle``."""
 
     def kernel(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, width)
@@ -197,6 +199,7 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _with_crowds(members: DataFrame, block_shingles: int) -> DataFrame:
     """Add ``crowd``: a member's group if that is large enough to fill blocks of its own."""
     loads = members.groupBy("group").agg(F.sum("size").alias("load"))
-    crowds = loads.where(F.col("load") > block_shingles).select("group", F.col("group").alias("crowd"))
+    large = loads.where(F.col("load") > block_shingles)
+    crowds = large.select("group", F.col("group").alias("crowd"))
     joined = attach(members, materialize(crowds), ["group"], "left")
     return materialize(joined.withColumn("crowd", F.coalesce("crowd", F.lit(b""))))

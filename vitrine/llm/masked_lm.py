@@ -61,8 +61,8 @@ class Vocabulary:
         order = np.argsort(-counts, kind="stable")
         shares = counts[order] + (np.count_nonzero(counts == 1) + 1) / len(counts)
         shares /= shares.sum()
-        bins = np.floor((np.cumsum(shares) - shares) * settings.classes).clip(0, settings.classes - 1)
-        classes = np.unique(bins, return_inverse=True)[1]
+        bins = np.floor((np.cumsum(shares) - shares) * settings.classes)
+        classes = np.unique(bins.clip(0, settings.classes - 1), return_inverse=True)[1]
         class_shares = np.bincount(classes, shares)
 
         # Inputs: the edge, then one for the rare tokens of each class, then the common tokens.
@@ -117,10 +117,9 @@ def train_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Mask
     counts = count_slots(docs, lambda texts: _tokens(texts).slots(bits), 2**bits)
     vocabulary = Vocabulary.of(counts, settings)
     input_of, class_of = vocabulary.input_of, vocabulary.class_of
-    network = WindowNetwork(
-        len(class_of), len(vocabulary.class_shares), settings.radius, settings.width, settings.hidden
-    )
-    input_type = input_of.dtype
+    shape = settings.radius, settings.width, settings.hidden
+    network = WindowNetwork(len(class_of), len(vocabulary.class_shares), *shape)
+    input_type, rate = input_of.dtype, settings.learning_rate
 
     def encode(texts: pa.Array) -> dict:
         tokens = _tokens(texts)
@@ -132,7 +131,7 @@ def train_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Mask
             packed = Texts.of(shard.sort_by("draw")["inputs"].combine_chunks())
             inputs = packed.data.view(input_type)
             lengths = np.diff(packed.offsets) // input_type.itemsize
-            learned = network.train(start, inputs, lengths, class_of[inputs], settings.learning_rate)
+            learned = network.train(start, inputs, lengths, class_of[inputs], rate)
             return pa.table(cells_of(np.append(learned - start, 1.0) * len(inputs)))
 
         total = sum_cells(shards.groupBy("shard").applyInArrow(train, CELLS), len(start) + 1)

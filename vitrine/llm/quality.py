@@ -65,7 +65,7 @@ def learn_quality(
 ) -> QualityModel:
     """Learn from at most ``max_lines`` of at most ``max_documents`` with ``labels``.
 
-    The labels (``doc_id``, ``label``) judge whole documents, but a bad document has good lines too.
+    The labels (``doc_id``, ``label``) rate whole documents, but a bad document has good lines too.
     So a first model learns from the lines one by one, each with its document's label. The lines of
     bad documents that it finds good are relabelled, and the CRF learns from the result.
     """

@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
     lexicon = toxicity.learn_lexicon(docs, _labels(spark, data_dir, "toxic").where(~held_out))
     scored = _beside_id(docs, lexicon.score(F.col("text")))
-    return scored.select(*_verdict(held_out, threshold=0.5), "n_words", "n_matches")
+    return scored.select(*_prediction(held_out, threshold=0.5), "n_words", "n_matches")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +96,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's share of good lines, by a model learned from three quarters of the labels."""
+    """Every document's share of good lines, learned from three quarters of the labels."""
     docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
     model = quality.learn_quality(docs, _labels(spark, data_dir, "quality").where(~held_out))
     bad_lines = F.filter("line_scores", lambda score: score < 0.5)
     return _beside_id(docs, model.score(F.col("text"))).select(
-        *_verdict(held_out, threshold=0.7),
+        *_prediction(held_out, threshold=0.7),
         F.array_size("line_scores").alias("n_lines"),
         F.array_size(bad_lines).alias("n_bad_lines"),
     )
@@ -124,6 +124,6 @@ def _beside_id(docs: DataFrame, result: Column) -> DataFrame:
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+def _prediction(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]

@@ -30,7 +30,7 @@ def can_reach(threshold: Fraction, overlap, left_smallest, right_smallest):
 
 @dataclass(frozen=True)
 class Nodes:
-    """One level of a tree. ``hidden`` is the most tokens of one set that have no bit of their own."""
+    """One level of a tree. ``hidden`` is the most tokens of a set without a bit of their own."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray

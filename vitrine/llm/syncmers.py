@@ -126,8 +126,8 @@ def _syncmers(docs: DataFrame, carried: list[Column], k: int, s: int) -> DataFra
         starts = F.sequence(F.lit(1), F.greatest(F.length(data) - (s - 1), F.lit(1)))
         return F.transform(starts, lambda start: F.hash(F.substring(data, start, s)))
 
-    as_bytes = F.coalesce("text", F.lit("")).cast("binary")
-    hashed = docs.select(*carried, as_bytes.alias("data"), _let(as_bytes, hash_smers).alias("smers"))
+    utf8 = F.coalesce("text", F.lit("")).cast("binary")
+    hashed = docs.select(*carried, utf8.alias("data"), _let(utf8, hash_smers).alias("smers"))
 
     data, smers, block, at = map(F.col, ("data", "smers", "block", "position"))
     width = k - s + 1

@@ -100,8 +100,8 @@ class TreeJoin:
         while last_node := last_node // _FANOUT:
             levels.append(materialize(_parents(levels[-1])))
 
-        root = F.lit(0).cast("long")
-        pairs = levels[-1].select("neighbourhood", root.alias("left"), root.alias("right")).distinct()
+        roots = dict.fromkeys(("left", "right"), F.lit(0).cast("long"))
+        pairs = levels[-1].select("neighbourhood").distinct().withColumns(roots)
         for nodes in reversed(levels):
             for side, name in (("left", "a"), ("right", "b")):
                 parent = _divided(F.col("node"), _FANOUT).alias(side)
