@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 import os
 from pathlib import Path
 
@@ -83,7 +84,7 @@ def test_a_saved_model_classifies_a_catalogue_with_nothing_to_learn_from(spark,
     assert [row[:3] for row in schedule] == [["2021-1", "vases", "Clay"]] * 2
 
 
-def test_command_line_keeps_master_and_documents_up_to_date(spark, tmp_path):
+def test_command_line_keeps_master_and_documents_up_to_date(spark, tmp_path, capsys):
     master, documents, old_files = (tmp_path / name for name in ("master", "documents", "old"))
     old_files.mkdir()
     (old_files / "1999-9.json").write_text("{}")
@@ -98,12 +99,15 @@ def test_command_line_keeps_master_and_documents_up_to_date(spark, tmp_path):
         ]
         delivery = table_path(write_tables(tmp_path, catalogue_rows=rows), "catalogue_rows")
         main(["upsert", delivery, str(master)])
+        capsys.readouterr()
         main(sync)
 
     synced = VersionedTable(spark, str(documents), "file_name").read()
-    assert bag(synced.selectExpr(KEY, "action", "get_json_object(body, '$.title')")) == bag(
-        [("2016-1", "keep", "a"), ("2016-2", "rewrite", "c"), ("2016-3", "add", "d")]
+    assert bag(synced.selectExpr("json_tuple(body, 'id', 'title')")) == bag(
+        [("2016-1", "a"), ("2016-2", "c"), ("2016-3", "d")]
     )
+    reported = dict(re.findall(r"([a-z]+)\| *([0-9]+)", capsys.readouterr().out))
+    assert reported == {"keep": "1", "rewrite": "1", "add": "1"}
 
 
 def test_run_summary_agrees_with_the_records_and_the_dictionary(spark, medium_dir):
