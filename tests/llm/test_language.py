@@ -14,11 +14,11 @@ from vitrine.storage import small_table
 LABELLED = "text string, lang string"
 
 
-def count_phrases(text, reference):
+def count_phrases(text, specimen):
     phrases, match = 0, None
     for at, letter in enumerate(text):
         match = "" if at and at % LANE_BYTES == 0 else match
-        if match is not None and match + letter in reference:
+        if match is not None and match + letter in specimen:
             match += letter
         else:
             phrases, match = phrases + 1, letter
@@ -28,17 +28,17 @@ def count_phrases(text, reference):
 @pytest.mark.parametrize("size", [1, 7, 3000])
 def test_phrases_are_the_longest_matches(size):
     draw = random.Random(size)
-    reference = "".join(draw.choices("aabc", k=size))
+    specimen = "".join(draw.choices("aabc", k=size))
     texts = ["".join(draw.choices("aaaabbccd", k=n)) for n in (0, 1, 9, 255, 256, 257, 2000)]
-    texts.append(reference)
-    found = Lanes.of(Texts.of(pa.array(texts))).count_phrases(build_edges(reference.encode()))
-    assert list(found) == [count_phrases(text, reference) for text in texts]
+    texts.append(specimen)
+    found = Lanes.of(Texts.of(pa.array(texts))).count_phrases(build_edges(specimen.encode()))
+    assert list(found) == [count_phrases(text, specimen) for text in texts]
 
 
 def test_known_languages_are_named_and_foreign_text_is_rejected(spark):
     rows = [(prose(n, 200, "ka"), "ka") for n in range(60)] + [(prose("few", 60, "el"), "el")]
     identifier = learn_languages(small_table(spark, rows, LABELLED))
-    texts = [prose("a", 8), prose("b", 8, "el").upper(), "中文" * 20, "12 + 3!"]
+    texts = [prose("a", 8), prose("b", 8, "el").upper(), "\u4e2d\u6587" * 20, "12 + 3!"]
     ka, el, foreign, digits = apply_to(spark, texts, identifier.identify)
 
     assert (ka.lang_pred, el.lang_pred, digits.lang_pred) == ("ka", "el", "und")

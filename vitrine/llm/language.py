@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
 Each language has a suffix automaton of labelled text. A document is parsed into its longest
-matches with each of them. A phrase costs the bits that point into the reference plus one byte,
-which evens out references of different lengths, and the cheapest language wins.
+matches with each of them. A phrase costs the bits that point into the specimen plus one byte,
+which evens out specimens of different lengths, and the cheapest language wins.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if no language
 was learned. Of tied languages, the one with more labelled documents wins, then the first by name.
@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.json import constant
 from vitrine.llm.arrays import Texts
 from vitrine.llm.corpus import per_text
 from vitrine.llm.suffix_automaton import Lanes, build_edges
@@ -35,10 +36,10 @@ _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in
 
 @dataclass(frozen=True)
 class Language:
-    """A language's name, the length of its reference text, and that text's automaton."""
+    """A language's name, the length of its specimen text, and that text's automaton."""
 
     name: str
-    reference_bytes: int
+    specimen_bytes: int
     edges: np.ndarray
 
 
@@ -69,7 +70,7 @@ class LanguageIdentifier:
         texts = _letters(batch)
         lanes, lengths = Lanes.of(texts), np.diff(texts.offsets)
         phrases = np.array([lanes.count_phrases(language.edges) for language in self.languages])
-        phrase_bits = np.log2([[language.reference_bytes] for language in self.languages]) + 8
+        phrase_bits = np.log2([[language.specimen_bytes] for language in self.languages]) + 8
         entropy = phrases * phrase_bits / lengths
         names = np.array([language.name for language in self.languages], object)
         lowest = entropy.min(axis=0)
@@ -82,37 +83,41 @@ class LanguageIdentifier:
 
 
 def learn_languages(
-    docs: DataFrame, documents_per_language: int = 300, reference_bytes: int = 2**16
+    docs: DataFrame, documents_per_language: int = 300, specimen_bytes: int = 2**16
 ) -> LanguageIdentifier:
     """Learn every non-null ``lang`` that has a ``text`` with letters.
 
-    A language's reference is at most ``reference_bytes`` of distinct excerpts from at most
+    A language's specimen is at most ``specimen_bytes`` of distinct excerpts from at most
     ``documents_per_language``, both drawn by the hash of their text.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
-    ranked = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    names = [row["lang"] for row in ranked.take(MAX_LANGUAGES + 1)]
-    if len(names) > MAX_LANGUAGES:
+    draw = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(draw))
+    ranked = sizes.orderBy(F.desc("rows"), "lang").take(MAX_LANGUAGES + 1)
+    if len(ranked) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
 
     def build(sample: pa.Table) -> pa.Table:
         texts = _letters(pc.unique(sample["text"]).sort()).data.tobytes()
         excerpts = {texts[at : at + _EXCERPT_BYTES] for at in range(0, len(texts), _EXCERPT_BYTES)}
-        reference = b"".join(sorted(excerpts, key=xxhash.xxh3_64_intdigest))[:reference_bytes]
-        edges = build_edges(reference).tobytes()
-        return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
-
-    # Spark applies the limit in every task before the shuffle, so a large language is no hot key.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = labelled.withColumn("place", place).where(F.col("place") <= documents_per_language)
+        specimen = b"".join(sorted(excerpts, key=xxhash.xxh3_64_intdigest))[:specimen_bytes]
+        edges = build_edges(specimen).tobytes()
+        return pa.table({"lang": sample["lang"][:1], "size": [len(specimen)], "edges": [edges]})
+
+    # Only about twice as many texts as are wanted leave the scan, however large a language is.
+    shares = {name: 2 * documents_per_language / max(texts, 1) for name, _, texts in ranked}
+    share = constant(shares, "map<string, double>")[F.col("lang")]
+    drawn = labelled.where(draw / 2.0**64 + 0.5 <= share).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    sample = drawn.withColumn("place", place).where(F.col("place") <= documents_per_language)
     automata = sample.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary")
     built = {
         name: Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
         for name, size, edges in automata.collect()
     }
-    return LanguageIdentifier(tuple(built[name] for name in names))
+    return LanguageIdentifier(tuple(built[name] for name, *_ in ranked if name in built))
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

@@ -14,10 +14,10 @@ _ROOT, _DEAD = 0, 1
 _UNKNOWN, _PADDING = 0, 1
 
 
-def build_edges(reference: bytes) -> np.ndarray:
-    """The suffix automaton of ``reference`` (Blumer et al., 1985) as rows of state, byte, target.
+def build_edges(specimen: bytes) -> np.ndarray:
+    """The suffix automaton of ``specimen`` (Blumer et al., 1985) as rows of state, byte, target.
 
-    Paths from state 0 spell exactly the substrings of the reference. State 1 has no edges.
+    Paths from state 0 spell exactly the substrings of the specimen. State 1 has no edges.
     """
     moves, links, depths, last = [{}, {}], [None, None], [0, 0], _ROOT
 
@@ -27,7 +27,7 @@ def build_edges(reference: bytes) -> np.ndarray:
         depths.append(depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in specimen:
         state, last = last, new_state({}, _ROOT, depths[last] + 1)
         while state is not None and byte not in moves[state]:
             moves[state][byte] = last
@@ -60,9 +60,9 @@ class Lanes:
         return cls(padded.reshape(-1, LANE_BYTES).T.copy(), -(-lengths // LANE_BYTES))
 
     def count_phrases(self, edges: np.ndarray) -> np.ndarray:
-        """Into how many longest matches with an automaton's reference each text falls.
+        """Into how many longest matches with an automaton's specimen each text falls.
 
-        A byte that the reference lacks is a phrase of its own. The first match of a lane is taken
+        A byte that the specimen lacks is a phrase of its own. The first match of a lane is taken
         to continue the last of the lane before.
         """
         columns, table = _transitions(edges)
