@@ -126,6 +126,7 @@ def _source_plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         "draw",
         ["source_key"],
         _DRAW_LEVELS,
+        max_unsplit_bytes=0,
     )
     lacking = F.col("target") - F.col("epochs") * F.col("source_size")
     last_draws = (
