@@ -15,7 +15,7 @@ from vitrine.operators.components import connected_components
 from vitrine.operators.keyed import highest_per_key, upsert
 from vitrine.operators.neighbours import nearest_neighbours
 from vitrine.operators.ordering import number_sorted_table
-from vitrine.operators.partitioning import salted_join, spread
+from vitrine.operators.partitioning import attach, salted_join, spread
 from vitrine.operators.running import LEVELS, fill_forward
 from vitrine.operators.substring import best_match, find_terms, substring_join
 from vitrine.operators.value_sets import distinct_values, unite_values
@@ -72,6 +72,16 @@ def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, configure,
     assert len({row.task for row in placed if row.key == 0}) > 4
 
 
+@pytest.mark.parametrize("length, is_broadcast", [(10, True), (2**20, False)])
+def test_facts_are_broadcast_only_if_they_are_small(spark, configure, length, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(20).selectExpr("id", f"repeat('x', int(id) + {length}) AS fact")
+    joined = attach(spark.range(30), facts, ["id"], "left").select("id", F.length("fact"))
+
+    assert bag(joined) == bag((n, length + n if n < 20 else None) for n in range(30))
+    assert ("BroadcastHashJoin [id" in plan_of(joined)) == is_broadcast
+
+
 def test_only_a_small_input_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     small, huge = spark.range(0, 10_000, 1, 1), spark.range(10**13)

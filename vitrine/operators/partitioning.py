@@ -89,18 +89,12 @@ def salted_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def attach(
-    rows: DataFrame,
-    facts: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join with ``facts``, which should be stored because they are measured first.
 
     Small facts are broadcast, so that ``rows`` stay where they are. Others take a salted join.
     """
     row_bytes = F.octet_length(F.struct(*facts.columns).cast("string")) + 8 * len(facts.columns)
-    if facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_broadcast_bytes:
+    if facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(on), how)
     return salted_join(rows, facts, on, how)
