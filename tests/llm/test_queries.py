@@ -99,3 +99,13 @@ def test_the_mix_has_no_copies_leaks_or_secrets(spark, medium_dir):
     everything = "\0".join(texts)
     assert not any(item["text"] in everything for item in read_rows(medium_dir, "benchmark"))
     assert "[SECRET]" in everything and not re.search("[0-9a-f]{16}", everything)
+
+
+@pytest.mark.parametrize("job", [queries.repeated_passages, corpus_pipeline.run])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, small_dir, configure, monkeypatch, job
+):
+    expected = bag(job(spark, small_dir))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("vitrine.operators.partitioning.MAX_BROADCAST_BYTES", -1)
+    assert bag(job(spark, small_dir)) == expected

@@ -1,8 +1,9 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-A corpus is a DataFrame with a ``doc_id`` and a ``text``. Unless an operator says otherwise, a null
-text counts as empty, every row gets a result even if its id is null or repeated, equal rows get
-equal results, other columns have no effect whatever their names, and no rows in give no rows out.
+A corpus is a table with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise,
+a null text counts as empty, a very long one is processed whole, every row gets a result even if its
+id is null or repeated, equal rows get equal results, other columns have no effect whatever their
+names, and no rows in give no rows out.
 """
 
 import sys
