@@ -20,6 +20,7 @@ IDENTITY = ("id_key", "text_key")
 Kernel = Callable[[pa.Array], Mapping[str, Any]]
 
 _MIN_BYTES_PER_CORE = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def identity() -> list[Column]:
@@ -30,9 +31,14 @@ def identity() -> list[Column]:
     ]
 
 
-def on_all_cores(docs: DataFrame) -> DataFrame:
-    """Deal out a corpus that is too small to be read in parallel. No other is shuffled."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+def ready_for_tasks(docs: DataFrame) -> DataFrame:
+    """Have a corpus reach the Python tasks on all cores and in small batches.
+
+    Only a corpus that is too small to be read in parallel is shuffled. The size of a batch is a
+    setting of the session, and is left alone if someone has chosen it.
+    """
+    conf, cores = docs.sparkSession.conf, docs.sparkSession.sparkContext.defaultParallelism
+    conf.set(_BATCH_SETTING, conf.get(_BATCH_SETTING, "8m"))
     return docs.repartition(cores) if estimated_bytes(docs) < cores * _MIN_BYTES_PER_CORE else docs
 
 

@@ -18,7 +18,7 @@ from vitrine.llm import (
     quality,
     toxicity,
 )
-from vitrine.llm.corpus import on_all_cores
+from vitrine.llm.corpus import ready_for_tasks
 from vitrine.llm.learning import in_fold
 from vitrine.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, SecretScanner
 from vitrine.sources.tables import table_path
@@ -113,7 +113,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read(spark, data_dir, "documents"))
+    return ready_for_tasks(read(spark, data_dir, "documents"))
 
 
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
