@@ -7,7 +7,7 @@ all columns, whatever their names, takes nulls in any of them, and turns no rows
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm import decontamination, jaccard, language, mixing, secret_scan
-from vitrine.llm.corpus import on_all_cores
+from vitrine.llm.corpus import ready_for_tasks
 from vitrine.llm.queries import STANDARD_MIX, read
 from vitrine.storage import materialize
 
@@ -18,7 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null ``lang`` is no reason to go. If all are null, every text with a letter stays. Repeated
     rows stay or go together.
     """
-    return language.drop_unidentified(docs, language.learn_languages(docs))
+    return language.drop_unidentified(ready_for_tasks(docs), language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,17 +26,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are copies like any others. Texts without words belong to no group and all stay.
     """
-    return jaccard.drop_near_duplicates(docs, jaccard.Similarity(words=5, threshold=0.8))
+    similarity = jaccard.Similarity(words=5, threshold=0.8)
+    return jaccard.drop_near_duplicates(ready_for_tasks(docs), similarity)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the benchmark. Null and empty texts stay."""
-    return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    benchmark = read(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(ready_for_tasks(docs), benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets in every text and correct ``n_chars``. Other rows pass unchanged."""
-    return secret_scan.redact_secrets(docs, secret_scan.SecretScanner())
+    return secret_scan.redact_secrets(ready_for_tasks(docs), secret_scan.SecretScanner())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = on_all_cores(read(spark, sf_dir, "documents"))
+    docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
