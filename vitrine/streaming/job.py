@@ -86,7 +86,8 @@ class StreamJob(ABC):
         folder = temporary_folder(self.spark)
         numbered.write.parquet(folder, "append", partitionBy="waiting")
 
-        for number in range(count):
+        # Quantiles are doubles, so a very large integer can lie even past the last cut.
+        for number in range(count + 1):
             if exists(self.spark, f"{folder}/waiting={number}"):
                 move(self.spark, f"{folder}/waiting={number}", f"{folder}/landed-{number}")
                 landed = read_stream(self.spark, f"{folder}/landed-*", history.schema, None)
