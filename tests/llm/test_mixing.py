@@ -64,6 +64,22 @@ def test_clamping_cascades_and_only_the_seed_changes_the_draw(spark):
     assert bag(mixing.plan_mix(docs, reseeded)) != bag(plan)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    lengths = [1000] * 3 + [10] * 200
+    rows = [(n, "word " * words, "only") for n, words in enumerate(lengths)]
+    docs = small_table(spark, rows, SOURCED)
+    for seed in range(3):
+        recipe = mixing.Recipe(mixing.named_weights({"only": 1}), budget=0.19, seed=seed)
+        assert sum(row.taken for row in mixing.plan_mix(docs, recipe).collect()) == 950
+
+
+@pytest.mark.parametrize("budget, taken", [(0.4, 0), (0.6, 10), (1.6, 20)])
+def test_a_document_that_overshoots_is_taken_if_that_comes_closer(spark, budget, taken):
+    docs = small_table(spark, [(1, "word " * 10, "only")], SOURCED)
+    recipe = mixing.Recipe(mixing.named_weights({"only": 1}), budget)
+    assert mixing.plan_mix(docs, recipe).first().taken == taken
+
+
 def test_a_budget_beyond_the_caps_takes_the_caps(spark):
     docs = small_table(spark, [(1, "a b", "x"), (2, "c", None), (3, "d", "unnamed")], SOURCED)
     recipe = mixing.Recipe(mixing.named_weights({"x": 1, None: 2.5}), budget=100, max_epochs=2)

@@ -3,8 +3,9 @@
 The words of the mix are shared out by weight. A source whose share would take more than
 ``max_epochs`` passes over it is clamped there, and the excess goes to the others by weight, until
 no source is above its cap. Every document is then taken once for each whole epoch of its source.
-For the fraction of an epoch that remains, documents are drawn in a seeded order until their words
-come closest to the target, so a source misses it by at most half a document.
+For the fraction of an epoch that remains, documents are drawn in a seeded order until one is too
+long. Shorter ones that follow it fill the gap, so a source misses its target by at most half a
+document, and usually by a few words.
 
 A null source is a source of its own. Null and empty texts have no words, and a source without
 words gets none. Rows that agree in id and text are drawn together, as one document.
@@ -27,6 +28,9 @@ Weigher = Callable[[DataFrame], DataFrame]
 # The running sum over a source's 64-bit draws is cut into 65,536 blocks, and those into 256.
 _DRAW_LEVELS = (48, 8)
 
+# So many further documents of a source are tried for the gap, which is less than one document.
+_GAP_TRIALS = 256
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weigher:
     """Weigh the sources by name. Those that are not named get the ``default``."""
@@ -109,33 +113,74 @@ def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _repetitions() -> Column:
-    return F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    is_drawn = (F.col("draw") <= F.col("last_draw")) | F.array_contains("fillers", F.col("draw"))
+    return F.col("epochs") + F.when(is_drawn, 1).otherwise(0)
 
 
 def _source_plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's size, target, whole ``epochs``, and the ``last_draw`` that is taken again."""
+    """Each source's size, target and whole ``epochs``, and the draws that are taken once more.
+
+    Those are all up to ``last_draw``, and the ``fillers``.
+    """
     sources = sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     targets = _fill(materialize(recipe.weigh(sources)), recipe)
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     plans = targets.select("source_key", "source_size", "target", epochs.alias("epochs"))
 
-    draws = sizes.groupBy("source_key", "draw").agg(F.sum("size").alias("size"))
+    queue = _in_draw_order(sizes)
+    lacking = F.col("target") - F.col("epochs") * F.col("source_size")
+    fitting = (
+        attach(queue, plans, ["source_key"])
+        .where(F.col("drawn") <= lacking)
+        .groupBy("source_key")
+        .agg(*(F.max(name).alias(f"last_{name}") for name in ("draw", "drawn", "place")))
+    )
+    stops = materialize(plans.join(fitting, "source_key", "left"))
+    trials = (
+        attach(queue, stops, ["source_key"])
+        .where((F.col("place") - F.zeroifnull("last_place")).between(1, _GAP_TRIALS))
+        .groupBy("source_key")
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("trials"))
+    )
+    fillers = _fillers(F.col("trials"), lacking - F.zeroifnull("last_drawn")).alias("fillers")
+    filled = stops.join(trials, "source_key", "left")
+    return materialize(filled.select(*plans.columns, "last_draw", fillers))
+
+
+def _in_draw_order(sizes: DataFrame) -> DataFrame:
+    """Each draw that has words, with its ``place`` in its source and the words ``drawn`` so far."""
+    draws = sizes.where("size > 0").groupBy("source_key", "draw").agg(F.sum("size").alias("size"))
     running = accumulate(
-        draws.withColumn("drawn", F.col("size")),
-        {"drawn": F.sum},
+        draws.withColumns({"drawn": F.col("size"), "place": F.lit(1)}),
+        {"drawn": F.sum, "place": F.sum},
         "draw",
         ["source_key"],
         _DRAW_LEVELS,
         max_unsplit_bytes=0,
     )
-    lacking = F.col("target") - F.col("epochs") * F.col("source_size")
-    last_draws = (
-        attach(running, plans, ["source_key"])
-        .where(F.col("drawn") - F.col("size") / 2 < lacking)
-        .groupBy("source_key")
-        .agg(F.max("draw").alias("last_draw"))
-    )
-    return materialize(plans.join(last_draws, "source_key", "left"))
+    return materialize(running)
+
+
+def _fillers(trials: Column, gap: Column) -> Column:
+    """The draws that come closest to ``gap`` words: each that still fits, and maybe a last one."""
+
+    def choice(left: Column, draws: Column) -> Column:
+        return F.struct(left.alias("left"), draws.alias("draws"))
+
+    def choices(fitting: Column, closest: Column) -> Column:
+        return F.struct(fitting.alias("fitting"), closest.alias("closest"))
+
+    def attempt(so_far: Column, trial: Column) -> Column:
+        fitting, closest = so_far["fitting"], so_far["closest"]
+        left = fitting["left"] - trial["size"]
+        extended = choice(left, F.array_append(fitting["draws"], trial["draw"]))
+        return choices(
+            F.when(left >= 0, extended).otherwise(fitting),
+            F.when(F.abs(left) < F.abs(closest["left"]), extended).otherwise(closest),
+        )
+
+    nothing = choice(gap, F.array().cast("array<long>"))
+    return F.aggregate(trials, choices(nothing, nothing), attempt)["closest"]["draws"]
 
 
 def _fill(sources: DataFrame, recipe: Recipe) -> DataFrame:
