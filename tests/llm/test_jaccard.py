@@ -14,6 +14,7 @@ from tests.helpers import bag
 from tests.llm.corpora import ODD_ROWS, REPEATED, corpus, prose, read_rows
 from vitrine.llm import jaccard, queries, signature_tree
 from vitrine.llm.shingles import bucket_signatures, shingle_sets
+from vitrine.llm.tree_join import TreeJoin
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -99,6 +100,18 @@ def test_components_are_the_same_however_many_blocks_a_neighbourhood_has(spark,
     )
 
 
+def test_a_long_chain_of_overlapping_texts_needs_no_pairs_of_distant_blocks(spark, monkeypatch):
+    words = prose("chain", 1250).split()
+    starts = [*range(0, 1200, 3), *range(1, 1200, 60)]
+    texts = [" ".join(words[start : start + 32]) for start in starts]
+    labels = components(len(texts), all_links([shingles(text, 4) for text in texts], 85))
+    assert 1 < len(set(labels)) < len(texts)
+
+    monkeypatch.setattr(TreeJoin, "links", None)
+    found = jaccard.similarity_components(corpus(spark, texts), jaccard.Similarity(4, 0.85, 2048))
+    assert bag(found.select("doc_id", "component_id")) == bag(enumerate(labels))
+
+
 def test_every_link_between_different_texts_is_listed_once(spark):
     texts = [*families(2, 70), "a b c d e f g h", "a b c d e f g h i"]
     sets = [shingles(text, 5) for text in texts]

@@ -3,7 +3,9 @@
 Documents with the same set of shingles are one text, known by the set's digest. Texts that share a
 bucket signature (see ``shingles``), directly or through others, form a neighbourhood. No link can
 leave a neighbourhood, and most texts are alone in theirs, so only the rest are read again and put
-into signature trees (see ``tree_join``). Shingles are compared by 64-bit hashes.
+into signature trees (see ``tree_join``). Common passages chain unrelated texts into ever larger
+neighbourhoods as a corpus grows, so a large one is cut into overlapping circles, each around one
+group of linked texts. Shingles are compared by 64-bit hashes.
 
 A text without words, or a null one, is linked with nothing. A similarity equal to the threshold is
 a link. Rows that share an id are documents of their own, and null ids are never the smallest.
@@ -20,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import arrays
-from vitrine.llm.corpus import IDENTITY, identity, per_text, with_facts
+from vitrine.llm.corpus import IDENTITY, expand_texts, identity, per_text, with_facts
 from vitrine.llm.shingles import bucket_signatures, shingle_sets
 from vitrine.llm.tree_join import TreeJoin
 from vitrine.operators.components import connected_components
-from vitrine.operators.partitioning import attach
+from vitrine.operators.partitioning import attach, salted_join
 from vitrine.storage import materialize
 
 # Signatures are combined over this much text before they are shuffled.
@@ -87,8 +89,10 @@ def similar_pairs(
     """
     join = similarity.join
     profiles = _profiles(docs, join.width)
-    laid_out = join.lay_out(_members(docs, profiles, join))
-    return join.links(laid_out, spanning=False), profiles.select("doc_id", "digest")
+    laid_out = join.lay_out(_circles(_members(docs, profiles, join), join))
+    in_order = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    links = join.links(laid_out, spanning=False).withColumns(in_order).distinct()
+    return links, profiles.select("doc_id", "digest")
 
 
 def _shared_components(grouped: DataFrame, rank: Column) -> DataFrame:
@@ -99,26 +103,32 @@ def _shared_components(grouped: DataFrame, rank: Column) -> DataFrame:
 
 
 def _grouped_profiles(docs: DataFrame, join: TreeJoin) -> DataFrame:
-    """The profiles, with the ``group`` that stands for their component.
-
-    Adjacent blocks are linked first. That completes all but the largest neighbourhoods, and makes
-    a crowd of near copies one group, whose pairs of nodes the full traversal can then skip.
-    """
+    """The profiles, with the ``group`` that stands for their component."""
     profiles = _profiles(docs, join.width)
-    laid_out = join.lay_out(_members(docs, profiles, join))
-    merges = [connected_components(join.adjacent_links(laid_out))]
-
-    large = laid_out.where(F.col("last_block") > 1).drop("crowd", "block", "last_block")
-    if not large.isEmpty():
-        regrouped = _with_crowds(_merged(large, merges[0]), join.block_shingles)
-        merges.append(connected_components(join.links(join.lay_out(regrouped), spanning=True)))
-
     grouped = profiles.withColumn("group", F.col("digest"))
-    for merge in merges:
+    for merge in _merges(_members(docs, profiles, join), join):
         grouped = _merged(grouped, merge)
     return grouped
 
 
+def _merges(members: DataFrame, join: TreeJoin, in_circles: bool = False) -> list[DataFrame]:
+    """Tables of components that, applied in turn, take each member's group to its last.
+
+    Adjacent blocks are linked first. That completes all but the largest neighbourhoods, and makes
+    a crowd of near copies one group, whose pairs of nodes later steps can skip. The rest is cut
+    into circles and treated alike, and only circles that are still large take the full traversal.
+    """
+    laid_out = join.lay_out(members)
+    adjacent = connected_components(join.adjacent_links(laid_out))
+    large = laid_out.where(F.col("last_block") > 1).drop("crowd", "block", "last_block")
+    if large.isEmpty():
+        return [adjacent]
+    regrouped = _with_crowds(_merged(large, adjacent), join.block_shingles)
+    if in_circles:
+        return [adjacent, connected_components(join.links(join.lay_out(regrouped), spanning=True))]
+    return [adjacent, *_merges(_circles(regrouped, join), join, in_circles=True)]
+
+
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
     """Each row's ``doc_id``, ``IDENTITY``, and its set's ``size``, ``digest`` and ``handle``."""
 
@@ -190,6 +200,34 @@ def _signature_edges(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
+def _circles(members: DataFrame, join: TreeJoin) -> DataFrame:
+    """The members in overlapping neighbourhoods, in which all that can link meet at least once.
+
+    Each signature of several groups belongs to the circle of the first of them, and a member goes
+    to the circles of its signatures. So a circle holds only direct neighbours of its group, however
+    far their chains lead. Crowds come first, which keeps their many members in few circles.
+    """
+    width, threshold = join.width, join.threshold
+
+    def sign(texts: pa.Array) -> dict:
+        signed, signatures = bucket_signatures(shingle_sets(texts, width), threshold)
+        return {"row": signed, "signature": signatures.view(np.int64)}
+
+    lot = F.shiftrightunsigned(F.xxhash64("group"), 1)
+    rank = F.when(F.col("crowd") == F.lit(b""), lot).otherwise(-lot).alias("rank")
+    ranked = members.select("digest", rank, "text")
+    signed = materialize(expand_texts(ranked, sign, "signature long"))
+    contested = materialize(
+        signed.groupBy("signature")
+        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.count("*").alias("uses"))
+        .where(F.col("first") < F.col("last"))
+        .drop("last")
+    )
+    invited = salted_join(signed, contested, ["signature"], size="uses")
+    seats = invited.select("digest", F.col("first").alias("neighbourhood")).distinct()
+    return attach(members.drop("neighbourhood"), materialize(seats), ["digest"])
+
+
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each row's ``group`` by its component, if it has one."""
     joined = attach(rows, components.toDF("group", "component"), ["group"], "left")
@@ -198,8 +236,9 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _with_crowds(members: DataFrame, block_shingles: int) -> DataFrame:
     """Add ``crowd``: a member's group if that is large enough to fill blocks of its own."""
-    loads = members.groupBy("group").agg(F.sum("size").alias("load"))
+    key = ["neighbourhood", "group"]
+    loads = members.groupBy(*key).agg(F.sum("size").alias("load"))
     large = loads.where(F.col("load") > block_shingles)
-    crowds = large.select("group", F.col("group").alias("crowd"))
-    joined = attach(members, materialize(crowds), ["group"], "left")
+    crowds = large.select(*key, F.col("group").alias("crowd"))
+    joined = attach(members, materialize(crowds), key, "left")
     return materialize(joined.withColumn("crowd", F.coalesce("crowd", F.lit(b""))))
