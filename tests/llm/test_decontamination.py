@@ -1,15 +1,21 @@
 """The randomised SVD against an exact one, and leak detection against planted leaks."""
 
+import math
 import random
 import re
 
 import numpy as np
 import pytest
 
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import LONG, ODD_ROWS, REPEATED, column, corpus, prose, read_rows
 from vitrine.llm import latent, queries
-from vitrine.llm.decontamination import Settings, common_subsequence_length, find_leaks
+from vitrine.llm.decontamination import (
+    Settings,
+    common_subsequence_length,
+    drop_contaminated,
+    find_leaks,
+)
 from vitrine.storage import small_table
 
 ITEMS = "item_id long, text string"
@@ -60,6 +66,38 @@ def test_verbatim_and_reworded_items_are_found_and_nothing_else(spark, settings)
     assert found == [[n] for n in leaked] + [[]] * 120
 
 
+def test_the_index_recalls_the_paraphrases_that_checking_every_window_finds(spark):
+    draw = random.Random(2)
+    items = [prose(f"item {n}", draw.randint(20, 60), "el") for n in range(150)]
+
+    def paraphrased(item):
+        share = draw.uniform(0.1, 0.4)
+        edits = (draw.choices([word, "", "other"], [2 - 2 * share, share, share]) for word in item)
+        return " ".join(edit[0] for edit in edits)
+
+    texts = [f"{prose(n, n % 40)} {paraphrased(item.split())}" for n, item in enumerate(items)]
+    docs, benchmark = corpus(spark, texts), small_table(spark, list(enumerate(items)), ITEMS)
+    indexed, exhaustive = (
+        {row.doc_id for row in find_leaks(docs, benchmark, settings).collect() if row.contaminated}
+        for settings in (Settings(), Settings(min_cosine=-math.inf))
+    )
+    assert len(exhaustive) > 120 and indexed <= exhaustive
+    assert len(indexed) >= 0.9 * len(exhaustive)
+
+
+def test_one_scan_needs_no_shuffle_and_several_scans_agree_with_it(spark, odd_docs):
+    items = [LONG[-200:], REPEATED[:150], REPEATED[-150:], *(prose(n, 30, "el") for n in range(6))]
+    benchmark = small_table(spark, list(enumerate(items)), ITEMS)
+    one, several = (Settings(passages_per_index=5, indexes_per_scan=count) for count in (2, 1))
+    kept = drop_contaminated(odd_docs, benchmark, one)
+
+    assert "Exchange" not in plan_of(kept)
+    assert bag(kept) == bag(row for row in odd_docs.collect() if row.text not in (LONG, REPEATED))
+    assert bag(drop_contaminated(odd_docs, benchmark, several)) == bag(kept)
+    found = bag(find_leaks(odd_docs, benchmark, one))
+    assert bag(find_leaks(odd_docs, benchmark, several)) == found
+
+
 def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     words = prose("question", 30).split()
     swapped = " ".join(words[15:] + words[:15])

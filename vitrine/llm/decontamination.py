@@ -13,9 +13,10 @@ nothing. Repeated items count once, and a document leaks every item that it matc
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import arrays, latent
-from vitrine.llm.corpus import IDENTITY, expand_texts, identity, per_text, with_facts
+from vitrine.llm.arrays import Tokens
+from vitrine.llm.corpus import IDENTITY, identity, per_text
 from vitrine.llm.latent import WINDOW_WORDS, words_of
 from vitrine.operators.partitioning import attach
 from vitrine.storage import materialize
@@ -41,7 +43,8 @@ class Settings:
     ``min_cosine`` is a share of the cosine that a verbatim copy of the passage would have. The
     overlaps are shares of the passage's words. An item of fewer than ``min_item_words`` is a
     common phrase, not evidence of a leak. A benchmark is indexed in blocks of about
-    ``passages_per_index``, which bounds what is sent to the tasks; each block scans the corpus.
+    ``passages_per_index``, and one scan of the corpus searches ``indexes_per_scan`` of them.
+    Together they bound what is sent to the tasks.
     """
 
     rank: int = 128
@@ -50,6 +53,7 @@ class Settings:
     min_overlap_with_answer: float = 0.4
     min_item_words: int = 5
     passages_per_index: int = 1000
+    indexes_per_scan: int = 8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -57,14 +61,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     ``overlap``, ``cosine`` and ``has_answer`` give the strongest evidence, or 0 and false.
     """
-    leaks = _leaks(docs, benchmark, settings)
-    return attach(docs.select("doc_id", *identity()), leaks, IDENTITY, "left").select(
+    return _with_leaks(docs, F.col("doc_id"), benchmark, settings).select(
         "doc_id",
-        F.isnotnull("overlap").alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.zeroifnull("overlap").alias("overlap"),
-        F.zeroifnull("cosine").alias("cosine"),
-        F.coalesce("has_answer", F.lit(False)).alias("has_answer"),
+        (F.array_size("leaks") > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(F.array_compact("leaks.item_id"))).alias("item_ids"),
+        F.zeroifnull(F.array_max("leaks.overlap")).alias("overlap"),
+        F.zeroifnull(F.array_max("leaks.cosine")).alias("cosine"),
+        F.array_contains("leaks.has_answer", True).alias("has_answer"),
     )
 
 
@@ -72,8 +75,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """The rows, with all their columns, that leak no item."""
-    leaks = _leaks(docs, benchmark, settings).select(*IDENTITY, "overlap")
-    return with_facts(docs, leaks).where(F.isnull("overlap")).select("doc.*")
+    searched = _with_leaks(docs, F.struct("*").alias("doc"), benchmark, settings)
+    return searched.where(F.array_size("leaks") == 0).select("doc.*")
 
 
 def common_subsequence_length(left: Sequence, right: Sequence) -> int:
@@ -88,25 +91,32 @@ def common_subsequence_length(left: Sequence, right: Sequence) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
-    """The evidence against each contaminated ``IDENTITY``."""
+def _with_leaks(
+    docs: DataFrame, carried: Column, benchmark: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each row's ``carried`` column and its ``leaks``: the evidence for each passage that it holds.
+
+    If one scan covers the benchmark, the rows are searched where they lie and nothing is shuffled.
+    Otherwise each scan stores its findings, and those are joined to the rows once.
+    """
     passages = materialize(_passages(benchmark, settings.min_item_words))
-    blocks = math.ceil(passages.count() / settings.passages_per_index)
+    blocks = max(math.ceil(passages.count() / settings.passages_per_index), 1)
+    block = F.pmod(F.xxhash64(*passages.columns), blocks)
     idf = latent.inverse_frequencies(docs)
-    texts = docs.select(*identity(), "text")
-    block = F.pmod(F.xxhash64(*passages.columns), max(blocks, 1))
-    matches = [
-        materialize(_matches(texts, passages.where(block == number), idf, settings))
-        for number in range(max(blocks, 1))
-    ]
-    return materialize(
-        reduce(DataFrame.union, matches)
-        .groupBy(*IDENTITY)
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            *(F.max(name).alias(name) for name in ("overlap", "cosine", "has_answer")),
-        )
+
+    def search(numbers: Sequence[int]) -> Column:
+        return _search([passages.where(block == number) for number in numbers], idf, settings)
+
+    if blocks <= settings.indexes_per_scan:
+        return docs.select(carried, search(range(blocks)).alias("leaks"))
+    findings = (
+        materialize(docs.select(*identity(), F.explode(search(numbers)).alias("leak")))
+        for numbers in batched(range(blocks), settings.indexes_per_scan)
     )
+    by_row = reduce(DataFrame.union, findings).groupBy(*IDENTITY)
+    leaks = materialize(by_row.agg(F.collect_set("leak").alias("leaks")))
+    joined = attach(docs.select(carried, *identity()), leaks, IDENTITY, "left")
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
 def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
@@ -144,38 +154,47 @@ def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
     )
 
 
-def _matches(
-    texts: DataFrame, passages: DataFrame, idf: np.ndarray, settings: Settings
-) -> DataFrame:
-    """A row for each text and each of a block's passages that it leaks."""
-    item_type = passages.schema["item_id"].dataType.simpleString()
-    fields = f"item_id {item_type}, overlap double, cosine double, has_answer boolean"
-    block = passages.toArrow()
-    if not len(block):
-        return expand_texts(texts.limit(0), dict, fields)
-    index = latent.build_index(passages, block["words"], idf, settings.rank)
-    item_ids, wanted, answers = (column.to_pylist() for column in block.columns)
-    sizes = np.array([len(words) for words in wanted])
-    verbatim_cosines = np.sqrt(np.minimum(sizes, WINDOW_WORDS) / np.maximum(sizes, WINDOW_WORDS))
-
-    def kernel(batch: pa.Array) -> dict:
-        words = words_of(batch)
+def _search(blocks: Sequence[DataFrame], idf: np.ndarray, settings: Settings) -> Column:
+    """The leaks of a row's ``text`` among some blocks of passages, as an array of structs."""
+    indexed = [
+        _Block(latent.build_index(block, rows["words"], idf, settings.rank), rows.to_pylist())
+        for block in blocks
+        if len(rows := block.toArrow())
+    ]
+
+    def kernel(texts: pa.Array) -> dict:
+        words, leaks = words_of(texts), [[] for _ in range(len(texts))]
+        for block in indexed:
+            for row, leak in block.leaks(words, settings):
+                leaks[row].append(leak)
+        return {"leaks": leaks}
+
+    item_type = blocks[0].schema["item_id"].dataType.simpleString()
+    fields = f"item_id: {item_type}, overlap: double, has_answer: boolean, cosine: double"
+    return per_text(kernel, f"leaks array<struct<{fields}>>", F.col("text"))["leaks"]
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some rows of ``_passages``, and their index."""
+
+    index: latent.LatentIndex
+    passages: list[dict]
+
+    def leaks(self, words: Tokens, settings: Settings) -> Iterator[tuple[int, tuple]]:
+        """For each text and passage that it leaks: the text's row, and the strongest evidence."""
+        sizes = np.array([len(passage["words"]) for passage in self.passages])
+        verbatim = np.sqrt(np.minimum(sizes, WINDOW_WORDS) / np.maximum(sizes, WINDOW_WORDS))
         hashes, offsets = words.hashes.view(np.int64), arrays.offsets_of(words.counts)
         best = {}
-        for row, start, n, cosine in index.search(words, settings.min_cosine * verbatim_cosines):
-            text, reach = hashes[offsets[row] : offsets[row + 1]], len(wanted[n])
-            around = text[max(0, start - reach) : start + WINDOW_WORDS + reach + len(answers[n])]
-            if evidence := _verify(wanted[n], answers[n], around.tolist(), settings):
-                best[row, n] = max((*evidence, cosine), best.get((row, n), ()))
-        return {
-            "row": [row for row, _ in best],
-            "item_id": [item_ids[n] for _, n in best],
-            "overlap": [found[0] for found in best.values()],
-            "has_answer": [found[1] for found in best.values()],
-            "cosine": [round(found[2], 4) for found in best.values()],
-        }
-
-    return expand_texts(texts, kernel, fields)
+        for row, start, n, cosine in self.index.search(words, settings.min_cosine * verbatim):
+            wanted, answer = self.passages[n]["words"], self.passages[n]["answer"]
+            text, reach = hashes[offsets[row] : offsets[row + 1]], len(wanted)
+            around = text[max(0, start - reach) : start + WINDOW_WORDS + reach + len(answer)]
+            if evidence := _verify(wanted, answer, around.tolist(), settings):
+                best[row, n] = max((*evidence, round(cosine, 4)), best.get((row, n), ()))
+        for (row, n), evidence in best.items():
+            yield row, (self.passages[n]["item_id"], *evidence)
 
 
 def _verify(
