@@ -1,5 +1,6 @@
 """The streaming jobs give the same result however their input is ordered, cut and interrupted."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -11,13 +12,13 @@ from tests.helpers import bag, by_key, run_sql, table
 from vitrine.plans.classification import labelled_objects, predict, train
 from vitrine.plans.labelling import with_labels
 from vitrine.queries import records, streams
-from vitrine.schema import CLASS, TYPE_TEXT
+from vitrine.schema import CLASS, KEY, TYPE_TEXT
 from vitrine.sinks.tables import AppendedTable, IncrementalTable
 from vitrine.sources.tables import SCHEMAS, read_collection, read_table
-from vitrine.streaming.catalogue import FileIngest, RowMerge
+from vitrine.streaming.catalogue import FileIngest, FolderIngest, RowMerge
 from vitrine.streaming.documents import DocumentIndexer
 from vitrine.streaming.requests import ClassRecommender, DictionaryTagger, parse_requests
-from vitrine.streaming.sources import read_stream
+from vitrine.streaming.sources import read_stream, watch_catalogue_files
 from vitrine.streaming.words import ArrivalWordCounts, SendingTimeWordCounts, TopWords, WordTotals
 
 
@@ -98,6 +99,14 @@ def test_ids_are_kept_on_disk_in_any_session_and_no_line_is_too_late(spark, tmp_
     assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
 
 
+def test_the_copies_of_a_flooding_line_do_not_meet_in_one_task(spark, tmp_path, folder):
+    job = WordTotals(spark, folder)
+    query = land_lines(job, str(tmp_path / "inbox"), [0] * 30_000 + [1, 2])
+
+    assert bag(job.result().select("word", "occurrences")) == bag([("word", 3)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def test_an_old_line_reranks_only_its_own_window(spark, tmp_path, folder):
     job = TopWords(spark, folder)
     for hours in ([0, 1, 2], [0, 3]):
@@ -110,6 +119,24 @@ def test_a_late_file_never_overwrites_a_newer_export(spark, folder, run_roughly,
     check(run_roughly(FileIngest(spark, folder), "catalogue_files"), streams.NEWEST_RECORDS_SQL)
 
 
+def test_a_large_landed_file_is_read_by_its_path_and_keeps_its_date(spark, tmp_path, folder):
+    exports = {
+        "oldest.csv": "key,image\n2016-1,oldest\n2016-3,kept\n",
+        "large [1] {a}+%20*.csv": 'key,image\n2016-1,"two\nlines"\n,more\n2016-2,outdated\n',
+        "newest.csv": "key,image\n2016-2,newest\n",
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for second, (name, text) in enumerate(exports.items(), 1_000):
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (second, second))
+
+    landed = watch_catalogue_files(spark, str(inbox), max_whole_file_bytes=40)
+    assert bag(FolderIngest(spark, folder).catch_up(landed).select(KEY, "image")) == bag(
+        [("2016-1", "more two\nlines"), ("2016-2", "newest"), ("2016-3", "kept")]
+    )
+
+
 def test_records_are_assembled_across_batches(spark, folder, run_roughly, check):
     in_row_order = F.expr("CASE WHEN row_id < -20 THEN 0 WHEN row_id < 20 THEN 1 ELSE 2 END")
     merged = run_roughly(RowMerge(spark, folder), "catalogue_rows", in_row_order)

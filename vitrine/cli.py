@@ -26,14 +26,14 @@ from vitrine.sources.catalogue import ESCAPES
 from vitrine.sources.documents import read_document_files
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage import small_table
-from vitrine.streaming.catalogue import FileIngest
+from vitrine.streaming.catalogue import FolderIngest
 from vitrine.streaming.documents import DocumentIndexer
 from vitrine.streaming.sources import watch_catalogue_files, watch_document_files, watch_lines
 from vitrine.streaming.words import TopWords
 
 # What ``watch`` can follow: the source that reads a landing folder, and the job that it feeds.
 _WATCHERS = {
-    "catalogue": (watch_catalogue_files, FileIngest),
+    "catalogue": (watch_catalogue_files, FolderIngest),
     "documents": (watch_document_files, DocumentIndexer),
     "words": (lambda spark, inbox: watch_lines(spark, inbox, feed=inbox), TopWords),
 }

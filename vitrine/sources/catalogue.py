@@ -57,10 +57,13 @@ def read_catalogue(
 
     rows = keyed_rows(read_small_files(spark, location, max_whole_file_bytes))
     large = read_large_files(spark, location, max_whole_file_bytes)
-    if large is None:
-        return rows
-    filled = fill_file_keys(_data_rows(large).withColumn(KEY, first_cell(F.col("row"))))
-    return rows.unionByName(filled.select(rows.columns))
+    return rows if large is None else rows.unionByName(key_numbered_rows(large))
+
+
+def key_numbered_rows(rows: DataFrame) -> DataFrame:
+    """The keyed rows of files that were too large to be read whole, from their numbered rows."""
+    filled = fill_file_keys(_data_rows(rows).withColumn(KEY, first_cell(F.col("row"))))
+    return filled.select("file_id", KEY, "row")
 
 
 def keyed_rows(files: DataFrame) -> DataFrame:

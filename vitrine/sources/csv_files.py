@@ -43,7 +43,10 @@ def read_small_files(spark: SparkSession, location: str, max_bytes: int) -> Data
 
 
 def read_large_files(
-    spark: SparkSession, location: str, above_bytes: int, lines_per_chunk: int = LINES_PER_CHUNK
+    spark: SparkSession,
+    location: str | list[str],
+    above_bytes: int,
+    lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame | None:
     """The numbered rows of the other files; None if there are none.
 

@@ -1,5 +1,6 @@
 """Catalogue records from files and rows as they arrive."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,13 @@ from vitrine.plans.ingest import collect_file_values
 from vitrine.plans.records import collect_values, fill_sheet_keys, finish_records, valid_records
 from vitrine.schema import CATALOGUE_DDL, KEY
 from vitrine.sinks.tables import IncrementalTable
-from vitrine.sources.catalogue import keyed_rows
+from vitrine.sources.catalogue import key_numbered_rows, keyed_rows
+from vitrine.sources.csv_files import read_large_files
 from vitrine.storage import cached
 from vitrine.streaming.job import StreamJob
 
+_ORIGIN = "file_id long, exported_at timestamp_ntz"
+
 
 def _newest_export(records: DataFrame) -> DataFrame:
     return highest_per_key(records, [KEY], F.struct("exported_at", "file_id"))
@@ -33,18 +37,40 @@ class FileIngest(StreamJob):
     @property
     def records(self) -> IncrementalTable:
         """The records, each with the file that it came from."""
-        schema = f"{CATALOGUE_DDL}, file_id long, exported_at timestamp_ntz"
-        return self._table("records", schema, combine=_newest_export)
+        return self._table("records", f"{CATALOGUE_DDL}, {_ORIGIN}", combine=_newest_export)
+
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        """The keyed rows of a batch, each with its file's ``exported_at``."""
+        return keyed_rows(files)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = ["file_id", "exported_at"]
-        collected = collect_file_values(valid_records(keyed_rows(batch)), by=[KEY, *origin])
+        collected = collect_file_values(valid_records(self.rows_of(batch)), by=[KEY, *origin])
         self.records.add(batch_id, finish_records(_newest_export(collected), *origin))
 
     def result(self) -> DataFrame:
         return self.records.read()
 
 
+@dataclass(frozen=True)
+class FolderIngest(FileIngest):
+    """Ingests ``watch_catalogue_files``. A file that comes as a path is read by many tasks."""
+
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        rows = keyed_rows(files.where(F.isnull("path")).drop("path"))
+        # A batch is bounded in bytes, so it has few large files.
+        large = files.where(F.isnotnull("path")).select("path", "file_id", "exported_at").toArrow()
+        if not len(large):
+            return rows
+
+        spark = files.sparkSession
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in large["path"].to_pylist()]
+        parsed = key_numbered_rows(read_large_files(spark, patterns, above_bytes=0))
+        origins = F.broadcast(spark.createDataFrame(large.drop_columns("path"), _ORIGIN))
+        dated = parsed.withColumn("file_id", F.xxhash64("file_id")).join(origins, "file_id", "left")
+        return rows.unionByName(dated)
+
+
 @dataclass(frozen=True)
 class RowMerge(StreamJob):
     """Assembles records from ragged rows, wherever the batches cut them.

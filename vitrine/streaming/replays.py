@@ -1,8 +1,11 @@
 """Jobs whose source may deliver a row more than once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vitrine.streaming.job import StreamJob
@@ -18,4 +21,19 @@ class DeduplicatingJob(StreamJob):
     id_column: ClassVar[str]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates([self.id_column])
+        return thin_replays(stream, self.id_column).dropDuplicates([self.id_column])
+
+
+def thin_replays(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row of each id in every Arrow batch, where the rows are read.
+
+    Spark combines nothing ahead of a stream's deduplication, so a line that a faulty sender repeats
+    without end would otherwise reach a single task with all its copies.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(first_copies, rows.schema)

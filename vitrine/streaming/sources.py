@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from vitrine.sources.csv_files import MAX_WHOLE_FILE_BYTES
 from vitrine.sources.loose_files import file_name, modified_at
 
 MAX_BATCH_BYTES = 16 * 2**30
@@ -11,6 +12,8 @@ MAX_BATCH_BYTES = 16 * 2**30
 # By default Spark skips a file that is a week older than the newest, as a late export may be.
 _MAX_FILE_AGE = "36500d"
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _reader(spark: SparkSession, max_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
@@ -26,14 +29,20 @@ def read_stream(
     return _reader(spark, max_bytes).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
 
 
-def watch_catalogue_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole CSV exports. A file counts as exported when it was last modified."""
-    files = _reader(spark).text(folder, wholetext=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        modified_at().alias("exported_at"),
-        F.col("value").alias("body"),
-    )
+def watch_catalogue_files(
+    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """CSV exports: the ``body`` of a small one, and only the ``path`` of a large one.
+
+    A file counts as exported when it was last modified.
+    """
+    origin = F.xxhash64("_metadata.file_path").alias("file_id"), modified_at().alias("exported_at")
+    is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
+    texts = _reader(spark).text(folder, wholetext=True)
+    listed = _reader(spark).format("binaryFile").schema(_BINARY_FILES).load(folder)
+    small = texts.where(is_small).select(*origin, F.col("value").alias("body"))
+    large = listed.where(~is_small).select(*origin, "path")
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def watch_document_files(spark: SparkSession, folder: str) -> DataFrame:
