@@ -1,6 +1,7 @@
 """Exports and tables, also when a write stops halfway or is repeated."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -121,6 +122,18 @@ class TestIncrementalTable:
         assert len(table.read().inputFiles()) == 2
         assert bag(table.read(through=2)) == bag([("k", 111)])
 
+    def test_retires_its_own_compacted_folders_but_no_earlier_ones(self, table, batch, folder):
+        def stored():
+            return {(path.parts[-3], int(path.name[:12])) for path in Path(folder).glob("*/*/*")}
+
+        table.add(0, batch(0))
+        restarted = replace(table, retained=2)
+        for batch_id in (1, 2, 2, 3, 4, 5):
+            restarted.add(batch_id, batch(batch_id))
+
+        assert stored() == {*(("span-1", n) for n in (0, 4, 5)), ("span-2", 4), ("span-4", 0)}
+        assert [restarted.read(n).first().n for n in (3, 4, 5)] == [1111, 11111, 111111]
+
     def test_a_stopped_batch_counts_only_when_redone(self, table, batch):
         table.add(0, batch(0))
         with pytest.raises(PySparkException):

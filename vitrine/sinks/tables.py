@@ -163,6 +163,9 @@ class IncrementalTable:
     reconciles the rows of several batches, by adding counts or keeping the newest row of a key,
     say. It must be associative and keep the schema. It runs on reading, and whenever ``fan_in``
     folders of equal span are compacted into one, so that few folders are ever read.
+
+    The states after the last ``retained`` batches stay readable. Folders that none of them needs
+    are removed if this object wrote them; those of earlier runs are left as they are.
     """
 
     spark: SparkSession
@@ -170,6 +173,8 @@ class IncrementalTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     fan_in: int = 16
+    retained: int = 100
+    _last_batch_of: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, which are already combined among themselves.
@@ -185,9 +190,10 @@ class IncrementalTable:
         first = batch_id + 1 - span
         if span > 1 and len(folders := self._folders(first, batch_id)) > 1:
             self._write_span(first, span, self._combined(folders))
+            self._retire(batch_id - self.retained)
 
     def read(self, through: float = math.inf) -> DataFrame:
-        """The table as it stands now, or as it stood after batch ``through``."""
+        """The table as it stands now, or as it stood after the retained batch ``through``."""
         return self._combined(self._folders(0, through))
 
     def _shelf(self, first: int, span: int) -> str:
@@ -196,7 +202,16 @@ class IncrementalTable:
 
     def _write_span(self, first: int, span: int, rows: DataFrame) -> None:
         # The suffix keeps this attempt apart from what a stopped one may have left.
-        _write(rows, f"{self._shelf(first, span)}/{first:012d}-{uuid.uuid4().hex[:8]}")
+        folder = f"{self._shelf(first, span)}/{first:012d}-{uuid.uuid4().hex[:8]}"
+        _write(rows, folder)
+        self._last_batch_of[folder] = first + span - 1
+
+    def _retire(self, oldest: int) -> None:
+        """Remove the own folders that had been compacted by the time of batch ``oldest``."""
+        ended = {folder for folder, last in self._last_batch_of.items() if last <= oldest}
+        for folder in ended.difference(self._folders(0, oldest)):
+            remove_own_folder(self.spark, folder)
+            del self._last_batch_of[folder]
 
     def _combined(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*folders)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, catching up, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ class StreamJob(ABC):
 
     spark: SparkSession
     folder: str
+    _tables: dict[str, IncrementalTable] = field(default_factory=dict, init=False, repr=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that need Spark's streaming state, if any."""
@@ -95,7 +96,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(self, name: str, schema: str, **options) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, **options)
+        """The job's one object for a table, which remembers the folders that it has written."""
+        table = IncrementalTable(self.spark, f"{self.folder}/{name}", schema, **options)
+        return self._tables.setdefault(name, table)
 
     def _log(self, name: str, schema: str) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.folder}/{name}", schema)
