@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, by_key, record, table
 from vitrine.ml.classifier import PREDICTED, Settings, TextClassifier
 from vitrine.ml.tuning import cross_validate
-from vitrine.ml.word_vectors import embed, fit_word_vectors
+from vitrine.ml.word_vectors import SkipGram, embed, fit_word_vectors
 from vitrine.plans import classification
 from vitrine.plans.labelling import objects, tokenize
 from vitrine.plans.records import valid_records
@@ -93,8 +93,41 @@ def test_one_fit_gets_the_whole_iteration_budget(classifier):
 @pytest.mark.parametrize("size", [10, 300_000])
 def test_word_vectors_are_trained_alike_at_any_size(spark, size):
     texts = spark.range(size).selectExpr("concat('pot lid', id % 7) AS text")
-    word2vec = fit_word_vectors(texts, width=2, epochs=3, partitions=4).stages[-1]
+    word2vec = fit_word_vectors(texts, 2, skip_gram=SkipGram(epochs=3, partitions=4)).stages[-1]
     assert (word2vec.getMaxIter(), word2vec.getNumPartitions()) == (3, 4)
+    assert word2vec.getVectors().count() == 8 and word2vec.getVectorSize() == 2
+
+
+def vectors_of(model):
+    return {word: vector.tolist() for word, vector in model.stages[-1].getVectors().collect()}
+
+
+def test_counted_vectors_depend_on_the_seed_but_not_on_the_partitions(spark):
+    texts = spark.range(5000).selectExpr("concat('pot lid', id % 7, ' rim', id % 91) AS text")
+    first, again, reseeded = (
+        vectors_of(fit_word_vectors(texts.repartition(partitions), width=8, seed=seed))
+        for partitions, seed in [(1, 0), (13, 0), (13, 1)]
+    )
+    assert first == again != reseeded and len(first) == 99
+
+
+def test_counted_vectors_keep_the_angles_between_rows_of_mutual_information(spark):
+    sentences = [[f"w{(n + step * step) % 40}" for step in range(n % 9)] for n in range(200)]
+    sentences += [["always", "together"]] * 3
+    words = sorted({word for sentence in sentences for word in sentence})
+    counts = np.zeros((len(words), len(words)))
+    for sentence in sentences:
+        for at, word in enumerate(sentence):
+            for neighbour in sentence[max(at - 5, 0) : at + 6]:
+                counts[words.index(word), words.index(neighbour)] += 1
+    lift = counts * counts.sum() / np.outer(counts.sum(axis=0), counts.sum(axis=0))
+    rows = np.hstack((np.log(np.maximum(lift, 1)) * np.log1p(counts), np.eye(len(words))))
+
+    texts = spark.createDataFrame([(" ".join(sentence),) for sentence in sentences], ["text"])
+    vectors = vectors_of(fit_word_vectors(texts, width=400))
+    found, exact = np.array([vectors[word] for word in words]), np.array([*map(unit, rows)])
+    assert np.abs(found @ found.T - exact @ exact.T).mean() < 1 / math.sqrt(400)
+    assert vectors["always"] != vectors["together"]
 
 
 def test_cross_validation_gains_nothing_from_words_that_only_the_fold_has(spark, monkeypatch):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine import queries
 from vitrine.functions.documents import Provenance
 from vitrine.ml.classifier import Settings, TextClassifier
+from vitrine.ml.word_vectors import SkipGram
 from vitrine.plans.archive import sync_documents
 from vitrine.plans.full_run import run_catalogue
 from vitrine.plans.publishing import unpack_documents
@@ -66,7 +67,7 @@ def _run(options: argparse.Namespace) -> None:
         csv_files=options.csv_files,
         classifier=TextClassifier.load(options.use_model) if options.use_model else None,
         escape=options.escape,
-        settings=Settings(word_epochs=options.word_epochs, word_partitions=options.word_partitions),
+        settings=Settings(skip_gram=SkipGram(*options.skip_gram) if options.skip_gram else None),
     )
     if options.model:
         outputs.classifier.save(options.model)
@@ -149,9 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run; default: now")
     run.add_argument("--csv-files", type=int, help="number of files per CSV export")
     run.add_argument("--escape", choices=ESCAPES, default=ESCAPES[0], help="the quotes' escape")
-    words = run.add_argument_group("training of the word vectors")
-    words.add_argument("--word-epochs", type=int, default=Settings.word_epochs)
-    words.add_argument("--word-partitions", type=int, default=Settings.word_partitions)
+    run.add_argument(
+        "--skip-gram",
+        type=int,
+        nargs=2,
+        metavar=("EPOCHS", "PARTITIONS"),
+        help="train the word vectors with Word2Vec instead of deriving them from counts",
+    )
     model = run.add_mutually_exclusive_group()
     model.add_argument("--model", help="save the fitted classifier in this folder")
     model.add_argument("--use-model", help="classify with the one saved here instead of training")

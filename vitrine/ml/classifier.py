@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from vitrine.ml.word_vectors import (
     EMBEDDING,
-    EPOCHS,
-    PARTITIONS,
     SEED,
     TEXT,
     WIDTH,
+    SkipGram,
     corpus,
     fit_word_vectors,
 )
@@ -50,13 +49,12 @@ class Settings:
     max_iterations: int = 128
     block_size: int = 512
     seed: int = SEED
-    word_epochs: int = EPOCHS
-    word_partitions: int = PARTITIONS
+    skip_gram: SkipGram | None = None
 
     @property
-    def for_words(self) -> tuple[int, int, int, int]:
-        """The width, seed, epochs and partitions of the word vectors."""
-        return self.width, self.seed, self.word_epochs, self.word_partitions
+    def for_words(self) -> tuple[int, int, SkipGram | None]:
+        """All that the word vectors depend on."""
+        return self.width, self.seed, self.skip_gram
 
 
 def fit_network(

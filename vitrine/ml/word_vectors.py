@@ -1,26 +1,29 @@
-"""Word2Vec: a vector per token, and for a text the mean of its tokens' vectors."""
+"""A vector per token, and for a text the mean of its tokens' vectors.
 
+The vectors come from counts of neighbouring tokens (see ``cooccurrence``) or, on request, from
+skip-gram training. Either way the result is a plain Spark ML pipeline that any session can load.
+"""
+
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import RegexTokenizer, Word2Vec
+from pyspark.ml.feature import RegexTokenizer, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import KEPT_TOKEN
-from vitrine.storage import cached, materialize
+from vitrine.ml.cooccurrence import cooccurrence_vectors
+from vitrine.storage import cached, materialize, publish_text, temporary_folder
 
 TEXT = "text"
 EMBEDDING = "embedding"
 
 WIDTH = 100
 SEED = 1234
-EPOCHS = 5
-
-# More partitions train faster, but not repeatably: an executor's tasks race on one set of vectors.
-PARTITIONS = 1
 
 # Spark ML broadcasts the table of word vectors, so the number of its rows has to be bounded.
 MAX_VOCABULARY = 1_000_000
@@ -29,6 +32,13 @@ _TOKENS = "kept_tokens"
 _TEXTS_PER_TASK = 25_000
 
 
+class SkipGram(NamedTuple):
+    """Training by Spark's Word2Vec. Its tasks race, so several partitions are not repeatable."""
+
+    epochs: int
+    partitions: int
+
+
 @contextmanager
 def corpus(texts: DataFrame) -> Iterator[DataFrame]:
     """The rows, ready for the many passes of learning: stored, mixed and cached.
@@ -46,8 +56,7 @@ def fit_word_vectors(
     texts: DataFrame,
     width: int = WIDTH,
     seed: int = SEED,
-    epochs: int = EPOCHS,
-    partitions: int = PARTITIONS,
+    skip_gram: SkipGram | None = None,
     max_vocabulary: int = MAX_VOCABULARY,
 ) -> PipelineModel:
     """Learn from a ``corpus`` to turn the column ``text`` into ``embedding``.
@@ -63,23 +72,36 @@ def fit_word_vectors(
             f" {max_vocabulary:,} may be broadcast. Raise max_vocabulary if the memory allows it."
         )
     if not vocabulary:
-        # Word2Vec needs a word. No text can hold this one, so every embedding will be zero.
+        # A model needs a word. No text can hold this one, so every embedding will be zero.
         sentences = texts.sparkSession.range(1).select(F.array(F.lit("-")).alias(_TOKENS))
 
-    word2vec = Word2Vec(
-        inputCol=_TOKENS,
-        outputCol=EMBEDDING,
-        vectorSize=width,
-        minCount=1,
-        stepSize=0.05,
-        maxIter=epochs,
-        numPartitions=partitions,
-        seed=seed,
-    )
-    return PipelineModel([tokenizer, word2vec.fit(sentences)])
+    word2vec = Word2Vec(inputCol=_TOKENS, outputCol=EMBEDDING, vectorSize=width, seed=seed)
+    if skip_gram:
+        epochs, partitions = skip_gram
+        word2vec.setParams(minCount=1, stepSize=0.05, maxIter=epochs, numPartitions=partitions)
+        return PipelineModel([tokenizer, word2vec.fit(sentences)])
+    vectors = cooccurrence_vectors(sentences, _TOKENS, width, seed)
+    return PipelineModel([tokenizer, _as_model(vectors, word2vec)])
 
 
 def embed(model: PipelineModel, rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the embedding of ``text`` as an array of doubles; zeros for a text without tokens."""
     embedded = model.transform(rows.withColumn(TEXT, text))
     return embedded.select(*rows.columns, vector_to_array(F.col(EMBEDDING)).alias(name))
+
+
+def _as_model(vectors: DataFrame, like: Word2Vec) -> Word2VecModel:
+    """A model of ready-made vectors. Spark ML takes those only in its format for saved models."""
+    spark, folder = vectors.sparkSession, temporary_folder(vectors.sparkSession)
+    names = ("inputCol", "outputCol", "vectorSize", "seed")
+    metadata = {
+        "class": "org.apache.spark.ml.feature.Word2VecModel",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": like.uid,
+        "paramMap": {name: like.getOrDefault(name) for name in names},
+        "defaultParamMap": {},
+    }
+    vectors.write.parquet(f"{folder}/data")
+    publish_text(spark, f"{folder}/metadata/part-00000", json.dumps(metadata))
+    return Word2VecModel.load(folder)
