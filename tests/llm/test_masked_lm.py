@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import apply_to, corpus
 from vitrine.llm.masked_lm import Settings, train_masked_model
 from vitrine.llm.window_network import EDGE, WindowNetwork
+from vitrine.llm.word_classes import LANDMARKS, PROFILE_WIDTH, profile_cells
 
 SMALL = Settings(vocabulary_bits=14, stages=2, shard_tokens=60_000)
 
@@ -72,6 +73,24 @@ def test_unseen_sentences_beat_shuffled_ones_and_unknown_words(spark, model):
     assert good.log_prob == pytest.approx(-350 * math.log(good.perplexity))
 
 
+def test_profiles_count_direct_neighbours_inside_each_text():
+    cells = profile_cells(np.array([0, 1, 900, 1, 0]), np.array([3, 0, 1, 1]), profiled=2)
+    before_one, after_zero, after_one = (1, 0), (0, LANDMARKS + 1), (1, PROFILE_WIDTH - 1)
+    found = sorted(divmod(cell, PROFILE_WIDTH) for cell in cells)
+    assert found == [after_zero, before_one, after_one]
+
+
+def test_equally_common_words_are_told_apart_by_their_contexts(spark):
+    def phrases(seed, leads=("the", "to")):
+        draw = random.Random(seed)
+        kinds = draw.choices(list(zip(leads, ("noun", "verb"))), k=400)
+        return " ".join(f"{lead} {kind}{draw.randrange(300)}" for lead, kind in kinds)
+
+    model = train_masked_model(corpus(spark, [phrases(seed) for seed in range(300)]), SMALL)
+    right, swapped = apply_to(spark, [phrases("new"), phrases("new", ("to", "the"))], model.score)
+    assert right.perplexity < 1.1 * math.sqrt(300) and swapped.perplexity > 4 * right.perplexity
+
+
 def test_the_model_does_not_depend_on_the_partitioning(training, model):
     again = train_masked_model(training.repartition(5), SMALL)
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-4)

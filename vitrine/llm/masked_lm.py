@@ -2,8 +2,9 @@
 
 Every token is predicted from its neighbours on both sides, and a document's score is the sum of
 these conditional log-probabilities. Tokens are lower-cased words and runs of punctuation in a
-hashed vocabulary. They are binned into classes by frequency (Mikolov et al., 2011): the network
-predicts the class, and the corpus's counts give the token's share of that class.
+hashed vocabulary. They are grouped into classes by the contexts that they have in the whole corpus
+(see ``word_classes``): the network predicts the class, and the corpus's counts give the token's
+share of that class (Goodman, 2001).
 
 The network learns from the whole corpus by iterative parameter mixing (McDonald et al., 2010). The
 documents are dealt into stages, and those of a stage into shards of bounded size. Each shard trains
@@ -27,14 +28,23 @@ from vitrine.llm import arrays
 from vitrine.llm.arrays import Texts, Tokens
 from vitrine.llm.corpus import CELLS, cells_of, count_slots, per_text, sum_cells
 from vitrine.llm.window_network import EDGE, WindowNetwork
+from vitrine.llm.word_classes import PROFILE_WIDTH, cluster_profiles, profile_cells
+
+# The class of a token with fewer uses would only echo the few places where it stands.
+_MIN_USES = 8
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's size and training. Only the commonest tokens have embeddings of their own."""
+    """The model's size and training.
+
+    The commonest ``clustered_tokens`` are grouped by context, and all others share one class. The
+    commonest ``embedded_tokens`` have embeddings of their own, and all others that of their class.
+    """
 
     vocabulary_bits: int = 20
     classes: int = 48
+    clustered_tokens: int = 2**14
     embedded_tokens: int = 2048
     radius: int = 2
     width: int = 8
@@ -56,13 +66,13 @@ class Vocabulary:
     class_shares: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray, settings: Settings) -> "Vocabulary":
-        """Bin the slots. Unseen ones share about the mass of those seen once, after Good-Turing."""
-        order = np.argsort(-counts, kind="stable")
-        shares = counts[order] + (np.count_nonzero(counts == 1) + 1) / len(counts)
+    def of(cls, counts: np.ndarray, profiles: np.ndarray, settings: Settings) -> "Vocabulary":
+        """Class the slots. Unseen ones share about the mass of those seen once (Good-Turing)."""
+        shares = np.sort(counts)[::-1] + (np.count_nonzero(counts == 1) + 1) / len(counts)
         shares /= shares.sum()
-        bins = np.floor((np.cumsum(shares) - shares) * settings.classes)
-        classes = np.unique(bins.clip(0, settings.classes - 1), return_inverse=True)[1]
+        clustered = cluster_profiles(profiles, max(settings.classes - 1, 1))
+        classes = np.full(len(counts), clustered.max(initial=-1) + 1)
+        classes[: len(clustered)] = clustered
         class_shares = np.bincount(classes, shares)
 
         # Inputs: the edge, then one for the rare tokens of each class, then the common tokens.
@@ -70,7 +80,7 @@ class Vocabulary:
         class_of = np.concatenate(([0], np.arange(len(class_shares)), common))
         inputs = EDGE + 1 + classes
         inputs[: len(common)] = np.arange(len(class_of) - len(common), len(class_of))
-        rank = np.argsort(order)
+        rank = _ranks(counts)
         log_share = np.log(shares / class_shares[classes]).astype(np.float32)
         input_of = inputs[rank].astype(np.min_scalar_type(len(class_of)))
         return cls(settings.vocabulary_bits, input_of, log_share[rank], class_of, class_shares)
@@ -112,10 +122,10 @@ class MaskedLanguageModel:
 
 
 def train_masked_model(docs: DataFrame, settings: Settings = Settings()) -> MaskedLanguageModel:
-    """Count all tokens of the corpus, then train on each of them once."""
+    """Count all tokens of the corpus and their neighbours, then train on each token once."""
     bits = settings.vocabulary_bits
     counts = count_slots(docs, lambda texts: _tokens(texts).slots(bits), 2**bits)
-    vocabulary = Vocabulary.of(counts, settings)
+    vocabulary = Vocabulary.of(counts, _count_profiles(docs, counts, settings), settings)
     input_of, class_of = vocabulary.input_of, vocabulary.class_of
     shape = settings.radius, settings.width, settings.hidden
     network = WindowNetwork(len(class_of), len(vocabulary.class_shares), *shape)
@@ -148,5 +158,21 @@ def train_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Mask
     return MaskedLanguageModel(vocabulary, network, weights)
 
 
+def _count_profiles(docs: DataFrame, counts: np.ndarray, settings: Settings) -> np.ndarray:
+    """The profiles of the tokens that are to be clustered, the commonest first."""
+    profiled = min(settings.clustered_tokens, np.count_nonzero(counts >= _MIN_USES))
+    bits, rank = settings.vocabulary_bits, np.minimum(_ranks(counts), profiled).astype(np.int32)
+
+    def cells(texts: pa.Array) -> np.ndarray:
+        tokens = _tokens(texts)
+        return profile_cells(rank[tokens.slots(bits)], tokens.counts, profiled)
+
+    return count_slots(docs, cells, profiled * PROFILE_WIDTH).reshape(-1, PROFILE_WIDTH)
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(np.argsort(-counts, kind="stable"))
+
+
 def _tokens(texts: pa.Array) -> Tokens:
     return Texts.of(pc.utf8_lower(texts)).tokens(arrays.WORDS_AND_PUNCTUATION)
