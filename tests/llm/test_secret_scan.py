@@ -17,8 +17,8 @@ def scanner():
     return SecretScanner()
 
 
-def random_string(seed, length=32):
-    return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
+def random_string(seed, length=32, alphabet=string.ascii_letters + string.digits):
+    return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
 def test_patterns_count_code_points_and_drop_short_matches(spark, scanner):
@@ -41,6 +41,16 @@ def test_random_strings_are_exposed_by_their_tokens(spark, scanner):
     assert sum(spans == [("random", 4, 36)] for spans in found) >= 0.95 * len(found)
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits],
+    ids=["base 32", "base 36"],
+)
+def test_keys_of_one_case_are_not_taken_for_identifiers(spark, scanner, alphabet):
+    found = apply_to(spark, [random_string(n, 32, alphabet) for n in range(300)], scanner.spans)
+    assert sum(("random", 0, 32) in spans for spans in found) >= 0.95 * len(found)
+
+
 def test_digests_and_identifiers_are_not_random(spark, scanner):
     harmless = [
         hashlib.sha256(b"file").hexdigest().upper(),
@@ -49,6 +59,9 @@ def test_digests_and_identifiers_are_not_random(spark, scanner):
         "123e4567-e89b-12d3-a456-426614174000",
         "AbstractSingletonProxyFactoryBean",
         "MAX_UTF8_BUFFER_SIZE_2048",
+        "glTexImage2DMultisample",
+        "PBKDF2WithHmacSHA256",
+        "x86_64-unknown-linux-gnu",
         "usr/local/lib/python3/site-packages",
         "Donaudampfschifffahrt",
         "+1-555-0100-555-0199",

@@ -58,6 +58,10 @@ _KNOWN_FORM = re.compile(
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _LONGEST_WORD = 30
 
+# Random letters take a token for fewer than two of them, and even rare words for more.
+_MIN_LETTERS_PER_TOKEN = 2.2
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{16,}")
+
 
 class Span(NamedTuple):
     """Where a secret stands. Of an assignment, that is the value without its name."""
@@ -122,10 +126,28 @@ class SecretScanner:
     def _random_strings(self, text: str) -> Iterator[tuple[int, int]]:
         for match in _CANDIDATE.finditer(text):
             string = match[0].rstrip("=")
-            if not _KNOWN_FORM.fullmatch(string) and not _is_identifier(string):
+            if not _KNOWN_FORM.fullmatch(string) and not self._is_identifier(string):
                 if len(string) < self.max_chars_per_token * self._count_tokens(string):
                     yield match.span()
 
+    def _is_identifier(self, string: str) -> bool:
+        """Whether a string falls into word-sized parts at separators, digits and changes of case.
+
+        Keys in base 32 or 36 often do so by chance, so a long stretch without any separator also
+        has to read as words.
+        """
+        lengths = [len(part) for part in _NAME_PART.findall(string)]
+        if sum(lengths) < 3 * len(lengths) or max(lengths, default=0) > _LONGEST_WORD:
+            return False
+        return all(map(self._reads_as_words, _UNBROKEN.findall(string)))
+
+    def _reads_as_words(self, stretch: str) -> bool:
+        """One or two parts may be a word of any language. More must tokenise well on their own."""
+        parts = _NAME_PART.findall(stretch)
+        words = [part.lower() for part in parts if part.isalpha()]
+        tokens = self._count_tokens("".join(f" {word}" for word in words))
+        return len(parts) <= 2 or sum(map(len, words)) >= _MIN_LETTERS_PER_TOKEN * tokens
+
     def _count_tokens(self, string: str) -> int:
         # Merging byte pairs takes quadratic time, so a long string is counted piece by piece.
         pieces = (string[start : start + 256] for start in range(0, len(string), 256))
@@ -141,9 +163,3 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
         is_changed = F.col("text") != F.col("doc.text")
         doc = doc.withField("n_chars", F.when(is_changed, length).otherwise(F.col("doc.n_chars")))
     return rows.select(doc.alias("doc")).select("doc.*")
-
-
-def _is_identifier(string: str) -> bool:
-    """Whether a string falls into word-sized parts at separators, digits and changes of case."""
-    lengths = [len(part) for part in _NAME_PART.findall(string)]
-    return sum(lengths) >= 3 * len(lengths) and max(lengths, default=0) <= _LONGEST_WORD
