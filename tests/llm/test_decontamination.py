@@ -106,6 +106,22 @@ def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     assert bag(found.drop("cosine")) == bag([(0, True, [7], 0.5, True), (1, False, [], 0.0, False)])
 
 
+def test_a_long_answer_counts_only_whole_and_gathers_no_distant_words(spark):
+    words, answer = prose("question", 30).split(), prose("answer", 5000)
+    opening, rest = " ".join(words[:15]), " ".join(words[15:])
+    benchmark = small_table(spark, [(7, f"{opening} {rest}", answer)], f"{ITEMS}, answer string")
+    endings = [answer, answer[:-20], f"{prose('between', 3000)} {rest}"]
+    found = find_leaks(corpus(spark, [f"{opening} {ending}" for ending in endings]), benchmark)
+    assert column(found, "contaminated") == [True, False, False]
+
+
+def test_a_very_long_item_of_one_sentence_is_found_by_any_part(spark):
+    words = prose("essay", 20_000).replace(".", "").split()
+    docs = corpus(spark, [" ".join(words[12_345:12_500]), REPEATED])
+    found = find_leaks(docs, small_table(spark, [(7, " ".join(words))], ITEMS))
+    assert column(found, "item_ids") == [[7], []]
+
+
 def test_recall_is_whole_against_a_search_of_the_stored_documents(spark, data_root):
     def plain(text):
         return " " + " ".join(re.findall(r"\w+", text.lower())) + " "

@@ -20,6 +20,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,26 +121,38 @@ def _with_leaks(
 
 
 def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
-    """The items in even pieces: ``item_id``, and the hashes of ``words`` and ``answer``."""
+    """The items in even pieces: ``item_id``, the hashes of ``words``, and the item's ``answer``.
+
+    An answer is known by its ``size``, ``first`` word and ``digest``, so a row is small however
+    long its item is.
+    """
 
     def hashes(texts: pa.Array) -> dict:
         words = words_of(texts)
         return {"words": arrays.list_array(words.hashes.view(np.int64), words.counts)}
 
-    def words(text: Column) -> Column:
-        return per_text(hashes, "words array<long>", text)["words"]
+    def marks(texts: pa.Array) -> dict:
+        words = words_of(texts)
+        answers = np.split(words.hashes.view(np.int64), np.cumsum(words.counts)[:-1])
+        return {
+            "size": words.counts,
+            "first": [answer[0] if len(answer) else None for answer in answers],
+            "digest": [xxhash.xxh3_64_digest(answer) for answer in answers],
+        }
+
+    def as_answer(text: Column) -> Column:
+        return per_text(marks, "size long, first long, digest binary", text)
 
     sentences = F.filter(F.split("text", r"[.!?]\s|\n"), lambda part: part.rlike(r"[\p{L}\p{N}]"))
-    given = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     hashed = benchmark.select(
         "item_id",
-        words(F.col("text")).alias("words"),
-        words(given).alias("given"),
-        words(F.try_element_at(sentences, F.lit(-1))).alias("closing"),
+        per_text(hashes, "words array<long>", F.col("text"))["words"].alias("words"),
+        as_answer(F.col("answer") if "answer" in benchmark.columns else F.lit(None)).alias("given"),
+        as_answer(F.try_element_at(sentences, F.lit(-1))).alias("closing"),
     )
     items = materialize(hashed).where(F.array_size("words") >= max(min_item_words, 1))
 
-    answer = F.when((F.array_size("given") == 0) & (F.array_size("closing") >= 3), F.col("closing"))
+    answer = F.when((F.col("given.size") == 0) & (F.col("closing.size") >= 3), F.col("closing"))
     size, piece = F.array_size("words").cast("long"), F.col("piece")
     pieces = F.ceil(size / _PASSAGE_WORDS)
     start, end = (F.floor(size * number / pieces).cast("int") for number in (piece, piece + 1))
@@ -188,24 +201,32 @@ class _Block:
         hashes, offsets = words.hashes.view(np.int64), arrays.offsets_of(words.counts)
         best = {}
         for row, start, n, cosine in self.index.search(words, settings.min_cosine * verbatim):
-            wanted, answer = self.passages[n]["words"], self.passages[n]["answer"]
-            text, reach = hashes[offsets[row] : offsets[row + 1]], len(wanted)
-            around = text[max(0, start - reach) : start + WINDOW_WORDS + reach + len(answer)]
-            if evidence := _verify(wanted, answer, around.tolist(), settings):
+            text = hashes[offsets[row] : offsets[row + 1]]
+            if evidence := _verify(self.passages[n], text, start, settings):
                 best[row, n] = max((*evidence, round(cosine, 4)), best.get((row, n), ()))
         for (row, n), evidence in best.items():
             yield row, (self.passages[n]["item_id"], *evidence)
 
 
 def _verify(
-    passage: list[int], answer: list[int], around: list[int], settings: Settings
+    passage: dict, text: np.ndarray, window: int, settings: Settings
 ) -> tuple[float, bool] | None:
-    """The overlap and whether the answer is there, if the words ``around`` leak the passage."""
-    common = common_subsequence_length(passage, around)
-    overlap = common / len(passage)
-    if common < min(_MIN_COMMON_WORDS, len(passage)):
+    """The overlap and whether the answer is there, if the words around a window leak a passage."""
+    wanted = passage["words"]
+    start, end = max(0, window - len(wanted)), window + WINDOW_WORDS + len(wanted)
+    common = common_subsequence_length(wanted, text[start:end].tolist())
+    overlap = common / len(wanted)
+    if common < min(_MIN_COMMON_WORDS, len(wanted)):
         return None
-    starts = range(len(around)) if answer else ()
-    has_answer = any(around[start : start + len(answer)] == answer for start in starts)
+    has_answer = _answer_starts(passage["answer"], text, start, end + 1)
     needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
     return (overlap, has_answer) if overlap >= needed else None
+
+
+def _answer_starts(answer: dict, text: np.ndarray, start: int, end: int) -> bool:
+    """Whether the text has the whole answer, beginning somewhere from ``start`` up to ``end``."""
+    if not answer["size"]:
+        return False
+    places = start + np.flatnonzero(text[start:end] == answer["first"])
+    candidates = (text[place : place + answer["size"]] for place in places)
+    return answer["digest"] in map(xxhash.xxh3_64_digest, candidates)
