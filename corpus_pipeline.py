@@ -4,12 +4,17 @@ A stage takes the session, the documents so far and the folder of the input tabl
 all columns, whatever their names, takes nulls in any of them, and turns no rows into no rows.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, jaccard, language, mixing, secret_scan
 from vitrine.llm.corpus import ready_for_tasks
 from vitrine.llm.queries import STANDARD_MIX, read
-from vitrine.storage import materialize
+from vitrine.session import get_session
+from vitrine.storage import exists, materialize, move, small_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``output``, in a folder of the stage's name.
+
+    A folder appears only when it is complete, and a stage that has one is not run again. So an
+    interrupted run can be resumed, and changed input needs a new ``output``. Returns the numbers
+    of rows and characters at the start and after each stage.
+    """
+
+    def measure(name: str, docs: DataFrame) -> tuple:
+        return name, *docs.agg(F.count("*"), F.zeroifnull(F.sum(F.length("text")))).first()
+
+    docs = read(spark, sf_dir, "documents")
+    report = [measure("input", docs)]
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        if not exists(spark, folder):
+            draft = f"{folder}.{uuid.uuid4().hex}.draft"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            move(spark, draft, folder)
+        docs = spark.read.parquet(folder)
+        report.append(measure(name, docs))
+    return small_table(spark, report, "stage string, n_rows long, n_chars long")
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results; finished ones are reused")
+    options = parser.parse_args()
+    run_into(get_session(), options.tables, options.output).show()
+
+
+if __name__ == "__main__":
+    main()
