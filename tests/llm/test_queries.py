@@ -91,6 +91,25 @@ def test_the_pipeline_takes_an_empty_corpus(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
 
 
+def test_an_interrupted_pipeline_resumes_at_the_failed_stage(
+    spark, odd_corpus_dir, folder, monkeypatch
+):
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error(concat('lost ', doc_id))) AS text")
+
+    def run_with(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_into(spark, odd_corpus_dir, folder).collect()
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run_with(corpus_pipeline.keep_known_languages, failing)
+    report = run_with(failing, corpus_pipeline.drop_benchmark_leaks)
+
+    assert [row[:2] for row in report] == [("input", len(ODD_ROWS)), ("first", 6), ("second", 5)]
+    assert report[1].n_chars - report[2].n_chars == len(SHARED_ID)
+    assert run_with(failing, failing) == report
+
+
 def test_the_mix_has_no_copies_leaks_or_secrets(spark, medium_dir):
     mixed = corpus_pipeline.run(spark, medium_dir).collect()
     texts = [row.text for row in mixed if row.repetition == 1]
