@@ -6,15 +6,17 @@ import string
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.helpers import bag
-from tests.llm.corpora import ODD_ROWS, REPEATED, corpus, prose, read_rows
+from tests.llm.corpora import ODD_ROWS, REPEATED, corpus, prose, read_rows, write_table
 from vitrine.llm import jaccard, queries, signature_tree
 from vitrine.llm.shingles import bucket_signatures, shingle_sets
 from vitrine.llm.tree_join import TreeJoin
+from vitrine.sources.tables import table_path
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -137,6 +139,17 @@ def test_components_of_the_stored_documents(spark, medium_dir):
     )
 
 
+def test_components_equal_their_statement(spark, small_dir, tmp_path):
+    texts = [doc["text"] for doc in read_rows(small_dir, "documents")]
+    texts += [*families(3), None, "", "", " \t", "Two words", "two\x0bWORDS", "\xc9", "\xe9"]
+    write_table(tmp_path, "documents", enumerate(texts), doc_id=pa.int64(), text=pa.string())
+    documents = duckdb.read_parquet(table_path(tmp_path, "documents"))
+    expected = documents.query("documents", queries.NEAR_DUPLICATE_COMPONENTS_SQL)
+
+    found = queries.near_duplicate_components(spark, str(tmp_path))
+    assert found.columns == expected.columns and bag(found) == bag(expected.fetchall())
+
+
 def test_odd_rows_are_linked_by_their_texts_alone(odd_docs):
     assert bag(jaccard.similarity_components(odd_docs)) == bag(
         (doc_id, len(shingles(text, 5)), *((4, 3) if text == REPEATED else (doc_id, 1)))

@@ -81,6 +81,41 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similarity_components(_documents(spark, data_dir), similarity)
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+    ) AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n - 3, 1)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id,
+       count(*) AS component_size
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+GROUP BY doc_id, size
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or paraphrased, and which."""
     benchmark = read(spark, data_dir, "benchmark")
