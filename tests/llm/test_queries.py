@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import bag, by_key
-from tests.llm.corpora import LONG, ODD_ROWS, REPEATED, SHARED_ID, read_rows
+from tests.llm.corpora import LONG, ODD_ROWS, REPEATED, SHARED_ID, read_rows, write_table
 from vitrine.llm import queries
 from vitrine.storage import materialize
 
@@ -66,6 +66,24 @@ def test_secret_findings_list_and_digest_their_spans(spark, medium_dir):
         assert row.n_assign + row.n_access + row.n_hex == len(base)
 
 
+def test_secret_findings_span_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        '\U0001f600 API_Key" = "correct-horse"': "assign:2:27",
+        "passwd=" + "ab" * 8: "assign:0:23,hex:7:23",
+        "0" * 16 + "apikey: AKIA" + "EXAMPLE" * 2: "hex:0:17,assign:16:42,access:24:42",
+        "token=password=correct-horse": "assign:0:28",
+        "password = elevenchars": "",
+        None: "",
+    }
+    write_table(tmp_path, "documents", enumerate(cases), doc_id="int64", text="string")
+    found = by_key(queries.secret_findings(spark, str(tmp_path)), "doc_id")
+
+    for doc_id, spans in enumerate(cases.values()):
+        counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
+        assert found[doc_id][1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_each_stage_decides_on_odd_rows_and_keeps_their_columns(spark, odd_docs, odd_corpus_dir):
     rest = [(5, LONG), ODD_ROWS[-1][:2]]
     expected = {

@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
-    spans = SecretScanner().spans(F.col("text")).alias("found")
+    spans = SecretScanner().spans(F.col("text"), with_names=True).alias("found")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))

@@ -64,7 +64,7 @@ _UNBROKEN = re.compile(r"[A-Za-z0-9]{16,}")
 
 
 class Span(NamedTuple):
-    """Where a secret stands. Of an assignment, that is the value without its name."""
+    """Where a secret stands."""
 
     kind: str
     start: int
@@ -87,11 +87,14 @@ class SecretScanner:
         )
         self.max_chars_per_token = max_chars_per_token
 
-    def spans(self, text: Column) -> Column:
-        """The text's ``Span`` structs, by start and then in the order of the kinds."""
+    def spans(self, text: Column, with_names: bool = False) -> Column:
+        """The text's ``Span`` structs, by start and then in the order of the kinds.
+
+        The span of an assignment is its value or, ``with_names``, the whole match from the name on.
+        """
 
         def kernel(texts: pa.Array) -> dict:
-            return {"spans": [self._find(text or "") for text in texts.to_pylist()]}
+            return {"spans": [self._find(text or "", with_names) for text in texts.to_pylist()]}
 
         fields = "spans array<struct<kind: string, start: long, end: long>>"
         return per_text(kernel, fields, text)["spans"]
@@ -112,14 +115,15 @@ class SecretScanner:
 
         return per_text(kernel, "text string", text)["text"]
 
-    def _find(self, text: str) -> list[Span]:
-        spans = [
-            Span(kind, *match.span("secret"))
+    def _find(self, text: str, with_names: bool = False) -> list[Span]:
+        matches = [
+            (kind, match)
             for kind, (pattern, min_length) in _PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match["secret"]) >= min_length
         ]
-        known = {(span.start, span.end) for span in spans}
+        spans = [Span(kind, *match.span(0 if with_names else "secret")) for kind, match in matches]
+        known = {match.span("secret") for _, match in matches}
         spans += [Span(RANDOM_KIND, *at) for at in self._random_strings(text) if at not in known]
         return sorted(spans, key=lambda span: span.start)
 
