@@ -104,7 +104,8 @@ def preview_delivery(rows: DataFrame, current: DataFrame) -> DataFrame:
     (``rewritten``) and lose their text (``erased``).
     """
     delivered = _delivered_values(rows).select(KEY, merged_cells(F.col(VALUE_SETS)).alias("new"))
-    cells = delivered.join(pack_cells(current), KEY).select(
+    # Spark sizes an array like one cell, so it would broadcast packed tables far above its limit.
+    cells = delivered.join(pack_cells(current).hint("merge"), KEY).select(
         F.posexplode(F.arrays_zip(F.col(CELLS).alias("old"), "new")).alias("index", "cell")
     )
     old, new = (F.coalesce(F.col("cell")[edition], F.lit("")) for edition in ("old", "new"))
