@@ -1,5 +1,6 @@
 """Keeping all cores busy, whether the input is in few files or a few keys hold most of it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,12 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # Half of a Parquet row group, the smallest piece that a task can read.
 _MIN_BYTES_PER_CORE = 64 * 2**20
 
+# Stored bytes for a task to sort. In memory, sparse rows take some 25 times their size in Parquet.
+_BYTES_PER_SORT = 4 * 2**20
+
+# A size that asks for more tasks is taken for the optimizer's stand-in for an unknown one.
+_MAX_SORT_TASKS = 100_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. Nothing is computed for it; unknown sizes count as huge."""
@@ -32,6 +39,20 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if is_small else rows
 
 
+def spread_for_sorting(rows: DataFrame, *by: str) -> DataFrame:
+    """Repartition ahead of a window: a task for every core, and more as the input grows.
+
+    The measure is the largest table that the rows are read from, since the estimate for the rows
+    themselves sizes an array like one value. An input of unknown size is left to the window's own
+    shuffle.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(stored / _BYTES_PER_SORT))
+    return rows.repartition(tasks, *by) if tasks <= _MAX_SORT_TASKS else rows
+
+
 def hot_keys(
     rows: DataFrame, on: Sequence[str], rows_per_salt: int, size: str | None = None
 ) -> DataFrame:

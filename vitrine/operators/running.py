@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.partitioning import estimated_bytes, spread
+from vitrine.operators.partitioning import estimated_bytes, spread_for_sorting
 
 # Bits that each level strips from the order. What is left at the top is at most 26 bits wide.
 LEVELS = (12, 26)
@@ -57,7 +57,8 @@ def accumulate(
     starts = accumulate(summaries, aggregates, block, within, further, False, max_unsplit_bytes)
 
     # A block's start travels with it as an extra row. That row has no order, so it sorts first.
-    started = spread(blocked.unionByName(starts, allowMissingColumns=True), *within, block)
+    with_starts = blocked.unionByName(starts, allowMissingColumns=True)
+    started = spread_for_sorting(with_starts, *within, block)
     return running(started, *within, block).where(F.col(order_by).isNotNull()).drop(block)
 
 

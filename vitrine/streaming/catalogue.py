@@ -90,10 +90,9 @@ class RowMerge(StreamJob):
         schema = f"{KEY} string, {VALUE_SETS} array<array<string>>, {SOURCE_ROWS} long"
         return self._table("records", schema, combine=lambda parts: unite_values(parts, [KEY]))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return pack_cells(stream)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Packed any earlier, a batch would hide its stored size, which sets the number of tasks.
+        batch = pack_cells(batch)
         # A batch cannot prune columns, but its cache can, and most passes need only the keys.
         with cached(batch):
             openings = batch.where(F.col(KEY).isNotNull()).select("sheet_id", "row_id", KEY)
