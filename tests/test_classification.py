@@ -269,6 +269,31 @@ def test_tuning_saves_the_candidate_that_validates_best(labelled, folder):
     assert TextClassifier.load(folder).model.stages[-2].getLayers()[:2] == [24, 16]
 
 
+def test_tuning_labels_each_object_only_once(spark, folder):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def label(text):
+        calls.add(1)
+        return text.title()
+
+    texts = spark.range(40).selectExpr(
+        f"'2001-' || id AS {KEY}", f"IF(id % 2 = 0, 'clay', 'wood') AS {TYPE_TEXT}"
+    )
+    labelled = texts.withColumns({CLASS: label(TYPE_TEXT), "side": classification.side()})
+    classification.tune(labelled, folder, [Settings(2, (2,), 2)], folds=2)
+    assert calls.value == 40
+
+
+def test_candidates_that_are_scored_together_keep_their_own_accuracy(spark):
+    classes = ["Clay", "Silk", "Tin", "Wood"]
+    rows = [(name, [name], fold) for name in classes for fold in (0, 1)]
+    examples = spark.createDataFrame(rows, ["text", "class_names", "fold"])
+    poor, good = Settings(8, (1,), 1), Settings(8, (8,), 30)
+    accuracy, best, _ = cross_validate(examples, classes, [poor, good], 2)
+    assert best == good and accuracy[poor] < accuracy[good] == 1
+
+
 def test_words_that_occur_together_get_similar_vectors(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     texts = [row[2] for row in tokenize(read_table(spark, data_dir, "catalogue_records")).collect()]

@@ -62,8 +62,10 @@ def _correct_answers(
     training = TrainingSet.prepare(examples.where(F.col(FOLD) != fold), classes, family[0])
     unseen = labelled_features(examples.where(F.col(FOLD) == fold), training.featurizer, classes)
 
-    def correct(settings: Settings) -> int:
+    # All networks answer in one pass, so that the fold's texts are embedded only once.
+    verdicts = [f"is_right_{index}" for index in range(len(family))]
+    is_right = F.col("prediction") == F.col("label")
+    for settings, verdict in zip(family, verdicts):
         scored = fit_network(training.rows, len(classes), settings).transform(unseen)
-        return scored.where(F.col("prediction") == F.col("label")).count()
-
-    return Counter({settings: correct(settings) for settings in family})
+        unseen = scored.select(*unseen.columns, is_right.alias(verdict))
+    return Counter(dict(zip(family, unseen.agg(*map(F.count_if, verdicts)).first())))

@@ -241,6 +241,7 @@ def tune(
     Returns a row per candidate. Only the ``chosen`` one is scored on the test side, which has had
     no part in the choice. Folds are drawn per object, like sides.
     """
+    labelled = materialize(labelled.select(KEY, TYPE_TEXT, CLASS, "side"))
     report = []
     if classes := _class_names(labelled):
         examples = _training_examples(labelled, TYPE_TEXT)
