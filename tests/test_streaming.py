@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import MIDNIGHT
-from tests.helpers import bag, by_key, run_sql, table
+from tests.helpers import bag, by_key, delivery, record, run_sql, table
 from vitrine.plans.classification import labelled_objects, predict, train
 from vitrine.plans.labelling import with_labels
+from vitrine.plans.records import collect_values
 from vitrine.queries import records, streams
 from vitrine.schema import CLASS, KEY, TYPE_TEXT
 from vitrine.sinks.tables import AppendedTable, IncrementalTable
@@ -143,6 +144,47 @@ def test_records_are_assembled_across_batches(spark, folder, run_roughly, check)
     check(merged, records.MERGED_RECORDS_SQL)
 
 
+def test_a_batch_is_cached_whole_before_the_merge_reads_it(spark, folder, monkeypatch):
+    loaded = []
+
+    def note_and_collect(keyed):
+        batch = keyed._jdf.queryExecution().withCachedData().collectLeaves().head()
+        loaded.append(batch.cacheBuilder().isCachedColumnBuffersLoaded())
+        return collect_values(keyed)
+
+    # The steps' worst timing: the merge's step ends before the other one has begun.
+    def in_turn(_, *steps):
+        return [step() for step in steps]
+
+    monkeypatch.setattr("vitrine.streaming.catalogue.collect_values", note_and_collect)
+    monkeypatch.setattr("vitrine.streaming.catalogue.side_by_side", in_turn)
+    RowMerge(spark, folder).process(delivery(spark, [record("2016-1"), record(None)]), 0)
+    assert loaded == [True]
+
+
+def test_odd_batches_are_merged_across_a_stop_between_the_two_tables(spark, folder, monkeypatch):
+    batches = [
+        [(0, 1, "2016-1", "a"), (1, None, "2016-2", "b"), (2, None, None, "c"), (3, 2, None, "d")],
+        [],
+        [*[(4, 1, None, "e")] * 2, (5, None, None, "f"), (6, 1, "2016-3", None)],
+        [(7, 1, None, "")],
+    ]
+
+    def crash(_):
+        raise ConnectionError("made-up outage")
+
+    for batch_id, rows in enumerate(batches):
+        batch = table(spark, "catalogue_rows", rows)
+        if batch_id == 2:
+            with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+                patch.setattr("vitrine.streaming.catalogue.collect_values", crash)
+                RowMerge(spark, folder).process(batch, batch_id)
+        RowMerge(spark, folder).process(batch, batch_id)
+
+    merged = RowMerge(spark, folder).result().select(KEY, "image", "source_rows")
+    assert bag(merged) == bag([("2016-1", "a e", 3), ("2016-2", "b c", 2), ("2016-3", "", 2)])
+
+
 def test_every_document_is_indexed_or_rejected_once(spark, awkward_dir, folder, run_roughly, check):
     job = DocumentIndexer(spark, folder)
     check(run_roughly(job, "stored_documents"), streams.NEWEST_DOCUMENTS_SQL)

@@ -96,11 +96,14 @@ class RowMerge(StreamJob):
         # A batch cannot prune columns, but its cache can, and most passes need only the keys.
         with cached(batch):
             openings = batch.where(F.col(KEY).isNotNull()).select("sheet_id", "row_id", KEY)
-            side_by_side(
+            # Passes that start on an empty cache each read the files, on different executors. So
+            # the openings' one pass fills it, and meanwhile the merge's several are only planned.
+            keyed, _ = side_by_side(
                 batch.sparkSession,
-                lambda: self.records.add(batch_id, collect_values(self._keyed(batch, batch_id))),
+                lambda: self._keyed(batch, batch_id),
                 lambda: self.openings.add(batch_id, _last_opening(openings)),
             )
+            self.records.add(batch_id, collect_values(keyed))
 
     def _keyed(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch with its keys filled. Earlier openings take part as rows without cells."""
