@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.helpers import bag
 from vitrine.concurrency import side_by_side
+from vitrine.sinks import files
 from vitrine.sinks.exports import export_csv, export_json_lines, export_parquet
 from vitrine.sinks.tables import IncrementalTable, VersionedTable
-from vitrine.storage import CHECKPOINT_SETTING, exists, materialize, temporary_scope
+from vitrine.storage import CHECKPOINT_SETTING, exists, materialize, small_table, temporary_scope
 
 
 def failing(rows):
@@ -142,3 +143,56 @@ class TestIncrementalTable:
 
         table.add(1, batch(1))
         assert bag(table.read()) == bag([("k", 11)])
+
+
+def documents(spark, rows):
+    return small_table(spark, rows, "file_name string, body string").coalesce(1)
+
+
+def texts_below(folder):
+    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_text() for path in found}
+
+
+def test_files_are_drafted_in_many_folders(spark, folder, monkeypatch):
+    bodies = {f"2016-{number}.json": str(number) for number in range(200)}
+    monkeypatch.setattr(files, "remove_own_folder", lambda *_: None)
+    files.export_files(documents(spark, bodies.items()), folder)
+
+    used = {Path(folder, files._draft_of(name)).parent for name in bodies}
+    assert len(used) > 10 and used == set(Path(folder).glob(".*/*"))
+    assert texts_below(folder) == bodies
+
+
+@pytest.mark.parametrize(
+    "rows, written, left_out",
+    [
+        ([], {}, []),
+        (
+            [("a.json", None), (None, "x"), *[("b.json", "b")] * 2, (".drafts", "x")],
+            {"a.json": "", "b.json": "b"},
+            [(".drafts", "x")],
+        ),
+    ],
+)
+def test_odd_rows_leave_their_files_and_nothing_else(spark, folder, rows, written, left_out):
+    assert bag(files.export_files(documents(spark, rows), folder)) == bag(left_out)
+    assert {path.name: path.read_text() for path in Path(folder).iterdir()} == written
+
+
+def test_a_failed_file_export_leaves_no_draft(spark, folder):
+    Path(folder, "b.json").mkdir(parents=True)
+    with pytest.raises(PySparkException):
+        files.export_files(documents(spark, [("a.json", "a"), ("b.json", "b")]), folder)
+    assert {path.name for path in Path(folder).rglob("*")} == {"a.json", "b.json"}
+
+
+def test_a_rerun_takes_up_the_draft_of_a_killed_export_and_removes_nothing(spark, folder):
+    draft = Path(folder, files._draft_of("a.json"))
+    draft.parent.mkdir(parents=True)
+    # A made-up cut-off body.
+    draft.write_text('{"id": "a very long')
+    Path(folder, ".drafts/notes.txt").write_text("keep")
+
+    files.export_files(documents(spark, [("a.json", "{}")]), folder)
+    assert texts_below(folder) == {"a.json": "{}", ".drafts/notes.txt": "keep"}

refresh_document_files: draft files in hidden subfolders

Symptom: Writing a file per document cost far more CPU than building the documents, most of it in the Python workers.
Evidence: Python took 1,684 of 2,362 CPU s/GB. A profile of the write loop put that in the kernel: every task created and renamed its drafts in the one target folder and contended for its lock.
Fix: Drafts go to 16 hidden subfolders chosen by file name, so only the rename touches the target and a rerun still takes up a stopped run's drafts. The export that made the subfolders removes them.
Effect: at 1 GB of input CPU 1687 -> 1056 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 114 -> 86 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 12286 -> 6747 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 958 -> 547 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1725 -> 960 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 120 -> 58 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.functions.keys import DOCUMENT_SUFFIX
-from vitrine.storage import arrow_uri, create_folder
+from vitrine.storage import arrow_uri, create_folder, exists, remove_own_folder
 
 _MAX_NAME_BYTES = 255
 _FILES_READ_AT_ONCE = 256
 
+# Creating a file locks its folder, and the other writers spin while they wait. So the drafts are
+# dealt out over subfolders, which lie inside the target because a rename cannot leave its volume.
+_DRAFTS = ".drafts"
+_DRAFT_FOLDERS = 16
+
 
 def is_usable_name(name: Column) -> Column:
     """Whether a document's file can have this name."""
@@ -28,18 +33,21 @@ def is_usable_name(name: Column) -> Column:
 def export_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each ``body`` to the file ``file_name`` in a folder, in place of any of that name.
 
-    Names must be distinct, and other files stay. A file is written under a hidden name and then
+    Names must be distinct, and other files stay. A file is written in a hidden subfolder and then
     renamed, so it is never seen half-written, and a rerun takes up the drafts of a stopped one.
     Returns the rows that were not written because their name is unusable.
     """
-    create_folder(rows.sparkSession, folder)
-    uri = arrow_uri(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    create_folder(spark, folder)
+    uri = arrow_uri(spark, folder)
 
     def write(batches):
         file_system, root = FileSystem.from_uri(uri)
+        for number in range(_DRAFT_FOLDERS):
+            file_system.create_dir(f"{root}/{_DRAFTS}/{number}")
         for batch in batches:
             for name, body in zip(*batch.to_pydict().values()):
-                draft = f"{root}/.{hashlib.sha256(name.encode()).hexdigest()}.draft"
+                draft = f"{root}/{_draft_of(name)}"
                 with file_system.open_output_stream(draft, compression=None) as file:
                     file.write(body or b"")
                 file_system.move(draft, f"{root}/{name}")
@@ -47,10 +55,21 @@ def export_files(rows: DataFrame, folder: str) -> DataFrame:
 
     is_usable = is_usable_name(F.col("file_name"))
     files = rows.where(is_usable).select("file_name", F.col("body").cast("binary"))
-    files.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+    makes_drafts_folder = not exists(spark, f"{folder}/{_DRAFTS}")
+    try:
+        files.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+    finally:
+        if makes_drafts_folder:
+            remove_own_folder(spark, f"{folder}/{_DRAFTS}")
     return rows.where(~is_usable)
 
 
+def _draft_of(name: str) -> str:
+    """Where a file is drafted, below its folder. Every run finds the same place."""
+    digest = hashlib.sha256(name.encode()).digest()
+    return f"{_DRAFTS}/{digest[0] % _DRAFT_FOLDERS}/{digest.hex()}"
+
+
 def with_file_bodies(rows: DataFrame, folder: str) -> DataFrame:
     """Add the ``body`` of the folder's file that each ``file_name`` names. Nothing is listed."""
     uri = arrow_uri(rows.sparkSession, folder)
