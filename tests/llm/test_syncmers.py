@@ -1,5 +1,7 @@
 """Syncmer fingerprints against their definition."""
 
+import hashlib
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -64,3 +66,21 @@ def test_odd_rows_have_equal_fingerprints_just_if_their_texts_are_equal(odd_docs
     assert long.anchors[-1].position >= len(LONG) - 2 * syncmers.K
     assert "Python" not in plan_of(prints) and "Arrow" not in plan_of(prints)
     assert syncmers.fingerprint_documents(no_docs).isEmpty()
+
+
+@pytest.mark.parametrize("unique_by", [(), ["line"], ["line", "doc_id"]])
+def test_odd_rows_keep_their_own_keys_and_anchors_however_they_are_gathered(spark, unique_by):
+    rows = [(line or None, doc_id, text) for line, (doc_id, text, *_) in enumerate(ODD_ROWS)]
+    docs = small_table(spark, rows, "line long, doc_id long, text string").coalesce(2)
+    found = syncmers.find_anchors(docs.withColumn("doc_id", F.col("line"))).collect()
+
+    expected = []
+    for line, doc_id, text in rows:
+        data = (text or "").encode()
+        whole = [(0, xxhash.xxh64_intdigest(data, seed=42))] if data else []
+        own = sorted(anchor[1:] for anchor in found if anchor.doc_id == line) or whole
+        anchors = [(at, digest % 2**32) for at, digest in own]
+        expected.append((line, doc_id, len(text or ""), hashlib.sha256(data).hexdigest(), anchors))
+
+    prints = syncmers.fingerprint_documents(docs, ["line", "doc_id"], unique_by=unique_by)
+    assert bag(prints.drop("fingerprint")) == bag(expected)

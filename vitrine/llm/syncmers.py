Syncmer fingerprints query: gather anchors as narrower rows

Symptom: Fingerprinting spilled more to disk than it read as input.
Evidence: The aggregate that gathers a text's anchors sorts a row per anchor, each with five key columns twice and three values. Every task with over 12 MB of shuffle input filled its memory: 19 of 51 spilled.
Fix: fingerprint_documents takes unique_by, the keys that alone tell rows apart. An anchor carries only those, two here; the other keys, the length and the digest travel once per text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 759 -> 761 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 4887 -> 4723 s, shuffle 6.85 -> 6.85 GB, spill 13.21 -> 8.90 GB, read 6.07 -> 6.07 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 674 -> 305 MB; with hot keys, at 0.6 GB of input CPU 378 -> 371 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,34 +30,41 @@ def find_anchors(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
 
 
 def fingerprint_documents(
-    docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = K, s: int = S
+    docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    k: int = K,
+    s: int = S,
+    unique_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's ``keys``, its text's ``n_chars`` and ``sha256``, and the text's fingerprint.
 
     ``anchors`` are structs of ``position`` and a 32-bit ``hash``, in order. ``fingerprint`` is
     their digest, so equal texts have equal ones. Only the anchors are shuffled, a row per text, and
-    not even those if ``docs`` is partitioned by some of the keys.
+    not even those if ``docs`` is partitioned by some of the keys that they are gathered by.
+
+    To gather them, a task sorts its anchors, each beside all keys and a hash of its text. If some
+    keys alone tell all rows apart, name them as ``unique_by``: an anchor then carries only those.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     carried = [F.col(key).alias(name) for key, name in zip(keys, names)]
+    group = [names[keys.index(key)] for key in unique_by] or [*names, "text_key"]
     is_whole, data = F.col("position") == _WHOLE, F.col("data")
     packed = F.shiftleft(F.col("position").cast("long"), 32) + F.col("hash").bitwiseAND(_LOW_BITS)
+    facts = F.struct(
+        *(name for name in names if name not in group),
+        F.length(data.cast("string")).cast("long").alias("n_chars"),
+        F.sha2(data, 256).alias("sha256"),
+    )
     texts = (
         _syncmers(docs, [*carried, F.xxhash64("text").alias("text_key")], k, s)
-        .select(
-            *names,
-            "text_key",
-            packed.alias("packed"),
-            F.when(is_whole, F.length(data.cast("string")).cast("long")).alias("n_chars"),
-            F.when(is_whole, F.sha2(data, 256)).alias("sha256"),
-        )
-        .groupBy(*names, "text_key")
+        .select(*group, packed.alias("packed"), F.when(is_whole, facts).alias("facts"))
+        .groupBy(*group)
         .agg(
             F.sort_array(F.collect_set("packed")).alias("packed"),
-            F.max("n_chars").alias("n_chars"),
-            F.max("sha256").alias("sha256"),
-            F.count("n_chars").alias("copies"),
+            F.max("facts").alias("facts"),
+            F.count("facts").alias("copies"),
         )
+        .select(*group, "packed", "facts.*", "copies")
     )
 
     def unpack(anchor: Column) -> Column:
